@@ -100,3 +100,9 @@ def _row_bytes(table: DataFrame) -> Column:
         elif not isinstance(column.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {column.name}")
     return size
+
+
+def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of rows that share each row's non-null key. A window would gather them in one task."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias(name))
+    return skew_safe_join(rows, sizes, [key]).select(*rows.columns, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.dedup import least_row
 from tripmart.plans.transform import read_output
 from tripmart.quality.constraints import broken_rules, check_layout, rejection_reason
-from tripmart.schema import DIMENSIONS, TRIPS_FACT, Table
+from tripmart.schema import DIMENSIONS, STAR_TABLES, TRIPS_FACT, Table
 from tripmart.star.assemble import Star
 from tripmart.star.fact import build_fact
 from tripmart.storage.merge import append_new
@@ -89,6 +90,15 @@ def publish_star(warehouse: Warehouse, star: Star) -> None:
         dimensions_then_fact(warehouse.spark, replace)
 
 
+def visible_rows(snapshot: Snapshot) -> DataFrame:
+    """What a reader of one version counts in each of the six tables."""
+    counts = (
+        snapshot.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("visible_rows"))
+        for table in STAR_TABLES
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def conform_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Store the trips that meet every constraint as the fact, and the others once per broken rule.
 
