@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -7,6 +8,7 @@ from tests.support.rows import write_tables
 from tripmart.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from tripmart.session import build_session
 from tripmart.sources.tables import INPUT_SCHEMAS
+from tripmart.storage.files import Folder
 from tripmart.storage.warehouse import Warehouse
 
 
@@ -47,6 +49,29 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@contextmanager
+def _stopping(publish):
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise OSError("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(Folder, "publish_text", publish_and_stop)
+        yield
+
+
+@pytest.fixture
+def stop_before_publishing():
+    """A block in which a job writes all its files and then dies before publishing them."""
+    return lambda: _stopping(lambda *arguments: None)
+
+
+@pytest.fixture
+def stop_after_publishing():
+    """A block in which a job dies right after publishing a version."""
+    return lambda: _stopping(Folder.publish_text)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -65,3 +90,9 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_SCHEMAS})
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    """Each of the input folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -15,8 +15,6 @@ HEADER = ",".join(TRIP_FIELDS)
 _TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_FIELDS, "string"))
 _OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
-_LINES_PER_PIECE = 500_000
-
 
 def _typed(text_rows: DataFrame, origin: dict[str, Column]) -> DataFrame:
     described = [column.alias(name) for name, column in origin.items()]
@@ -38,7 +36,7 @@ def stream_trip_files(spark: SparkSession, path: str, /, **origin: Column) -> Da
     return _typed(spark.readStream.schema(_TEXT_SCHEMA).options(**_OPTIONS).csv(path), origin)
 
 
-def export_trip_files(lines: DataFrame, folder: str) -> None:
+def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000) -> None:
     """Write a table of landed lines out as CSV files, beside whatever the folder already holds.
 
     A long file is written in pieces by several tasks. Each piece opens with a header line, so that a
@@ -51,7 +49,7 @@ def export_trip_files(lines: DataFrame, folder: str) -> None:
     text = F.concat(F.when(opens_piece & lacks_header, HEADER + "\n").otherwise(""), "line_text")
     origin = F.concat_ws("~", *(F.url_encode(F.col(name).cast("string")) for name in piece))
     (
-        lines.withColumn("piece", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+        lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
         # "!" stands for "%", which the writer and the reader's path would each escape once more.
         .select(F.translate(origin, "%", "!").alias("origin"), "line_no", text.alias("text"))
         .sortWithinPartitions("origin", "line_no")
