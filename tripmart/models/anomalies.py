@@ -14,7 +14,7 @@ from tripmart.functions.clock import month_label
 from tripmart.functions.missing import or_unknown
 from tripmart.functions.rules import first_that_holds
 from tripmart.functions.trips import duration_seconds, measured_distance_km
-from tripmart.operators.joins import Lookup
+from tripmart.operators.joins import Lookup, skew_safe_join
 from tripmart.storage.scratch import stage
 from tripmart.storage.writing import side_by_side
 
@@ -53,7 +53,7 @@ def _learn_frequency(traits: DataFrame, cause: str) -> DataFrame:
     counts = traits.groupBy(circumstance, trait).count()
     typical = counts.groupBy(circumstance).agg(F.expr("sum(count * ln(count)) / sum(count) AS typical"))
     surprise = F.expr(f"greatest(typical - ln(count), 0) AS {cause}_surprise")
-    return counts.join(typical, circumstance).select(circumstance, trait, surprise)
+    return skew_safe_join(counts, typical, [circumstance]).select(circumstance, trait, surprise)
 
 
 def _learn_durations(traits: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import DAY, MINUTE
 from tripmart.functions.trips import ROUTE, duration_seconds, links_two_stations
-from tripmart.operators.graph import nodes_of
 from tripmart.operators.graph.communities import propagate_labels
 from tripmart.operators.graph.components import connected_components
+from tripmart.operators.graph.edges import nodes_of
 from tripmart.operators.graph.pagerank import pagerank
 from tripmart.operators.graph.paths import shortest_paths
 from tripmart.operators.joins import with_group_size
@@ -38,7 +38,8 @@ def service_areas(rides: DataFrame, min_trips: int = 3) -> DataFrame:
 def zones(rides: DataFrame, steps: int = 10) -> DataFrame:
     """Group stations into zones that mostly exchange rides among themselves."""
     labelled = propagate_labels(_flow_edges(rides), steps).toDF("station_id", "zone_id", "inside_share")
-    return with_group_size(labelled, "zone_id", "zone_size").select("station_id", "zone_id", "zone_size", "inside_share")
+    sized = with_group_size(checkpoint(labelled), "zone_id", "zone_size")
+    return sized.select("station_id", "zone_id", "zone_size", "inside_share")
 
 
 def travel_times(rides: DataFrame) -> DataFrame:

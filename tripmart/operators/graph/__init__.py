@@ -2,29 +2,3 @@
 
 Each loop runs until it has converged and checkpoints as it goes, so a lost executor costs a few steps.
 """
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def nodes_of(edges: DataFrame) -> DataFrame:
-    """Every ``node`` at either end of an edge."""
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def send_along(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Each edge with the state of its source, addressed to its target as ``node``."""
-    senders = state.withColumnRenamed("node", "source").hint("shuffle_hash")
-    return edges.join(senders, "source").withColumnRenamed("target", "node")
-
-
-def with_self_loops(edges: DataFrame) -> DataFrame:
-    """Add an edge from every node to itself, told apart by ``is_loop`` and with its other columns null.
-
-    A node's own state then arrives with its neighbours' messages. A step thus reads the state once, and a
-    chain of steps makes a plan that grows linearly instead of doubling.
-    """
-    loops = nodes_of(edges).selectExpr("node AS source", "node AS target", "true AS is_loop")
-    return edges.withColumn("is_loop", F.lit(False)).unionByName(loops, allowMissingColumns=True)

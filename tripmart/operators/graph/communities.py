@@ -5,37 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.graph import nodes_of, send_along
+from tripmart.operators.graph.edges import Graph, nodes_of, undirected
+from tripmart.operators.joins import skew_safe_join
 from tripmart.storage.scratch import checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Each connected pair in both directions, with the ``weight`` of both directions together."""
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
-    return both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
 def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
     """Each ``node`` with its ``label`` and the ``inside_share`` of its weight that stays within that label.
 
     Every node starts as its own label. In each step, all at once take the label that weighs most among
     their neighbours, ties to the least.
     """
-    links = checkpoint(undirected(edges))
-    labels = nodes_of(links).selectExpr("node", "node AS label")
+    graph = Graph(undirected(edges))
+
+    def support_for(labels: DataFrame) -> DataFrame:
+        return graph.send(labels).groupBy("node", "label").agg(F.sum("weight").alias("support"))
+
+    labels = nodes_of(graph.edges).selectExpr("node", "node AS label")
     for step in range(1, steps + 1):
-        support = send_along(links, labels).groupBy("node", "label").agg(F.sum("weight").alias("support"))
-        labels = support.groupBy("node").agg(F.expr("min(struct(-support, label)).label AS label"))
+        labels = support_for(labels).groupBy("node").agg(F.expr("min(struct(-support, label)).label AS label"))
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             labels = checkpoint(labels)
 
-    neighbours = send_along(links, labels.toDF("node", "neighbour_label"))
+    neighbours = support_for(labels).withColumnRenamed("label", "neighbour_label")
     return (
-        neighbours.groupBy("node", "neighbour_label")
-        .agg(F.sum("weight").alias("support"))
-        .join(labels, "node")
+        skew_safe_join(neighbours, labels, ["node"])
         .groupBy("node", "label")
         .agg(F.expr("sum(if(neighbour_label = label, support, 0)) / sum(support) AS inside_share"))
     )

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.graph import send_along, with_self_loops
+from tripmart.operators.graph.edges import Graph, with_self_loops
+from tripmart.operators.joins import skew_safe_join
 from tripmart.storage.scratch import checkpoint, checkpoint_measuring
 
 _STEPS_PER_CHECKPOINT = 5
@@ -26,9 +27,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     into the mix with the least residual (reduced rank extrapolation), which needs only their small Gram
     matrix. Should a blend ever do worse than plain steps are sure to, it is not tried again.
     """
+    edges = checkpoint(with_self_loops(edges))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "source").select("source", "target", F.expr("weight / outflow AS share"))
-    links = checkpoint(with_self_loops(shares))
+    shares = skew_safe_join(edges, outflow, ["source"])
+    graph = Graph(shares.selectExpr("source", "target", "is_loop", "weight / outflow AS share"))
 
     steps = range(1, _STEPS_PER_CHECKPOINT + 1)
     changes = [f"(x{step} - x{step - 1})" for step in steps]
@@ -40,11 +42,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         "gram": F.array(*(F.expr(f"sum({one} * {other})") for one in changes for other in changes)),
     }
 
-    state = links.where("is_loop").select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("x0"))
+    state = edges.where("is_loop").select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("x0"))
     assured_change, blending = math.inf, True
     while True:
         for step in steps:
-            state = _step(links, state, step, damping)
+            state = _step(graph, state, step, damping)
         state, measured = checkpoint_measuring(state, **measures)
         # Scaling by the total can double the relative error.
         if measured["largest_change"] <= tolerance / (2 + tolerance):
@@ -56,11 +58,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         state = state.select("node", (blend if blending else latest).alias("x0"))
 
 
-def _step(links: DataFrame, state: DataFrame, step: int, damping: float) -> DataFrame:
+def _step(graph: Graph, state: DataFrame, step: int, damping: float) -> DataFrame:
     """Add the iterate ``x<step>`` to the earlier ones."""
     kept = (F.expr(f"max(x{earlier}) FILTER (WHERE is_loop) AS x{earlier}") for earlier in range(step))
     received = F.expr(f"1 + {damping}D * zeroifnull(sum(share * x{step - 1})) AS x{step}")
-    return send_along(links, state).groupBy("node").agg(*kept, received)
+    return graph.send(state).groupBy("node").agg(*kept, received)
 
 
 def _blend_weights(gram: list[float]) -> list[float]:

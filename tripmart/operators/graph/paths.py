@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.graph import send_along, with_self_loops
-from tripmart.storage.scratch import checkpoint, checkpoint_measuring
+from tripmart.operators.graph.edges import Graph, with_self_loops
+from tripmart.storage.scratch import checkpoint_measuring
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -17,7 +17,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Edges are directed and have a whole, non-negative ``weight``. Only nodes that have just improved pass
     their cost on.
     """
-    links = checkpoint(with_self_loops(edges.select("source", "target", "weight")))
+    graph = Graph(with_self_loops(edges.select("source", "target", "weight")))
     state = origins.selectExpr("node", "named_struct('cost', 0L, 'hops', 0) AS best", "true AS improved")
     offer = F.expr("if(is_loop, best, named_struct('cost', best.cost + weight, 'hops', best.hops + 1))")
     held = F.min(F.when(F.col("is_loop"), F.col("best")))
@@ -25,7 +25,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = send_along(links, state).where("is_loop OR improved").groupBy("node").agg(*relaxed)
+            state = graph.send(state).where("is_loop OR improved").groupBy("node").agg(*relaxed)
         state, measured = checkpoint_measuring(state, improved=F.count_if("improved"))
         if not measured["improved"]:
             return state.select("node", "best.*")

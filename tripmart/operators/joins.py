@@ -26,42 +26,49 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def split_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], counted: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``SLICE`` column such that matching on keys and slice equals matching on keys.
+def slice_rows(rows: DataFrame) -> int:
+    """The most rows of one key that a single task should take, in the session of ``rows``."""
+    return _setting(rows, SLICE_ROWS_SETTING)
 
-    The rows of a frequent key are dealt into slices by a hash of their content, and only that key's
-    partners are repeated, once per slice. Frequencies come from ``counted`` if given: a cheaper
-    DataFrame with the same keys as ``rows``.
-    """
-    slice_rows = _setting(rows, SLICE_ROWS_SETTING)
-    key_hash = F.xxhash64(*keys).alias("_key")
-    hot = (
-        (rows if counted is None else counted)
-        .groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that have more rows than one task should take, and the slices each needs."""
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / slice_rows(rows)).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key")
         .limit(_MOST_SPLIT_KEYS)
     )
 
+
+def split_hot_keys(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``SLICE`` column such that matching on keys and slice equals matching on keys.
+
+    The rows of a frequent key are dealt into slices, and only that key's partners are repeated, once per
+    slice. Pass ``hot`` where :func:`hot_keys` is already known or cheaper to take from another DataFrame.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key", "left")
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         return marked.select(*side.columns, slice_number.alias(SLICE))
 
-    dealt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_slices"))
+    # The partition's number spreads exact copies. Unlike a random draw, it is the same in a repeated task.
+    dealt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_slices"))
     every = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1)))
     return sliced(rows, dealt), sliced(partners, every)
 
 
 def skew_safe_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which any key may hold most of ``rows``."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return a hot key's repeated partners")
-    rows, partners = split_hot_keys(rows, partners, keys, counted)
+    rows, partners = split_hot_keys(rows, partners, keys, hot)
     return rows.join(partners, [*keys, SLICE], how).drop(SLICE)
 
 
@@ -69,12 +76,14 @@ class Lookup:
     """A table that is computed and measured once, then joined to any number of larger ones.
 
     It is broadcast only if its measured size is within ``spark.tripmart.broadcastBytes``. Otherwise
-    each join shuffles, with hot keys split.
+    each join shuffles, with hot keys split. Further ``measures`` are taken in the same pass, and their
+    values are kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table, measured = checkpoint_measuring(table, size=F.zeroifnull(F.sum(_row_bytes(table))))
-        self.is_small = measured["size"] <= _setting(table, BROADCAST_BYTES_SETTING)
+    def __init__(self, table: DataFrame, **measures: Column):
+        size = F.zeroifnull(F.sum(_row_bytes(table)))
+        self.table, self.measured = checkpoint_measuring(table, size=size, **measures)
+        self.is_small = self.measured["size"] <= _setting(table, BROADCAST_BYTES_SETTING)
 
     def renamed(self, *names: str) -> Lookup:
         """The same stored table under other column names, for a dimension that plays several roles."""
@@ -85,10 +94,21 @@ class Lookup:
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "left", counted: DataFrame | None = None
     ) -> DataFrame:
-        """``rows`` joined with the table on the columns ``keys``, which both have."""
+        """``rows`` joined with the table on the columns ``keys``, which both have.
+
+        Hot keys are looked for in ``counted`` if given: a cheaper DataFrame with the same keys as ``rows``.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        return skew_safe_join(rows, self.table, keys, how, counted)
+        return skew_safe_join(rows, self.table, keys, how, hot_keys(rows if counted is None else counted, keys))
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table has, with their columns unchanged."""
+        return self.join_to(rows, keys, "left_semi").select(rows.columns)
+
+    def not_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table lacks, with their columns unchanged."""
+        return self.join_to(rows, keys, "left_anti").select(rows.columns)
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -7,26 +7,27 @@ as the rides they cover, so a stop at any point loses and doubles nothing.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOUR, instant, month_start, seconds
+from tripmart.functions.trips import TIMES
 from tripmart.operators.joins import Lookup
-from tripmart.plans.load import dimensions_then_fact
-from tripmart.schema import BIKES_DIM, TRIP_FIELDS, TRIPS_FACT, USERS_DIM, Table
+from tripmart.schema import DIMENSIONS, STATIONS_DIM, TIME_DIM, TRIP_FIELDS, TRIPS_FACT, WEATHER_DIM, Table
 from tripmart.star.assemble import build_conformed_star
 from tripmart.star.clean import unique_rides
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import append_new
-from tripmart.storage.scratch import checkpoint, stage
-from tripmart.storage.warehouse import Draft, Snapshot, Warehouse, Written
+from tripmart.storage.merge import months_of, unstored
+from tripmart.storage.scratch import staged
+from tripmart.storage.warehouse import Draft, Snapshot, Warehouse
 
 BOOKMARKS = Table("job_bookmarks", key=("run_id", "source_file"))
+STAMPED_FACT = replace(TRIPS_FACT, columns={**TRIPS_FACT.columns, "loaded_at": "timestamp_ntz"})
 
 _DELIVERY = ["source_file", "landed_at"]
-_KEYED_BY_RIDE = (USERS_DIM, BIKES_DIM, TRIPS_FACT)
 
 
 def next_monthly_run(time: str) -> Column:
@@ -43,15 +44,15 @@ def pending_deliveries(snapshot: Snapshot, records: DataFrame) -> DataFrame:
         return deliveries
     committed = snapshot.read(BOOKMARKS).where("committed_at IS NOT NULL")
     progress = committed.groupBy("source_file").agg(F.max("landed_at").alias("loaded_until"))
-    compared = deliveries.join(progress, "source_file", "left")
+    compared = Lookup(progress).join_to(deliveries, ["source_file"])
     return compared.where("loaded_until IS NULL OR loaded_until < landed_at").select(_DELIVERY)
 
 
-def _add_bookmarks(draft: Draft, deliveries: DataFrame) -> None:
+def _next_bookmarks(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """The bookmarks of the run that the draft will publish, under the next run id."""
     run_id = draft.notes["run_id"] = draft.notes.get("run_id", 0) + 1
     latest = deliveries.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    stamped = latest.select(F.lit(run_id).cast("bigint").alias("run_id"), "*", F.localtimestamp().alias("committed_at"))
-    draft.append(BOOKMARKS, stamped)
+    return latest.select(F.lit(run_id).cast("bigint").alias("run_id"), "*", F.localtimestamp().alias("committed_at"))
 
 
 def adopt_bookmarks(warehouse: Warehouse, bookmarks: DataFrame) -> None:
@@ -70,26 +71,28 @@ def resume(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """
     with warehouse.transaction() as draft:
         pending = Lookup(pending_deliveries(draft, records))
-        unfinished = pending.join_to(records, _DELIVERY, "left_semi").select(records.columns)
-        loaded = pending.join_to(records, _DELIVERY, "left_anti").select("ride_id").distinct()
-        rides = unique_rides(unfinished, *TRIP_FIELDS, "source_file").join(loaded, "ride_id", "left_anti")
-        appended = append_new(draft, TRIPS_FACT, build_fact(rides, "source_file"))
-        _add_bookmarks(draft, pending.table)
+        rides = unique_rides(pending.matching(records, _DELIVERY), *TRIP_FIELDS, "source_file")
+        loaded = pending.not_matching(records.select("ride_id", *_DELIVERY), _DELIVERY).select("ride_id").distinct()
+        fact = build_fact(rides.join(loaded, "ride_id", "left_anti"), "source_file")
+        appended = draft.append(TRIPS_FACT, unstored(draft, TRIPS_FACT, fact))
+        draft.append(BOOKMARKS, _next_bookmarks(draft, pending.table))
         return appended.rows
 
 
-def _append_star(draft: Draft, records: DataFrame, weather: Lookup, loaded_at: Column) -> None:
+def _load_run(draft: Draft, records: DataFrame, deliveries: DataFrame, weather: Lookup, run_at: datetime) -> None:
+    """Append one run's new rides, the dimension keys they bring, and its bookmarks."""
     rides = unique_rides(records)
     if draft.has_rows(TRIPS_FACT):
         rides = rides.join(draft.read(TRIPS_FACT).selectExpr("trip_id AS ride_id"), "ride_id", "left_anti")
-    star = build_conformed_star(stage(rides, "rides"), weather)
-    star[TRIPS_FACT] = star[TRIPS_FACT].withColumn("loaded_at", loaded_at)
 
-    def load(table: Table) -> Written:
-        # The rides are new, so the three largest tables need no second look at their stored keys.
-        return draft.append(table, star[table]) if table in _KEYED_BY_RIDE else append_new(draft, table, star[table])
-
-    dimensions_then_fact(draft.spark, load)
+    with staged(rides, "rides") as new_rides:
+        star = build_conformed_star(new_rides, weather)
+        star[TRIPS_FACT] = star[TRIPS_FACT].withColumn("loaded_at", instant(run_at))
+        # Users and bikes are keyed by ride, so they are as new as the rides and need no second look.
+        months = months_of(new_rides, *TIMES) if draft.has_rows(TIME_DIM) else None
+        for table in (STATIONS_DIM, TIME_DIM, WEATHER_DIM):
+            star[table] = unstored(draft, table, star[table], months)
+        draft.append_together({**star, BOOKMARKS: _next_bookmarks(draft, deliveries)})
 
 
 def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, weather: Lookup) -> list[datetime]:
@@ -98,21 +101,16 @@ def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, weather: Look
     A run adds the rides and dimension keys that the warehouse lacks, stamps the rides with its time as
     ``loaded_at``, and never changes a stored row.
     """
-    pending = pending_deliveries(warehouse.snapshot(), records)
-    pending = checkpoint(pending.withColumn("run_at", next_monthly_run("landed_at")))
-    runs = sorted(pending.groupBy("run_at").agg(F.min("landed_at")).collect())
+    if TRIPS_FACT not in warehouse.snapshot():
+        with warehouse.transaction() as draft:
+            draft.create(*DIMENSIONS, STAMPED_FACT)
 
+    pending = Lookup(pending_deliveries(warehouse.snapshot(), records))
+    runs = sorted(pending.table.groupBy(next_monthly_run("landed_at")).agg(F.min("landed_at")).collect())
     for run_at, first_arrival in runs:
-        due = Lookup(pending.where(F.col("run_at") == instant(run_at)).select(_DELIVERY))
         # The range reaches the scan, which then skips the data of all other runs.
-        recent = records.where(F.col("landed_at").between(instant(first_arrival), instant(run_at)))
-        arrived = due.join_to(recent, _DELIVERY, "left_semi").select(records.columns)
-        with warehouse.transaction() as draft:
-            _append_star(draft, arrived, weather, instant(run_at))
-            _add_bookmarks(draft, due.table)
-
-    if TRIPS_FACT not in warehouse.snapshot():
-        # Nothing has landed yet. Readers get empty tables rather than none.
+        is_due = F.col("landed_at").between(instant(first_arrival), instant(run_at))
+        arrived = pending.matching(records.where(is_due), _DELIVERY)
         with warehouse.transaction() as draft:
-            _append_star(draft, records.where(F.lit(False)), weather, F.lit(None).cast("timestamp_ntz"))
+            _load_run(draft, arrived, pending.table.where(is_due), weather, run_at)
     return [run_at for run_at, _ in runs]

@@ -48,14 +48,14 @@ class RawZone:
         downloads = of_month(downloads, month)
         with self.ledger.transaction() as draft:
             if draft.has_rows(CHECKED_DOWNLOADS):
-                downloads = Lookup(draft.read(CHECKED_DOWNLOADS)).join_to(downloads, DOWNLOAD, "left_anti")
+                downloads = Lookup(draft.read(CHECKED_DOWNLOADS)).not_matching(downloads, DOWNLOAD)
             checked = draft.append(CHECKED_DOWNLOADS, check_downloads(downloads)).rows
             draft.append(QUARANTINED_DOWNLOADS, checked.where("damage IS NOT NULL"))
 
             current = Lookup(newest_intact(draft.read(CHECKED_DOWNLOADS)))
-            members = land_members(current.join_to(downloads, DOWNLOAD, "left_semi"), self.files)
+            members = land_members(current.matching(downloads, DOWNLOAD), self.files)
             if draft.has_rows(LANDED_MEMBERS):
-                members = members.unionByName(current.join_to(draft.read(LANDED_MEMBERS), DOWNLOAD, "left_semi"))
+                members = members.unionByName(current.matching(draft.read(LANDED_MEMBERS), DOWNLOAD))
             return draft.replace(LANDED_MEMBERS, members).rows
 
     def read_records(self, month: str | None = None) -> DataFrame:

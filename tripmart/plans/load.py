@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple, TypeVar
 
@@ -15,8 +15,8 @@ from tripmart.quality.constraints import broken_rules, check_layout, rejection_r
 from tripmart.schema import DIMENSIONS, STAR_TABLES, TRIPS_FACT, Table
 from tripmart.star.assemble import Star
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import append_new
-from tripmart.storage.scratch import stage
+from tripmart.storage.merge import month_set, unstored
+from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Warehouse
 from tripmart.storage.writing import side_by_side
 
@@ -41,42 +41,66 @@ class LoadCounts(NamedTuple):
     loaded: int
 
 
+class _Screened(NamedTuple):
+    accepted: DataFrame
+    months: list[str] | None
+    offered: int
+    rejected: int
+
+
 def quarantine_of(table: Table) -> Table:
     """Where a version keeps the rows that its load rejected for ``table``, each with a ``reason``."""
     return Table(f"{table.name}_rejected")
 
 
-def dimensions_then_fact(spark: SparkSession, load: Callable[[Table], Result]) -> dict[Table, Result]:
-    """Load the five dimensions side by side, and the fact once they have all succeeded."""
-
+def _for_each(spark: SparkSession, step: Callable[[Table], Result], tables: Iterable[Table]) -> dict[Table, Result]:
     def attempt(table: Table) -> Result:
         try:
-            return load(table)
+            return step(table)
         except Exception as error:
             raise LoadFailed(table) from error
 
-    return {**side_by_side(spark, attempt, DIMENSIONS), TRIPS_FACT: attempt(TRIPS_FACT)}
+    return side_by_side(spark, attempt, tables)
+
+
+def _dimensions_then_fact(spark: SparkSession, load: Callable[[Table], Result]) -> dict[Table, Result]:
+    """Load the five dimensions side by side, and the fact once they have all succeeded."""
+    return {**_for_each(spark, load, DIMENSIONS), **_for_each(spark, load, [TRIPS_FACT])}
 
 
-def _load_table(draft: Draft, table: Table, offered: DataFrame) -> LoadCounts:
+def _screen(draft: Draft, table: Table, offered: DataFrame) -> _Screened:
+    """Check an output's layout and quarantine its unfit rows, in one pass that also counts them all."""
     check_layout(table, offered)
-    reason = rejection_reason(table)
+    measures = [F.count("*").alias("rows")]
+    if table.key_decides_month and draft.has_rows(table):
+        measures.append(month_set(table.month_of).alias("months"))
     seen = Observation()
-    judged = offered.observe(seen, F.count("*").alias("rows")).withColumn("reason", reason)
-    rejected = draft.replace(quarantine_of(table), judged.where("reason IS NOT NULL"))
-    loaded = append_new(draft, table, least_row(offered.where(reason.isNull()), table.key))
-    return LoadCounts(seen.get["rows"], rejected.row_count, loaded.row_count)
+    reason = rejection_reason(table)
+    unfit = offered.observe(seen, *measures).withColumn("reason", reason).where("reason IS NOT NULL")
+    rejected = draft.replace(quarantine_of(table), unfit).row_count
+    return _Screened(offered.where(reason.isNull()), seen.get.get("months"), seen.get["rows"], rejected)
 
 
 def load_star(warehouse: Warehouse, folder: str) -> dict[Table, LoadCounts]:
     """Add the transform's six outputs to the warehouse as one version.
 
     Each key is loaded once, however often it is offered now or later. Rows that break a constraint are
-    quarantined; a folder whose columns differ from its table's fails the whole load.
+    quarantined; a folder whose columns differ from its table's fails the whole load before it begins.
     """
     spark = warehouse.spark
+
+    def screen(table: Table) -> _Screened:
+        return _screen(draft, table, read_output(spark, folder, table))
+
+    def load(table: Table) -> LoadCounts:
+        output = screened[table]
+        new_rows = unstored(draft, table, least_row(output.accepted, table.key), output.months)
+        return LoadCounts(output.offered, output.rejected, draft.append(table, new_rows).row_count)
+
     with warehouse.transaction() as draft:
-        return dimensions_then_fact(spark, lambda table: _load_table(draft, table, read_output(spark, folder, table)))
+        draft.create(*STAR_TABLES)
+        screened = _for_each(spark, screen, STAR_TABLES)
+        return _dimensions_then_fact(spark, load)
 
 
 def publish_star(warehouse: Warehouse, star: Star) -> None:
@@ -87,7 +111,7 @@ def publish_star(warehouse: Warehouse, star: Star) -> None:
             check_layout(table, star[table])
             draft.replace(table, star[table])
 
-        dimensions_then_fact(warehouse.spark, replace)
+        _dimensions_then_fact(warehouse.spark, replace)
 
 
 def visible_rows(snapshot: Snapshot) -> DataFrame:
@@ -104,9 +128,9 @@ def conform_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
 
     Returns the rejected trips with all their columns, so that they can be repaired and offered again.
     """
-    judged = stage(trips.withColumn("reasons", broken_rules()), "trips")
-    tables = {
-        TRIPS_FACT: build_fact(judged.where(F.size("reasons") == 0)),
-        REJECTED_TRIPS: judged.select(*trips.columns, F.explode("reasons").alias("reason")),
-    }
-    return warehouse.publish(tables)[REJECTED_TRIPS]
+    with staged(trips.withColumn("reasons", broken_rules()), "trips") as judged:
+        tables = {
+            TRIPS_FACT: build_fact(judged.where(F.size("reasons") == 0)),
+            REJECTED_TRIPS: judged.select(*trips.columns, F.explode("reasons").alias("reason")),
+        }
+        return warehouse.publish(tables)[REJECTED_TRIPS]

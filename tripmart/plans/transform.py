@@ -8,7 +8,7 @@ from tripmart.operators.joins import Lookup
 from tripmart.schema import Table
 from tripmart.star.assemble import build_star
 from tripmart.star.clean import unique_trips
-from tripmart.storage.scratch import stage
+from tripmart.storage.scratch import staged
 from tripmart.storage.writing import side_by_side, write_parquet
 
 
@@ -18,12 +18,13 @@ def transform(records: DataFrame, weather: Lookup, folder: str) -> dict[str, int
     Trips are deduplicated once and staged, so all outputs stem from the same surviving rows and the raw
     input is read a single time. Returns the rows written per table.
     """
-    star = build_star(stage(unique_trips(records), "trips"), weather)
 
     def write(table: Table) -> int:
         return write_parquet(star[table], f"{folder}/{table.name}", mode="overwrite")
 
-    return {table.name: rows for table, rows in side_by_side(records.sparkSession, write, star).items()}
+    with staged(unique_trips(records), "trips") as trips:
+        star = build_star(trips, weather)
+        return {table.name: rows for table, rows in side_by_side(records.sparkSession, write, star).items()}
 
 
 def read_output(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.csv_fields import is_blank, split_fields, trip_field_texts, typed_trip_columns
 from tripmart.functions.rules import any_of, first_that_holds
 from tripmart.schema import TRIP_FIELDS, Table
-from tripmart.storage.scratch import stage
+from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Warehouse
 
 _LINE = ("file_name", "line_no")
@@ -47,14 +47,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store sound lines as typed rows and the others as they came; return the latter. Each is parsed once."""
     is_refused = F.isnotnull("reason")
-    judged = stage(judge_lines(lines).withColumn("line_text", F.when(is_refused, F.col("line_text"))), "lines")
-    stored = warehouse.publish(
-        {
+    with staged(judge_lines(lines).withColumn("line_text", F.when(is_refused, F.col("line_text"))), "lines") as judged:
+        tables = {
             ACCEPTED_LINES: judged.where(~is_refused).select(*_LINE, *TRIP_FIELDS),
             QUARANTINED_LINES: judged.where(is_refused).select(*_LINE, "line_text", "field_count", "reason"),
         }
-    )
-    return stored[QUARANTINED_LINES]
+        return warehouse.publish(tables)[QUARANTINED_LINES]
 
 
 def check_headers(lines: DataFrame) -> DataFrame:

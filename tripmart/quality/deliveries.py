@@ -48,7 +48,7 @@ def revised_rides(downloads: DataFrame) -> DataFrame:
         .where("old_download_id < new_download_id")
         .withColumn("download_id", F.explode(F.array(versions)))
     )
-    lines = archive_fields(compared.join_to(downloads, DOWNLOAD, "left_semi")).withColumn("ride_id", F.get("fields", 0))
+    lines = archive_fields(compared.matching(downloads, DOWNLOAD)).withColumn("ride_id", F.get("fields", 0))
     changes = {
         "added": ~F.bool_or("in_old"),
         "removed": ~F.bool_or("in_new"),

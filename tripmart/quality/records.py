@@ -25,7 +25,7 @@ def repeated_rides(records: DataFrame) -> DataFrame:
     repeated = Lookup(keyed.groupBy("ride_id").count().where("count > 1").select("ride_id"))
     rows, versions = F.count("*"), F.count_distinct(F.struct(*TRIP_FIELDS))
     return (
-        repeated.join_to(keyed, ["ride_id"], "left_semi")
+        repeated.matching(keyed, ["ride_id"])
         .groupBy("ride_id")
         .agg(
             rows.alias("row_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import DAY, hour_start, instant, month_label, month_start, time_bucket
 from tripmart.functions.missing import or_unknown
+from tripmart.operators.joins import skew_safe_join
 from tripmart.star.events import departures, dock_events
 
 # Trackers whose clock was reset report times before this one.
@@ -46,7 +47,7 @@ def monthly_ranking(rides: DataFrame) -> DataFrame:
     )
     month_number = F.year("month") * 12 + F.month("month")
     month_before = Window.partitionBy("station_id").orderBy(month_number).rangeBetween(-1, -1)
-    return monthly.join(standings, ["month", "trips"]).select(
+    return skew_safe_join(monthly, standings, ["month", "trips"]).select(
         month_label("month").alias("start_month"),
         "station_id",
         "trips",

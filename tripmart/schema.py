@@ -53,6 +53,11 @@ class Table:
     month_of: str | None = None
     columns: dict[str, str] = field(default_factory=dict, hash=False)
 
+    @property
+    def key_decides_month(self) -> bool:
+        """Whether a key can only be stored in one month, so that a search for it may skip the others."""
+        return self.month_of in self.key
+
     @property
     def spark_types(self) -> dict[str, str]:
         """The declared columns as Spark holds them, with ``varchar(n)`` as ``string``."""
@@ -83,6 +88,7 @@ USERS_DIM = Table(
 TIME_DIM = Table(
     "time_dim",
     key=("time_id",),
+    month_of="time_id",
     columns={
         "time_id": "timestamp_ntz",
         "year": "int",
@@ -106,6 +112,7 @@ BIKES_DIM = Table(
 WEATHER_DIM = Table(
     "weather_dim",
     key=("time_id",),
+    month_of="time_id",
     columns={
         "time_id": "timestamp_ntz",
         "temperature_c": "double",

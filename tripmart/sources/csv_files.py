@@ -36,7 +36,7 @@ def stream_trip_files(spark: SparkSession, path: str, /, **origin: Column) -> Da
     return _typed(spark.readStream.schema(_TEXT_SCHEMA).options(**_OPTIONS).csv(path), origin)
 
 
-def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000) -> None:
+def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000) -> None:
     """Write a table of landed lines out as CSV files, beside whatever the folder already holds.
 
     A long file is written in pieces by several tasks. Each piece opens with a header line, so that a

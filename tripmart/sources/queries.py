@@ -20,4 +20,4 @@ def scan_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of each archive's newest intact download, unpacked on the fly."""
     downloads = read_table(spark, data_dir, "trip_archives")
     current = Lookup(newest_intact(check_downloads(downloads)))
-    return archive_trips(current.join_to(downloads, DOWNLOAD, "left_semi"))
+    return archive_trips(current.matching(downloads, DOWNLOAD))

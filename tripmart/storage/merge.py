@@ -2,52 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_label, month_start
+from tripmart.operators.joins import Lookup
 from tripmart.schema import Table
-from tripmart.storage.scratch import stage
-from tripmart.storage.warehouse import Draft, Written
+from tripmart.storage.scratch import staged
+from tripmart.storage.warehouse import Draft, Snapshot, Written
 
 
-def months_of(rows: DataFrame, time: str) -> set[str]:
-    """The months that occur in a column; their number is bounded by the calendar."""
-    months = rows.select(month_start(time).alias("month")).distinct()
+def months_of(rows: DataFrame, *times: str) -> set[str]:
+    """The months that occur in some time columns; their number is bounded by the calendar."""
+    months = rows.select(F.explode(F.array(*map(month_start, times))).alias("month")).distinct()
     return {label for (label,) in months.select(month_label("month")).collect()}
 
 
-def append_new(draft: Draft, table: Table, rows: DataFrame) -> Written:
-    """Append the rows whose key the table lacks. ``rows`` must hold each key once.
+def month_set(time: str) -> Column:
+    """Like :func:`months_of`, as an aggregate to observe during a pass that is made anyway."""
+    return F.collect_set(month_label(time))
+
+
+def unstored(snapshot: Snapshot, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
+    """The rows of a bulk load whose key the table lacks. ``rows`` must hold each key once.
+
+    Only the stored key columns are read. If the key decides the month, they are read only from ``months``,
+    which must then cover all rows.
+    """
+    if not snapshot.has_rows(table):
+        return rows
+    stored_keys = snapshot.read(table, months if table.key_decides_month else None).select(*table.key)
+    return rows.join(stored_keys, list(table.key), "left_anti").select(rows.columns)
+
 
-    Only the stored key columns are read, and only from the rows' own months if the key decides the month.
+def _collisions(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFrame:
+    """The stored rows that share a key with staged ones.
+
+    Spark knows the size of staged rows. It broadcasts a small batch's keys, so the table is not shuffled.
     """
-    if draft.has_rows(table):
-        months = None
-        if table.month_of in table.key:
-            rows = stage(rows, "incoming")
-            months = months_of(rows, table.month_of)
-        stored_keys = draft.read(table, months).select(*table.key)
-        rows = rows.join(stored_keys, list(table.key), "left_anti").select(*rows.columns)
-    return draft.append(table, rows)
+    months = months_of(incoming, table.month_of) if table.key_decides_month else None
+    return snapshot.read(table, months).join(incoming, list(table.key), "left_semi")
+
+
+def append_new(draft: Draft, table: Table, rows: DataFrame) -> Written:
+    """Append the rows of a batch, small or large, whose key the table lacks. ``rows`` must hold each key once."""
+    if not draft.has_rows(table):
+        return draft.append(table, rows)
+    with staged(rows, "incoming") as incoming:
+        unseen = incoming.join(_collisions(draft, table, incoming), list(table.key), "left_anti")
+        return draft.append(table, unseen.select(rows.columns))
 
 
 def merge(draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
     """Fold rows into a table, rewriting only the months that hold one of their keys.
 
-    ``rows`` must hold each key once. ``combine`` gets them together with the stored rows, and reduces
-    those to one per key with the same columns.
+    ``rows`` must hold each key once. ``combine`` gets them together with stored rows, and reduces those to
+    one per key with the same columns.
     """
     if not draft.has_rows(table):
         return draft.append(table, rows)
     if not table.month_of:
         return draft.replace(table, combine(draft.read(table).unionByName(rows)))
 
-    rows = stage(rows, "incoming")
-    if table.month_of in table.key:
-        affected = rows
-    else:
-        affected = draft.read(table).join(rows, list(table.key), "left_semi")
-    months = months_of(affected, table.month_of)
-    return draft.replace(table, combine(draft.read(table, months).unionByName(rows)), months)
+    with staged(rows, "incoming") as incoming:
+        located = _collisions(draft, table, incoming).select(*dict.fromkeys([*table.key, table.month_of]))
+        shared = Lookup(located, months=month_set(table.month_of))
+        months = shared.measured["months"]
+        both = draft.read(table, months).unionByName(incoming)
+        if shared.is_small:
+            # Few keys collide, so all other rows are copied without a shuffle.
+            merged = shared.not_matching(both, table.key).unionByName(combine(shared.matching(both, table.key)))
+        else:
+            merged = combine(both)
+        return draft.replace(table, merged, months)

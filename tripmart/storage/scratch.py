@@ -7,9 +7,13 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tripmart.storage.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -35,12 +39,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tripmart-{purpose}-{uuid.uuid4().hex}"
 
 
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into Parquet, for several consumers that each need only some columns."""
+    return _through_parquet(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for consumers that finish within the block. The copy is removed afterwards."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with Folder(spark, shared_folder(spark)).temporary_child(f"tripmart-{purpose}") as folder:
+        yield _through_parquet(rows, f"{folder}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

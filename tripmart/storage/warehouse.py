@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.schema import Table
+from tripmart.schema import Table, ddl
 from tripmart.storage.files import Folder
 from tripmart.storage.scratch import new_folder
 from tripmart.storage.writing import MONTH_PARTITION, side_by_side, write_parquet
@@ -80,10 +80,21 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. It sees its own writes; readers do not."""
 
+    def create(self, *tables: Table) -> None:
+        """Add empty tables with their declared columns and types. Tables that exist are left as they are."""
+        for table in tables:
+            if table not in self:
+                schema = StructType.fromDDL(ddl(table.spark_types))
+                self._tables[table.name] = {"folders": {}, "schema": schema.jsonValue()}
+
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating the table with their columns if it is new."""
         return self.replace(table, rows, months=())
 
+    def append_together(self, tables: Mapping[Table, DataFrame]) -> dict[Table, Written]:
+        """Append to several tables at the same time."""
+        return side_by_side(self.spark, lambda table: self.append(table, tables[table]), tables)
+
     def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> Written:
         """Withdraw the whole table, or only the given months of it, and add ``rows``."""
         if months is not None and table in self:
