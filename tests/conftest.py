@@ -4,18 +4,18 @@ from contextlib import contextmanager
 import pytest
 
 from tests.support.odd_rows import odd_tables
+from tests.support.plans import AS_IF_HUGE
 from tests.support.rows import write_tables
-from tripmart.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
-from tripmart.session import build_session
+from tripmart.session import local_session
 from tripmart.sources.tables import INPUT_SCHEMAS
 from tripmart.storage.files import Folder
 from tripmart.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", local)
+def spark(tmp_path_factory):
+    catalog = str(tmp_path_factory.mktemp("catalog"))
+    session = local_session(settings={"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": catalog})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,8 +40,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_huge(settings):
-    """Take the paths meant for large data: nothing is small enough to broadcast, and most keys are hot."""
-    settings({BROADCAST_BYTES_SETTING: "-1", SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(AS_IF_HUGE)
 
 
 @pytest.fixture

@@ -153,7 +153,8 @@ def damaged_lines():
     ]
     lines = [csv_line(record(f"damaged{number}") | change) for number, change in enumerate(changes)]
     sound = csv_line(record("sound"))
-    return [*lines, sound + ",extra", sound + ",", sound[:40], 'cut,"open, quote', "one", ",,,", '""', "", " \t", HEADER]
+    miscounted = [sound + ",extra", sound + ",", sound[:40], 'cut,"open, quote', "one", ",,,", '""']
+    return [*lines, *miscounted, "", " \t", HEADER]
 
 
 def odd_lines(records):

@@ -1,8 +1,13 @@
-"""Reading query plans."""
+"""Steering and reading query plans."""
 
 import contextlib
 import io
 
+from tripmart.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+
+# Settings that take the paths meant for large data: nothing is small enough to broadcast, and most keys are hot.
+AS_IF_HUGE = {BROADCAST_BYTES_SETTING: "-1", SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def executed_plan(result):
     """The physical plan that Spark settled on while running the DataFrame."""

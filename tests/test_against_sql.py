@@ -1,8 +1,11 @@
 """Each query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import AS_IF_HUGE
 from tripmart.network import queries as network
 from tripmart.network import sql as network_sql
 from tripmart.plans import queries as plans
@@ -29,8 +32,10 @@ EXPECTED = {
     star.users_dim: star_sql.PLACEHOLDER_USERS,
     star.bikes_dim: star_sql.PLACEHOLDER_BIKES,
     star.weather_dim: star_sql.WEATHER_PER_START_TIME,
+    star.time_with_weather: star_sql.TIMES_WITH_WEATHER,
     star.trips_star_wide: star_sql.FLATTENED_STAR,
     star.station_name_history: star_sql.NAME_VERSIONS,
+    star.trips_with_station_name_of_day: star_sql.NAME_OF_THE_DAY,
     star.parse_weather_responses: star_sql.PARSED_RESPONSES,
     star.weather_lookup_backlog: star_sql.OPEN_LOOKUPS,
     star.trips_with_latest_weather: star_sql.LATEST_WEATHER_PER_RIDE,
@@ -48,10 +53,12 @@ EXPECTED = {
     quality.duplicate_ride_report: quality_sql.REPEATED_RIDES,
     quality.null_profile: quality_sql.MISSING_VALUES,
     quality.stage_row_counts: quality_sql.ROWS_PER_STAGE,
+    quality.primary_key_violations: quality_sql.BROKEN_PRIMARY_KEYS,
     quality.foreign_key_orphans: quality_sql.ORPHAN_COUNTS,
     quality.station_key_violations: quality_sql.REPEATED_STATION_KEYS,
     quality.implausible_trips: quality_sql.IMPLAUSIBILITY_FLAGS,
     quality.lookalike_rides: quality_sql.LOOKALIKE_PAIRS,
+    quality.file_reconciliation: quality_sql.FATE_OF_EACH_FILE,
     quality.late_arrival_report: quality_sql.COMPLETENESS_BY_DELIVERY,
     reports.top_start_stations: reports_sql.BUSIEST_START_STATIONS,
     reports.avg_minutes_by_user_type: reports_sql.MINUTES_BY_USER_TYPE,
@@ -91,34 +98,54 @@ WITH_SIZE_DEPENDENT_JOINS = [
     star.weather_dim,
     star.trips_star_wide,
     star.trips_with_latest_weather,
+    star.trips_with_station_name_of_day,
+    plans.load_star_to_warehouse,
+    plans.incremental_monthly_load,
     plans.resume_from_bookmarks,
+    plans.upsert_trip_corrections,
     quality.duplicate_ride_report,
     quality.lookalike_rides,
     reports.station_coordinate_drift,
     reports.snap_dockless_to_station,
     reports.daily_trips_and_weather,
     network.station_alias_groups,
+    network.station_communities,
     streaming.stream_weather_enrichment,
 ]
 
+# Each scenario's input folder, session settings and queries.
+SCENARIOS = {
+    "sample_tables": ("sample_dir", {}, EXPECTED),
+    "odd_rows_with_daylight_saving": ("odd_dir", {"spark.sql.session.timeZone": "America/New_York"}, EXPECTED),
+    "empty_tables": ("empty_dir", {}, EXPECTED),
+    "no_broadcasts_and_hot_keys_split": ("odd_dir", AS_IF_HUGE, WITH_SIZE_DEPENDENT_JOINS),
+}
+CASES = [(query, scenario) for query in EXPECTED for scenario, (*_, queries) in SCENARIOS.items() if query in queries]
 
-@pytest.mark.parametrize("query", EXPECTED)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), EXPECTED[query], sample_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """Start the selected comparisons, a few at a time and each in its own session: one alone leaves most cores idle."""
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
 
-@pytest.mark.parametrize("query", EXPECTED)
-def test_on_odd_rows_in_a_zone_with_daylight_saving(spark, odd_dir, settings, query):
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    assert assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir) > 0
+    def compare(query, scenario):
+        folder, settings, _ = SCENARIOS[scenario]
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return assert_matches_sql(query(session, folders[folder]), EXPECTED[query], folders[folder])
 
+    # PySpark sets up its stream callbacks on first use, which must not happen in two threads at once.
+    streaming.stream_hourly_departures(spark, empty_dir)
 
-@pytest.mark.parametrize("query", EXPECTED)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), EXPECTED[query], empty_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["scenario"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", WITH_SIZE_DEPENDENT_JOINS)
-@pytest.mark.usefixtures("as_if_huge")
-def test_without_broadcasts_and_with_hot_keys_split(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
+@pytest.mark.parametrize("query, scenario", CASES)
+def test_query_equals_its_sql(comparisons, query, scenario):
+    rows = comparisons[query, scenario].result()
+    if SCENARIOS[scenario][0] == "odd_dir":
+        assert rows > 0

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
@@ -12,7 +13,7 @@ from tests.support.rows import csv_text, download, frame, record, zipped
 from tripmart.plans import queries as plans
 from tripmart.plans.ingest import QUARANTINED_DOWNLOADS, RawZone
 from tripmart.quality.queries import archive_revision_diff
-from tripmart.sources.archives import archive_trips, read_downloads
+from tripmart.sources.archives import archive_trips, land_members, read_downloads
 from tripmart.sources.queries import scan_trip_archives
 from tripmart.sources.tables import read_table
 
@@ -116,7 +117,27 @@ def test_a_month_without_an_intact_archive_has_no_rows(spark, odd_dir):
 
 
 def test_zip_files_in_a_folder_are_downloads(spark, tmp_path):
-    (tmp_path / "202401 rides.zip").write_bytes(zipped(("a.csv", csv_text(record("a"))), ("b.csv", csv_text(record("b")))))
+    body = zipped(("a.csv", csv_text(record("a"))), ("b.csv", csv_text(record("b"))))
+    (tmp_path / "202401 rides.zip").write_bytes(body)
     (tmp_path / "notes.txt").write_text("not an archive")
     trips = archive_trips(read_downloads(spark, str(tmp_path)))
     assert rows_of(trips.select("archive_name", "ride_id")) == [("202401 rides.zip", "a"), ("202401 rides.zip", "b")]
+
+
+def test_a_large_member_is_parsed_by_several_tasks_without_cutting_a_line(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rides = [record(f"r{number}", member_casual="é" * 200) for number in range(8_000)]
+    body = zipped(("rides.csv", csv_text(*rides, line_end="\r\n")))
+    trips = archive_trips(frame(spark, [download(1, "202401.zip", body)], "trip_archives"))
+
+    read = trips.select("ride_id", "member_casual", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in read], [(ride["ride_id"], ride["member_casual"]) for ride in rides])
+    assert len({task for *_, task in read}) > 2
+
+
+def test_a_repeated_task_lands_the_same_files_again(spark, tmp_path):
+    body = zipped(("a.csv", csv_text(record("a"))), ("sub/a.csv", csv_text(record("b"))))
+    downloads = frame(spark, [download(1, "202401.zip", body)], "trip_archives")
+    first, second = (land_members(downloads, str(tmp_path)).collect() for _ in range(2))
+    assert first == second
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == sorted({member.raw_file for member in first})

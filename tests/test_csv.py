@@ -17,7 +17,8 @@ from tripmart.sources.tables import read_table
 def test_any_fields_survive_writing_and_splitting(spark):
     rng = random.Random(3)
     cases = [["x" * 100_000, 'a"' * 50_000, ""]]
-    cases += [["".join(rng.choices('a,"\\ é', k=rng.randrange(5))) for _ in range(rng.randint(1, 5))] for _ in range(500)]
+    for _ in range(500):
+        cases.append(["".join(rng.choices('a,"\\ é', k=rng.randrange(5))) for _ in range(rng.randint(1, 5))])
 
     def written(fields):
         text = io.StringIO()
@@ -52,6 +53,17 @@ def test_a_long_file_is_exported_in_pieces_without_losing_a_line(spark, tmp_path
     assert_same_rows(read.select("file_name", "ride_id"), [("long.csv", ride_id) for ride_id in ids])
 
 
+def test_a_second_export_adds_only_the_new_files(spark, tmp_path):
+    def export(*names):
+        lines = [line for name in names for line in landed_lines(name, [HEADER, csv_line(record("a"))])]
+        export_trip_files(frame(spark, lines, "trip_csv_lines"), str(tmp_path))
+        return set(tmp_path.glob("*/part-*"))
+
+    first = export("100% é*~.csv")
+    second = export("100% é*~.csv", "new.csv")
+    assert first < second and len(second) == 2
+
+
 def test_every_data_line_is_either_accepted_or_quarantined(spark, odd_dir, warehouse):
     refused = quarantine_lines(warehouse, read_table(spark, odd_dir, "trip_csv_lines"))
     refused_lines = set(rows_of(refused.select("file_name", "line_no")))
@@ -61,7 +73,8 @@ def test_every_data_line_is_either_accepted_or_quarantined(spark, odd_dir, wareh
         if row["line_no"] > 1 and row["line_text"].strip() and (row["file_name"], row["line_no"]) not in refused_lines
     ]
     assert_same_rows(warehouse.read(ACCEPTED_LINES), expected)
-    assert {row.reason for row in refused.collect()} == {"too_few_fields", "too_many_fields", "bad_timestamp", "bad_number"}
+    reasons = {row.reason for row in refused.collect()}
+    assert reasons == {"too_few_fields", "too_many_fields", "bad_timestamp", "bad_number"}
 
 
 def test_header_statuses(spark, odd_dir):

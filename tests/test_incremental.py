@@ -1,25 +1,23 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.rows import at, frame, record
+from tests.support.rows import at, frame, record, response
+from tripmart.functions.clock import in_month
 from tripmart.plans import incremental, maintenance, queries, sql
 from tripmart.quality.keys import count_orphans
-from tripmart.schema import STAR_TABLES, STATIONS_DIM, TRIPS_FACT
+from tripmart.schema import STAR_TABLES, STATIONS_DIM, TRIPS_FACT, WEATHER_DIM
 from tripmart.sources.tables import read_table
-from tripmart.star.weather import read_slot_weather
 
 FEBRUARY_RUN, MARCH_RUN = at("2024-02-01 12:00"), at("2024-03-01 12:00")
 FIRST_FILE = [record("a"), record("b")]
-SECOND_FILE = [
-    record(ride_id, end_station_id="C", ended_at="2024-01-08 10:05", source_file="late.csv", landed_at="2024-02-01 12:01")
-    for ride_id in ("b", "c")
-]
+JUST_TOO_LATE = {"source_file": "late.csv", "landed_at": "2024-02-01 12:01"}
+SECOND_FILE = [record(ride_id, end_station_id="C", ended_at="2024-01-08 10:05", **JUST_TOO_LATE) for ride_id in "bc"]
 
 
 @pytest.fixture
 def run_schedule(spark, odd_dir, warehouse):
-    weather = read_slot_weather(spark, odd_dir)
-    return lambda records: incremental.run_monthly_schedule(warehouse, frame(spark, records), weather)
+    responses = read_table(spark, odd_dir, "weather_responses")
+    return lambda records: incremental.run_monthly_schedule(warehouse, frame(spark, records), responses)
 
 
 def test_monthly_runs_survive_a_stop_and_add_each_key_once(run_schedule, warehouse, stop_before_publishing):
@@ -49,6 +47,13 @@ def test_a_finished_file_is_not_read_again_but_one_that_turns_up_late_is(run_sch
     assert rows_of(warehouse.read(TRIPS_FACT).select("trip_id")) == [("a",), ("b",), ("d",)]
 
 
+def test_a_late_ride_gets_the_weather_of_its_own_month(spark, warehouse):
+    records = frame(spark, [record("late", started_at="2023-11-08 10:30"), record("on time")])
+    responses = frame(spark, [response(1, "2023-11-08 10:00", condition="Fog"), response(2)], "weather_responses")
+    incremental.run_monthly_schedule(warehouse, records, responses)
+    assert rows_of(warehouse.read(WEATHER_DIM).select("weather_condition")) == [("Clear",), ("Fog",)]
+
+
 def test_bookmarks_move_only_with_their_rides(spark, odd_dir, warehouse, stop_before_publishing):
     bookmarks, records = (read_table(spark, odd_dir, name) for name in ("job_bookmarks", "trip_records"))
     incremental.adopt_bookmarks(warehouse, bookmarks)
@@ -76,7 +81,7 @@ def test_merging_stations_again_changes_nothing(spark, odd_dir, warehouse):
 def test_deliveries_may_be_merged_in_any_order_and_replayed(spark, odd_dir, warehouse):
     records = read_table(spark, odd_dir, "trip_records")
     for month in ("2024-04", "2024-02", "2024-03", "2024-02"):
-        maintenance.merge_corrections(warehouse, records.where(maintenance.in_month("landed_at", month)))
+        maintenance.merge_corrections(warehouse, records.where(in_month("landed_at", month)))
     assert_matches_sql(warehouse.read(TRIPS_FACT), sql.CORRECTED_FACT, odd_dir)
 
 

@@ -23,7 +23,7 @@ from tripmart.star import sql
 from tripmart.star.assemble import build_conformed_star
 from tripmart.star.clean import read_rides, read_trips
 from tripmart.star.fact import build_fact
-from tripmart.star.weather import read_slot_weather
+from tripmart.star.weather import slot_weather
 from tripmart.storage.warehouse import Warehouse
 
 OUTPUT_SQL = {
@@ -37,22 +37,23 @@ OUTPUT_SQL = {
 
 
 @pytest.fixture(scope="module")
-def weather(spark, odd_dir):
-    return read_slot_weather(spark, odd_dir)
+def responses(spark, odd_dir):
+    return read_table(spark, odd_dir, "weather_responses")
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, odd_dir, weather, tmp_path_factory):
+def loaded(spark, odd_dir, responses, tmp_path_factory):
     folder = tmp_path_factory.mktemp("loaded")
-    transform(read_table(spark, odd_dir, "trip_records"), weather, str(folder / "star"))
+    transform(read_table(spark, odd_dir, "trip_records"), responses, str(folder / "star"))
     warehouse = Warehouse(spark, str(folder / "warehouse"))
     counts = load_star(warehouse, str(folder / "star"))
     return warehouse.snapshot(), counts
 
 
-def test_a_second_transform_replaces_all_six_outputs(spark, odd_dir, weather, tmp_path):
-    transform(frame(spark, [record("stale", start_station_id="stale", started_at="2001-01-01")]), weather, str(tmp_path))
-    written = transform(read_table(spark, odd_dir, "trip_records"), weather, str(tmp_path))
+def test_a_second_transform_replaces_all_six_outputs(spark, odd_dir, responses, tmp_path):
+    stale = frame(spark, [record("stale", start_station_id="stale", started_at="2001-01-01")])
+    transform(stale, responses, str(tmp_path))
+    written = transform(read_table(spark, odd_dir, "trip_records"), responses, str(tmp_path))
     for table, expected in OUTPUT_SQL.items():
         assert written[table.name] == assert_matches_sql(read_output(spark, str(tmp_path), table), expected, odd_dir)
 
@@ -70,13 +71,13 @@ def test_loaded_tables_keep_their_declarations(loaded, table):
 def test_loaded_tables_answer_plain_sql(spark, loaded):
     snapshot, counts = loaded
     snapshot.create_views()
-    by_hour = spark.sql("SELECT hour, count(*) FROM trips_fact LEFT JOIN time_dim ON time_id = start_time_id GROUP BY 1")
-    assert sum(trips for _, trips in by_hour.collect()) == counts[TRIPS_FACT].loaded
+    by_hour = "SELECT hour, count(*) FROM trips_fact LEFT JOIN time_dim ON time_id = start_time_id GROUP BY 1"
+    assert sum(trips for _, trips in spark.sql(by_hour).collect()) == counts[TRIPS_FACT].loaded
 
 
-def test_a_folder_with_other_columns_fails_the_whole_load(spark, weather, warehouse, tmp_path):
+def test_a_folder_with_other_columns_fails_the_whole_load(spark, responses, warehouse, tmp_path):
     records = frame(spark, [record("a")])
-    transform(records, weather, str(tmp_path))
+    transform(records, responses, str(tmp_path))
     reordered = build_fact(records).select(sorted(TRIPS_FACT.columns))
     reordered.write.mode("overwrite").parquet(str(tmp_path / TRIPS_FACT.name))
 
@@ -91,7 +92,9 @@ def test_conform_orders_and_casts_columns(spark):
     assert rows_of(conform(USERS_DIM, loose)) == [("7", 1990, "x"), ("7", None, "x")]
 
 
-def test_a_failure_on_the_last_table_leaves_the_earlier_version(spark, weather, warehouse):
+def test_a_failure_on_the_last_table_leaves_the_earlier_version(spark, responses, warehouse):
+    weather = slot_weather(responses)
+
     def star_of(days):
         rides = [record(day, start_station_id=day, started_at=f"2024-01-{day}") for day in days]
         return build_conformed_star(frame(spark, rides), weather, sides=["start"])

@@ -6,7 +6,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
@@ -92,8 +91,8 @@ def test_too_little_training_data_still_gives_answers(spark, warehouse, training
 
 
 def test_each_active_station_gets_seven_forecasts(spark, any_dir):
-    starts = "start_station_id, started_at::DATE FROM rides WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL"
-    counts = Counter(sql_rows(f"WITH {RIDES} SELECT {starts}", any_dir))
+    starts = sql_rows(f"WITH {RIDES} SELECT start_station_id, started_at::DATE FROM rides", any_dir)
+    counts = Counter(start for start in starts if None not in start)
     expected = [
         (station, day, counts[station, day], counts[station, day - timedelta(7)])
         for station in {station for station, day in counts if 1 <= (FIRST_DAY - day).days <= 28}
@@ -106,14 +105,18 @@ def test_each_active_station_gets_seven_forecasts(spark, any_dir):
 
 def test_the_forecast_beats_last_weeks_counts(spark, large_sample_dir, warehouse):
     forecast = queries.forecast_station_demand(spark, large_sample_dir, warehouse.root).toPandas()
-    error, naive = (np.sqrt(np.mean((forecast[c] - forecast.actual_trips) ** 2)) for c in ("predicted_trips", "naive_trips"))
+    misses = forecast[["predicted_trips", "naive_trips"]].sub(forecast.actual_trips, axis=0)
+    error, naive = np.sqrt((misses**2).mean())
     assert error < naive
-    assert recorded(warehouse) == pytest.approx({"root_mean_squared_error": error, "naive_root_mean_squared_error": naive})
+    expected = {"root_mean_squared_error": error, "naive_root_mean_squared_error": naive}
+    assert recorded(warehouse) == pytest.approx(expected)
 
 
 def test_the_forecast_ignores_the_rides_of_its_own_week(spark, sample_dir, warehouse):
+    observations = read_observations(spark, sample_dir)
+
     def predicted(given):
-        return demand.forecast_week(given, read_observations(spark, sample_dir), FIRST_DAY, warehouse).drop("actual_trips")
+        return demand.forecast_week(given, observations, FIRST_DAY, warehouse).drop("actual_trips")
 
     real = read_rides(spark, sample_dir)
     assert_same_rows(predicted(real.where(F.to_date("started_at") < FIRST_DAY)), predicted(real))

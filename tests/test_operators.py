@@ -25,7 +25,7 @@ def second(number):
 def test_a_join_with_split_keys_equals_the_plain_join(spark, how):
     keys = ["hot"] * 40 + [None] * 9 + ["unmatched"] * 5 + ["rare"]
     rows = small_table(spark, zip(keys, range(len(keys))), "key string, number int")
-    partners = small_table(spark, [("hot", 1), ("hot", 2), ("rare", 3), (None, 4), ("unused", 5)], "key string, value int")
+    partners = small_table(spark, zip(["hot", "hot", "rare", None, "unused"], range(5)), "key string, value int")
     assert_same_rows(Lookup(partners).join_to(rows, ["key"], how), rows.join(partners, "key", how))
 
 
@@ -67,15 +67,19 @@ def test_as_of_join_against_a_search_per_row(spark, settings, slice_rows):
 
 def test_percentiles_are_exact_over_a_wide_range_of_values(spark):
     rng = random.Random(2)
-    groups = {size: sorted(rng.choice([7, rng.randrange(-(10**7), 10**7)]) for _ in range(size)) for size in (1, 2, 100, 333)}
+    sizes = (1, 2, 100, 333)
+    groups = {size: sorted(rng.choice([7, rng.randrange(-(10**7), 10**7)]) for _ in range(size)) for size in sizes}
     rows = small_table(spark, [(size, value) for size in groups for value in groups[size]], "size int, value bigint")
     percents = (1, 7, 50, 99, 100)
     expected = [(size, size, *(groups[size][(size * p + 99) // 100 - 1] for p in percents)) for size in groups]
     assert_same_rows(exact_percentiles(rows, ["size"], "value", {f"p{p}": p for p in percents}), expected)
 
 
-@pytest.mark.parametrize("centre", [(40.7, -74.0), (0.0, 0.0), (-16.5, 180.0), (89.99, 0.0)])
-def test_nearest_site_against_all_distances(spark, centre):
+@pytest.mark.parametrize(
+    "centre, sites_per_cube",
+    [((40.7, -74.0), 20), ((40.7, -74.0), 400), ((0.0, 0.0), 400), ((-16.5, 180.0), 400), ((89.99, 0.0), 400)],
+)
+def test_nearest_site_against_all_distances(spark, centre, sites_per_cube):
     rng = random.Random(4)
 
     def scattered(spread):
@@ -96,9 +100,11 @@ def test_nearest_site_against_all_distances(spark, centre):
     assert 0 < Counter(site for _, site, _ in expected)[None] < len(points)
 
     def numbered(places, name):
-        return small_table(spark, [(n, *place) for n, place in enumerate(places)], f"{name} int, latitude double, longitude double")
+        rows = [(number, *place) for number, place in enumerate(places)]
+        return small_table(spark, rows, f"{name} int, latitude double, longitude double")
 
-    assert_same_rows(nearest_site(numbered(points, "point"), "point", numbered(sites, "site"), "site", 500), expected)
+    found = nearest_site(numbered(points, "point"), "point", numbered(sites, "site"), "site", 500, sites_per_cube)
+    assert_same_rows(found, expected)
 
 
 def test_runs_join_across_spans_and_around_nested_runs(spark):

@@ -50,7 +50,7 @@ def test_distances_between_known_points(spark):
 def test_distance_is_finite_and_symmetric_for_any_points(spark):
     rng = random.Random(5)
     starts = [(rng.uniform(-90, 90), rng.uniform(-180, 0)) for _ in range(300)]
-    pairs = [(lat, lng, -lat, lng + 180) for lat, lng in starts] + [(lat, lng, 180 - lat, lng + 180) for lat, lng in starts]
+    pairs = [(lat, lng, other_lat, lng + 180) for lat, lng in starts for other_lat in (-lat, 180 - lat)]
     pairs += [(415.0, 1.0, -700.0, 2.0), (math.inf, 1.0, 2.0, 3.0)]
     there = cleaned(spark, "trip_distance_km", *(between(*pair) for pair in pairs))
     back = cleaned(spark, "trip_distance_km", *(between(*pair[2:], *pair[:2]) for pair in pairs))
@@ -59,7 +59,8 @@ def test_distance_is_finite_and_symmetric_for_any_points(spark):
 
 
 def test_the_survivor_is_chosen_before_filling(spark):
-    records = frame(spark, [record("a", start_station_name="Alder"), record("a", start_station_name=None, end_lat=None)])
+    named, unnamed = record("a", start_station_name="Alder"), record("a", start_station_name=None, end_lat=None)
+    records = frame(spark, [named, unnamed])
     assert rows_of(clean(unique_trips(records)).select("start_station_name", "end_lat")) == [("Unknown", 0.0)]
 
 
@@ -67,7 +68,8 @@ def test_the_survivor_depends_on_neither_row_order_nor_the_columns_asked_for(spa
     records = odd_records(seed=7, rides=150)
     whole = unique_trips(frame(spark, records))
     reordered = frame(spark, records[::-1] + records[::3]).repartition(5)
-    assert_same_rows(unique_trips(reordered, "ended_at", "start_station_id"), whole["ride_id", "ended_at", "start_station_id"])
+    some = ("ended_at", "start_station_id")
+    assert_same_rows(unique_trips(reordered, *some), whole.select("ride_id", *some))
     assert_same_rows(unique_trips(reordered), whole)
 
 
@@ -92,7 +94,7 @@ def test_response_outcomes_and_defaults(spark):
         response(5, payload='{"main": {"temp": 274.15}'),
     ]
     parsed = parse_responses(frame(spark, responses, "weather_responses")).drop("observed_at", "latitude", "longitude")
-    unusable = [(number, outcome, 0.0, 0.0, "Unknown") for number, outcome in enumerate(["failed"] + ["malformed"] * 2, 3)]
+    unusable = [(*outcome, 0.0, 0.0, "Unknown") for outcome in [(3, "failed"), (4, "malformed"), (5, "malformed")]]
     assert_same_rows(parsed, [(1, "ok", 10.0, 2.0, "Rain"), (2, "ok", 1.0, 0.0, "Unknown"), *unusable])
 
 
@@ -100,7 +102,8 @@ def test_latest_weather_includes_both_limits(spark):
     expected = {"06:59:59.999999": None, "07:00:00": 1, "10:00:00": 1, "10:00:00.000001": None}
     rides = frame(spark, [record(time, started_at=f"2024-01-08 {time}") for time in expected])
     responses = frame(spark, [response(number, "2024-01-08 07:00:00") for number in (2, 1)], "weather_responses")
-    assert dict(with_latest_weather(rides, usable_observations(responses))["trip_id", "response_id"].collect()) == expected
+    matched = with_latest_weather(rides, usable_observations(responses))
+    assert dict(matched["trip_id", "response_id"].collect()) == expected
 
 
 def test_the_conformed_star_keeps_every_declared_type_and_key(spark, odd_dir):

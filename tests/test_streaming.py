@@ -48,7 +48,9 @@ def test_shuffled_batches_with_a_stop_end_like_one_batch(
 
 
 @pytest.mark.parametrize("query", IN_ORDER_OF_ARRIVAL)
-def test_ordered_batches_with_a_stop_end_like_one_batch(spark, odd_dir, inputs, warehouse, stop_before_publishing, query):
+def test_ordered_batches_with_a_stop_end_like_one_batch(
+    spark, odd_dir, inputs, warehouse, stop_before_publishing, query
+):
     table, expected = IN_ORDER_OF_ARRIVAL[query]
     rows = plain.table_rows(odd_dir, table)
 
@@ -131,7 +133,8 @@ def test_weather_that_comes_after_its_ride_still_reaches_it(spark, inputs, wareh
 def test_a_late_departure_unites_two_runs_across_the_end_of_a_month(spark, inputs, warehouse):
     def deliver(*minutes):
         records = [record(str(minute), started_at=at("2024-02-01") + timedelta(minutes=minute)) for minute in minutes]
-        return rows_of(queries.stream_departure_bursts(spark, write_tables(inputs, trip_records=records), warehouse.root))
+        folder = write_tables(inputs, trip_records=records)
+        return rows_of(queries.stream_departure_bursts(spark, folder, warehouse.root))
 
     assert deliver(-15, -5, 15) == []
     assert deliver(5) == [("A", at("2024-01-31 23:45"), at("2024-02-01 00:15"), 4)]
@@ -139,7 +142,8 @@ def test_a_late_departure_unites_two_runs_across_the_end_of_a_month(spark, input
 
 def test_the_state_store_drops_exact_copies_across_restarts(spark, inputs, tmp_path):
     def deliver(*records):
-        stream = rides.drop_exact_copies(stream_table(spark, write_tables(inputs, trip_records=records), "trip_records"))
+        folder = write_tables(inputs, trip_records=records)
+        stream = rides.drop_exact_copies(stream_table(spark, folder, "trip_records"))
         writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state"))
         writer.start(str(tmp_path / "out")).awaitTermination()
         return rows_of(spark.read.parquet(str(tmp_path / "out"))["ride_id", "end_station_id"])

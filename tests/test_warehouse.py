@@ -3,11 +3,13 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.compare import rows_of
+from tests.support.plans import executed_plan
 from tests.support.rows import at
+from tripmart.functions.clock import in_months
 from tripmart.operators.dedup import least_row
 from tripmart.operators.literals import small_table
 from tripmart.schema import Table
-from tripmart.storage.merge import append_new, merge
+from tripmart.storage.merge import append_new, merge, one_row_per_new_key
 from tripmart.storage.scratch import shared_folder
 
 NUMBERS = Table("numbers", key=("id",))
@@ -15,7 +17,8 @@ DATED = Table("dated", key=("id",), month_of="time")
 
 
 def dated(spark, *rows):
-    return small_table(spark, [(key, rank, at(time)) for key, rank, time in rows], "id int, rank int, time timestamp_ntz")
+    timed = [(key, rank, at(time)) for key, rank, time in rows]
+    return small_table(spark, timed, "id int, rank int, time timestamp_ntz")
 
 
 def test_readers_see_a_version_only_once_it_is_whole(spark, warehouse):
@@ -64,6 +67,44 @@ def test_a_merge_moves_keys_between_months_and_leaves_other_files_alone(spark, w
     assert rows_of(warehouse.read(DATED)["id", "rank"]) == [(1, 0), (2, 9), (3, 0)]
 
 
+def test_offered_rows_are_shuffled_only_if_a_new_key_repeats(spark, warehouse):
+    warehouse.publish({DATED: dated(spark, (1, 0, "2024-01-05"))})
+
+    def new_rows(*offers):
+        return one_row_per_new_key(warehouse.snapshot(), DATED, dated(spark, *((*offer, None) for offer in offers)))
+
+    assert new_rows() is None and new_rows((1, 5), (1, 6)) is None
+    assert rows_of(new_rows((1, 5), (2, 6), (2, 5))) == [(2, 5, None)]
+    distinct = new_rows((1, 5), (1, 6), (2, 5), (3, 5))
+    assert rows_of(distinct) == [(2, 5, None), (3, 5, None)]
+    assert "hashpartitioning" not in executed_plan(distinct)
+
+
+@pytest.mark.parametrize("further_years", [0, 100])
+def test_months_are_chosen_up_to_their_last_instant(spark, further_years):
+    times = ["2023-12-31 23:59:59.999999", "2024-01-01", "2024-01-31 23:59:59.999999", "2024-02-01", None]
+    rows = dated(spark, *((number, 0, time) for number, time in enumerate(times)))
+    months = ["2024-01", "Unknown", *(f"{1800 + year}-06" for year in range(further_years))]
+    assert rows_of(rows.where(in_months("time", months)).select("id")) == [(1,), (2,), (4,)]
+    assert rows.where(in_months("time", [])).isEmpty()
+
+
+def test_catalog_views_show_other_sessions_the_registered_version(spark, warehouse):
+    def seen():
+        reader = spark.newSession()
+        return [rows_of(reader.table(f"mart.{table.name}")) for table in (NUMBERS, DATED)]
+
+    spark.sql("CREATE DATABASE mart")
+    rows = dated(spark, (1, 0, "2024-01-05"), (2, 0, None))
+    warehouse.publish({NUMBERS: spark.range(0), DATED: rows})
+    warehouse.snapshot().register_views("mart")
+    warehouse.publish({NUMBERS: spark.range(1)})
+    assert seen() == [[], rows_of(rows)]
+
+    warehouse.snapshot().register_views("mart")
+    assert seen() == [[(0,)], rows_of(rows)]
+
+
 def session_stub(master, settings):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -7,12 +7,15 @@ expressions here never do, so results are the same in every session.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.functions import ColumnOrName, as_column
+from tripmart.functions.rules import any_of
 from tripmart.schema import UNKNOWN
 
 MINUTE = 60
@@ -21,6 +24,9 @@ DAY = 86_400
 
 _SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 
+# Beyond this many months, one lookup in a set is cheaper than a range test for each.
+_MOST_MONTH_RANGES = 48
+
 
 def instant(value: str | date) -> Column:
     """A zoneless timestamp literal from ISO text, a date or a naive datetime."""
@@ -68,6 +74,28 @@ def month_label(time: ColumnOrName) -> Column:
     return F.coalesce(F.date_format(F.to_date(time), "yyyy-MM"), F.lit(UNKNOWN))
 
 
+def month_set(time: ColumnOrName) -> Column:
+    """An aggregate: the labels of the months that occur. The calendar bounds their number."""
+    return F.collect_set(month_label(time))
+
+
+def in_month(time: str, month: str) -> Column:
+    """Whether a time lies in the month ``yyyy-MM`` or ``Unknown``, as a filter that reaches the scan."""
+    if month == UNKNOWN:
+        return F.isnull(time)
+    if not re.fullmatch(r"[+-]?\d{4,6}-(0[1-9]|1[0-2])", month):
+        raise ValueError(f"expected a month as yyyy-MM, not {month!r}")
+    first = instant(f"{month}-01")
+    return (F.col(time) >= first) & (F.col(time) < first + F.expr("INTERVAL 1 MONTH"))
+
+
+def in_months(time: str, months: Collection[str]) -> Column:
+    """Like :func:`in_month`, for any number of months."""
+    if 0 < len(months) <= _MOST_MONTH_RANGES:
+        return any_of(in_month(time, month) for month in sorted(months))
+    return month_label(time).isin(*months)
+
+
 def day_of_week(time: ColumnOrName) -> Column:
     """The ISO weekday, from Monday 1 to Sunday 7."""
     return F.weekday(time) + 1

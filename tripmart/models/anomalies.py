@@ -35,6 +35,7 @@ _LEAST_SPREAD = 0.1
 def _traits(rides: DataFrame) -> DataFrame:
     # Bands grow by a quarter each; -1 stands for an unknown distance or hour.
     band = F.floor(F.log(1.25, 1 + measured_distance_km() * 10))
+    duration = duration_seconds()
     return rides.select(
         F.col("ride_id").alias("trip_id"),
         or_unknown("start_station_id").alias("origin"),
@@ -43,8 +44,8 @@ def _traits(rides: DataFrame) -> DataFrame:
         month_label("started_at").alias("month"),
         F.coalesce(F.hour("started_at"), F.lit(-1)).alias("hour"),
         F.coalesce(band, F.lit(-1)).alias("distance_band"),
-        # Like a logarithm, but defined for zero and negative durations too.
-        F.asinh(duration_seconds()).alias("log_duration"),
+        # A logarithm that is mirrored at zero, so that negative durations have one too.
+        (F.signum(duration) * F.log1p(F.abs(duration))).alias("log_duration"),
     )
 
 

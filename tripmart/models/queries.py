@@ -20,14 +20,20 @@ from tripmart.storage.warehouse import Warehouse
 def predict_trip_duration(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-03-01"
 ) -> DataFrame:
-    """Learn ride times from the rides before ``cutoff`` and predict the later ones."""
+    """Learn ride times from the rides before ``cutoff`` and predict the later ones.
+
+    The model is saved with its mean absolute error and that of always answering the median.
+    """
     return rides.predict_durations(read_rides(spark, data_dir), cutoff, Warehouse.at(spark, output))
 
 
 def classify_user_type(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-03-01"
 ) -> DataFrame:
-    """Learn how customers ride from the rides before ``cutoff`` and score the later ones."""
+    """Learn how customers ride from the rides before ``cutoff`` and score the later ones.
+
+    The score can check or fill a doubtful rider code. The model is saved with its held-out quality.
+    """
     return rides.score_customers(read_rides(spark, data_dir), cutoff, Warehouse.at(spark, output))
 
 
@@ -36,7 +42,8 @@ def forecast_station_demand(
 ) -> DataFrame:
     """Each station's expected departures on the seven days from ``first_day``.
 
-    The stored weather of those days stands in for a weather forecast.
+    The stored weather of those days stands in for a weather forecast. The actual count and the count of a week
+    before are given beside each prediction, and both errors are saved.
     """
     starts = read_rides(spark, data_dir, "started_at", "start_station_id")
     weather = read_observations(spark, data_dir)
@@ -44,16 +51,25 @@ def forecast_station_demand(
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Which of four daily rhythms each station follows."""
+    """Which of four daily rhythms each station with at least 30 departures follows.
+
+    Stations of one cluster can be restocked at the same time of day. The clusters' mean profiles are saved.
+    """
     starts = read_rides(spark, data_dir, "started_at", "start_station_id")
     return profiles.cluster_stations(starts, Warehouse.at(spark, output))
 
 
 def weather_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much a degree, a millimetre of rain and the weekend each change hourly ridership."""
+    """How much a degree, a millimetre of rain and the weekend each change hourly ridership.
+
+    The fit is on the logarithm of rides and allows for the hour of day, so a coefficient is a relative change.
+    """
     return demand.weather_effects(read_rides(spark, data_dir, "started_at"), read_observations(spark, data_dir))
 
 
 def learned_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each ride is, and mainly in what respect."""
+    """How unusual each ride is, and mainly in what respect.
+
+    What is usual is learned from the rides themselves, so faults surface that no fixed limit would catch.
+    """
     return anomalies.score_rides(read_rides(spark, data_dir, "rideable_type", *TIMES, *ROUTE, *POINTS))

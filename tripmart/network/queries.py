@@ -11,30 +11,48 @@ from tripmart.star.dimensions import station_columns
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each station is to the flow of rides."""
+    """How central each station is to the flow of rides.
+
+    Unlike a count of arrivals, the score is higher where rides come from stations that are central themselves.
+    """
     return flows.rank_stations(read_rides(spark, data_dir, *ROUTE))
 
 
 def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate service areas, and which one each station belongs to."""
+    """The separate service areas, and which one each station belongs to.
+
+    Stations are linked by three or more rides between them, so a stray ride does not unite two towns.
+    """
     return flows.service_areas(read_rides(spark, data_dir, *ROUTE))
 
 
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's zone, and how much of its traffic stays inside it."""
+    """Each station's zone, and how much of its traffic stays inside it.
+
+    Zones divide a service area into districts that mostly exchange bikes among themselves.
+    """
     return flows.zones(read_rides(spark, data_dir, *ROUTE))
 
 
 def travel_time_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long it takes, and over how many legs, to ride from the busiest station to the others."""
+    """How long it takes, and over how many legs, to ride from the busiest station to the others.
+
+    Legs are routes that riders have taken, at their median time. Stations out of reach are left out.
+    """
     return flows.travel_times(read_rides(spark, data_dir, *TIMES, *ROUTE))
 
 
 def station_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One canonical id for docks that were renumbered or whose id was misprinted."""
+    """One canonical id for docks that were renumbered or whose id was misprinted.
+
+    Ids are aliases if each is repeatedly seen with the same name at the very same point.
+    """
     return sites.alias_groups(read_rides(spark, data_dir, *station_columns("start"), *station_columns("end")))
 
 
 def dockless_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places where bikes are often left without a dock, as sites for new stations."""
+    """Places where bikes are often left without a dock, as sites for new stations.
+
+    A hotspot is a patch of touching map cells, about 100 metres wide, that each hold five or more such ends.
+    """
     return sites.hotspots(read_rides(spark, data_dir, "end_station_id", "end_lat", "end_lng"))

@@ -83,8 +83,14 @@ class Lookup:
     def __init__(self, table: DataFrame, **measures: Column):
         size = F.zeroifnull(F.sum(_row_bytes(table)))
         self.table, self.measured = checkpoint_measuring(table, size=size, **measures)
+        self.is_empty = self.measured["size"] == 0
         self.is_small = self.measured["size"] <= _setting(table, BROADCAST_BYTES_SETTING)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small, for a plain join with rows that have no hot key."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def renamed(self, *names: str) -> Lookup:
         """The same stored table under other column names, for a dimension that plays several roles."""
         role = copy.copy(self)
@@ -99,7 +105,7 @@ class Lookup:
         Hot keys are looked for in ``counted`` if given: a cheaper DataFrame with the same keys as ``rows``.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), how)
+            return rows.join(self.hinted, list(keys), how)
         return skew_safe_join(rows, self.table, keys, how, hot_keys(rows if counted is None else counted, keys))
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

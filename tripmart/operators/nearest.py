@@ -1,35 +1,49 @@
-"""Exact nearest-site search within a radius, as an equi-join on a grid."""
+"""Exact nearest-site search within a radius, as equi-joins on a grid that gets finer where sites crowd.
+
+The grid is one of cubes in the space around the unit sphere, so the poles and the date line need no
+special case. Each cube lists the sites that can be nearest to a point in it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
-from tripmart.operators.joins import Lookup
+from tripmart.operators.joins import Lookup, skew_safe_join
+from tripmart.storage.scratch import checkpoint
 
 _CUBE = ("_x", "_y", "_z")
+_SITE_POSITION = ("_site_lat", "_site_lng")
 
+# A crowded cube is cut into this many parts each way, but not below an edge of about a centimetre.
+_CUTS = 4
+_SHORTEST_EDGE = 1e-5 / EARTH_RADIUS_KM
+# A cube's diagonal in edges, rounded up to allow for floating-point error.
+_DIAGONAL = 1.75
 
-def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: str, radius_m: float) -> DataFrame:
+
+def nearest_site(
+    points: DataFrame, point_id: str, sites: DataFrame, site_id: str, radius_m: float, sites_per_cube: int = 256
+) -> DataFrame:
     """One row per point: ``point_id``, the nearest ``site_id`` and ``distance_m``, null beyond the radius.
 
-    Both inputs have valid ``latitude`` and ``longitude``; ties go to the least site id. The grid is one of
-    cubes in space, so the poles and the date line need no special case. A site is listed in each cube
-    that its radius reaches, and a point meets only the sites of its own cube. Sites at the very same
-    position are reduced to one first.
+    Both inputs have valid ``latitude`` and ``longitude``; ties go to the least site id. A point is compared
+    with the sites that its cube lists, and a cube that lists more than ``sites_per_cube`` is cut up until
+    its parts do not. That number changes the amount of work, never the result.
     """
-    # A chord is never longer than its arc, so no site within the radius differs by more on any axis.
-    reach = radius_m / 1000 / EARTH_RADIUS_KM
-    cube = {axis: F.floor(value / reach) for axis, value in zip(_CUBE, unit_vector("latitude", "longitude"))}
-
+    # A chord is never longer than its arc, so a site within the radius lies in the point's cube or the next.
+    edge = radius_m / 1000 / EARTH_RADIUS_KM
     listed = sites.groupBy("latitude", "longitude").agg(F.min(site_id).alias(site_id))
-    for axis, index in cube.items():
+    for axis, index in _cube_of(edge).items():
         listed = listed.withColumn(axis, F.explode(F.sequence(index - 1, index + 1)))
-    listed = listed.withColumnsRenamed({"latitude": "_site_lat", "longitude": "_site_lng"})
+    listed = listed.toDF(*_SITE_POSITION, site_id, *_CUBE)
 
-    candidates = Lookup(listed).join_to(points.withColumns(cube), _CUBE)
-    metres = haversine_km("latitude", "longitude", "_site_lat", "_site_lng") * 1000
+    candidates = reduce(DataFrame.unionByName, _candidates(points, listed, edge, sites_per_cube))
+    metres = haversine_km("latitude", "longitude", *_SITE_POSITION) * 1000
     in_reach = F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", site_id))
     return (
         candidates.select(point_id, site_id, metres.alias("distance_m"))
@@ -37,3 +51,41 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
         .agg(F.min(in_reach).alias("best"))
         .select(point_id, f"best.{site_id}", "best.distance_m")
     )
+
+
+def _cube_of(edge: float) -> dict[str, Column]:
+    return {axis: F.floor(value / edge) for axis, value in zip(_CUBE, unit_vector("latitude", "longitude"))}
+
+
+def _candidates(points: DataFrame, listed: DataFrame, edge: float, sites_per_cube: int) -> Iterator[DataFrame]:
+    """For each ever finer grid, the points whose cube is not crowded there, joined to that cube's sites."""
+    while True:
+        lists = Lookup(listed)
+        points = points.withColumns(_cube_of(edge))
+        crowded = Lookup(lists.table.groupBy(*_CUBE).count().where(F.col("count") > sites_per_cube))
+        if crowded.is_empty or edge < _SHORTEST_EDGE:
+            yield lists.join_to(points, _CUBE)
+            return
+        yield lists.join_to(crowded.not_matching(points, _CUBE), _CUBE)
+
+        points, edge = checkpoint(crowded.matching(points, _CUBE)), edge / _CUTS
+        listed = _list_in_parts(lists.table, points, edge)
+
+
+def _list_in_parts(listed: DataFrame, points: DataFrame, edge: float) -> DataFrame:
+    """Pass each cube's sites on to those of its parts, of the given edge, that hold a point.
+
+    By the triangle inequality, a site that is over a diagonal farther from a part's centre than some other
+    site is farther from every point in the part, so it is left off the part's list.
+    """
+    part = F.struct(*(index.alias(axis) for axis, index in _cube_of(edge).items()))
+    parts = points.select(*_CUBE, part.alias("_part")).distinct()
+
+    offsets = (value - (F.col("_part")[axis] + 0.5) * edge for axis, value in zip(_CUBE, unit_vector(*_SITE_POSITION)))
+    offered = checkpoint(skew_safe_join(listed, parts, _CUBE).withColumn("_distance", reduce(F.hypot, offsets)))
+    closest = offered.groupBy("_part").agg(F.min("_distance").alias("_closest"))
+    return (
+        skew_safe_join(offered, closest, ["_part"])
+        .where(F.col("_distance") <= F.col("_closest") + _DIAGONAL * edge)
+        .select(*(name for name in listed.columns if name not in _CUBE), "_part.*")
+    )

@@ -8,11 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tripmart.operators.joins import Lookup
 from tripmart.plans.ingest import RawZone
 from tripmart.plans.load import load_star
 from tripmart.plans.transform import transform
-from tripmart.star.weather import usable_observations, weather_by_slot
 from tripmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,8 +49,7 @@ def run_all_stages(downloads: DataFrame, responses: DataFrame, output: str, mont
         raw_zone.ingest(downloads, month)
     with _stage("transform"):
         records = raw_zone.read_records(month).drop("archive_name")
-        weather = Lookup(weather_by_slot(usable_observations(responses)))
-        log.info("rows written: %s", transform(records, weather, star_folder))
+        log.info("rows written: %s", transform(records, responses, star_folder))
     with _stage("load"):
         for table, counts in load_star(warehouse, star_folder).items():
             log.info("%s: %s", table.name, counts)

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import HOUR, instant, month_start, seconds
+from tripmart.functions.clock import HOUR, instant, month_set, month_start, seconds
 from tripmart.functions.trips import TIMES
 from tripmart.operators.joins import Lookup
 from tripmart.schema import DIMENSIONS, STATIONS_DIM, TIME_DIM, TRIP_FIELDS, TRIPS_FACT, WEATHER_DIM, Table
 from tripmart.star.assemble import build_conformed_star
 from tripmart.star.clean import unique_rides
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import months_of, unstored
+from tripmart.star.weather import slot_weather
+from tripmart.storage.merge import unstored
 from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Snapshot, Warehouse
 
@@ -30,6 +32,14 @@ STAMPED_FACT = replace(TRIPS_FACT, columns={**TRIPS_FACT.columns, "loaded_at": "
 _DELIVERY = ["source_file", "landed_at"]
 
 
+class _Run(NamedTuple):
+    """A monthly run that has work to do, and the months in which its records start or end."""
+
+    run_at: datetime
+    first_arrival: datetime
+    months: list[str]
+
+
 def next_monthly_run(time: str) -> Column:
     """The first run at or after a time. Runs fall at noon on the first day of each month."""
     noon = seconds(12 * HOUR)
@@ -79,38 +89,53 @@ def resume(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         return appended.rows
 
 
-def _load_run(draft: Draft, records: DataFrame, deliveries: DataFrame, weather: Lookup, run_at: datetime) -> None:
+def _due_runs(pending_records: DataFrame) -> list[_Run]:
+    month = F.explode(F.array(*map(month_start, TIMES))).alias("month")
+    runs = (
+        pending_records.select("landed_at", month)
+        .distinct()
+        .groupBy(next_monthly_run("landed_at"))
+        .agg(F.min("landed_at"), month_set("month"))
+    )
+    return sorted(_Run(*row) for row in runs.collect())
+
+
+def _load_run(draft: Draft, run: _Run, records: DataFrame, pending: Lookup, weather: Lookup) -> None:
     """Append one run's new rides, the dimension keys they bring, and its bookmarks."""
-    rides = unique_rides(records)
+    # The range reaches the scan, which then skips the data of all other runs.
+    is_due = F.col("landed_at").between(instant(run.first_arrival), instant(run.run_at))
+    rides = unique_rides(pending.matching(records.where(is_due), _DELIVERY))
     if draft.has_rows(TRIPS_FACT):
         rides = rides.join(draft.read(TRIPS_FACT).selectExpr("trip_id AS ride_id"), "ride_id", "left_anti")
 
     with staged(rides, "rides") as new_rides:
         star = build_conformed_star(new_rides, weather)
-        star[TRIPS_FACT] = star[TRIPS_FACT].withColumn("loaded_at", instant(run_at))
+        star[TRIPS_FACT] = star[TRIPS_FACT].withColumn("loaded_at", instant(run.run_at))
         # Users and bikes are keyed by ride, so they are as new as the rides and need no second look.
-        months = months_of(new_rides, *TIMES) if draft.has_rows(TIME_DIM) else None
         for table in (STATIONS_DIM, TIME_DIM, WEATHER_DIM):
-            star[table] = unstored(draft, table, star[table], months)
-        draft.append_together({**star, BOOKMARKS: _next_bookmarks(draft, deliveries)})
+            star[table] = unstored(draft, table, star[table], run.months)
+        draft.append_together({**star, BOOKMARKS: _next_bookmarks(draft, pending.table.where(is_due))})
 
 
-def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, weather: Lookup) -> list[datetime]:
+def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, responses: DataFrame) -> list[datetime]:
     """Carry out, in order, each monthly run that has pending deliveries, and return those runs' times.
 
     A run adds the rides and dimension keys that the warehouse lacks, stamps the rides with its time as
-    ``loaded_at``, and never changes a stored row.
+    ``loaded_at``, and never changes a stored row. Of finished deliveries only the name and arrival are
+    read, and of the weather ``responses`` only the months that pending records need.
     """
     if TRIPS_FACT not in warehouse.snapshot():
         with warehouse.transaction() as draft:
             draft.create(*DIMENSIONS, STAMPED_FACT)
 
-    pending = Lookup(pending_deliveries(warehouse.snapshot(), records))
-    runs = sorted(pending.table.groupBy(next_monthly_run("landed_at")).agg(F.min("landed_at")).collect())
-    for run_at, first_arrival in runs:
-        # The range reaches the scan, which then skips the data of all other runs.
-        is_due = F.col("landed_at").between(instant(first_arrival), instant(run_at))
-        arrived = pending.matching(records.where(is_due), _DELIVERY)
+    pending = Lookup(pending_deliveries(warehouse.snapshot(), records), since=F.min("landed_at").cast("string"))
+    if pending.is_empty:
+        return []
+
+    recent = records.where(F.col("landed_at") >= instant(pending.measured["since"]))
+    runs = _due_runs(pending.matching(recent, _DELIVERY))
+    weather = slot_weather(responses, {month for run in runs for month in run.months})
+    for run in runs:
         with warehouse.transaction() as draft:
-            _load_run(draft, arrived, pending.table.where(is_due), weather, run_at)
-    return [run_at for run_at, _ in runs]
+            _load_run(draft, run, records, pending, weather)
+    return [run.run_at for run in runs]

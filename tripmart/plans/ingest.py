@@ -39,6 +39,10 @@ class RawZone:
         self.files = f"{root}/files"
         self.ledger = Warehouse(spark, f"{root}/ledger")
 
+    def exists(self) -> bool:
+        """Whether an ingest has ever finished here."""
+        return LANDED_MEMBERS in self.ledger.snapshot()
+
     def ingest(self, downloads: DataFrame, month: str | None = None) -> DataFrame:
         """Land the CSV members of each archive's newest intact download, and return all current members.
 

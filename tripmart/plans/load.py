@@ -9,13 +9,13 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.dedup import least_row
+from tripmart.functions.clock import month_set
 from tripmart.plans.transform import read_output
-from tripmart.quality.constraints import broken_rules, check_layout, rejection_reason
+from tripmart.quality.constraints import broken_rules, check_layout, conform, rejection_reason
 from tripmart.schema import DIMENSIONS, STAR_TABLES, TRIPS_FACT, Table
 from tripmart.star.assemble import Star
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import month_set, unstored
+from tripmart.storage.merge import one_row_per_new_key
 from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Warehouse
 from tripmart.storage.writing import side_by_side
@@ -42,8 +42,7 @@ class LoadCounts(NamedTuple):
 
 
 class _Screened(NamedTuple):
-    accepted: DataFrame
-    months: list[str] | None
+    new_rows: DataFrame | None
     offered: int
     rejected: int
 
@@ -69,7 +68,7 @@ def _dimensions_then_fact(spark: SparkSession, load: Callable[[Table], Result])
 
 
 def _screen(draft: Draft, table: Table, offered: DataFrame) -> _Screened:
-    """Check an output's layout and quarantine its unfit rows, in one pass that also counts them all."""
+    """Check an output's layout, quarantine its unfit rows, and work out which of the others are new."""
     check_layout(table, offered)
     measures = [F.count("*").alias("rows")]
     if table.key_decides_month and draft.has_rows(table):
@@ -78,7 +77,9 @@ def _screen(draft: Draft, table: Table, offered: DataFrame) -> _Screened:
     reason = rejection_reason(table)
     unfit = offered.observe(seen, *measures).withColumn("reason", reason).where("reason IS NOT NULL")
     rejected = draft.replace(quarantine_of(table), unfit).row_count
-    return _Screened(offered.where(reason.isNull()), seen.get.get("months"), seen.get["rows"], rejected)
+
+    new_rows = one_row_per_new_key(draft, table, offered.where(reason.isNull()), seen.get.get("months"))
+    return _Screened(new_rows, seen.get["rows"], rejected)
 
 
 def load_star(warehouse: Warehouse, folder: str) -> dict[Table, LoadCounts]:
@@ -93,9 +94,8 @@ def load_star(warehouse: Warehouse, folder: str) -> dict[Table, LoadCounts]:
         return _screen(draft, table, read_output(spark, folder, table))
 
     def load(table: Table) -> LoadCounts:
-        output = screened[table]
-        new_rows = unstored(draft, table, least_row(output.accepted, table.key), output.months)
-        return LoadCounts(output.offered, output.rejected, draft.append(table, new_rows).row_count)
+        new_rows, offered, rejected = screened[table]
+        return LoadCounts(offered, rejected, 0 if new_rows is None else draft.append(table, new_rows).row_count)
 
     with warehouse.transaction() as draft:
         draft.create(*STAR_TABLES)
@@ -130,7 +130,7 @@ def conform_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """
     with staged(trips.withColumn("reasons", broken_rules()), "trips") as judged:
         tables = {
-            TRIPS_FACT: build_fact(judged.where(F.size("reasons") == 0)),
+            TRIPS_FACT: conform(TRIPS_FACT, build_fact(judged.where(F.size("reasons") == 0))),
             REJECTED_TRIPS: judged.select(*trips.columns, F.explode("reasons").alias("reason")),
         }
         return warehouse.publish(tables)[REJECTED_TRIPS]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import instant, latest_first, month_start
+from tripmart.functions.clock import in_month, latest_first, month_start
 from tripmart.functions.geo import is_valid_point
 from tripmart.operators.dedup import least_row
 from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT, UNKNOWN
@@ -20,14 +18,6 @@ from tripmart.storage.warehouse import Warehouse
 _DESCRIPTION = ["station_name", "latitude", "longitude"]
 
 
-def in_month(time: str, month: str) -> Column:
-    """Whether a time lies in the month ``yyyy-MM`` or ``Unknown``, as a filter that reaches the scan."""
-    if month == UNKNOWN:
-        return F.isnull(time)
-    first = instant(date.fromisoformat(f"{month}-01"))
-    return (F.col(time) >= first) & (F.col(time) < first + F.expr("INTERVAL 1 MONTH"))
-
-
 def _newest_description(stations: DataFrame, time: str, name: str) -> DataFrame:
     newest = least_row(stations, ["station_id"], prefer=[F.desc(time), *map(F.asc_nulls_last, _DESCRIPTION)])
     return newest.select("station_id", F.struct(*_DESCRIPTION, "loaded_at").alias(name))

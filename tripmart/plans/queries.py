@@ -21,36 +21,49 @@ from tripmart.sources.csv_files import export_to_scratch, read_trip_files
 from tripmart.sources.tables import read_table
 from tripmart.star.clean import read_rides, read_trips
 from tripmart.star.fact import build_fact
-from tripmart.star.weather import read_slot_weather
 from tripmart.storage.scratch import new_folder
 from tripmart.storage.warehouse import Warehouse
 
 
 def ingest_trip_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the downloads' CSV members and list each with its size, lines and checksum."""
+    """Land the downloads' CSV members and list each with its size, lines and checksum.
+
+    An archive's newest intact download counts. Damaged ones are quarantined with a reason, and a second run
+    lands nothing again.
+    """
     raw_zone = RawZone(spark, output or new_folder(spark, "raw"))
     return raw_zone.ingest(read_table(spark, data_dir, "trip_archives")).drop("raw_file")
 
 
 def ingest_one_month(spark: SparkSession, data_dir: str, output: str | None = None, month: str = "202401") -> DataFrame:
-    """Land the archives of one month and read their files back as typed rows."""
+    """Land the archives of one month, given as ``yyyyMM``, and read their files back as typed rows.
+
+    This is the first step of a monthly run. Nothing is deduplicated or dropped yet.
+    """
     raw_zone = RawZone(spark, output or new_folder(spark, "raw"))
     raw_zone.ingest(read_table(spark, data_dir, "trip_archives"), month)
     return raw_zone.read_records(month)
 
 
 def transform_csv_to_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Transform the landed CSV files into the six Parquet outputs and read the fact back."""
+    """Transform the landed CSV files into the six Parquet outputs and read the fact back.
+
+    All six stem from the same deduplicated trips, and a second run replaces them.
+    """
     output = output or new_folder(spark, "star")
     records = read_trip_files(spark, export_to_scratch(read_table(spark, data_dir, "trip_csv_lines")))
-    transform(records, read_slot_weather(spark, data_dir), output)
+    transform(records, read_table(spark, data_dir, "weather_responses"), output)
     return read_output(spark, output, TRIPS_FACT)
 
 
 def load_star_to_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Transform and load the trip records, then load once more to prove that no key repeats."""
+    """Transform and load the trip records, then load once more to prove that no key repeats.
+
+    Returns per table the rows offered, rejected and loaded, and the rows that the second load added.
+    """
     output = output or new_folder(spark, "load")
-    transform(read_table(spark, data_dir, "trip_records"), read_slot_weather(spark, data_dir), f"{output}/star")
+    records, responses = (read_table(spark, data_dir, name) for name in ("trip_records", "weather_responses"))
+    transform(records, responses, f"{output}/star")
     warehouse = Warehouse(spark, f"{output}/warehouse")
     first = load_star(warehouse, f"{output}/star")
     again = load_star(warehouse, f"{output}/star")
@@ -64,35 +77,54 @@ def load_star_to_warehouse(spark: SparkSession, data_dir: str, output: str | Non
 def run_archives_to_report(
     spark: SparkSession, data_dir: str, output: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Run every stage, then report rides and mean minutes by start station and user type from the loaded fact."""
+    """Run every stage, then report rides and mean minutes by start station and user type.
+
+    The archives are ingested, transformed and loaded, and the report is read from the loaded fact. The run
+    stops at the first stage that fails; calling it again with the same ``output`` finishes the work.
+    """
     downloads, responses = (read_table(spark, data_dir, name) for name in ("trip_archives", "weather_responses"))
     warehouse = run_all_stages(downloads, responses, output or new_folder(spark, "run"), month)
     return mean_minutes(warehouse.read(TRIPS_FACT), "start_station_id", "user_type")
 
 
 def conform_trips_to_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the loadable trips as the fact, and list the others with each constraint that they break."""
+    """Store the loadable trips as the fact, and list the others with each constraint that they break.
+
+    A missing id, an over-long id or name, or a duration beyond 32 bits would otherwise fail a whole load.
+    """
     rejected = conform_trips(Warehouse.at(spark, output), read_trips(spark, data_dir, *TRIP_FIELDS, "source_file"))
     return rejected.selectExpr("ride_id AS trip_id", "reason", "source_file")
 
 
 def incremental_monthly_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Catch up on the monthly runs, each over its new files only, and return the fact."""
+    """Catch up on the monthly runs, each over its new files only, and return the fact.
+
+    A run appends the rides and dimension keys that are new and stamps the rides with ``loaded_at``. What has
+    been loaded never changes.
+    """
     warehouse = Warehouse.at(spark, output)
-    records = read_table(spark, data_dir, "trip_records")
-    incremental.run_monthly_schedule(warehouse, records, read_slot_weather(spark, data_dir))
+    records, responses = (read_table(spark, data_dir, name) for name in ("trip_records", "weather_responses"))
+    incremental.run_monthly_schedule(warehouse, records, responses)
     return warehouse.read(TRIPS_FACT)
 
 
 def resume_from_bookmarks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pick up where the landed bookmarks end, and return the rides that this adds."""
+    """Pick up where the landed bookmarks end, and return the rides that this adds.
+
+    Files that a stopped run left unfinished, or that were delivered again, are processed. Rides and updated
+    bookmarks are stored together, so a further restart adds nothing.
+    """
     warehouse = Warehouse.at(spark, output)
     incremental.adopt_bookmarks(warehouse, read_table(spark, data_dir, "job_bookmarks"))
     return incremental.resume(warehouse, read_table(spark, data_dir, "trip_records"))
 
 
 def upsert_stations_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Repair and update a copy of the warehouse's station table, and say what happened to each station."""
+    """Repair and update a copy of the warehouse's station table, and say what happened to each station.
+
+    Earlier appends left ids repeated. Afterwards each has one row, with the name and point of its latest trip,
+    and is marked ``inserted``, ``updated``, ``unchanged`` or ``kept``.
+    """
     warehouse = Warehouse.at(spark, output)
     if STATIONS_DIM not in warehouse.snapshot():
         warehouse.publish({STATIONS_DIM: read_table(spark, data_dir, "warehouse_stations")})
@@ -100,7 +132,11 @@ def upsert_stations_dim(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def upsert_trip_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge month after month of records into the fact, which then holds each ride's last version."""
+    """Merge month after month of records into the fact, which then holds each ride's last version.
+
+    Use this where the feed corrects rides after the fact. Each row keeps its first and last arrival, so
+    replaying an old delivery cannot undo a correction.
+    """
     warehouse = Warehouse.at(spark, output)
     maintenance.merge_monthly_deliveries(warehouse, read_table(spark, data_dir, "trip_records"))
     return warehouse.read(TRIPS_FACT)
@@ -111,7 +147,8 @@ def backfill_fact_month(
 ) -> DataFrame:
     """Rebuild one month of the stored fact from all records, and return the whole fact.
 
-    A warehouse without a fact first gets one from the records that had landed before ``built_on``.
+    This takes in late and corrected rows without rewriting the other months. A warehouse without a fact first
+    gets one from the records that had landed before ``built_on``.
     """
     warehouse = Warehouse.at(spark, output)
     records = read_table(spark, data_dir, "trip_records")
@@ -122,7 +159,11 @@ def backfill_fact_month(
 
 
 def fact_time_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the fact in start-time order and summarise the stored months."""
+    """Store the fact in start-time order and summarise the stored months.
+
+    Reports on a period then open only that period's files. The summary is read back through the stored time
+    dimension, which shows that storing and joining lost no ride.
+    """
     warehouse = Warehouse.at(spark, output)
     layout.store_by_start_time(warehouse, build_fact(read_rides(spark, data_dir)))
     stored = warehouse.snapshot()

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tripmart.operators.joins import Lookup
-from tripmart.schema import Table
+from tripmart.functions.clock import month_set
+from tripmart.schema import STAR_TABLES, WEATHER_DIM, Table
 from tripmart.star.assemble import build_star
 from tripmart.star.clean import unique_trips
+from tripmart.star.weather import build_weather, slot_weather
 from tripmart.storage.scratch import staged
 from tripmart.storage.writing import side_by_side, write_parquet
 
 
-def transform(records: DataFrame, weather: Lookup, folder: str) -> dict[str, int]:
+def transform(records: DataFrame, responses: DataFrame, folder: str) -> dict[str, int]:
     """Write the five dimensions and the fact to ``folder/<table>``, replacing an earlier run's.
 
     Trips are deduplicated once and staged, so all outputs stem from the same surviving rows and the raw
-    input is read a single time. Returns the rows written per table.
+    input is read a single time. Of the weather ``responses``, only the months in which trips start are
+    parsed, while the other five tables are being written. Returns the rows written per table.
     """
 
     def write(table: Table) -> int:
-        return write_parquet(star[table], f"{folder}/{table.name}", mode="overwrite")
-
-    with staged(unique_trips(records), "trips") as trips:
-        star = build_star(trips, weather)
-        return {table.name: rows for table, rows in side_by_side(records.sparkSession, write, star).items()}
+        if table == WEATHER_DIM:
+            rows = build_weather(trips, slot_weather(responses, seen.get["months"]))
+        else:
+            rows = star[table]
+        return write_parquet(rows, f"{folder}/{table.name}", mode="overwrite")
+
+    seen = Observation()
+    with staged(unique_trips(records).observe(seen, month_set("started_at").alias("months")), "trips") as trips:
+        star = build_star(trips, weather=None)
+        return {table.name: rows for table, rows in side_by_side(records.sparkSession, write, STAR_TABLES).items()}
 
 
 def read_output(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on how the feed arrives: late rows and republished archives."""
+"""Checks on how the feed arrives: what became of each file, late rows and republished archives."""
 
 from __future__ import annotations
 
@@ -6,9 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_label, month_start
-from tripmart.functions.rules import first_that_holds
+from tripmart.functions.rules import any_of, first_that_holds
+from tripmart.functions.trips import ROUTE
 from tripmart.operators.joins import Lookup
+from tripmart.schema import TRIPS_FACT
 from tripmart.sources.archives import DOWNLOAD, archive_fields, check_downloads
+from tripmart.star.clean import unique_rides
+
+
+def reconcile_files(records: DataFrame) -> DataFrame:
+    """Account for every row of each delivered file: it has no id, gives way to another, is rejected or loads."""
+    delivered = records.groupBy("source_file").agg(F.count("*").alias("row_count"), F.count("ride_id").alias("keyed"))
+    rides = unique_rides(records, *ROUTE, "source_file").withColumnRenamed("ride_id", "trip_id")
+    is_too_long = any_of(F.length(name) > TRIPS_FACT.max_lengths[name] for name in ("trip_id", *ROUTE))
+    chosen = rides.groupBy("source_file").agg(F.count("*").alias("chosen"), F.count_if(is_too_long).alias("rejected"))
+    return (
+        delivered.join(chosen, "source_file", "left")
+        .fillna(0)
+        .selectExpr(
+            "source_file",
+            "row_count",
+            "row_count - keyed AS keyless_rows",
+            "keyed - chosen AS repeated_rows",
+            "rejected AS rejected_rows",
+            "chosen - rejected AS loadable_rows",
+        )
+    )
 
 
 def completeness_by_delivery(records: DataFrame) -> DataFrame:

@@ -8,9 +8,31 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.rules import any_of
 from tripmart.schema import FOREIGN_KEYS, STATIONS_DIM, ForeignKey, Table
 
 
+def count_key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table: its rows, those without a key, the keys that repeat, and their rows beyond the first."""
+
+    def findings(table: Table) -> DataFrame:
+        rows, has_key = F.col("count"), ~any_of(map(F.isnull, table.key))
+        return (
+            tables[table]
+            .groupBy(*table.key)
+            .count()
+            .agg(
+                F.lit(table.name).alias("table_name"),
+                F.zeroifnull(F.sum(rows)).alias("row_count"),
+                F.zeroifnull(F.sum(F.when(~has_key, rows))).alias("keyless_rows"),
+                F.count_if(has_key & (rows > 1)).alias("repeated_keys"),
+                F.zeroifnull(F.sum(F.when(has_key, rows - 1))).alias("surplus_rows"),
+            )
+        )
+
+    return reduce(DataFrame.union, map(findings, tables))
+
+
 def count_orphans(tables: Mapping[Table, DataFrame], foreign_keys: Iterable[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Per foreign key: its non-null rows, those whose value the target lacks, and their distinct values.
 

@@ -11,6 +11,7 @@ from tripmart.sources.tables import read_table
 from tripmart.star.assemble import build_star
 from tripmart.star.clean import read_rides, read_trips
 from tripmart.star.dimensions import build_stations, station_columns
+from tripmart.star.weather import read_slot_weather
 from tripmart.storage.scratch import stage
 from tripmart.storage.warehouse import Warehouse
 
@@ -18,59 +19,111 @@ STAGE_METRICS = Table("stage_metrics", key=("stage",))
 
 
 def csv_row_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort landed lines into accepted and quarantined, and return the quarantined with their reason."""
+    """Sort landed lines into accepted and quarantined, and return the quarantined with their reason.
+
+    The reader turns a bad field into a silent null. This strict pass keeps such lines as they came, so that
+    they can be sent back to the source.
+    """
     return csv_lines.quarantine_lines(Warehouse.at(spark, output), read_table(spark, data_dir, "trip_csv_lines"))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each landed file's header agrees with the positions that the reader assumes."""
+    """Whether each landed file's header agrees with the positions that the reader assumes.
+
+    A file with reordered or other columns would be read without an error but with wrong values.
+    """
     return csv_lines.check_headers(read_table(spark, data_dir, "trip_csv_lines"))
 
 
 def duplicate_ride_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ride ids that came more than once, and whether their records disagree."""
+    """The ride ids that came more than once, and whether their records disagree.
+
+    Plain copies are harmless. Conflicting versions mean that deduplication had to choose between them.
+    """
     return records.repeated_rides(read_table(spark, data_dir, "trip_records"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each column is missing in each delivered file."""
+    """How much of each column is missing in each delivered file.
+
+    It is taken before anything is filled, so a file that lost a column stands out.
+    """
     return records.missing_values(read_table(spark, data_dir, "trip_records"))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return the number of rows at each step of the transform; each run is a version of the table."""
+    """Store and return the number of rows at each step of the transform.
+
+    Each run is a version of the metrics table, so a sudden drop or jump can be seen against earlier runs.
+    """
     counts = records.rows_per_stage(read_table(spark, data_dir, "trip_records"))
     return Warehouse.at(spark, output).publish({STAGE_METRICS: counts})[STAGE_METRICS]
 
 
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each of the transform's six outputs lack their key or repeat it.
+
+    These are the rows that a load has to reject or merge, and that a plain bulk copy would let in.
+    """
+    trips = stage(read_trips(spark, data_dir), "trips")
+    return keys.count_key_violations(build_star(trips, read_slot_weather(spark, data_dir)))
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values of each declared foreign key the transform's own dimensions lack."""
+    """How many values of each declared foreign key the transform's own dimensions lack.
+
+    Those dimensions describe trip starts only, so end stations and end times are where orphans turn up.
+    """
     star = build_star(stage(read_trips(spark, data_dir), "trips"), weather=None)
     # The weather dimension has a row for every known start time, whatever the service answered.
     return keys.count_orphans({**star, WEATHER_DIM: star[TIME_DIM].select("time_id")})
 
 
 def station_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station ids that appending the transform's output to the warehouse would leave repeated."""
+    """The station ids that appending the transform's output to the warehouse would leave repeated.
+
+    Every repeated id multiplies its rides in a join; ``upsert_stations_dim`` is the repair.
+    """
     incoming = build_stations(read_trips(spark, data_dir, *station_columns("start")))
     return keys.repeated_station_keys(read_table(spark, data_dir, "warehouse_stations"), incoming)
 
 
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides with missing, impossible or extreme times, points or speeds."""
+    """The rides with missing, impossible or extreme times, points or speeds.
+
+    There is one row per ride and flag, so each report can leave out the faults that would distort it.
+    """
     return records.flag_implausible(read_rides(spark, data_dir, *TIMES, *POINTS))
 
 
 def lookalike_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of different ids that seem to be one ride: same route, and both times within five seconds."""
+    """Pairs of different ids that seem to be one ride: same route, and both times within five seconds.
+
+    Deduplication goes by id and cannot find these.
+    """
     return records.lookalike_pairs(read_rides(spark, data_dir, *TIMES, *ROUTE))
 
 
+def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the rows of each delivered file: keyless, repeated, rejected or loadable.
+
+    The four add up to the file's rows, and the last sums to the fact's, which explains any gap between what the
+    source sent and what the warehouse holds.
+    """
+    return deliveries.reconcile_files(read_table(spark, data_dir, "trip_records"))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each start month filled up over the months in which its records arrived."""
+    """How each start month filled up over the months in which its records arrived.
+
+    A month that gained many rides after it was first built is a case for ``backfill_fact_month``.
+    """
     return deliveries.completeness_by_delivery(read_table(spark, data_dir, "trip_records"))
 
 
 def archive_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed, ride by ride, in the archives that were published again."""
+    """What changed, ride by ride, in the archives that were published again.
+
+    An archive's first intact download is compared with its last, to see whether a reload is called for.
+    """
     return deliveries.revised_rides(read_table(spark, data_dir, "trip_archives"))

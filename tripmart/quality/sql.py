@@ -86,6 +86,21 @@ ORPHAN_COUNTS = f"WITH {TRIPS}" + " UNION ALL ".join(
     ]
 )
 
+BROKEN_PRIMARY_KEYS = f"WITH {TRIPS}, {START_STATIONS}" + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, count(*) - count(id) AS keyless_rows,
+           count(DISTINCT id) FILTER (uses > 1) AS repeated_keys, count(id) - count(DISTINCT id) AS surplus_rows
+    FROM (SELECT id, count(*) OVER (PARTITION BY id) AS uses FROM (SELECT {keys}) keyed(id))"""
+    for table, keys in {
+        "stations_dim": "station_id FROM start_stations",
+        "users_dim": "ride_id FROM trips",
+        "time_dim": "DISTINCT started_at FROM trips",
+        "bikes_dim": "ride_id FROM trips",
+        "weather_dim": "DISTINCT started_at FROM trips WHERE started_at IS NOT NULL",
+        "trips_fact": "ride_id FROM trips WHERE ride_id IS NOT NULL",
+    }.items()
+)
+
 REPEATED_STATION_KEYS = f"""
 WITH {TRIPS}, {START_STATIONS},
 appended AS (
@@ -124,6 +139,21 @@ FROM rides a JOIN rides b USING (start_station_id, end_station_id)
 WHERE a.ride_id < b.ride_id AND start_gap_micros <= 5000000 AND end_gap_micros <= 5000000
 """
 
+FATE_OF_EACH_FILE = f"""
+WITH {RIDES},
+fates AS (
+    SELECT source_file, if(ride_id IS NULL, 'keyless', 'keyed') AS fate FROM trip_records
+    UNION ALL
+    SELECT source_file,
+           if(greatest(length(ride_id), length(start_station_id), length(end_station_id)) > 255, 'rejected', 'loadable')
+    FROM rides)
+SELECT source_file, count(*) FILTER (fate IN ('keyless', 'keyed')) AS row_count,
+       count(*) FILTER (fate = 'keyless') AS keyless_rows,
+       count(*) FILTER (fate = 'keyed') - count(*) FILTER (fate IN ('rejected', 'loadable')) AS repeated_rows,
+       count(*) FILTER (fate = 'rejected') AS rejected_rows, count(*) FILTER (fate = 'loadable') AS loadable_rows
+FROM fates GROUP BY 1
+"""
+
 COMPLETENESS_BY_DELIVERY = """
 WITH dated AS (
     SELECT ride_id, strftime(started_at, '%Y-%m') AS start_month, strftime(landed_at, '%Y-%m') AS landed_month,

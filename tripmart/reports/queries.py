@@ -15,123 +15,195 @@ from tripmart.storage.warehouse import Warehouse
 
 
 def top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten stations from which most rides leave."""
+    """The ten stations from which most rides leave.
+
+    Starts away from a dock count together as the station ``Unknown``.
+    """
     return stations.busiest_start_stations(read_rides(spark, data_dir, "start_station_id"))
 
 
 def avg_minutes_by_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long subscribers and customers ride on average."""
+    """How long subscribers and customers ride on average.
+
+    Every duration that the fact holds counts, however odd; ``duration_percentiles`` resists outliers.
+    """
     return durations.mean_minutes(build_fact(read_rides(spark, data_dir)), "user_type")
 
 
 def trips_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time series of rides at four grains."""
+    """Time series of rides per hour, day, month and year, with the weekend and subscriber rides among them.
+
+    All four grains come in one table, so a dashboard can zoom without another pass over the rides.
+    """
     return ridership.trips_per_period(read_rides(spark, data_dir, "started_at", "member_casual"))
 
 
 def weekly_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each user type's rides spread over the hours of the week."""
+    """How each user type's rides spread over the hours of the week.
+
+    Empty hours are listed too, so commuter peaks and leisure afternoons can be drawn side by side.
+    """
     return ridership.weekly_profile(read_rides(spark, data_dir, "started_at", "member_casual"))
 
 
 def daily_ridership_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rides per user type, smoothed and compared with the week before."""
+    """Daily rides per user type, smoothed and compared with the week before.
+
+    The seven-day mean takes out the weekly rhythm, and the month-to-date total tracks a monthly target.
+    """
     return ridership.daily_trend(read_rides(spark, data_dir, "started_at", "member_casual"))
 
 
 def ridership_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for any dashboard filter on month, user type and bike type."""
+    """Totals for any dashboard filter on month, user type and bike type.
+
+    A totalled column shows ``ALL``, and ``level`` tells the eight kinds of subtotal apart.
+    """
     return ridership.cube_with_subtotals(read_rides(spark, data_dir, "rideable_type", *TIMES, "member_casual"))
 
 
 def hourly_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bikes are out in each hour, in total and at the peak."""
+    """How many bikes are out in each hour, in total and at the peak.
+
+    The peak, which includes rides begun in earlier hours, is the fleet that the hour needed.
+    """
     return ridership.fleet_usage(read_rides(spark, data_dir, *TIMES))
 
 
 def sample_trips_per_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five rides from each month and user type, the same on every run."""
+    """Five rides from each month and user type, the same on every run.
+
+    Rare groups are shown as fully as large ones, which suits previews and spot checks.
+    """
     return ridership.stratified_sample(read_rides(spark, data_dir, *TIMES, *ROUTE, "member_casual"))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and long ride times per month and user type, exactly."""
+    """Typical and long ride times per month and user type, exactly.
+
+    Each percentile is a duration that occurred. A few rides of several days cannot move it as they do a mean.
+    """
     return durations.monthly_percentiles(read_rides(spark, data_dir, *TIMES, "member_casual"))
 
 
 def distance_speed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time and speed of each bike type over each distance."""
+    """Time and speed of each bike type over each distance, in bands of a kilometre.
+
+    Rides without two real positions form a band of their own instead of counting a distance to (0, 0).
+    """
     return durations.distance_bands(read_rides(spark, data_dir, "rideable_type", *TIMES, *POINTS))
 
 
 def monthly_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league table of start stations in each month."""
+    """The league table of start stations in each month.
+
+    Each station has its departures, share and rank, and the places it gained on the month before.
+    """
     return stations.monthly_ranking(read_rides(spark, data_dir, "started_at", "start_station_id"))
 
 
 def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bikes and docks that each station needs to get through each day."""
+    """The bikes and docks that each station needs to get through each day.
+
+    They are the lowest and highest points of its running balance, which the day's net flow alone would hide.
+    """
     return stations.rebalancing_need(read_rides(spark, data_dir, *TIMES, *ROUTE))
 
 
 def station_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of two days or more in which nobody left a station."""
+    """Spells of two days or more in which nobody left a station.
+
+    At a busy station such a gap means a closure or a hole in the feed.
+    """
     return stations.idle_gaps(read_rides(spark, data_dir, "started_at", "start_station_id"))
 
 
 def station_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a station was far busier or quieter than in the four weeks before."""
+    """Days on which a station was far busier or quieter than in the four weeks before.
+
+    A day is listed if it lies more than three standard deviations from the mean of those weeks.
+    """
     return stations.demand_anomalies(read_rides(spark, data_dir, "started_at", "start_station_id"))
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides and their median time between every two stations that have any."""
+    """Rides and their median time between every two stations that have any.
+
+    Each route also shows the rides in the opposite direction, so one-way flows stand out.
+    """
     return routes.origin_destination_matrix(read_rides(spark, data_dir, *TIMES, *ROUTE, "member_casual"))
 
 
 def top_destinations_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three places to which riders most often go from each station."""
+    """The three places to which riders most often go from each station.
+
+    Round trips and dockless ends are left out, and each destination has its share of the rest.
+    """
     return routes.top_destinations(read_rides(spark, data_dir, *ROUTE))
 
 
 def station_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's usual position and how widely its reported points scatter."""
+    """Each station's usual position and how widely its reported points scatter.
+
+    Many far starts at few points suggest a dock that moved; few at many points suggest bad fixes.
+    """
     return places.coordinate_drift(read_rides(spark, data_dir, "start_station_id", "start_lat", "start_lng"))
 
 
 def snap_dockless_to_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station within 500 metres at which each dockless ride probably meant to end."""
+    """The station within 500 metres at which each dockless ride probably meant to end.
+
+    Such rides can then be counted at a place instead of as ``Unknown``. Farther out, the station is null.
+    """
     return places.snap_to_stations(stage(read_rides(spark, data_dir, *ROUTE, *POINTS), "rides"))
 
 
 def trip_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heat-map counts of starts and ends at three zoom levels."""
+    """Heat-map counts of starts and ends at three zoom levels.
+
+    Every valid point counts, at a dock or not, and each coarse cell is the sum of the finer ones inside it.
+    """
     return places.density_grid(read_rides(spark, data_dir, *POINTS))
 
 
 def ridership_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How busy an hour is under each kind of weather."""
+    """How busy an hour is under each kind of weather, on weekdays and at weekends.
+
+    Rides are divided by the hours and map cells observed, so rare weather compares fairly with common.
+    """
     rides = read_rides(spark, data_dir, *START, "member_casual")
     return weather.trips_by_condition(rides, weather_by_slot(read_observations(spark, data_dir)))
 
 
 def daily_trips_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's rides beside the temperature and rain in which they started."""
+    """Each day's rides beside the temperature and rain in which they started.
+
+    Rides without known weather are counted, but their default values stay out of the mean.
+    """
     return weather.daily_weather(read_rides(spark, data_dir, *START), read_slot_weather(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail ride times from each start station."""
+    """Estimated median and tail ride times from each start station.
+
+    A small summary per station takes the place of a sort of its rides.
+    """
     return sketches.duration_quantiles(read_rides(spark, data_dir, *TIMES, "start_station_id"))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch per day, and estimate distinct rides and routes for any period from those."""
+    """Store a sketch per day, and estimate distinct rides and routes for any period from those.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged without reading trips again.
+    """
     days = sketches.sketch_days(read_table(spark, data_dir, "trip_records"))
     stored = Warehouse.at(spark, output).publish({sketches.DAILY_SKETCHES: days})
     return sketches.distinct_counts(stored[sketches.DAILY_SKETCHES])
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that make up a thousandth or more of the raw feed, found in one pass."""
+    """The routes that make up a thousandth or more of the raw feed, found in one pass.
+
+    Memory stays the same however many routes there are, and no trip row is shuffled.
+    """
     return sketches.heavy_routes(read_table(spark, data_dir, "trip_records"))

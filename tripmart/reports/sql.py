@@ -107,7 +107,8 @@ FROM (SELECT {month_of('started_at')} AS start_month, {USER_TYPE} AS user_type,
 
 DISTANCE_BANDS = f"""
 WITH {RIDES}
-SELECT coalesce(rideable_type, 'Unknown') AS rideable_type, if(km IS NULL, -1, least(floor(km), 10))::INTEGER AS band_km,
+SELECT coalesce(rideable_type, 'Unknown') AS rideable_type,
+       if(km IS NULL, -1, least(floor(km), 10))::INTEGER AS band_km,
        count(*) AS trips, avg(lasted) / 60 AS avg_minutes, sum(km) AS total_km,
        sum(km) / (sum(lasted) / 3600) AS speed_kmh
 FROM (SELECT *, {DURATION} AS lasted, {MEASURED_KM} AS km FROM rides) WHERE lasted BETWEEN 60 AND 86400 GROUP BY 1, 2

@@ -1,10 +1,12 @@
-"""A Spark session with the settings that suit these jobs.
+"""Spark sessions with the settings that suit these jobs.
 
 No result depends on them: every job also runs on a session that the caller made.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -13,12 +15,31 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Monthly runs, stream batches and graph steps repeat the same stages, which can then share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A JVM that runs batch jobs for one user should favour throughput over short pauses.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tripmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int | None = None, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, with one shuffle partition per core."""
+    cores = cores or os.cpu_count()
+    local = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})

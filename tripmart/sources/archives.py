@@ -26,13 +26,17 @@ cloudpickle.register_pickle_by_value(unzip)
 
 DOWNLOAD = ("archive_name", "download_id")
 
-_ROWS_PER_BATCH = 10_000
+# A row may hold a megabyte of a member's text.
+_ROWS_PER_BATCH = 64
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files of a folder or glob as downloads. A file that is replaced is a later download."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup="true").load(path)
-    return files.select(
+def read_downloads(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """The zip files of a folder or glob as downloads. A file that is replaced is a later download.
+
+    Files whose name does not start with ``prefix``, such as a month, are not opened.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"{prefix}*.zip", recursiveFileLookup="true")
+    return reader.load(path).select(
         F.substring_index("path", "/", -1).alias("archive_name"),
         F.unix_millis("modificationTime").alias("download_id"),
         F.col("content").alias("zip_bytes"),
@@ -64,8 +68,13 @@ def newest_intact(checked: DataFrame) -> DataFrame:
 
 
 def archive_fields(downloads: DataFrame) -> DataFrame:
-    """The data lines of intact downloads, each split into its text ``fields``."""
-    lines = _unpack(downloads, lambda _name, _number, body: zip(unzip.data_lines(body)), "line string")
+    """The data lines of intact downloads, each split into its text ``fields``.
+
+    Python only inflates the members. Their text is dealt out evenly in blocks, so that the costlier
+    splitting and parsing of one very large archive is shared by the whole cluster.
+    """
+    blocks = _unpack(downloads, lambda _name, _number, body: zip(unzip.data_blocks(body)), "block string")
+    lines = blocks.hint("rebalance").select(*DOWNLOAD, F.explode(F.split("block", "\n")).alias("line"))
     return lines.where(~is_blank("line")).select(*DOWNLOAD, split_fields("line").alias("fields"))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_fields import is_blank, typed_trip_columns
+from tripmart.operators.joins import Lookup
 from tripmart.schema import TRIP_FIELDS, ddl
+from tripmart.storage.files import Folder
 from tripmart.storage.scratch import new_folder
 
 HEADER = ",".join(TRIP_FIELDS)
@@ -15,6 +17,9 @@ HEADER = ",".join(TRIP_FIELDS)
 _TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_FIELDS, "string"))
 _OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
+# URL encoding leaves two characters that the writer and the reader's path would each escape once more.
+_ESCAPED_IN_PATHS, _STAND_INS = "%*", "!@"
+
 
 def _typed(text_rows: DataFrame, origin: dict[str, Column]) -> DataFrame:
     described = [column.alias(name) for name, column in origin.items()]
@@ -37,21 +42,25 @@ def stream_trip_files(spark: SparkSession, path: str, /, **origin: Column) -> Da
 
 
 def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000) -> None:
-    """Write a table of landed lines out as CSV files, beside whatever the folder already holds.
+    """Write a table of landed lines out as CSV files, leaving out those that the folder already holds.
 
     A long file is written in pieces by several tasks. Each piece opens with a header line, so that a
     reader skips exactly line 1 of the original. The path of a piece carries its file's name and arrival;
     see :func:`exported_file_name` and :func:`exported_landed_at`.
     """
-    piece = ["file_name", "landed_at", "piece"]
-    opens_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no")) == 1
+    spark = lines.sparkSession
+    piece = (F.col("file_name"), F.col("landed_at"), F.floor(F.col("line_no") / lines_per_piece))
+    origin = F.concat_ws("~", *(F.url_encode(part.cast("string")) for part in piece))
+    lines = lines.select(F.translate(origin, _ESCAPED_IN_PATHS, _STAND_INS).alias("origin"), "line_no", "line_text")
+    if Folder(spark, folder).exists():
+        present = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        lines = Lookup(present.select(_origin("path").alias("origin"))).not_matching(lines, ["origin"])
+
+    opens_piece = F.row_number().over(Window.partitionBy("origin").orderBy("line_no")) == 1
     lacks_header = (F.col("line_no") > 1) | is_blank("line_text")
     text = F.concat(F.when(opens_piece & lacks_header, HEADER + "\n").otherwise(""), "line_text")
-    origin = F.concat_ws("~", *(F.url_encode(F.col(name).cast("string")) for name in piece))
     (
-        lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-        # "!" stands for "%", which the writer and the reader's path would each escape once more.
-        .select(F.translate(origin, "%", "!").alias("origin"), "line_no", text.alias("text"))
+        lines.select("origin", "line_no", text.alias("text"))
         .sortWithinPartitions("origin", "line_no")
         .drop("line_no")
         .write.mode("append")
@@ -67,9 +76,13 @@ def export_to_scratch(lines: DataFrame) -> str:
     return folder
 
 
+def _origin(path: str) -> Column:
+    return F.regexp_extract(path, r"/origin=([^/]*)/[^/]*$", 1)
+
+
 def _exported_part(position: int) -> Column:
-    part = F.regexp_extract("_metadata.file_path", r"/origin=([^/~]*)~([^/~]*)~[^/]*/[^/]*$", position)
-    return F.url_decode(F.translate(part, "!", "%"))
+    part = F.split_part(_origin("_metadata.file_path"), F.lit("~"), F.lit(position))
+    return F.url_decode(F.translate(part, _STAND_INS, _ESCAPED_IN_PATHS))
 
 
 def exported_file_name() -> Column:

@@ -11,13 +11,20 @@ from tripmart.sources.tables import read_table
 
 
 def read_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the landed CSV files as a typed row, with its file's name."""
+    """Every data line of the landed CSV files as a typed row, with its file's name.
+
+    The lines are restored to a folder of CSV files and read as the transform reads them: fields bind by
+    position, and one that is missing or unparsable becomes null, so a bad line never stops a run.
+    """
     folder = export_to_scratch(read_table(spark, data_dir, "trip_csv_lines"))
     return read_trip_files(spark, folder, file_name=exported_file_name())
 
 
 def scan_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of each archive's newest intact download, unpacked on the fly."""
+    """The typed rows of each archive's newest intact download, unpacked on the fly.
+
+    This serves a look into the archives, or a one-off job, without filling the raw zone first.
+    """
     downloads = read_table(spark, data_dir, "trip_archives")
     current = Lookup(newest_intact(check_downloads(downloads)))
     return archive_trips(current.matching(downloads, DOWNLOAD))

@@ -61,14 +61,14 @@ def find_damage(body: bytes) -> str | None:
     return None
 
 
-def data_lines(body: bytes) -> Iterator[str]:
-    """Every line after the first of each trip member, without its LF or CRLF."""
+def data_blocks(body: bytes) -> Iterator[str]:
+    """Each trip member's text after its first line, in chunks that hold whole lines, with CRLF as LF."""
     archive = zipfile.ZipFile(io.BytesIO(body))
     for entry in _trip_members(archive):
-        with io.TextIOWrapper(archive.open(entry), "utf-8", errors="replace", newline="\n") as text:
-            next(text, None)
-            for line in text:
-                yield line.removesuffix("\n").removesuffix("\r")
+        with archive.open(entry) as content:
+            content.readline()
+            while block := content.read(_CHUNK_BYTES) + content.readline():
+                yield block.replace(b"\r\n", b"\n").decode(errors="replace")
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.dedup import least_row
+from tripmart.operators.joins import Lookup
 from tripmart.schema import Table
 
 STATION_NAME_HISTORY = Table("station_name_history", key=("station_id", "version"))
@@ -38,3 +39,23 @@ def build_name_history(rides: DataFrame) -> DataFrame:
         )
         .withColumn("is_current", F.isnull("valid_to"))
     )
+
+
+def with_name_of_the_day(rides: DataFrame, history: DataFrame) -> DataFrame:
+    """Each ride with the ``version`` and ``station_name`` that its start station had that day, or nulls.
+
+    A range join would pair each ride with every version of its station. Instead the versions are carried
+    forward over the station's days, and the rides find their day by an equi-join.
+    """
+    day = ["station_id", "trip_date"]
+    starts = rides.select("ride_id", "start_station_id", F.to_date("started_at")).toDF("trip_id", *day)
+    versions = history.select("station_id", "valid_from", F.struct("version", "station_name")).toDF(*day, "entry")
+    named_days = (
+        starts.select(day)
+        .dropna()
+        .distinct()
+        .join(versions, day, "full")
+        .withColumn("entry", F.max("entry").over(Window.partitionBy("station_id").orderBy("trip_date")))
+        .select(*day, "entry.*")
+    )
+    return Lookup(named_days).join_to(starts, day).select(*starts.columns, "version", "station_name")

@@ -10,81 +10,148 @@ from tripmart.star.assemble import build_conformed_star, flatten
 from tripmart.star.clean import clean, read_rides, read_trips
 from tripmart.star.dimensions import station_columns
 from tripmart.star.fact import build_fact
-from tripmart.star.history import STATION_NAME_HISTORY, build_name_history
+from tripmart.star.history import STATION_NAME_HISTORY, build_name_history, with_name_of_the_day
 from tripmart.storage.scratch import stage
 from tripmart.storage.warehouse import Warehouse
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One filled row per trip, with its user type, duration, calendar parts and distance."""
+    """One filled row per trip, with its user type, duration, calendar parts and distance.
+
+    Of several records with one id the least is kept, so every run and every table agrees on the survivor. Only
+    then do missing stations become ``Unknown`` and missing coordinates 0.
+    """
     return clean(read_trips(spark, data_dir))
 
 
 def trips_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: one keyed row per ride."""
+    """The fact table: one keyed row per ride.
+
+    It holds the keys of the ride's stations, times, user and bike, and its duration, distance and user type.
+    Odd rides are kept as they came; ``implausible_trips`` points them out.
+    """
     return build_fact(read_rides(spark, data_dir))
 
 
 def stations_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id, name and point under which a start station has been reported."""
+    """Each id, name and point under which a start station has been reported.
+
+    This is the transform's output, in which an id has a row for every spelling and position. For one row per
+    id, see ``stations_dim_conformed``.
+    """
     return dimensions.build_stations(read_trips(spark, data_dir, *station_columns("start")))
 
 
 def stations_dim_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one row for every station id that the fact points to."""
+    """Exactly one row for every station id that the fact points to.
+
+    A station gets the name on its earliest ride and the mean of its valid points. Stations seen only as ends
+    are included, so a join in either role neither loses nor multiplies rides.
+    """
     rides = read_rides(spark, data_dir, "started_at", *station_columns("start"), *station_columns("end"))
     return dimensions.build_conformed_stations(rides)
 
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar parts of each start time."""
+    """The calendar parts, ISO weekday and weekend mark of each start time.
+
+    This is the transform's output. Trips without a start time share one row with a null key.
+    """
     return dimensions.build_times(read_trips(spark, data_dir, "started_at"))
 
 
 def time_dim_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one row for every time that the fact points to."""
+    """Exactly one row for every time that the fact points to.
+
+    Unlike ``time_dim`` it covers end times too and has no null key, so both time keys of the fact resolve.
+    """
     return dimensions.build_conformed_times(read_rides(spark, data_dir, "started_at", "ended_at"))
 
 
 def users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A placeholder user for each trip."""
+    """A placeholder user for each trip.
+
+    The feed names no riders. The table keeps the star's shape so that real ones can be added later.
+    """
     return dimensions.build_users(read_trips(spark, data_dir, "ride_id"))
 
 
 def bikes_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A placeholder bike for each trip."""
+    """A placeholder bike for each trip.
+
+    The feed names no bikes. The table keeps the star's shape so that real ones can be added later.
+    """
     return dimensions.build_bikes(read_trips(spark, data_dir, "ride_id"))
 
 
 def weather_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather at each start time, or the defaults where the service gave none."""
+    """The weather at each start time, or the defaults where the service gave none.
+
+    A time takes the earliest usable response of its clock hour in the map cell where its trip starts.
+    """
     trips = read_trips(spark, data_dir, *weather.START)
     return weather.build_weather(trips, weather.read_slot_weather(spark, data_dir))
 
 
+def time_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension joined to the weather dimension: one row per known start time.
+
+    Dashboards can then filter by calendar and weather through a single join to the fact.
+    """
+    trips = stage(read_trips(spark, data_dir, *weather.START).drop("ride_id"), "starts")
+    conditions = weather.build_weather(trips, weather.read_slot_weather(spark, data_dir))
+    return dimensions.build_times(trips).join(conditions, "time_id")
+
+
 def trips_star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard dataset: each ride with the attributes of its stations, times, user and bike."""
+    """The dashboard dataset: each ride with the attributes of its stations, times, user and bike.
+
+    It is the fact joined to the conformed dimensions, for tools that work best on one flat table.
+    """
     return flatten(build_conformed_star(stage(read_rides(spark, data_dir), "rides"), weather=None))
 
 
 def station_name_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return the dated versions of each station's name."""
+    """Store and return the dated versions of each station's name.
+
+    A version begins on a day whose commonest name differs from the last one, and lasts until the next.
+    """
     history = build_name_history(read_rides(spark, data_dir, "started_at", "start_station_name", "start_station_id"))
     return Warehouse.at(spark, output).publish({STATION_NAME_HISTORY: history})[STATION_NAME_HISTORY]
 
 
+def trips_with_station_name_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride with the name that its start station went by on that day.
+
+    Reports on past months keep the names of their time, and stray spellings on single rides disappear.
+    """
+    rides = stage(read_rides(spark, data_dir, "started_at", "start_station_name", "start_station_id"), "rides")
+    return with_name_of_the_day(rides, build_name_history(rides))
+
+
 def parse_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored answer of the weather service as typed values, with its outcome."""
+    """Each stored answer of the weather service as typed values, with its outcome.
+
+    The outcome is ``ok``, ``failed`` or ``malformed``. It tells a true 0 degrees from the default of 0.
+    """
     return weather.parse_responses(read_table(spark, data_dir, "weather_responses")).drop("latitude", "longitude")
 
 
 def weather_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours and map cells for which weather still has to be fetched."""
+    """The hours and map cells for which weather still has to be fetched.
+
+    Each row counts the trip starts that wait for it and the attempts that failed, so a fetcher can ask once per
+    row, most wanted first, instead of once per trip.
+    """
     trips = read_trips(spark, data_dir, *weather.START)
     return weather.open_lookups(trips, read_table(spark, data_dir, "weather_responses"))
 
 
 def trips_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride with the most recent weather seen near its start in the three hours before."""
+    """Each ride with the most recent weather seen near its start in the three hours before.
+
+    This bridges hours that the feed skipped and never uses weather from after the start. Rides without such an
+    observation get nulls.
+    """
     rides = read_rides(spark, data_dir, *weather.START)
     return weather.with_latest_weather(rides, weather.read_observations(spark, data_dir))

@@ -153,6 +153,8 @@ SELECT started_at AS time_id, {WEATHER_OR_DEFAULTS}
 FROM ({start_time_slots('trips')}) LEFT JOIN slots USING (hour_start, cell_lat, cell_lng)
 """
 
+TIMES_WITH_WEATHER = f"SELECT * FROM ({START_TIMES}) JOIN ({WEATHER_PER_START_TIME}) USING (time_id)"
+
 FLATTENED_STAR = f"""
 WITH {RIDES}, {_CONFORMED_STATIONS}
 SELECT ride_id AS trip_id, a.station_id AS start_station_id, a.station_name AS start_station_name,
@@ -180,6 +182,13 @@ SELECT station_id, (row_number() OVER dates)::INTEGER AS version, station_name,
 FROM changes WINDOW dates AS (PARTITION BY station_id ORDER BY valid_from)
 """
 
+NAME_OF_THE_DAY = f"""
+WITH {RIDES}
+SELECT ride_id AS trip_id, start_station_id AS station_id, started_at::DATE AS trip_date, version, station_name
+FROM rides LEFT JOIN ({NAME_VERSIONS}) versions
+ON versions.station_id = start_station_id AND started_at >= valid_from AND started_at < coalesce(valid_to, 'infinity')
+"""
+
 PARSED_RESPONSES = f"""
 WITH {WEATHER}
 SELECT response_id, every.observed_at, every.outcome, {WEATHER_OR_DEFAULTS}

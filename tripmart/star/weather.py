@@ -5,10 +5,12 @@ Trips and responses meet in a *slot*: a clock hour in a map cell of a tenth of a
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import HOUR, epoch_seconds, hour_start
+from tripmart.functions.clock import HOUR, epoch_seconds, hour_start, in_months
 from tripmart.functions.geo import grid_index
 from tripmart.operators.asof import join_as_of
 from tripmart.operators.dedup import least_row
@@ -87,9 +89,16 @@ def weather_by_slot(observations: DataFrame) -> DataFrame:
     return least_row(observations.dropna(subset=SLOT), SLOT, prefer=["observed_at", "response_id"])
 
 
+def slot_weather(responses: DataFrame, months: Collection[str] | None = None) -> Lookup:
+    """The weather by slot, parsed once for any number of joins. Responses outside ``months`` are not parsed."""
+    if months is not None:
+        responses = responses.where(in_months("observed_at", months))
+    return Lookup(weather_by_slot(usable_observations(responses)))
+
+
 def read_slot_weather(spark: SparkSession, data_dir: str) -> Lookup:
-    """The landed weather by slot, parsed once for any number of joins."""
-    return Lookup(weather_by_slot(read_observations(spark, data_dir)))
+    """:func:`slot_weather` of all landed ``weather_responses``."""
+    return slot_weather(read_table(spark, data_dir, "weather_responses"))
 
 
 def with_start_weather(trips: DataFrame, weather: Lookup) -> DataFrame:

@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_label, month_start
+from tripmart.functions.clock import month_label, month_set, month_start
+from tripmart.operators.dedup import least_row
 from tripmart.operators.joins import Lookup
 from tripmart.schema import Table
 from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Snapshot, Written
 
 
-def months_of(rows: DataFrame, *times: str) -> set[str]:
-    """The months that occur in some time columns; their number is bounded by the calendar."""
-    months = rows.select(F.explode(F.array(*map(month_start, times))).alias("month")).distinct()
+def months_of(rows: DataFrame, time: str) -> set[str]:
+    """The months that occur in a time column; their number is bounded by the calendar."""
+    months = rows.select(month_start(time).alias("month")).distinct()
     return {label for (label,) in months.select(month_label("month")).collect()}
 
 
-def month_set(time: str) -> Column:
-    """Like :func:`months_of`, as an aggregate to observe during a pass that is made anyway."""
-    return F.collect_set(month_label(time))
+def _stored_keys(snapshot: Snapshot, table: Table, months: Collection[str] | None) -> DataFrame:
+    return snapshot.read(table, months if table.key_decides_month else None).select(*table.key)
 
 
 def unstored(snapshot: Snapshot, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
@@ -33,8 +33,35 @@ def unstored(snapshot: Snapshot, table: Table, rows: DataFrame, months: Collecti
     """
     if not snapshot.has_rows(table):
         return rows
-    stored_keys = snapshot.read(table, months if table.key_decides_month else None).select(*table.key)
-    return rows.join(stored_keys, list(table.key), "left_anti").select(rows.columns)
+    return rows.join(_stored_keys(snapshot, table, months), list(table.key), "left_anti").select(rows.columns)
+
+
+def one_row_per_new_key(
+    snapshot: Snapshot, table: Table, rows: DataFrame, months: Collection[str] | None = None
+) -> DataFrame | None:
+    """Like :func:`unstored`, for rows in files that may repeat a key: its least row wins. None if no key is new.
+
+    The keys alone are counted first. Whole rows are then shuffled only if that count shows a need: a load
+    of distinct keys that meets few or no stored ones is copied straight through.
+    """
+    key = list(table.key)
+    keys = rows.select(*key, F.lit(False).alias("is_stored"))
+    if snapshot.has_rows(table):
+        keys = keys.union(_stored_keys(snapshot, table, months).withColumn("is_stored", F.lit(True)))
+
+    is_stored, offers = F.col("is_stored"), F.col("offers")
+    found = Observation()
+    counted = (
+        keys.groupBy(key)
+        .agg(F.count_if(~is_stored).alias("offers"), F.bool_or(is_stored).alias("is_stored"))
+        .observe(found, F.max(F.when(~is_stored, offers)).alias("most_offers"))
+    )
+    taken = Lookup(counted.where(is_stored & (offers > 0)).select(key))
+
+    if found.get["most_offers"] is None:
+        return None
+    unique = least_row(rows, key) if found.get["most_offers"] > 1 else rows
+    return unique if taken.is_empty else unique.join(taken.hinted, key, "left_anti").select(rows.columns)
 
 
 def _collisions(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFrame:

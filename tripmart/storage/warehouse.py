@@ -58,15 +58,33 @@ class Snapshot:
         """The table, or only the given ``yyyy-MM`` months of it; other months' files stay unopened."""
         if table not in self:
             raise LookupError(f"version {self.version} of {self._root} has no table {table.name}")
-        stored = self._tables[table.name]["folders"]
-        chosen = [folder for month in stored if months is None or month in months for folder in stored[month]]
-        return self._scan(table, chosen)
+        return self._scan(table, self._folders(table, months))
 
     def create_views(self) -> None:
         """Name every table as a temporary view, for reports written in SQL."""
         for name in self._tables:
             self.read(Table(name)).createOrReplaceTempView(name)
 
+    def register_views(self, database: str) -> None:
+        """Point a lasting view in an existing catalog database at each table, for dashboards and other sessions.
+
+        The views move one after another. A reader that needs several tables to agree takes a snapshot.
+        """
+        root = Folder(self.spark, self._root).uri
+        for table in map(Table, self._tables):
+            schema, folders = self._schema(table), self._folders(table)
+            if folders:
+                files = _quoted(f"{root}/{{{','.join(folders)}}}")
+                rows = f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{files}"
+            else:
+                nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in schema)
+                rows = f"SELECT {', '.join(nulls)} LIMIT 0"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table.name)} AS {rows}")
+
+    def _folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
+        stored = self._tables[table.name]["folders"]
+        return [folder for month in stored if months is None or month in months for folder in stored[month]]
+
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._tables[table.name]["schema"])
 
@@ -173,5 +191,9 @@ class Warehouse:
         return json.loads(self._versions.read_text(_manifest_name(version)))
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -23,7 +23,10 @@ def _trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_to_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch a folder of the landed CSV files and add each ride to the fact once."""
+    """Watch a folder of the landed CSV files and add each ride to the fact once.
+
+    A ride keeps the record with which it first landed, whatever is resent or restarted afterwards.
+    """
     warehouse = Warehouse.at(spark, output)
     inbox = f"{warehouse.root}/inbox"
     export_trip_files(read_table(spark, data_dir, "trip_csv_lines"), inbox)
@@ -31,32 +34,50 @@ def stream_csv_to_fact(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_dedup_rides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The trip records without resent ones, remembering sixty days."""
+    """The trip records without resent ones, remembering sixty days.
+
+    Records that lack an id or start time, or come too late to be checked, are set aside with a reason.
+    """
     passed = rides.pass_first_arrivals(stream_table(spark, data_dir, "trip_records"), Warehouse.at(spark, output))
     return passed.select("ride_id", *TIMES, *ROUTE, "member_casual", "landed_at")
 
 
 def stream_user_type_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The daily duration report by user type, following corrections as they come."""
+    """The daily duration report by user type, following corrections as they come.
+
+    A ride counts by its last-landed record, so a correction also takes the earlier version out.
+    """
     return rides.report_user_types(_trip_records(spark, data_dir), Warehouse.at(spark, output))
 
 
 def stream_weather_enrichment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each ride's weather, from the trip and weather streams together."""
+    """Each ride's weather, from the trip and weather streams together.
+
+    A ride has the default weather until a response for its hour and place arrives, however much later.
+    """
     responses = stream_table(spark, data_dir, "weather_responses", _BATCH_BYTES)
     return rides.enrich_with_weather(_trip_records(spark, data_dir), responses, Warehouse.at(spark, output))
 
 
 def stream_hourly_departures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Departures per station and hour, however late a record comes."""
+    """Departures per station and hour, however late a record comes.
+
+    Distinct rides are counted, so a resent record adds nothing.
+    """
     return stations.count_hourly_departures(_trip_records(spark, data_dir), Warehouse.at(spark, output))
 
 
 def stream_station_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A live status row for each station."""
+    """A live status row for each station: departures, arrivals, net flow and its latest event.
+
+    Each event counts once, and the latest goes by when it happened rather than when it arrived.
+    """
     return stations.track_station_status(_trip_records(spark, data_dir), Warehouse.at(spark, output))
 
 
 def stream_departure_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Runs of three or more departures from a station, each within ten minutes of the last."""
+    """Runs of three or more departures from a station, each within ten minutes of the last.
+
+    Such bursts can empty a station. A late record may extend one or unite two.
+    """
     return stations.track_bursts(_trip_records(spark, data_dir), Warehouse.at(spark, output))
