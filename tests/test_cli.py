@@ -43,9 +43,11 @@ def test_the_stages_one_by_one_end_in_tables_that_answer_sql(run, archives, tmp_
 
 
 def test_each_monthly_run_is_a_version_that_adds_its_new_rides(run, archives, tmp_path):
-    stored = [dict(run("run-all", archives, tmp_path, "--month", month)) for month in ("202401", "202402")]
-    assert [counts["trips_fact"] for counts in stored] == [2, 3]
+    stored = [run("run-all", archives, tmp_path, "--month", month, "--conformed") for month in ("202401", "202402")]
+    assert [dict(counts)["trips_fact"] for counts in stored] == [2, 3]
     assert run("sql", tmp_path / "warehouse", BUSIEST, "--version", 1) == [("A", 2)]
+    assert {bad_rows for *_, bad_rows in run("audit", tmp_path / "warehouse")} == {0}
+    assert run("compact", tmp_path / "warehouse") == []
 
 
 def test_plain_csv_files_can_be_transformed_and_watched(run, tmp_path):

@@ -1,3 +1,4 @@
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tripmart.schema import (
     TRIPS_FACT,
     USERS_DIM,
     WEATHER_DIM,
+    create_statement,
 )
 from tripmart.sources.tables import read_table
 from tripmart.star import sql
@@ -75,6 +77,17 @@ def test_loaded_tables_answer_plain_sql(spark, loaded):
     assert sum(trips for _, trips in spark.sql(by_hour).collect()) == counts[TRIPS_FACT].loaded
 
 
+def test_a_conformed_transform_satisfies_an_engine_that_enforces_the_keys(spark, odd_dir, responses, tmp_path):
+    written = transform(read_table(spark, odd_dir, "trip_records"), responses, str(tmp_path), conformed=True)
+    engine = duckdb.connect()
+    for table in STAR_TABLES:
+        engine.execute(create_statement(table))
+        copied = engine.execute(f"INSERT INTO {table.name} FROM '{tmp_path / table.name}/*.parquet'")
+        assert copied.fetchone() == (written[table.name],)
+    with pytest.raises(duckdb.ConstraintException):
+        engine.execute("INSERT INTO trips_fact (trip_id, end_station_id) VALUES ('new', 'no such station')")
+
+
 def test_a_folder_with_other_columns_fails_the_whole_load(spark, responses, warehouse, tmp_path):
     records = frame(spark, [record("a")])
     transform(records, responses, str(tmp_path))

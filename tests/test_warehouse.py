@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from tests.support.rows import at
 from tripmart.functions.clock import in_months
 from tripmart.operators.dedup import least_row
 from tripmart.operators.literals import small_table
+from tripmart.plans.layout import compact
 from tripmart.schema import Table
 from tripmart.storage.merge import append_new, merge, one_row_per_new_key
 from tripmart.storage.scratch import shared_folder
@@ -105,6 +107,35 @@ def test_catalog_views_show_other_sessions_the_registered_version(spark, warehou
     assert seen() == [[(0,)], rows_of(rows)]
 
 
+def test_compaction_rewrites_only_the_months_that_several_loads_added_to(spark, warehouse):
+    warehouse.publish({DATED: dated(spark, (1, 0, "2024-01-05"), (2, 0, "2024-02-05"))})
+    with warehouse.transaction() as draft:
+        draft.append(DATED, dated(spark, (3, 0, "2024-01-02")))
+    before = warehouse.snapshot()
+
+    assert [compact(warehouse, DATED) for _ in range(2)] == [["2024-01"], []]
+    assert rows_of(warehouse.read(DATED)) == rows_of(before.read(DATED))
+    assert [row.id for row in warehouse.read(DATED, ["2024-01"]).collect()] == [3, 1]
+    assert warehouse.snapshot().folders(DATED, ["2024-02"]) == before.folders(DATED, ["2024-02"])
+
+
+def test_unused_folders_hold_exactly_the_files_that_no_kept_version_reads(spark, warehouse):
+    warehouse.publish({DATED: dated(spark, (1, 0, "2024-01-05"), (2, 0, "2024-02-05")), NUMBERS: spark.range(1)})
+    with warehouse.transaction() as draft:
+        draft.replace(DATED, dated(spark, (1, 1, "2024-01-05")), ["2024-01"])
+    with pytest.raises(OSError), warehouse.transaction() as draft:
+        draft.append(NUMBERS, spark.range(1))
+        raise OSError("simulated stop")
+
+    def files_in(*folders):
+        return {f"file://{path}" for folder in folders for path in Path(folder).rglob("*.parquet")}
+
+    for kept in ([2], [1, 2]):
+        tables = [warehouse.snapshot(version).read(table) for version in kept for table in (DATED, NUMBERS)]
+        unread = files_in(warehouse.root) - {path for table in tables for path in table.inputFiles()}
+        assert unread and files_in(*warehouse.unused_folders(len(kept))) == unread
+
+
 def session_stub(master, settings):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

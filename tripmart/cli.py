@@ -46,13 +46,18 @@ def _describe(job: Job) -> dict[str, str]:
 
 
 def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
-    _session, *parameters = inspect.signature(job).parameters.values()
+    """Parameters without a default become positional arguments, and the others options."""
+    _session, *parameters = inspect.signature(job, eval_str=True).parameters.values()
     for parameter in parameters:
+        option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is inspect.Parameter.empty:
             parser.add_argument(parameter.name)
+        elif parameter.annotation is bool:
+            parser.add_argument(option, action="store_true")
         else:
+            kind = int if parameter.annotation in (int, int | None) else str
             shown = None if parameter.default is None else "default: %(default)s"
-            parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=shown)
+            parser.add_argument(option, type=kind, default=parameter.default, help=shown)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
     parser.set_defaults(job=job)

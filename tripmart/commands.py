@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.literals import small_table
+from tripmart.plans import layout
 from tripmart.plans.end_to_end import run_all_stages
 from tripmart.plans.ingest import RawZone, of_month
 from tripmart.plans.load import load_star, visible_rows
 from tripmart.plans.transform import transform as write_star
 from tripmart.quality.keys import count_key_violations, count_orphans
-from tripmart.schema import STAR_TABLES
+from tripmart.schema import STAR_TABLES, create_statement
 from tripmart.sources.archives import read_downloads
 from tripmart.sources.csv_files import read_trip_files, stream_trip_files
 from tripmart.sources.tables import INPUT_SCHEMAS
@@ -37,12 +38,18 @@ def ingest(spark: SparkSession, archives: str, raw_zone: str, month: str | None
 
 
 def transform(
-    spark: SparkSession, source: str, star: str, weather: str | None = None, month: str | None = None
+    spark: SparkSession,
+    source: str,
+    star: str,
+    weather: str | None = None,
+    month: str | None = None,
+    conformed: bool = False,
 ) -> DataFrame:
     """Clean trips and write the five dimensions and the fact as Parquet folders.
 
     The source is a raw zone, of which one month may be chosen, or any folder or glob of trip CSV files.
-    Without a Parquet table of weather responses, every start time gets the default weather.
+    Without a Parquet table of weather responses, every start time gets the default weather. Conformed
+    dimensions also cover the ends of rides, so that every foreign key of the fact resolves.
     """
     raw_zone = RawZone(spark, source)
     if raw_zone.exists():
@@ -51,7 +58,7 @@ def transform(
         raise ValueError(f"{source} is not a raw zone; choose a month's files with a glob instead")
     else:
         records = read_trip_files(spark, source)
-    written = write_star(records, _responses(spark, weather), star)
+    written = write_star(records, _responses(spark, weather), star, conformed)
     return small_table(spark, written.items(), "table_name string, rows_written bigint")
 
 
@@ -68,14 +75,19 @@ def load(spark: SparkSession, star: str, warehouse: str, database: str | None =
 
 
 def run_all(
-    spark: SparkSession, archives: str, output: str, weather: str | None = None, month: str | None = None
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    weather: str | None = None,
+    month: str | None = None,
+    conformed: bool = False,
 ) -> DataFrame:
     """Ingest, transform and load in one go, into the folders raw, star and warehouse of the output.
 
     This is what a monthly schedule calls. It stops at the first stage that fails and can then be run again.
     """
     downloads = read_downloads(spark, archives, month or "")
-    return visible_rows(run_all_stages(downloads, _responses(spark, weather), output, month).snapshot())
+    return visible_rows(run_all_stages(downloads, _responses(spark, weather), output, month, conformed).snapshot())
 
 
 def watch(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
@@ -84,9 +96,9 @@ def watch(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
     return append_to_fact(records, Warehouse(spark, warehouse)).agg(F.count("*").alias("stored_rides"))
 
 
-def sql(spark: SparkSession, warehouse: str, statement: str, version: str | None = None) -> DataFrame:
+def sql(spark: SparkSession, warehouse: str, statement: str, version: int | None = None) -> DataFrame:
     """Run Spark SQL on a warehouse's tables, as they are now or were in an earlier version."""
-    Warehouse(spark, warehouse).snapshot(int(version) if version else None).create_views()
+    Warehouse(spark, warehouse).snapshot(version).create_views()
     return spark.sql(statement)
 
 
@@ -98,3 +110,21 @@ def audit(spark: SparkSession, warehouse: str) -> DataFrame:
         "'primary' AS kind", "table_name AS key", "row_count AS checked_rows", "keyless_rows + surplus_rows AS bad_rows"
     )
     return primary.union(count_orphans(star).selectExpr("'foreign'", "foreign_key", "checked_rows", "orphan_rows"))
+
+
+def compact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rewrite in time order the months that several loads have added to, and list them."""
+    target = Warehouse(spark, warehouse)
+    divided = (table for table in STAR_TABLES if table.month_of)
+    rewritten = [(table.name, month) for table in divided for month in layout.compact(target, table)]
+    return small_table(spark, rewritten, "table_name string, month string")
+
+
+def unused(spark: SparkSession, warehouse: str, kept_versions: int = 3) -> DataFrame:
+    """List the folders that the newest versions of a warehouse no longer read. Nothing is deleted."""
+    return small_table(spark, zip(Warehouse(spark, warehouse).unused_folders(kept_versions)), "folder string")
+
+
+def ddl(spark: SparkSession) -> DataFrame:
+    """The statements that declare the six tables and their keys in a SQL database, in a valid order."""
+    return small_table(spark, zip(map(create_statement, STAR_TABLES)), "statement string")

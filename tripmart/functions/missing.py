@@ -1,4 +1,4 @@
-"""The stand-ins that the warehouse stores for missing values."""
+"""The stand-in that the warehouse stores for missing text."""
 
 from __future__ import annotations
 
@@ -12,8 +12,3 @@ from tripmart.schema import UNKNOWN
 def or_unknown(text: ColumnOrName) -> Column:
     """The text, or ``Unknown`` for null."""
     return F.coalesce(text, F.lit(UNKNOWN))
-
-
-def or_zero(number: ColumnOrName) -> Column:
-    """The floating-point number, or 0 for null and NaN."""
-    return F.nanvl(F.zeroifnull(number), F.lit(0.0))

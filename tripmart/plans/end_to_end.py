@@ -34,11 +34,13 @@ def _stage(name: str) -> Iterator[None]:
         raise StageFailed(name) from error
 
 
-def run_all_stages(downloads: DataFrame, responses: DataFrame, output: str, month: str | None = None) -> Warehouse:
+def run_all_stages(
+    downloads: DataFrame, responses: DataFrame, output: str, month: str | None = None, conformed: bool = False
+) -> Warehouse:
     """Take zip downloads and weather responses through ``output/raw`` and ``output/star`` to ``output/warehouse``.
 
-    With ``month`` as ``yyyyMM``, only that month's archives are processed. Every stage can be repeated
-    without effect, so after a stop the same call finishes the work.
+    With ``month`` as ``yyyyMM``, only that month's archives are processed; ``conformed`` is passed to the
+    transform. Every stage can be repeated without effect, so after a stop the same call finishes the work.
     """
     spark = downloads.sparkSession
     raw_zone = RawZone(spark, f"{output}/raw")
@@ -49,7 +51,7 @@ def run_all_stages(downloads: DataFrame, responses: DataFrame, output: str, mont
         raw_zone.ingest(downloads, month)
     with _stage("transform"):
         records = raw_zone.read_records(month).drop("archive_name")
-        log.info("rows written: %s", transform(records, responses, star_folder))
+        log.info("rows written: %s", transform(records, responses, star_folder, conformed))
     with _stage("load"):
         for table, counts in load_star(warehouse, star_folder).items():
             log.info("%s: %s", table.name, counts)

@@ -70,7 +70,7 @@ def adopt_bookmarks(warehouse: Warehouse, bookmarks: DataFrame) -> None:
     if BOOKMARKS in warehouse.snapshot():
         return
     with warehouse.transaction() as draft:
-        stored = draft.replace(BOOKMARKS, bookmarks).rows
+        stored = draft.replace(BOOKMARKS, bookmarks).read()
         draft.notes["run_id"] = stored.agg(F.zeroifnull(F.max("run_id"))).first()[0]
 
 
@@ -86,7 +86,7 @@ def resume(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         fact = build_fact(rides.join(loaded, "ride_id", "left_anti"), "source_file")
         appended = draft.append(TRIPS_FACT, unstored(draft, TRIPS_FACT, fact))
         draft.append(BOOKMARKS, _next_bookmarks(draft, pending.table))
-        return appended.rows
+        return appended.read()
 
 
 def _due_runs(pending_records: DataFrame) -> list[_Run]:

@@ -53,14 +53,14 @@ class RawZone:
         with self.ledger.transaction() as draft:
             if draft.has_rows(CHECKED_DOWNLOADS):
                 downloads = Lookup(draft.read(CHECKED_DOWNLOADS)).not_matching(downloads, DOWNLOAD)
-            checked = draft.append(CHECKED_DOWNLOADS, check_downloads(downloads)).rows
+            checked = draft.append(CHECKED_DOWNLOADS, check_downloads(downloads)).read()
             draft.append(QUARANTINED_DOWNLOADS, checked.where("damage IS NOT NULL"))
 
             current = Lookup(newest_intact(draft.read(CHECKED_DOWNLOADS)))
             members = land_members(current.matching(downloads, DOWNLOAD), self.files)
             if draft.has_rows(LANDED_MEMBERS):
                 members = members.unionByName(current.matching(draft.read(LANDED_MEMBERS), DOWNLOAD))
-            return draft.replace(LANDED_MEMBERS, members).rows
+            return draft.replace(LANDED_MEMBERS, members).read()
 
     def read_records(self, month: str | None = None) -> DataFrame:
         """The typed rows of the current members, with their ``archive_name``. A month opens only its folder."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_label, month_start
-from tripmart.schema import TIME_DIM, TRIPS_FACT
+from tripmart.schema import TIME_DIM, TRIPS_FACT, Table
 from tripmart.star.dimensions import build_conformed_times
 from tripmart.storage.warehouse import Snapshot, Warehouse
 
@@ -18,10 +18,24 @@ def store_by_start_time(warehouse: Warehouse, fact: DataFrame) -> None:
     range key, so a missing or very common start time is spread over many files like any other.
     """
     with warehouse.transaction() as draft:
-        stored = draft.replace(TRIPS_FACT, fact.repartitionByRange("start_time_id", "trip_id")).rows
+        stored = draft.replace(TRIPS_FACT, fact.repartitionByRange("start_time_id", "trip_id")).read()
         draft.replace(TIME_DIM, build_conformed_times(stored.selectExpr("start_time_id AS started_at"), ["start"]))
 
 
+def compact(warehouse: Warehouse, table: Table) -> list[str]:
+    """Rewrite the months of a divided table that several loads added to, and return them.
+
+    Each load's files are sorted, but they overlap in time, and late rides come in small ones. Afterwards
+    those months are laid out as by :func:`store_by_start_time`. No row changes.
+    """
+    stored = warehouse.snapshot()
+    months = sorted(month for month in stored.months(table) if len(stored.folders(table, [month])) > 1)
+    if months:
+        with warehouse.transaction() as draft:
+            draft.replace(table, draft.read(table, months).repartitionByRange(table.month_of, *table.key), months)
+    return months
+
+
 def save_bucketed_by_time(snapshot: Snapshot, folder: str, buckets: int, prefix: str = "bucketed_") -> None:
     """Copy the fact and time dimension into new catalog tables that join on start time without a shuffle.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import in_month, latest_first, month_start
 from tripmart.functions.geo import is_valid_point
 from tripmart.operators.dedup import least_row
-from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT, UNKNOWN
+from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT
 from tripmart.star.dimensions import station_sightings
 from tripmart.star.fact import build_fact
 from tripmart.storage.merge import merge, months_of

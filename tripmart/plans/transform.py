@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tripmart.functions.clock import month_set
 from tripmart.schema import STAR_TABLES, WEATHER_DIM, Table
-from tripmart.star.assemble import build_star
-from tripmart.star.clean import unique_trips
+from tripmart.star.assemble import build_conformed_star, build_star
+from tripmart.star.clean import unique_rides, unique_trips
 from tripmart.star.weather import build_weather, slot_weather
 from tripmart.storage.scratch import staged
 from tripmart.storage.writing import side_by_side, write_parquet
 
 
-def transform(records: DataFrame, responses: DataFrame, folder: str) -> dict[str, int]:
+def transform(records: DataFrame, responses: DataFrame, folder: str, conformed: bool = False) -> dict[str, int]:
     """Write the five dimensions and the fact to ``folder/<table>``, replacing an earlier run's.
 
     Trips are deduplicated once and staged, so all outputs stem from the same surviving rows and the raw
     input is read a single time. Of the weather ``responses``, only the months in which trips start are
     parsed, while the other five tables are being written. Returns the rows written per table.
+
+    With ``conformed``, the dimensions have one row per key and cover the ends of rides as well.
     """
 
     def write(table: Table) -> int:
@@ -28,9 +30,10 @@ def transform(records: DataFrame, responses: DataFrame, folder: str) -> dict[str
             rows = star[table]
         return write_parquet(rows, f"{folder}/{table.name}", mode="overwrite")
 
+    deduplicate, build = (unique_rides, build_conformed_star) if conformed else (unique_trips, build_star)
     seen = Observation()
-    with staged(unique_trips(records).observe(seen, month_set("started_at").alias("months")), "trips") as trips:
-        star = build_star(trips, weather=None)
+    with staged(deduplicate(records).observe(seen, month_set("started_at").alias("months")), "trips") as trips:
+        star = build(trips, weather=None)
         return {table.name: rows for table, rows in side_by_side(records.sparkSession, write, STAR_TABLES).items()}
 
 

@@ -163,3 +163,16 @@ FOREIGN_KEYS = (
     ForeignKey(TRIPS_FACT, "bike_id", BIKES_DIM),
     ForeignKey(WEATHER_DIM, "time_id", TIME_DIM),
 )
+
+# Standard SQL's names for the declared types that Spark calls otherwise.
+_STANDARD_TYPES = {"timestamp_ntz": "timestamp", "double": "double precision"}
+
+
+def create_statement(table: Table) -> str:
+    """Standard SQL that declares one of the six tables, with its keys, in a database that is to hold a copy."""
+    parts = [f'"{name}" {_STANDARD_TYPES.get(kind, kind).upper()}' for name, kind in table.columns.items()]
+    parts.append(f"PRIMARY KEY ({', '.join(table.key)})")
+    for key in FOREIGN_KEYS:
+        if key.table == table:
+            parts.append(f"FOREIGN KEY ({key.column}) REFERENCES {key.target.name} ({', '.join(key.target.key)})")
+    return f"CREATE TABLE {table.name} ({', '.join(parts)})"

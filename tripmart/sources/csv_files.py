@@ -17,9 +17,6 @@ HEADER = ",".join(TRIP_FIELDS)
 _TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_FIELDS, "string"))
 _OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
-# URL encoding leaves two characters that the writer and the reader's path would each escape once more.
-_ESCAPED_IN_PATHS, _STAND_INS = "%*", "!@"
-
 
 def _typed(text_rows: DataFrame, origin: dict[str, Column]) -> DataFrame:
     described = [column.alias(name) for name, column in origin.items()]
@@ -41,7 +38,7 @@ def stream_trip_files(spark: SparkSession, path: str, /, **origin: Column) -> Da
     return _typed(spark.readStream.schema(_TEXT_SCHEMA).options(**_OPTIONS).csv(path), origin)
 
 
-def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000) -> None:
+def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) -> None:
     """Write a table of landed lines out as CSV files, leaving out those that the folder already holds.
 
     A long file is written in pieces by several tasks. Each piece opens with a header line, so that a
@@ -50,8 +47,7 @@ def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_
     """
     spark = lines.sparkSession
     piece = (F.col("file_name"), F.col("landed_at"), F.floor(F.col("line_no") / lines_per_piece))
-    origin = F.concat_ws("~", *(F.url_encode(part.cast("string")) for part in piece))
-    lines = lines.select(F.translate(origin, _ESCAPED_IN_PATHS, _STAND_INS).alias("origin"), "line_no", "line_text")
+    lines = lines.select(F.concat_ws("~", *map(_for_path, piece)).alias("origin"), "line_no", "line_text")
     if Folder(spark, folder).exists():
         present = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         lines = Lookup(present.select(_origin("path").alias("origin"))).not_matching(lines, ["origin"])
@@ -76,13 +72,19 @@ def export_to_scratch(lines: DataFrame) -> str:
     return folder
 
 
+def _for_path(value: Column) -> Column:
+    """The value URL-encoded with "!" for "%", so that neither the writer nor the reader escapes it again."""
+    encoded = F.replace(F.url_encode(value.cast("string")), F.lit("*"), F.lit("%2A"))
+    return F.replace(encoded, F.lit("%"), F.lit("!"))
+
+
 def _origin(path: str) -> Column:
-    return F.regexp_extract(path, r"/origin=([^/]*)/[^/]*$", 1)
+    return F.substring_index(F.substring_index(path, "/origin=", -1), "/", 1)
 
 
 def _exported_part(position: int) -> Column:
-    part = F.split_part(_origin("_metadata.file_path"), F.lit("~"), F.lit(position))
-    return F.url_decode(F.translate(part, _STAND_INS, _ESCAPED_IN_PATHS))
+    part = F.substring_index(F.substring_index(_origin("_metadata.file_path"), "~", position), "~", -1)
+    return F.url_decode(F.replace(part, F.lit("!"), F.lit("%")))
 
 
 def exported_file_name() -> Column:

@@ -73,6 +73,18 @@ def _collisions(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFr
     return snapshot.read(table, months).join(incoming, list(table.key), "left_semi")
 
 
+def _shared_keys(snapshot: Snapshot, table: Table, incoming: DataFrame) -> Lookup:
+    """The keys that a divided table shares with staged rows, with the ``months`` that hold them measured."""
+    located = _collisions(snapshot, table, incoming).select(*dict.fromkeys([*table.key, table.month_of]))
+    return Lookup(located, months=month_set(table.month_of))
+
+
+def stored_counterparts(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFrame:
+    """The rows of a divided table that share a key with staged ones. Other months give up only their keys."""
+    shared = _shared_keys(snapshot, table, incoming)
+    return shared.matching(snapshot.read(table, shared.measured["months"]), table.key)
+
+
 def append_new(draft: Draft, table: Table, rows: DataFrame) -> Written:
     """Append the rows of a batch, small or large, whose key the table lacks. ``rows`` must hold each key once."""
     if not draft.has_rows(table):
@@ -94,8 +106,7 @@ def merge(draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFr
         return draft.replace(table, combine(draft.read(table).unionByName(rows)))
 
     with staged(rows, "incoming") as incoming:
-        located = _collisions(draft, table, incoming).select(*dict.fromkeys([*table.key, table.month_of]))
-        shared = Lookup(located, months=month_set(table.month_of))
+        shared = _shared_keys(draft, table, incoming)
         months = shared.measured["months"]
         both = draft.read(table, months).unionByName(incoming)
         if shared.is_small:

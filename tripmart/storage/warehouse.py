@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,11 @@ _UNDIVIDED = "all"
 
 
 class Written(NamedTuple):
-    """The outcome of one write: the rows as stored, their number and the months it changed."""
+    """The outcome of one write: the number of rows, the months it changed, and a way to read just those rows."""
 
-    rows: DataFrame
     row_count: int
     months: frozenset[str]
+    read: Callable[[], DataFrame]
 
 
 class Snapshot:
@@ -51,6 +52,11 @@ class Snapshot:
         """The months in which a divided table has rows."""
         return set(self._tables[table.name]["folders"]) if table in self else set()
 
+    def folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
+        """The folders below the warehouse that hold the table, or some months of it: one per write and month."""
+        stored = self._tables[table.name]["folders"] if table in self else {}
+        return [folder for month in stored if months is None or month in months for folder in stored[month]]
+
     def has_rows(self, table: Table) -> bool:
         return bool(self.months(table))
 
@@ -58,7 +64,7 @@ class Snapshot:
         """The table, or only the given ``yyyy-MM`` months of it; other months' files stay unopened."""
         if table not in self:
             raise LookupError(f"version {self.version} of {self._root} has no table {table.name}")
-        return self._scan(table, self._folders(table, months))
+        return self._scan(table, self.folders(table, months))
 
     def create_views(self) -> None:
         """Name every table as a temporary view, for reports written in SQL."""
@@ -72,7 +78,7 @@ class Snapshot:
         """
         root = Folder(self.spark, self._root).uri
         for table in map(Table, self._tables):
-            schema, folders = self._schema(table), self._folders(table)
+            schema, folders = self._schema(table), self.folders(table)
             if folders:
                 files = _quoted(f"{root}/{{{','.join(folders)}}}")
                 rows = f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{files}"
@@ -81,10 +87,6 @@ class Snapshot:
                 rows = f"SELECT {', '.join(nulls)} LIMIT 0"
             self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table.name)} AS {rows}")
 
-    def _folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
-        stored = self._tables[table.name]["folders"]
-        return [folder for month in stored if months is None or month in months for folder in stored[month]]
-
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._tables[table.name]["schema"])
 
@@ -130,7 +132,7 @@ class Draft(Snapshot):
         entry["schema"] = rows.schema.jsonValue()
         for month, month_folder in added.items():
             entry["folders"].setdefault(month, []).append(month_folder)
-        return Written(self._scan(table, added.values()), row_count, frozenset(withdrawn | set(added)))
+        return Written(row_count, frozenset(withdrawn | set(added)), partial(self._scan, table, added.values()))
 
     def withdraw(self, table: Table, months: Collection[str]) -> None:
         """Leave months that the table has out of this version."""
@@ -180,7 +182,31 @@ class Warehouse:
     def publish(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Replace the given tables in one version, and return them as stored."""
         with self.transaction() as draft:
-            return side_by_side(self.spark, lambda table: draft.replace(table, tables[table]).rows, tables)
+            return side_by_side(self.spark, lambda table: draft.replace(table, tables[table]).read(), tables)
+
+    def unused_folders(self, kept_versions: int) -> list[str]:
+        """The folders that none of the newest versions reads: replaced data, and what failed loads left.
+
+        Removing them is up to the operator. Ask while no load is running, whose folders look unused too.
+        """
+        if kept_versions < 1:
+            raise ValueError("at least the newest version must be kept")
+        newest = self._manifest()
+        kept = [self.snapshot(version) for version in range(1, newest["version"] + 1)[-kept_versions:]]
+
+        def unused_within(folder: str, used: set[str]) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self.root}/{folder}").names():
+                child = f"{folder}/{name}"
+                if any(other.startswith(f"{child}/") for other in used):
+                    yield from unused_within(child, used)
+                elif child not in used and not name.startswith(("_", ".")):
+                    yield f"{self.root}/{child}"
+
+        return [
+            folder
+            for name in newest["tables"]
+            for folder in unused_within(name, {used for version in kept for used in version.folders(Table(name))})
+        ]
 
     def _manifest(self, version: int | None = None) -> dict:
         if version is None:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import DAY, epoch_seconds, month_label, seconds
+from tripmart.functions.clock import DAY, MINUTE, epoch_seconds, month_label, seconds
 from tripmart.functions.rules import first_that_holds
+from tripmart.functions.trips import stored_duration_seconds, user_type
 from tripmart.operators.dedup import least_row
 from tripmart.operators.joins import Lookup
-from tripmart.reports.durations import mean_minutes
 from tripmart.schema import TRIP_FIELDS, TRIPS_FACT, UNKNOWN, Table
 from tripmart.star import weather
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import append_new, merge
+from tripmart.storage.merge import append_new, merge, stored_counterparts
+from tripmart.storage.scratch import checkpoint
 from tripmart.storage.warehouse import Draft, Warehouse
 from tripmart.streaming.runner import catch_up
 
@@ -21,8 +22,9 @@ PASSED_RECORDS = Table("passed_records", key=("ride_id", "started_at"))
 SET_ASIDE_RECORDS = Table("set_aside_records")
 RECENT_KEYS = Table("recent_keys", key=PASSED_RECORDS.key, month_of="started_at")
 
-CURRENT_RIDES = Table("current_rides", key=("ride_id",), month_of="started_at")
-USER_TYPE_REPORT = Table("user_type_report", key=("trip_date", "user_type"), month_of="trip_date")
+# Unlike the other tables, this one has a row for every batch in which a key came.
+RIDE_VERSIONS = Table("ride_versions", key=("ride_id",), month_of="started_at")
+DAILY_TOTALS = Table("daily_totals", key=("trip_date", "user_type"))
 
 RIDE_STARTS = Table("ride_starts", key=("ride_id",), month_of="started_at")
 SLOT_WEATHER = Table("slot_weather", key=weather.SLOT, month_of="hour_start")
@@ -72,7 +74,7 @@ def pass_first_arrivals(records: DataFrame, warehouse: Warehouse, horizon_days:
         first = least_row(judged.where("reason IS NULL").drop("reason"), key, prefer=["landed_at"])
         if draft.has_rows(RECENT_KEYS):
             first = first.join(draft.read(RECENT_KEYS), key, "left_anti").select(first.columns)
-        draft.append(RECENT_KEYS, draft.append(PASSED_RECORDS, first).rows.select(key))
+        draft.append(RECENT_KEYS, draft.append(PASSED_RECORDS, first).read().select(key))
 
         if clock.get["month"] != UNKNOWN:
             remembered_from = draft.notes["remembered_from"] = max(remembered_from, clock.get["month"])
@@ -92,20 +94,44 @@ def drop_exact_copies(records: DataFrame, horizon_days: int = 60) -> DataFrame:
     return unique.select(*TRIP_FIELDS)
 
 
+def _daily_shares(rides: DataFrame, sign: int) -> DataFrame:
+    """What each dated ride adds to the daily totals, or with a sign of -1 what withdrawing it does."""
+    duration = stored_duration_seconds().cast("bigint")
+    return rides.where("started_at IS NOT NULL").select(
+        F.to_date("started_at").alias("trip_date"),
+        user_type().alias("user_type"),
+        F.lit(sign).alias("trips"),
+        F.when(duration.isNotNull(), sign).otherwise(0).alias("timed_trips"),
+        (F.zeroifnull(duration) * sign).alias("seconds"),
+    )
+
+
+def _add_up(shares: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in shares.columns if name not in DAILY_TOTALS.key)
+    return shares.groupBy(*DAILY_TOTALS.key).agg(*sums)
+
+
 def report_user_types(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep daily rides and mean minutes per user type, counting each ride by its last-landed record.
 
-    The months that a batch changes are reported afresh, which withdraws a corrected ride's earlier version.
+    Versions of rides are only ever appended. A batch adds its rides' current versions to the stored totals
+    and takes their previous ones out. The totals are whole numbers, so no error builds up over time.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = merge(draft, CURRENT_RIDES, _last_landed(batch), _last_landed).months
-        fact = build_fact(draft.read(CURRENT_RIDES, changed - {UNKNOWN}))
-        report = mean_minutes(fact, F.to_date("start_time_id").alias("trip_date"), "user_type")
-        draft.replace(USER_TYPE_REPORT, report, changed)
+        before = warehouse.snapshot()
+        arrived = draft.append(RIDE_VERSIONS, _last_landed(batch)).read()
+        if before.has_rows(RIDE_VERSIONS):
+            previous = checkpoint(_last_landed(stored_counterparts(before, RIDE_VERSIONS, arrived)))
+            changes = _daily_shares(_last_landed(arrived.unionByName(previous)), 1).union(_daily_shares(previous, -1))
+        else:
+            changes = _daily_shares(arrived, 1)
+        merge(draft, DAILY_TOTALS, _add_up(changes), _add_up)
 
     keyed = records.where("ride_id IS NOT NULL").select(*TRIP_FIELDS, "landed_at")
-    return catch_up(keyed, warehouse, apply).read(USER_TYPE_REPORT)
+    totals = catch_up(keyed, warehouse, apply).read(DAILY_TOTALS)
+    minutes = F.try_divide("seconds", "timed_trips") / MINUTE
+    return totals.where("trips > 0").select(*DAILY_TOTALS.key, "trips", minutes.alias("avg_minutes"))
 
 
 def enrich_with_weather(records: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:

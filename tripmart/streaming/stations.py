@@ -31,7 +31,7 @@ def count_hourly_departures(records: DataFrame, warehouse: Warehouse) -> DataFra
         return counts.groupBy(*HOURLY_DEPARTURES.key).agg(F.sum("departures").alias("departures"))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        unseen = append_new(draft, COUNTED_RIDES, batch.distinct()).rows
+        unseen = append_new(draft, COUNTED_RIDES, batch.distinct()).read()
         merge(draft, HOURLY_DEPARTURES, add_up(unseen.withColumn("departures", F.lit(1))), add_up)
 
     starts = records.select(or_unknown("start_station_id"), hour_start("started_at"), "ride_id")
@@ -53,7 +53,7 @@ def track_station_status(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        statuses = append_new(draft, SEEN_EVENTS, batch.distinct()).rows.selectExpr(
+        statuses = append_new(draft, SEEN_EVENTS, batch.distinct()).read().selectExpr(
             "station_id",
             "if(is_arrival, 0, 1) AS departures",
             "if(is_arrival, 1, 0) AS arrivals",
@@ -78,7 +78,7 @@ def track_bursts(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         unseen = append_new(draft, SEEN_DEPARTURES, batch.distinct())
-        runs = unseen.rows.selectExpr("station_id", "started_at AS first_at", "started_at AS last_at", "1L AS events")
+        runs = unseen.read().selectExpr("station_id", "started_at AS first_at", "started_at AS last_at", "1L AS events")
         within_reach = []
         if unseen.row_count and draft.has_rows(DEPARTURE_RUNS):
             earliest = runs.agg(month_label(F.min("first_at") - seconds(max_gap_seconds))).first()[0]
