@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ def haversine_km(lat_a: ColumnOrName, lng_a: ColumnOrName, lat_b: ColumnOrName,
         return F.pow(F.sin((F.radians(end) - F.radians(start)) / 2), 2)
 
     parallels = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    term = F.nanvl(haversine(lat_a, lat_b) + parallels * haversine(lng_a, lng_b), F.lit(0.0))
-    # Floating-point error can carry the term just outside [0, 1] for antipodal or out-of-range points.
-    clamped = F.when(term > 1, 1.0).when(term < 0, 0.0).otherwise(term)
-    return F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM)
+    term = haversine(lat_a, lat_b) + parallels * haversine(lng_a, lng_b)
+    # Floating-point error can carry the term just below 0 or above 1 for out-of-range or antipodal points.
+    # Catching the NaN that follows clamps it without evaluating it again, and leaves a null alone.
+    half_chord = F.nanvl(F.sqrt(term), F.lit(0.0))
+    return F.nanvl(F.asin(half_chord), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
 def is_valid_point(lat: ColumnOrName, lng: ColumnOrName) -> Column:

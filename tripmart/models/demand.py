@@ -35,7 +35,7 @@ def _station_days(rides: DataFrame, first_day: date) -> DataFrame:
     """
     since, until = first_day - timedelta(_HISTORY_DAYS), first_day + timedelta(6)
     day = F.col("trip_date")
-    daily = daily_departures(rides).where(day.between(since, until))
+    daily = checkpoint(daily_departures(rides).where(day.between(since, until)))
     active = daily.where(day.between(first_day - timedelta(_ACTIVE_DAYS), first_day - timedelta(1)))
     every_day = F.explode(F.sequence(F.lit(since), F.lit(until))).alias("trip_date")
     days = active.select("station_id").distinct().select("station_id", every_day)

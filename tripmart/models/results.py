@@ -1,4 +1,4 @@
-"""Keeping what a training run produced: its model, its measured quality and any further tables."""
+"""Measuring and keeping what a training run produced: its model, its quality and any further tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripmart.operators.literals import small_table
 from tripmart.schema import Table
@@ -21,6 +22,20 @@ MODEL_METRICS = Table("model_metrics", key=("metric",))
 Model = TypeVar("Model", bound=MLReadable)
 
 
+def area_under_roc(rows: DataFrame, score: str, label: str, bins: int = 10_000) -> float | None:
+    """The chance that a true row has a higher score, from 0 to 1, than a false one; None without both kinds.
+
+    Rows are counted in equal bins instead of being sorted, and those of one bin count as tied. The window
+    thus runs over at most ``bins`` + 1 rows.
+    """
+    counts = rows.groupBy(F.floor(F.col(score) * bins).alias("bin")).agg(
+        F.count_if(label).cast("double").alias("hits"), F.count_if(~F.col(label)).alias("misses")
+    )
+    outscored = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
+    area = F.expr("try_divide(sum(hits * outscored), sum(hits) * sum(misses))")
+    return counts.withColumn("outscored", outscored).agg(area).first()[0]
+
+
 def record_run(
     warehouse: Warehouse,
     metrics: Mapping[str, float | None],

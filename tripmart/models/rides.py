@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import HOUR, MINUTE, instant, is_weekend
 from tripmart.functions.trips import CASUAL, MEMBER, duration_seconds, measured_distance_km
 from tripmart.models.linear import examples, linear_score
-from tripmart.models.results import record_run
+from tripmart.models.results import area_under_roc, record_run
 from tripmart.storage.scratch import checkpoint_measuring
 from tripmart.storage.warehouse import Warehouse
 
@@ -126,9 +125,5 @@ def score_customers(rides: DataFrame, cutoff: str, warehouse: Warehouse) -> Data
         customer_share=F.expr("avg(double(is_customer))"),
         brier_score=F.expr("avg(pow(customer_score - double(is_customer), 2))"),
     )
-    area = None
-    if 0 < (quality["customer_share"] or 0) < 1:
-        judged = scores.where(is_labelled).selectExpr("customer_score AS rawPrediction", "double(is_customer) AS label")
-        area = BinaryClassificationEvaluator().evaluate(judged)
-    record_run(warehouse, {**quality, "area_under_roc": area}, model)
+    record_run(warehouse, {**quality, "area_under_roc": area_under_roc(scores, "customer_score", "is_customer")}, model)
     return scores

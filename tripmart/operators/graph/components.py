@@ -52,18 +52,22 @@ def _forms_stars(links: DataFrame) -> bool:
 def _contract_batches(links: DataFrame) -> DataFrame:
     """Turn the links within each Arrow batch into stars: a map-side combine that saves whole steps."""
 
+    def least_reachable(pairs: np.ndarray, size: int) -> np.ndarray:
+        root = np.arange(size)
+        while (pairs[0] != pairs[1]).any():
+            # Hang the greater root of each pair under the lesser, then flatten the chains that this makes.
+            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            pairs = root[pairs]
+        return root
+
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays(batch.columns)
-            _, first_seen, ranks = np.unique(ends.to_numpy(zero_copy_only=False), True, True)
-            own = np.arange(len(first_seen))
-            root, pairs = own.copy(), ranks.reshape(2, -1)
-            while (pairs[0] != pairs[1]).any():
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                pairs = root[pairs]
-            children = own[root != own]
-            yield pa.record_batch([ends.take(first_seen[side]) for side in (children, root[children])], batch.schema)
+            ids, ranks = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+            root = least_reachable(ranks.reshape(2, -1), len(ids))
+            is_child = root != np.arange(len(ids))
+            yield pa.record_batch([pa.array(side[is_child], ends.type) for side in (ids, ids[root])], batch.schema)
 
     return links.mapInArrow(contract, links.schema)

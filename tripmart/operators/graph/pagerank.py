@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.graph.edges import Graph, with_self_loops
 from tripmart.operators.joins import skew_safe_join
 from tripmart.storage.scratch import checkpoint, checkpoint_measuring
 
-_STEPS_PER_CHECKPOINT = 5
+# The steps between two checkpoints. A node's state has a column for each: x0 going in, then x1 to x5.
+_STEPS = range(1, 6)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -27,35 +28,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     into the mix with the least residual (reduced rank extrapolation), which needs only their small Gram
     matrix. Should a blend ever do worse than plain steps are sure to, it is not tried again.
     """
-    edges = checkpoint(with_self_loops(edges))
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = skew_safe_join(edges, outflow, ["source"])
-    graph = Graph(shares.selectExpr("source", "target", "is_loop", "weight / outflow AS share"))
-
-    steps = range(1, _STEPS_PER_CHECKPOINT + 1)
-    changes = [f"(x{step} - x{step - 1})" for step in steps]
-    latest = F.col(f"x{steps[-1]}")
-    measures = {
-        "largest_change": F.expr(f"zeroifnull(max(abs{changes[-1]}))"),
-        "total_change": F.expr(f"sum(abs{changes[-1]})"),
-        "total": F.sum(latest),
-        "gram": F.array(*(F.expr(f"sum({one} * {other})") for one in changes for other in changes)),
-    }
+    graph = Graph(_transitions(checkpoint(edges)))
+    state = graph.edges.where("is_loop").select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("x0"))
+    iterates = [F.col(f"x{step}") for step in _STEPS]
+    measures = _progress_measures()
 
-    state = edges.where("is_loop").select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("x0"))
     assured_change, blending = math.inf, True
     while True:
-        for step in steps:
+        for step in _STEPS:
             state = _step(graph, state, step, damping)
         state, measured = checkpoint_measuring(state, **measures)
         # Scaling by the total can double the relative error.
         if measured["largest_change"] <= tolerance / (2 + tolerance):
-            return state.select("node", (latest / (measured["total"] or 1)).alias("score"))
+            return state.select("node", (iterates[-1] / (measured["total"] or 1)).alias("score"))
 
         blending = blending and measured["total_change"] <= assured_change
-        assured_change = measured["total_change"] * damping ** len(steps)
-        blend = sum(weight * F.col(f"x{step}") for step, weight in zip(steps, _blend_weights(measured["gram"])))
-        state = state.select("node", (blend if blending else latest).alias("x0"))
+        assured_change = measured["total_change"] * damping ** len(_STEPS)
+        blend = sum(weight * iterate for weight, iterate in zip(_blend_weights(measured["gram"]), iterates))
+        state = state.select("node", (blend if blending else iterates[-1]).alias("x0"))
+
+
+def _transitions(edges: DataFrame) -> DataFrame:
+    """Each edge with its ``share`` of its source's outgoing weight, and a loop for each node."""
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    weighed = skew_safe_join(with_self_loops(edges), outflow, ["source"], "left")
+    return weighed.selectExpr("source", "target", "is_loop", "weight / outflow AS share")
+
+
+def _progress_measures() -> dict[str, Column]:
+    """Aggregates of a state: how far the last step moved it, its sum, and the products of all steps' changes."""
+    changes = [f"(x{step} - x{step - 1})" for step in _STEPS]
+    return {
+        "largest_change": F.expr(f"zeroifnull(max(abs({changes[-1]})))"),
+        "total_change": F.expr(f"sum(abs({changes[-1]}))"),
+        "total": F.sum(f"x{_STEPS[-1]}"),
+        "gram": F.array(*(F.expr(f"sum({one} * {other})") for one in changes for other in changes)),
+    }
 
 
 def _step(graph: Graph, state: DataFrame, step: int, damping: float) -> DataFrame:

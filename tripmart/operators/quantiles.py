@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.storage.scratch import checkpoint
+
 # One task sums up at most this many distinct whole numbers of a group.
 _BLOCK_WIDTH = 2**18
 
@@ -38,7 +40,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     Neither keys nor values may be null.
     """
     block_keys = [*keys, "_block"]
-    histogram = (
+    histogram = checkpoint(
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("occurrences"))
         .withColumn("_block", F.floor(F.col(value) / _BLOCK_WIDTH))

@@ -90,6 +90,7 @@ def resume(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def _due_runs(pending_records: DataFrame) -> list[_Run]:
+    """The runs that the records fall to, in order: at most one for each calendar month."""
     month = F.explode(F.array(*map(month_start, TIMES))).alias("month")
     runs = (
         pending_records.select("landed_at", month)

@@ -12,6 +12,7 @@ from tripmart.functions.trips import has_valid_point
 from tripmart.operators.dedup import least_row
 from tripmart.operators.joins import skew_safe_join
 from tripmart.operators.nearest import nearest_site
+from tripmart.storage.scratch import checkpoint
 
 
 def _start_point_counts(rides: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def dockless_ends(rides: DataFrame) -> DataFrame:
 
 def coordinate_drift(rides: DataFrame, far_m: float = 100) -> DataFrame:
     """How far each station's reported start points stray from its usual position."""
-    points = _start_point_counts(rides)
+    points = checkpoint(_start_point_counts(rides))
     reported = points.toDF("station_id", "reported_lat", "reported_lng", "starts")
     drift = haversine_km("latitude", "longitude", "reported_lat", "reported_lng") * 1000
     return (

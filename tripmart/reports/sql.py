@@ -12,6 +12,7 @@ from tripmart.star.sql import (
     month_of,
     slot_of,
     start_time_slots,
+    whole_seconds,
 )
 
 _SUBSCRIBER_TRIPS = "count(*) FILTER (member_casual = 'member') AS subscriber_trips"
@@ -75,7 +76,7 @@ GROUP BY CUBE (m, u, b) HAVING count(*) > 0
 FLEET_USAGE = f"""
 WITH {RIDES},
 spans AS (
-    SELECT floor(epoch(started_at))::BIGINT AS began, floor(epoch(ended_at))::BIGINT AS ended
+    SELECT {whole_seconds('started_at')} AS began, {whole_seconds('ended_at')} AS ended
     FROM rides WHERE {DURATION} BETWEEN 1 AND 86400),
 pieces AS (
     SELECT h, greatest(began, h) AS began, least(ended, h + 3600) AS ended

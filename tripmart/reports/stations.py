@@ -9,6 +9,7 @@ from tripmart.functions.clock import DAY, hour_start, instant, month_label, mont
 from tripmart.functions.missing import or_unknown
 from tripmart.operators.joins import skew_safe_join
 from tripmart.star.events import departures, dock_events
+from tripmart.storage.scratch import checkpoint
 
 # Trackers whose clock was reset report times before this one.
 FIRST_PLAUSIBLE_TIME = "2000-01-01"
@@ -28,7 +29,7 @@ def monthly_ranking(rides: DataFrame) -> DataFrame:
     Ranks come from the distinct departure counts of a month, of which n rides allow at most sqrt(2n),
     so no task sorts all of a month's stations.
     """
-    monthly = (
+    monthly = checkpoint(
         departures(rides)
         .groupBy(month_start("started_at").alias("month"), "station_id")
         .agg(F.count("*").alias("trips"))

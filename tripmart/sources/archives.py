@@ -48,9 +48,14 @@ def _unpack(downloads: DataFrame, rows_of: Callable[[str, int, bytes], Iterable[
     schema = StructType.fromDDL(f"archive_name string, download_id bigint, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
+    def all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                name, number, body = (value.as_py() for value in values)
+                yield from ((name, number, *row) for row in rows_of(name, number, body))
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = ((name.as_py(), number.as_py(), body.as_py()) for b in batches for name, number, body in zip(*b.columns))
-        rows = ((name, number, *row) for name, number, body in each for row in rows_of(name, number, body))
+        rows = all_rows(batches)
         while batch := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*batch)), schema=arrow_schema)
 

@@ -30,6 +30,11 @@ def kilometres(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
         + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2))))))"""
 
 
+def whole_seconds(time: str) -> str:
+    """SQL for the seconds since 1970, floored."""
+    return f"epoch(date_trunc('second', {time}))::BIGINT"
+
+
 def month_of(time: str) -> str:
     """SQL for a time's month as text."""
     return f"coalesce(strftime({time}, '%Y-%m'), 'Unknown')"
@@ -43,7 +48,7 @@ def slot_of(time: str, lat: str, lng: str) -> str:
     )
 
 
-DURATION = "(floor(epoch(ended_at)) - floor(epoch(started_at)))::BIGINT"
+DURATION = f"({whole_seconds('ended_at')} - {whole_seconds('started_at')})"
 USER_TYPE = "if(member_casual = 'member', 'Subscriber', 'Customer')"
 VALID_START, VALID_END = valid("start_lat", "start_lng"), valid("end_lat", "end_lng")
 FILLED_KM = kilometres(*map(filled, ("start_lat", "start_lng", "end_lat", "end_lng")))
@@ -199,7 +204,7 @@ OPEN_LOOKUPS = f"""
 WITH {TRIPS}, {WEATHER},
 needed AS (
     SELECT {slot_of('started_at', 'lat', 'lng')}, count(*) AS lookups,
-           floor(epoch(min(started_at)))::BIGINT AS first_epoch_seconds
+           {whole_seconds('min(started_at)')} AS first_epoch_seconds
     FROM (SELECT DISTINCT started_at, {filled('start_lat')} AS lat, {filled('start_lng')} AS lng FROM trips)
     WHERE started_at IS NOT NULL GROUP BY 1, 2, 3),
 attempts AS (SELECT hour_start, cell_lat, cell_lng, count(*) AS responses FROM parsed GROUP BY 1, 2, 3)

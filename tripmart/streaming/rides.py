@@ -87,7 +87,8 @@ def drop_exact_copies(records: DataFrame, horizon_days: int = 60) -> DataFrame:
     """The stream without records that repeat one landed in the last ``horizon_days``, using Spark's state store.
 
     This suits sinks other than a warehouse. The state store keeps whichever record it meets first, so only
-    exact copies are dropped here; :func:`pass_first_arrivals` also chooses between differing ones.
+    exact copies are dropped here, and all copies of a record go to one task. :func:`pass_first_arrivals` also
+    chooses between differing records, and drops copies before the shuffle.
     """
     timed = records.withColumn("arrival", F.timestamp_seconds(epoch_seconds("landed_at")))
     unique = timed.withWatermark("arrival", f"{horizon_days} days").dropDuplicatesWithinWatermark(list(TRIP_FIELDS))
