@@ -1,8 +1,10 @@
 import hashlib
+import io
 import math
 import statistics
 from collections import defaultdict
 from datetime import timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from tests.support.rows import csv_text, download, frame, record, zipped
 from tripmart.plans import queries as plans
 from tripmart.plans.ingest import QUARANTINED_DOWNLOADS, RawZone
 from tripmart.quality.queries import archive_revision_diff
-from tripmart.sources.archives import archive_trips, land_members, read_downloads
+from tripmart.sources import unzip
+from tripmart.sources.archives import archive_trips, check_downloads, land_members, read_downloads
 from tripmart.sources.queries import scan_trip_archives
 from tripmart.sources.tables import read_table
 
@@ -124,6 +127,49 @@ def test_zip_files_in_a_folder_are_downloads(spark, tmp_path):
     assert rows_of(trips.select("archive_name", "ride_id")) == [("202401 rides.zip", "a"), ("202401 rides.zip", "b")]
 
 
+def test_files_unpacked_in_shares_give_what_their_bodies_give(spark, odd_dir, tmp_path):
+    (tmp_path / "zips").mkdir()
+    rows = [row | {"archive_name": f"{row['download_id']}.zip"} for row in plain.table_rows(odd_dir, "trip_archives")]
+    rows = [row for row in rows if row["zip_bytes"]]
+    for row in rows:
+        (tmp_path / "zips" / row["archive_name"]).write_bytes(row["zip_bytes"])
+    bodies = frame(spark, rows, "trip_archives")
+    files = read_downloads(spark, str(tmp_path / "zips"), share_bytes=4_000)
+    assert files.count() > 2 * len(rows)
+
+    def outcome(downloads, name):
+        members = RawZone(spark, str(tmp_path / name)).ingest(downloads)
+        return [rows_of(result.drop("download_id", "raw_file")) for result in (check_downloads(downloads), members)]
+
+    assert outcome(files, "from files") == outcome(bodies, "from bodies")
+
+
+def test_a_storage_fault_fails_the_task_instead_of_condemning_the_archive(monkeypatch):
+    class BreaksOff(io.BytesIO):
+        def read(self, size=None):
+            if self.tell():
+                raise OSError("simulated connection reset")
+            return super().read(size)
+
+    storage = SimpleNamespace(open_input_file=lambda path: BreaksOff(zipped(("a.csv", csv_text(record("a"))))))
+    monkeypatch.setattr(unzip, "locate", lambda uri: (storage, uri))
+    with pytest.raises(unzip.StorageError):
+        unzip.find_damage(unzip.Archive("somewhere.zip", share=0, shares=1))
+
+
+def test_no_flipped_or_missing_byte_crashes_the_check_or_passes_wrong_content(tmp_path):
+    text = csv_text(record("a"))
+    body = zipped(("a.csv", text))
+    # Deliberately corrupted copies: each byte inverted in turn, and each proper prefix.
+    flipped = [body[:at] + bytes([body[at] ^ 0xFF]) + body[at + 1 :] for at in range(len(body))]
+    for damaged in [*flipped, *(body[:length] for length in range(len(body)))]:
+        (tmp_path / "damaged.zip").write_bytes(damaged)
+        for source in (damaged, f"file:{tmp_path}/damaged.zip"):
+            archive = unzip.Archive(source, share=0, shares=1)
+            if unzip.find_damage(archive) is None:
+                assert [content.read().decode() for _, content in archive.trip_members()] == [text]
+
+
 def test_a_large_member_is_parsed_by_several_tasks_without_cutting_a_line(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rides = [record(f"r{number}", member_casual="é" * 200) for number in range(8_000)]

@@ -1,7 +1,8 @@
 """Zip downloads as DataFrames: checking them, reading their lines and landing their members.
 
-A download has an ``archive_name``, a ``download_id`` that rises when the archive is fetched again, and
-its ``zip_bytes``. Bodies are unpacked by the task that reads them and are not shuffled for it.
+A download has an ``archive_name`` and a ``download_id`` that rises when the archive is fetched again. Its
+content is either a column ``zip_bytes``, unpacked by the task that reads it, or a file that tasks open
+for themselves; see :func:`read_downloads`.
 """
 
 from __future__ import annotations
@@ -30,20 +31,32 @@ DOWNLOAD = ("archive_name", "download_id")
 _ROWS_PER_BATCH = 64
 
 
-def read_downloads(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
-    """The zip files of a folder or glob as downloads. A file that is replaced is a later download.
+def read_downloads(spark: SparkSession, path: str, prefix: str = "", share_bytes: int = 128 * 2**20) -> DataFrame:
+    """The zip files of a folder or glob whose name starts with ``prefix``, as downloads.
 
-    Files whose name does not start with ``prefix``, such as a month, are not opened.
+    A file that is replaced is a later download. The files are only listed here, so one that a filter
+    drops is never opened, and none has to fit in memory. A file gets a row for every ``share_bytes`` of its
+    size, and each such row stands for a share of its members, so that many tasks unpack a large archive.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"{prefix}*.zip", recursiveFileLookup="true")
-    return reader.load(path).select(
+    files = reader.load(path).select(
         F.substring_index("path", "/", -1).alias("archive_name"),
         F.unix_millis("modificationTime").alias("download_id"),
-        F.col("content").alias("zip_bytes"),
+        F.col("path").alias("zip_path"),
+        (F.floor(F.col("length") / share_bytes) + 1).alias("shares"),
     )
+    shares = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    # The number is given because adaptive execution would take these tiny rows for little work.
+    return shares.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _unpack(downloads: DataFrame, rows_of: Callable[[str, int, bytes], Iterable[tuple]], columns: str) -> DataFrame:
+def _are_files(downloads: DataFrame) -> bool:
+    return "zip_path" in downloads.columns
+
+
+def _unpack(
+    downloads: DataFrame, rows_of: Callable[[str, int, unzip.Archive], Iterable[tuple]], columns: str
+) -> DataFrame:
     """The rows that ``rows_of`` gives for each download, after its name and id, in batches of bounded size."""
     schema = StructType.fromDDL(f"archive_name string, download_id bigint, {columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -51,20 +64,22 @@ def _unpack(downloads: DataFrame, rows_of: Callable[[str, int, bytes], Iterable[
     def all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for values in zip(*batch.columns):
-                name, number, body = (value.as_py() for value in values)
-                yield from ((name, number, *row) for row in rows_of(name, number, body))
+                name, number, *archive = (value.as_py() for value in values)
+                yield from ((name, number, *row) for row in rows_of(name, number, unzip.Archive(*archive)))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = all_rows(batches)
         while batch := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*batch)), schema=arrow_schema)
 
-    return downloads.select(*DOWNLOAD, "zip_bytes").mapInArrow(unpack, schema)
+    content = ("zip_path", "share", "shares") if _are_files(downloads) else ("zip_bytes", "0 AS share", "1 AS shares")
+    return downloads.selectExpr(*DOWNLOAD, *content).mapInArrow(unpack, schema)
 
 
 def check_downloads(downloads: DataFrame) -> DataFrame:
     """One row per download with its ``damage``, null if it is a complete zip with right checksums."""
-    return _unpack(downloads, lambda _name, _number, body: [(unzip.find_damage(body),)], "damage string")
+    checked = _unpack(downloads, lambda _name, _number, archive: [(unzip.find_damage(archive),)], "damage string")
+    return checked.groupBy(*DOWNLOAD).agg(F.max("damage").alias("damage")) if _are_files(downloads) else checked
 
 
 def newest_intact(checked: DataFrame) -> DataFrame:
@@ -76,9 +91,9 @@ def archive_fields(downloads: DataFrame) -> DataFrame:
     """The data lines of intact downloads, each split into its text ``fields``.
 
     Python only inflates the members. Their text is dealt out evenly in blocks, so that the costlier
-    splitting and parsing of one very large archive is shared by the whole cluster.
+    splitting and parsing of one very large member is shared by the whole cluster.
     """
-    blocks = _unpack(downloads, lambda _name, _number, body: zip(unzip.data_blocks(body)), "block string")
+    blocks = _unpack(downloads, lambda _name, _number, archive: zip(unzip.data_blocks(archive)), "block string")
     lines = blocks.hint("rebalance").select(*DOWNLOAD, F.explode(F.split("block", "\n")).alias("line"))
     return lines.where(~is_blank("line")).select(*DOWNLOAD, split_fields("line").alias("fields"))
 
@@ -95,10 +110,9 @@ def land_members(downloads: DataFrame, folder: str) -> DataFrame:
     """
     uri = Folder(downloads.sparkSession, folder).uri
 
-    def land(name: str, number: int, body: bytes) -> Iterable[tuple]:
-        system, root = unzip.open_folder(uri)
+    def land(name: str, number: int, archive: unzip.Archive) -> Iterable[tuple]:
         month = name[:6] if name[:6].isdecimal() else "undated"
-        return unzip.land_members(body, f"{number}\0{name}", system, f"{root}/{month}", HEADER.encode())
+        return unzip.land_members(archive, f"{number}\0{name}", f"{uri}/{month}", HEADER.encode())
 
     described = "member_name string, size_bytes bigint, line_count bigint, sha256 string, raw_file string"
     return _unpack(downloads, land, described)

@@ -1,4 +1,4 @@
-"""What a task does with one zip body. Members are read in chunks and never held whole."""
+"""What a task does with one zip archive. Members are read in chunks and never held whole."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO, NamedTuple
+from urllib.parse import quote
 
 from pyarrow import fs
 
 _CHUNK_BYTES = 2**20
 
-# What the standard library raises for a body that is cut off, garbled, encrypted or oddly compressed.
+# What the standard library raises for an archive that is cut off, garbled, encrypted or oddly compressed.
 _UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -30,70 +32,100 @@ _UNREADABLE = (
 )
 
 
-def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    with archive.open(entry) as content:
-        while chunk := content.read(_CHUNK_BYTES):
-            yield chunk
-
-
-def _trip_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    """The CSV entries, without the ``._`` companions that macOS adds; of equal paths, the last."""
-    latest = {entry.filename: entry for entry in archive.infolist()}
-    return [
-        entry for path, entry in latest.items() if path.endswith(".csv") and not path.split("/")[-1].startswith("._")
-    ]
-
-
-def find_damage(body: bytes) -> str | None:
-    """Why a download cannot be used, or None if every entry unpacks to its checksum."""
-    if not body:
-        return "empty"
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(body))
-    except _UNREADABLE:
-        return "cut_off" if body.startswith(b"PK") else "not_a_zip"
-    try:
-        for entry in archive.infolist():
-            for _ in _chunks(archive, entry):
-                pass
-    except _UNREADABLE:
-        return "corrupt_member"
-    return None
-
-
-def data_blocks(body: bytes) -> Iterator[str]:
-    """Each trip member's text after its first line, in chunks that hold whole lines, with CRLF as LF."""
-    archive = zipfile.ZipFile(io.BytesIO(body))
-    for entry in _trip_members(archive):
-        with archive.open(entry) as content:
-            content.readline()
-            while block := content.read(_CHUNK_BYTES) + content.readline():
-                yield block.replace(b"\r\n", b"\n").decode(errors="replace")
+class StorageError(Exception):
+    """A file could not be read. That says nothing about its content, so the task fails and is tried again."""
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location written as Hadoop writes it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage whose read errors cannot be mistaken for damage to the archive in it."""
+
+    def __init__(self, file: IO[bytes]):
+        self._file = file
+        self.seekable, self.tell, self.close = file.seekable, file.tell, file.close
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # The zip reader probes before the start of very short archives, and expects what a plain file raises.
+            raise OSError(str(error)) from error
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
+class Archive(NamedTuple):
+    """A zip body or the location of a zip file. Of its entries, a task takes every ``shares``-th from ``share``."""
+
+    source: bytes | str
+    share: int
+    shares: int
+
+    def open(self) -> IO[bytes]:
+        if isinstance(self.source, bytes):
+            return io.BytesIO(self.source)
+        system, path = locate(self.source)
+        return _StoredFile(system.open_input_file(path))
+
+    def trip_members(self) -> Iterator[tuple[str, IO[bytes]]]:
+        """The path and content of each CSV entry but the ``._`` ones that macOS adds; of equal paths, the last."""
+        with self.open() as file, zipfile.ZipFile(file) as entries:
+            for path in sorted(set(entries.namelist()))[self.share :: self.shares]:
+                if path.endswith(".csv") and not path.split("/")[-1].startswith("._"):
+                    with entries.open(path) as content:
+                        yield path, content
+
+
+def find_damage(archive: Archive) -> str | None:
+    """Why a download cannot be used, or None if every entry of the task's share unpacks to its checksum."""
+    with archive.open() as file:
+        signature = file.read(2)
+        try:
+            entries = zipfile.ZipFile(file)
+        except _UNREADABLE:
+            return {b"": "empty", b"PK": "cut_off"}.get(signature, "not_a_zip")
+        try:
+            for entry in entries.infolist()[archive.share :: archive.shares]:
+                with entries.open(entry) as content:
+                    while content.read(_CHUNK_BYTES):
+                        pass
+        except _UNREADABLE:
+            return "corrupt_member"
+    return None
+
+
+def data_blocks(archive: Archive) -> Iterator[str]:
+    """Each trip member's text after its first line, in chunks that hold whole lines, with CRLF as LF."""
+    for _, content in archive.trip_members():
+        content.readline()
+        while block := content.read(_CHUNK_BYTES) + content.readline():
+            yield block.replace(b"\r\n", b"\n").decode(errors="replace")
 
 
-def land_members(
-    body: bytes, identity: str, system: fs.FileSystem, folder: str, header: bytes
-) -> Iterator[tuple[str, int, int, str, str]]:
-    """Write each trip member to the folder; yield its path, bytes, lines, SHA-256 and file name.
+def land_members(archive: Archive, identity: str, uri: str, header: bytes) -> Iterator[tuple[str, int, int, str, str]]:
+    """Write each trip member to the folder at ``uri``; yield its path, bytes, lines, SHA-256 and file name.
 
     The file name follows from ``identity`` and the member's path alone, and a file appears only when it
     is complete. So a repeated task lands nothing twice, and no member path can lead out of the folder.
     """
-    archive = zipfile.ZipFile(io.BytesIO(body))
+    system, folder = locate(uri)
     system.create_dir(folder)
-    for entry in _trip_members(archive):
-        file_name = hashlib.sha256(f"{identity}\0{entry.filename}".encode()).hexdigest() + ".csv"
+    for path, content in archive.trip_members():
+        file_name = hashlib.sha256(f"{identity}\0{path}".encode()).hexdigest() + ".csv"
         unfinished = f"{folder}/.{uuid.uuid4().hex}"
         digest, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
         with system.open_output_stream(unfinished) as target:
-            for chunk in _chunks(archive, entry):
+            while chunk := content.read(_CHUNK_BYTES):
                 # Spark skips the first line that is not blank. Fill a blank one, or a ride would be lost.
                 if size == 0 and not chunk.partition(b"\n")[0].removeprefix(b"\xef\xbb\xbf").strip():
                     target.write(header)
@@ -103,4 +135,4 @@ def land_members(
                 line_feeds += chunk.count(b"\n")
                 open_line = not chunk.endswith(b"\n")
         system.move(unfinished, f"{folder}/{file_name}")
-        yield entry.filename, size, line_feeds + open_line, digest.hexdigest(), file_name
+        yield path, size, line_feeds + open_line, digest.hexdigest(), file_name
