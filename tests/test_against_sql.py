@@ -50,6 +50,7 @@ EXPECTED = {
     plans.fact_time_layout: plans_sql.STORED_MONTHS,
     quality.csv_row_quarantine: quality_sql.REFUSED_LINES,
     quality.csv_header_check: quality_sql.HEADER_STATUS,
+    quality.read_trip_csv_by_header: quality_sql.LINES_BOUND_BY_HEADER,
     quality.duplicate_ride_report: quality_sql.REPEATED_RIDES,
     quality.null_profile: quality_sql.MISSING_VALUES,
     quality.stage_row_counts: quality_sql.ROWS_PER_STAGE,
@@ -57,8 +58,10 @@ EXPECTED = {
     quality.foreign_key_orphans: quality_sql.ORPHAN_COUNTS,
     quality.station_key_violations: quality_sql.REPEATED_STATION_KEYS,
     quality.implausible_trips: quality_sql.IMPLAUSIBILITY_FLAGS,
+    quality.repaired_trip_points: quality_sql.REPAIRED_POINTS,
     quality.lookalike_rides: quality_sql.LOOKALIKE_PAIRS,
     quality.file_reconciliation: quality_sql.FATE_OF_EACH_FILE,
+    quality.file_drift_report: quality_sql.DRIFT_OF_EACH_FILE,
     quality.late_arrival_report: quality_sql.COMPLETENESS_BY_DELIVERY,
     reports.top_start_stations: reports_sql.BUSIEST_START_STATIONS,
     reports.avg_minutes_by_user_type: reports_sql.MINUTES_BY_USER_TYPE,
@@ -103,7 +106,9 @@ WITH_SIZE_DEPENDENT_JOINS = [
     plans.incremental_monthly_load,
     plans.resume_from_bookmarks,
     plans.upsert_trip_corrections,
+    quality.read_trip_csv_by_header,
     quality.duplicate_ride_report,
+    quality.repaired_trip_points,
     quality.lookalike_rides,
     reports.station_coordinate_drift,
     reports.snap_dockless_to_station,

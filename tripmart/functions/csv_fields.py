@@ -40,6 +40,11 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
 
 
+def header_names(line: ColumnOrName) -> Column:
+    """The names in a header line, in lower case and without padding or a byte order mark."""
+    return F.transform(split_fields(F.regexp_replace(line, r"^\x{FEFF}", "")), lambda name: F.lower(F.trim(name)))
+
+
 def parse_field(text: Column, kind: str) -> Column:
     """The field as a value of the given type, or null if it is empty or unparsable."""
     if kind == "string":

@@ -1 +1 @@
-"""Data-quality checks on files, records, keys and deliveries."""
+"""Data-quality checks on files, records, keys and deliveries, and repairs for what they find."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv_fields import is_blank, split_fields, trip_field_texts, typed_trip_columns
+from tripmart.functions.csv_fields import header_names, is_blank, split_fields, trip_field_texts, typed_trip_columns
 from tripmart.functions.rules import any_of, first_that_holds
 from tripmart.schema import TRIP_FIELDS, Table
 from tripmart.storage.scratch import staged
@@ -61,9 +61,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     The ``status`` is ``ok``, ``reordered``, ``no_header`` or ``different``.
     """
     counts = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("data_lines"))
-    fields = split_fields(F.regexp_replace("line_text", r"^\x{FEFF}", ""))
-    found = F.transform(fields, lambda name: F.lower(F.trim(name)))
-    headers = lines.where("line_no = 1").select("file_name", found.alias("names"))
+    headers = lines.where("line_no = 1").select("file_name", header_names("line_text").alias("names"))
 
     expected = F.lit(list(TRIP_FIELDS))
     names = F.coalesce("names", F.array())

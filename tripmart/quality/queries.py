@@ -1,11 +1,12 @@
-"""The quality checks, run on the landed inputs in ``data_dir``."""
+"""The quality checks and repairs, run on the landed inputs in ``data_dir``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.trips import POINTS, ROUTE, TIMES
-from tripmart.quality import csv_lines, deliveries, keys, records
+from tripmart.quality import csv_lines, deliveries, drift, keys, records, repairs
+from tripmart.reports.places import station_positions
 from tripmart.schema import TIME_DIM, WEATHER_DIM, Table
 from tripmart.sources.tables import read_table
 from tripmart.star.assemble import build_star
@@ -35,6 +36,15 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.check_headers(read_table(spark, data_dir, "trip_csv_lines"))
 
 
+def read_trip_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines as typed rows, with columns bound by each file's header instead of by position.
+
+    This recovers the files that ``csv_header_check`` finds: reordered columns go back to their places, and a
+    file without a header keeps its first ride.
+    """
+    return repairs.bind_by_header(read_table(spark, data_dir, "trip_csv_lines"))
+
+
 def duplicate_ride_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride ids that came more than once, and whether their records disagree.
 
@@ -96,6 +106,15 @@ def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.flag_implausible(read_rides(spark, data_dir, *TIMES, *POINTS))
 
 
+def repaired_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides without a real start or end point, placed at their station's usual position.
+
+    The fact measures such a ride from (0, 0). The distance given here is the one to use in its place.
+    """
+    rides = stage(read_rides(spark, data_dir, *ROUTE, *POINTS), "rides")
+    return repairs.repair_points(rides, station_positions(rides))
+
+
 def lookalike_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different ids that seem to be one ride: same route, and both times within five seconds.
 
@@ -113,6 +132,14 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_files(read_table(spark, data_dir, "trip_records"))
 
 
+def file_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each delivered file differs from the others in bike types, rider codes, hours and durations.
+
+    A respelt code or a shifted time zone breaks no rule in any one row, but shows here before it reaches reports.
+    """
+    return drift.drift_by_file(read_table(spark, data_dir, "trip_records"))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each start month filled up over the months in which its records arrived.
 

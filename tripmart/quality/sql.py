@@ -1,8 +1,9 @@
 """What the quality checks return, stated in DuckDB SQL over the input tables. Tests compare the two."""
 
+from tripmart.reports.sql import POSITIONS
 from tripmart.schema import TRIP_FIELDS
-from tripmart.sources.sql import IS_DATA_LINE, SPLIT_LINES, fields_of, typed_field
-from tripmart.star.sql import DURATION, MEASURED_KM, RIDES, START_STATIONS, TRIPS, VALID_END, VALID_START
+from tripmart.sources.sql import IS_DATA_LINE, SPLIT_LINES, TYPED_COLUMNS, fields_of, typed_field
+from tripmart.star.sql import DURATION, MEASURED_KM, RIDES, START_STATIONS, TRIPS, VALID_END, VALID_START, kilometres
 
 
 def _any_unparsable(positions: range, kind: str) -> str:
@@ -35,6 +36,22 @@ SELECT file_name,
 FROM named
 """
 
+LINES_BOUND_BY_HEADER = f"""
+WITH headers AS (
+    SELECT file_name,
+           list_transform({fields_of('ltrim(line_text, chr(65279))')}, lambda n: lower(trim(n, ' '))) AS found
+    FROM trip_csv_lines WHERE line_no = 1),
+lines AS (
+    SELECT file_name, line_no, {fields_of('line_text')} AS written, coalesce(found, []) AS found,
+           {list(TRIP_FIELDS)} AS expected
+    FROM trip_csv_lines LEFT JOIN headers USING (file_name) WHERE regexp_matches(line_text, '\\S'))
+SELECT file_name, {TYPED_COLUMNS}
+FROM (SELECT file_name, list_transform(expected, lambda name, usual: CASE
+                 WHEN list_contains(found, name) THEN written[list_position(found, name)]
+                 WHEN list_contains(expected, found[usual]) THEN NULL ELSE written[usual] END) AS fields
+      FROM lines WHERE line_no > 1 OR NOT list_has_any(found, expected))
+"""
+
 REPEATED_RIDES = f"""
 SELECT ride_id, count(*) AS row_count, count(*) - 1 AS removed_rows,
        count(DISTINCT row({', '.join(TRIP_FIELDS)})) AS versions, versions > 1 AS conflicting,
@@ -130,6 +147,20 @@ SELECT * FROM (
 WHERE flag IS NOT NULL
 """
 
+REPAIRED_POINTS = f"""
+WITH {RIDES}, {POSITIONS}
+SELECT *, if(start_lat + end_lat IS NULL, NULL, {kilometres('start_lat', 'start_lng', 'end_lat', 'end_lng')})
+          AS trip_distance_km
+FROM (SELECT ride_id AS trip_id,
+             if(has_start, start_lat, a.latitude) AS start_lat, if(has_start, start_lng, a.longitude) AS start_lng,
+             if(has_end, end_lat, b.latitude) AS end_lat, if(has_end, end_lng, b.longitude) AS end_lng,
+             if(has_start, 'reported', if(a.station_id IS NULL, 'missing', 'station')) AS start_source,
+             if(has_end, 'reported', if(b.station_id IS NULL, 'missing', 'station')) AS end_source
+      FROM (SELECT *, {VALID_START} AS has_start, {VALID_END} AS has_end FROM rides)
+      LEFT JOIN positions a ON a.station_id = start_station_id LEFT JOIN positions b ON b.station_id = end_station_id
+      WHERE NOT (has_start AND has_end))
+"""
+
 LOOKALIKE_PAIRS = f"""
 WITH {RIDES}
 SELECT a.ride_id AS ride_id_a, b.ride_id AS ride_id_b,
@@ -154,6 +185,24 @@ SELECT source_file, count(*) FILTER (fate IN ('keyless', 'keyed')) AS row_count,
 FROM fates GROUP BY 1
 """
 
+DRIFT_OF_EACH_FILE = f"""
+WITH traits AS (
+    SELECT source_file, unnest(['bike_type', 'rider_code', 'start_hour', 'duration']) AS trait,
+           unnest([rideable_type, member_casual, hour(started_at)::VARCHAR,
+                   CASE WHEN lasted >= 3600 THEN 'longer' WHEN lasted >= 900 THEN 'under 1 hour'
+                        WHEN lasted >= 300 THEN 'under 15 minutes' WHEN lasted >= 60 THEN 'under 5 minutes'
+                        WHEN lasted >= 0 THEN 'under 1 minute' WHEN lasted < 0 THEN 'negative' END]) AS seen
+    FROM (SELECT *, {DURATION} AS lasted FROM trip_records)),
+counted AS (SELECT source_file, trait, coalesce(seen, 'Unknown') AS seen, count(*) AS n FROM traits GROUP BY 1, 2, 3),
+compared AS (
+    SELECT *, (sum(n) OVER (PARTITION BY trait, source_file))::BIGINT AS row_count,
+           sum(n) OVER (PARTITION BY trait, seen) - n AS elsewhere, sum(n) OVER (PARTITION BY trait) AS all_rows
+    FROM counted)
+SELECT source_file, trait, row_count, sum((excess + abs(excess)) / 2) AS drift,
+       first(seen ORDER BY excess DESC, seen) FILTER (excess > 0) AS excess_value
+FROM (SELECT *, n / row_count - elsewhere / nullif(all_rows - row_count, 0) AS excess FROM compared) GROUP BY 1, 2, 3
+"""
+
 COMPLETENESS_BY_DELIVERY = """
 WITH dated AS (
     SELECT ride_id, strftime(started_at, '%Y-%m') AS start_month, strftime(landed_at, '%Y-%m') AS landed_month,

@@ -183,13 +183,13 @@ SELECT start_station_id,
 FROM rides WHERE start_station_id <> end_station_id GROUP BY start_station_id, end_station_id QUALIFY "position" <= 3
 """
 
-_POSITIONS = f"""placed AS (SELECT * FROM rides WHERE start_station_id IS NOT NULL AND {VALID_START}),
+POSITIONS = f"""placed AS (SELECT * FROM rides WHERE start_station_id IS NOT NULL AND {VALID_START}),
 positions AS (
     SELECT start_station_id AS station_id, start_lat AS latitude, start_lng AS longitude FROM placed GROUP BY 1, 2, 3
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, latitude, longitude) = 1)"""
 
 COORDINATE_DRIFT = f"""
-WITH {RIDES}, {_POSITIONS}
+WITH {RIDES}, {POSITIONS}
 SELECT station_id, latitude, longitude, count(*) AS starts, count(DISTINCT (start_lat, start_lng)) AS distinct_points,
        count(*) FILTER (drift > 100) AS far_starts, max(drift) AS max_drift_m
 FROM (SELECT *, 1000 * {kilometres('latitude', 'longitude', 'start_lat', 'start_lng')} AS drift
@@ -198,7 +198,7 @@ GROUP BY 1, 2, 3
 """
 
 NEAREST_STATIONS = f"""
-WITH {RIDES}, {_POSITIONS},
+WITH {RIDES}, {POSITIONS},
 dockless AS (SELECT ride_id AS trip_id, end_lat, end_lng FROM rides WHERE end_station_id IS NULL AND {VALID_END}),
 nearest AS (
     SELECT trip_id, station_id, 1000 * {kilometres('end_lat', 'end_lng', 'latitude', 'longitude')} AS distance_m

@@ -25,8 +25,8 @@ def typed_field(position: int, kind: str) -> str:
 
 SPLIT_LINES = f"SELECT *, {fields_of('line_text')} AS fields FROM trip_csv_lines WHERE {IS_DATA_LINE}"
 
-_TYPED_COLUMNS = ", ".join(f"{typed_field(n, kind)} AS {name}" for n, (name, kind) in enumerate(TRIP_FIELDS.items(), 1))
+TYPED_COLUMNS = ", ".join(f"{typed_field(n, kind)} AS {name}" for n, (name, kind) in enumerate(TRIP_FIELDS.items(), 1))
 
-CSV_RECORDS = f"SELECT {_TYPED_COLUMNS}, file_name AS source_file, landed_at FROM ({SPLIT_LINES})"
+CSV_RECORDS = f"SELECT {TYPED_COLUMNS}, file_name AS source_file, landed_at FROM ({SPLIT_LINES})"
 
-TYPED_CSV_LINES = f"SELECT file_name, {_TYPED_COLUMNS} FROM ({SPLIT_LINES})"
+TYPED_CSV_LINES = f"SELECT file_name, {TYPED_COLUMNS} FROM ({SPLIT_LINES})"
