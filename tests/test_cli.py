@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support.compare import rows_of
@@ -63,6 +65,12 @@ def test_a_failed_load_exits_with_status_one(spark, tmp_path):
     assert cli.main(["load", str(tmp_path / "no such star"), str(tmp_path / "warehouse")]) == 1
 
 
+def test_a_missing_folder_or_version_exits_with_status_two(spark, tmp_path, caplog):
+    assert cli.main(["run-all", str(tmp_path / "no such folder"), str(tmp_path)]) == 2
+    assert cli.main(["sql", str(tmp_path), "SELECT 1", "--version", "7"]) == 2
+    assert "has no version 7" in caplog.text
+
+
 def test_a_query_takes_its_parameters_as_options_and_prints_rows(spark, odd_dir, capsys):
     assert cli.main(["query", "ingest_one_month", odd_dir, "--month", "202402", "--show", "3"]) == 0
     assert capsys.readouterr().out.count("202402-c.csv.zip") == 3
@@ -74,3 +82,9 @@ def test_every_command_and_query_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             cli.main([*command, "--help"])
         assert command[-1] in capsys.readouterr().out
+
+
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*(name.replace("_", "-") for name in cli.jobs_of(commands)), *cli.jobs_of(*cli.QUERY_MODULES)]
+    assert [name for name in names if f"`{name}`" not in readme] == []

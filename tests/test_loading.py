@@ -88,6 +88,16 @@ def test_a_conformed_transform_satisfies_an_engine_that_enforces_the_keys(spark,
         engine.execute("INSERT INTO trips_fact (trip_id, end_station_id) VALUES ('new', 'no such station')")
 
 
+def test_the_quarantine_keeps_what_earlier_loads_rejected_and_repeats_nothing(spark, responses, warehouse, tmp_path):
+    too_long = ["a" * 256, "b" * 256]
+    for ride_id in too_long:
+        transform(frame(spark, [record(ride_id)]), responses, str(tmp_path))
+        load_star(warehouse, str(tmp_path))
+    assert load_star(warehouse, str(tmp_path))[TRIPS_FACT] == (1, 1, 0)
+    rejected = warehouse.read(quarantine_of(TRIPS_FACT))
+    assert rows_of(rejected["trip_id", "reason"]) == [(ride_id, "long_trip_id") for ride_id in too_long]
+
+
 def test_a_folder_with_other_columns_fails_the_whole_load(spark, responses, warehouse, tmp_path):
     records = frame(spark, [record("a")])
     transform(records, responses, str(tmp_path))

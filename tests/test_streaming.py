@@ -1,4 +1,5 @@
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.rows import at, csv_text, record, response, write_tables
 from tripmart.sources.csv_files import stream_trip_files
 from tripmart.sources.tables import stream_table
+from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import queries, rides, sql, stations
 
 IN_ANY_ORDER = {
@@ -74,6 +76,14 @@ def test_a_batch_published_just_before_a_stop_is_not_applied_twice(spark, inputs
     assert (warehouse.snapshot().version, warehouse.read(rides.SET_ASIDE_RECORDS).count()) == (1, 1)
 
 
+def test_a_warehouse_copied_without_its_checkpoint_refuses_to_go_on(spark, inputs, warehouse, tmp_path):
+    stream = stream_table(spark, write_tables(inputs, trip_records=[record("a")]), "trip_records")
+    rides.append_to_fact(stream, warehouse)
+    copy = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        rides.append_to_fact(stream, Warehouse(spark, str(copy)))
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, inputs, warehouse):
     for ride_id in "aab":
         folder = write_tables(inputs, trip_records=[record(ride_id)])

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tripmart import commands
@@ -78,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a stage or a load failed, otherwise 0."""
+    """Run one command and return the exit status: 1 if a stage or a load failed, 2 for unusable input."""
     arguments = vars(build_parser().parse_args(argv))
     job, local, show, save = (arguments.pop(name) for name in ("job", "local", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -89,6 +90,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (StageFailed, LoadFailed) as failure:
         log.exception("%s", failure)
         return 1
+    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as mistake:
+        log.error("%s: %s", type(mistake).__name__, mistake)
+        return 2
 
     if save:
         result.write.parquet(save)

@@ -48,7 +48,7 @@ class _Screened(NamedTuple):
 
 
 def quarantine_of(table: Table) -> Table:
-    """Where a version keeps the rows that its load rejected for ``table``, each with a ``reason``."""
+    """Where the rows that loads have rejected for ``table`` are kept, each with a ``reason``."""
     return Table(f"{table.name}_rejected")
 
 
@@ -67,19 +67,29 @@ def _dimensions_then_fact(spark: SparkSession, load: Callable[[Table], Result])
     return {**_for_each(spark, load, DIMENSIONS), **_for_each(spark, load, [TRIPS_FACT])}
 
 
+def _set_aside(draft: Draft, table: Table, unfit: DataFrame) -> None:
+    """Add rows to a table's quarantine, unless an earlier load has rejected the very same."""
+    quarantine = quarantine_of(table)
+    if draft.has_rows(quarantine):
+        with staged(unfit, "rejected") as rejected:
+            draft.append(quarantine, rejected.subtract(draft.read(quarantine)))
+    else:
+        draft.append(quarantine, unfit)
+
+
 def _screen(draft: Draft, table: Table, offered: DataFrame) -> _Screened:
     """Check an output's layout, quarantine its unfit rows, and work out which of the others are new."""
     check_layout(table, offered)
-    measures = [F.count("*").alias("rows")]
+    judged = offered.withColumn("reason", rejection_reason(table))
+    measures = [F.count("*").alias("offered"), F.count("reason").alias("rejected")]
     if table.key_decides_month and draft.has_rows(table):
         measures.append(month_set(table.month_of).alias("months"))
-    seen = Observation()
-    reason = rejection_reason(table)
-    unfit = offered.observe(seen, *measures).withColumn("reason", reason).where("reason IS NOT NULL")
-    rejected = draft.replace(quarantine_of(table), unfit).row_count
+    observation = Observation()
+    _set_aside(draft, table, judged.observe(observation, *measures).where("reason IS NOT NULL"))
 
-    new_rows = one_row_per_new_key(draft, table, offered.where(reason.isNull()), seen.get.get("months"))
-    return _Screened(new_rows, seen.get["rows"], rejected)
+    seen = observation.get
+    new_rows = one_row_per_new_key(draft, table, judged.where("reason IS NULL").drop("reason"), seen.get("months"))
+    return _Screened(new_rows, seen["offered"], seen["rejected"])
 
 
 def load_star(warehouse: Warehouse, folder: str) -> dict[Table, LoadCounts]:

@@ -209,11 +209,13 @@ class Warehouse:
         ]
 
     def _manifest(self, version: int | None = None) -> dict:
+        published = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
         if version is None:
-            published = [name for name in self._versions.names() if name.endswith(".json")]
-            version = max((int(name.removesuffix(".json")) for name in published), default=0)
+            version = max(published, default=0)
         if version == 0:
             return {"version": 0, "notes": {}, "tables": {}}
+        if version not in published:
+            raise LookupError(f"{self.root} has no version {version}")
         return json.loads(self._versions.read_text(_manifest_name(version)))
 
 

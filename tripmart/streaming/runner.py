@@ -6,8 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tripmart.storage.files import Folder
 from tripmart.storage.warehouse import Draft, Snapshot, Warehouse
 
+# The note in which a version keeps the number of batches that it has taken in.
+_BATCHES = "batches"
+
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, apply: Callable[[Draft, DataFrame], None]) -> Snapshot:
     """Apply everything that has arrived since the last call, and return the resulting version.
@@ -17,17 +21,27 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, apply: Callable[[Draft, Da
     warehouse serves one stream, whose checkpoint it holds.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > warehouse.snapshot().notes.get("batch_id", -1):
-            with warehouse.transaction() as draft:
-                apply(draft, batch)
-                draft.notes["batch_id"] = batch_id
+    def applied() -> int:
+        return warehouse.snapshot().notes.get(_BATCHES, 0)
+
+    def publish(batch: DataFrame, batches: int) -> None:
+        with warehouse.transaction() as draft:
+            apply(draft, batch)
+            draft.notes[_BATCHES] = batches
+
+    def publish_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id >= applied():
+            publish(batch, batch_id + 1)
+
+    checkpoint = f"{warehouse.root}/_stream"
+    if applied() and not Folder(warehouse.spark, checkpoint).exists():
+        # Spark would number its batches from 0 again, and new rows would be skipped as already applied.
+        raise FileNotFoundError(f"the stream's checkpoint {checkpoint} is gone; restore it or fill a new warehouse")
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{warehouse.root}/_stream")
+    writer = stream.writeStream.foreachBatch(publish_once).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
-    if not warehouse.snapshot().version:
+    if _BATCHES not in warehouse.snapshot().notes:
         # Nothing has arrived yet. Readers get empty tables rather than none.
-        with warehouse.transaction() as draft:
-            apply(draft, warehouse.spark.createDataFrame([], stream.schema))
+        publish(warehouse.spark.createDataFrame([], stream.schema), 0)
     return warehouse.snapshot()
