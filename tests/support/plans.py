@@ -9,9 +9,13 @@ from tripmart.operators.joins import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 AS_IF_HUGE = {BROADCAST_BYTES_SETTING: "-1", SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def explained(result, mode):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def executed_plan(result):
     """The physical plan that Spark settled on while running the DataFrame."""
     result.collect()
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return explained(result, "simple").split("== Initial Plan ==")[0]

@@ -1,5 +1,6 @@
 import heapq
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.plans import explained
 from tests.support.rows import frame, record
 from tripmart.network import queries, sites
 from tripmart.operators.graph.components import connected_components
@@ -89,6 +91,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, settings, rows_per_batch):
     edges = [(a, b, 1) for a, b in zip(chain, chain[1:])] + [(399, spoke, 1) for spoke in range(300, 400)] * 2
     found = connected_components(spark.range(402).toDF("node"), small_table(spark, edges, EDGES).repartition(4))
     assert dict(found.collect()) == {node: 0 if node < 300 else 300 if node < 400 else node for node in range(402)}
+    # Size estimates that compound from step to step would stall the planner on longer chains.
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d{3}", explained(found, "cost"))
 
 
 def test_aliases_chain_through_shared_claims_only(spark):

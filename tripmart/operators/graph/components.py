@@ -14,27 +14,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import skew_safe_join
-from tripmart.storage.scratch import checkpoint
+from tripmart.operators.joins import Lookup, skew_safe_join
+from tripmart.storage.scratch import checkpoint, stage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``: the least node that any chain of undirected edges reaches."""
+    """Add to each ``node`` its ``component``: the least node that any chain of undirected edges reaches.
+
+    A leaf, with one parent and no child, simply ends up where its parent does. Each step therefore sets the
+    leaves aside and goes on with ever fewer links, and they are hung back on in reverse order.
+    """
     links = edges.where("source != target").selectExpr("greatest(source, target) node", "least(source, target) parent")
-    links = checkpoint(_contract_batches(links))
-    while not _forms_stars(links):
-        links = checkpoint(_contract_batches(_small_star(checkpoint(_large_star(links)))))
+    links = stage(_contract_batches(links), "links")
+    set_aside = []
+    while not (inner := Lookup(_inner_nodes(links))).is_empty:
+        set_aside.append(inner.not_matching(links, ["node"]))
+        moved = checkpoint(_large_star(checkpoint(inner.matching(links, ["node"]))))
+        # A checkpoint would keep the planner's size estimate, which each self-join squares until planning stalls.
+        links = stage(_contract_batches(_small_star(moved)), "links")
+    for leaves in reversed(set_aside):
+        links = stage(links.union(_move_up(leaves, links)), "links")
     return nodes.join(links, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have two parents, or both a parent and a child. Without any, the links form stars."""
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
+    marked = ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_inner"))
+    return marked.where("is_inner").selectExpr("id AS node")
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
+def _move_up(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move each link on from its parent to the one node, if any, that ``onward`` gives for that parent."""
+    above = skew_safe_join(links, onward.toDF("parent", "onward"), ["parent"], "left")
+    return above.select("node", F.coalesce("onward", "parent").alias("parent"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its parent to that parent's least parent."""
-    above = skew_safe_join(links, _least_parents(links).toDF("parent", "least"), ["parent"], "left")
-    return above.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    return _move_up(links, _least_parents(links)).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -43,12 +65,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return beside.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    return ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_open")).where("is_open").isEmpty()
-
-
 def _contract_batches(links: DataFrame) -> DataFrame:
     """Turn the links within each Arrow batch into stars: a map-side combine that saves whole steps."""
 
