@@ -65,6 +65,23 @@ def test_as_of_join_against_a_search_per_row(spark, settings, slice_rows):
     assert_same_rows(joined, [(-1, "a", None, None), *((*row, latest(*row[1:])) for row in rows)])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_as_of_join_where_both_sides_crowd_into_a_few_seconds(spark):
+    rng = random.Random(9)
+    history = {second(rng.randrange(8_500, 11_500) / 1000) for _ in range(60)}
+    times = [*history, *(second(rng.randrange(8_000, 23_000) / 1000) for _ in range(200)), *[second(10.5)] * 30]
+    joined = join_as_of(
+        small_table(spark, [(1, time) for time in times], "key int, time timestamp_ntz"),
+        small_table(spark, [(1, seen) for seen in history], "key int, seen timestamp_ntz"),
+        ["key"],
+        "time",
+        "seen",
+        max_age_seconds=10,
+    )
+    recent = {time: [seen for seen in history if 0 <= (time - seen).total_seconds() <= 10] for time in times}
+    assert_same_rows(joined, [(1, time, max(recent[time], default=None)) for time in times])
+
+
 def test_percentiles_are_exact_over_a_wide_range_of_values(spark):
     rng = random.Random(2)
     sizes = (1, 2, 100, 333)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import seconds, time_bucket
-from tripmart.operators.joins import SLICE, split_hot_keys
+from tripmart.operators.joins import SLICE, hot_keys, split_hot_keys
+from tripmart.storage.scratch import checkpoint
 
 
 def join_as_of(
@@ -20,26 +21,37 @@ def join_as_of(
 
     No pairs are formed. Both sides are sorted together within spans of ``max_age_seconds`` and the last
     entry is carried forward. An entry can only serve its own span and the next, so it is copied to both.
+
+    If a span has more entries than one task should take, each row first looks within its own second. Of
+    any other second only the last entry can matter, so the clock bounds what is left for the spans.
     """
-    span_keys = [*keys, "_span"]
     added = [name for name in history.columns if name not in keys]
-    own_span = time_bucket(history_time, max_age_seconds)
-    entries = history.dropna(subset=[*keys, history_time]).select(
-        *keys,
-        F.explode(F.array(own_span, own_span + 1)).alias("_span"),
-        F.col(history_time).alias("_time"),
-        F.struct(*added).alias("_entry"),
-    )
-    probes = rows.withColumns({"_span": time_bucket(row_time, max_age_seconds), "_time": F.col(row_time)})
-    probes, entries = split_hot_keys(probes, entries, span_keys)
+    # The time leads the struct, so the greatest entry is the latest.
+    entry = F.struct(F.col(history_time).alias("_at"), *added).alias("_entry")
+    entries = checkpoint(history.dropna(subset=[*keys, history_time]).select(*keys, entry))
+    probes = rows.withColumns({"_time": F.col(row_time), "_latest": F.lit(None)})
+
+    span, second = (time_bucket("_entry._at", width) for width in (max_age_seconds, 1))
+    if not hot_keys(entries.withColumn("_span", span), [*keys, "_span"]).isEmpty():
+        probes = checkpoint(_carry_forward(probes, entries.withColumn("_span", second), keys, span_seconds=1))
+        entries = entries.groupBy(*keys, second).agg(F.max("_entry").alias("_entry")).select(entries.columns)
+    in_two_spans = entries.withColumn("_span", F.explode(F.array(span, span + 1)))
+    probes = _carry_forward(probes, in_two_spans, keys, max_age_seconds)
+
+    is_recent = F.col("_latest._at") >= F.col(row_time) - seconds(max_age_seconds)
+    return probes.select(*rows.columns, *(F.when(is_recent, F.col("_latest")[name]).alias(name) for name in added))
+
+
+def _carry_forward(probes: DataFrame, entries: DataFrame, keys: Sequence[str], span_seconds: int) -> DataFrame:
+    """Advance each probe's ``_latest`` to the last entry up to its ``_time`` that is listed in its ``_span``."""
+    span_keys = [*keys, "_span"]
+    asking, entries = split_hot_keys(probes.withColumn("_span", time_bucket("_time", span_seconds)), entries, span_keys)
 
     is_probe = F.isnull("_entry")
     so_far = Window.partitionBy(*span_keys, SLICE).orderBy("_time", is_probe).rowsBetween(Window.unboundedPreceding, 0)
-    is_recent = F.col(f"_latest.{history_time}") >= F.col(row_time) - seconds(max_age_seconds)
     return (
-        probes.unionByName(entries, allowMissingColumns=True)
-        .withColumn("_latest", F.last("_entry", ignorenulls=True).over(so_far))
+        asking.unionByName(entries.withColumn("_time", F.col("_entry._at")), allowMissingColumns=True)
+        .withColumn("_latest", F.greatest("_latest", F.last("_entry", ignorenulls=True).over(so_far)))
         .where(is_probe)
-        .select(*rows.columns, F.when(is_recent, F.col("_latest")).alias("_match"))
-        .select(*rows.columns, "_match.*")
+        .select(probes.columns)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
-from tripmart.operators.joins import Lookup, skew_safe_join
+from tripmart.operators.joins import Lookup
 from tripmart.storage.scratch import checkpoint
 
 _CUBE = ("_x", "_y", "_z")
@@ -22,8 +22,8 @@ _SITE_POSITION = ("_site_lat", "_site_lng")
 # A crowded cube is cut into this many parts each way, but not below an edge of about a centimetre.
 _CUTS = 4
 _SHORTEST_EDGE = 1e-5 / EARTH_RADIUS_KM
-# A cube's diagonal in edges, rounded up to allow for floating-point error.
-_DIAGONAL = 1.75
+# Distances that differ by less than this, well under a micrometre, may differ by floating-point error alone.
+_SLACK = 1e-14
 
 
 def nearest_site(
@@ -75,17 +75,26 @@ def _candidates(points: DataFrame, listed: DataFrame, edge: float, sites_per_cub
 def _list_in_parts(listed: DataFrame, points: DataFrame, edge: float) -> DataFrame:
     """Pass each cube's sites on to those of its parts, of the given edge, that hold a point.
 
-    By the triangle inequality, a site that is over a diagonal farther from a part's centre than some other
-    site is farther from every point in the part, so it is left off the part's list.
+    A site is left off a part's list if the whole part is nearer to the site that is closest to its centre
+    (the filtering step of Kanungo et al., 2002). The difference between the two squared distances is linear
+    in the point, so within the part it falls by at most the edge times the sites' distance along the axes.
     """
-    part = F.struct(*(index.alias(axis) for axis, index in _cube_of(edge).items()))
-    parts = points.select(*_CUBE, part.alias("_part")).distinct()
-
-    offsets = (value - (F.col("_part")[axis] + 0.5) * edge for axis, value in zip(_CUBE, unit_vector(*_SITE_POSITION)))
-    offered = checkpoint(skew_safe_join(listed, parts, _CUBE).withColumn("_distance", reduce(F.hypot, offsets)))
-    closest = offered.groupBy("_part").agg(F.min("_distance").alias("_closest"))
+    part = {f"{axis}_part": index for axis, index in _cube_of(edge).items()}
+    parts = Lookup(points.withColumns(part).select(*_CUBE, *part).distinct())
+
+    offsets = {
+        f"{axis}_offset": value - (F.col(f"{axis}_part") + 0.5) * edge
+        for axis, value in zip(_CUBE, unit_vector(*_SITE_POSITION))
+    }
+    squared = sum(F.col(name) ** 2 for name in offsets)
+    offered = parts.join_to(listed, _CUBE, "inner").withColumns(offsets).withColumn("_squared", squared)
+
+    measures = F.struct(*(F.col(name).alias(f"_closest{name}") for name in ("_squared", *offsets)))
+    closest = Lookup(offered.groupBy(*part).agg(F.min(measures).alias("closest")).select(*part, "closest.*"))
+    apart = sum(F.abs(F.col(name) - F.col(f"_closest{name}")) for name in offsets)
     return (
-        skew_safe_join(offered, closest, ["_part"])
-        .where(F.col("_distance") <= F.col("_closest") + _DIAGONAL * edge)
-        .select(*(name for name in listed.columns if name not in _CUBE), "_part.*")
+        closest.join_to(offered, list(part), "inner")
+        .where(F.sqrt("_squared") <= F.sqrt(F.col("_closest_squared") + edge * apart) + _SLACK)
+        .withColumns({axis: F.col(f"{axis}_part") for axis in _CUBE})
+        .select(listed.columns)
     )

@@ -22,6 +22,11 @@ _REGISTER_BITS = 14
 _SKETCHES_PER_MERGE = 512
 
 
+def _merge_batch() -> Column:
+    """The number of a batch of tasks. Merging by batch first spares any one task the sketches of all others."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+
+
 def duration_quantiles(rides: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1_000) -> DataFrame:
     """Per start station, actual durations whose rank is within about ``1 / accuracy`` of each percentile."""
     estimates = F.percentile_approx("duration", [percent / 100 for percent in percents], accuracy)
@@ -45,8 +50,11 @@ def sketch_days(records: DataFrame) -> DataFrame:
 
     return (
         records.where("started_at IS NOT NULL")
-        .groupBy(F.to_date("started_at").alias("trip_date"))
-        .agg(F.count("*").alias("row_count"), sketch("ride_id").alias("rides"), sketch(*ROUTE).alias("routes"))
+        .select(F.to_date("started_at").alias("trip_date"), "ride_id", *ROUTE, _merge_batch().alias("batch"))
+        .groupBy("trip_date", "batch")
+        .agg(F.count("*").alias("rows"), sketch("ride_id").alias("rides"), sketch(*ROUTE).alias("routes"))
+        .groupBy("trip_date")
+        .agg(F.sum("rows").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in ("rides", "routes")))
     )
 
 
@@ -65,15 +73,14 @@ def heavy_routes(records: DataFrame, min_share: float = 0.001, tolerance: float
     """Every route with ``min_share`` of the raw records, and none that falls short by more than ``tolerance``.
 
     Each task keeps one frequent-items sketch, whose counts err by at most 3.5 / capacity of its rows. It is
-    sized to err by half the tolerance, and the cut lies midway. Sketches merge in two steps, so that no
-    task has to merge them all.
+    sized to err by half the tolerance, and the cut lies midway.
     """
     error = tolerance / 2
     tracked, reportable = math.ceil(3.5 / error), math.ceil(1 / (min_share - tolerance))
     route = F.to_json(F.array(*ROUTE)).alias("route")
     partial = (
         records.dropna(subset=ROUTE)
-        .select(route, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("batch"))
+        .select(route, _merge_batch().alias("batch"))
         .groupBy("batch")
         .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.count("*").alias("rows"))
     )

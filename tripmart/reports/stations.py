@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import DAY, hour_start, instant, month_label, month_start, time_bucket
+from tripmart.functions.clock import DAY, MINUTE, instant, month_label, month_start, time_bucket
 from tripmart.functions.missing import or_unknown
 from tripmart.operators.joins import skew_safe_join
 from tripmart.star.events import departures, dock_events
@@ -61,23 +61,23 @@ def monthly_ranking(rides: DataFrame) -> DataFrame:
 def rebalancing_need(rides: DataFrame) -> DataFrame:
     """Per station and day: the flows, and the bikes and free docks needed at midnight to serve them all.
 
-    The running balance is taken within each hour and then across the hours' totals, so one task never
+    The running balance is taken within each minute and then across the minutes' totals, so one task never
     sorts a busy station's whole day.
     """
     totals = [F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")]
     net = F.col("arrivals") - F.col("departures")
-    hourly = (
+    minutes = (
         dock_events(rides)
         .groupBy("station_id", "event_at")
         .agg(F.count_if(~F.col("is_arrival")).alias("departures"), F.count_if("is_arrival").alias("arrivals"))
-        .withColumn("hour", hour_start("event_at"))
-        .withColumn("balance", F.sum(net).over(Window.partitionBy("hour", "station_id").orderBy("event_at")))
-        .groupBy("hour", "station_id")
+        .withColumn("minute", time_bucket("event_at", MINUTE))
+        .withColumn("balance", F.sum(net).over(Window.partitionBy("minute", "station_id").orderBy("event_at")))
+        .groupBy("minute", "station_id", F.to_date("event_at").alias("flow_date"))
         .agg(*totals, F.min("balance").alias("lowest"), F.max("balance").alias("highest"))
     )
+    day_so_far = Window.partitionBy("station_id", "flow_date").orderBy("minute")
     return (
-        hourly.withColumn("flow_date", F.to_date("hour"))
-        .withColumn("opening", F.sum(net).over(Window.partitionBy("station_id", "flow_date").orderBy("hour")) - net)
+        minutes.withColumn("opening", F.sum(net).over(day_so_far) - net)
         .groupBy("station_id", "flow_date")
         .agg(
             *totals,
