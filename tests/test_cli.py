@@ -5,6 +5,7 @@ import pytest
 from tests.support.compare import rows_of
 from tests.support.rows import csv_text, record, response, write_tables, zipped
 from tripmart import cli, commands
+from tripmart.schema import STAR_TABLES
 
 BUSIEST = "SELECT start_station_id, count(*) AS rides FROM trips_fact GROUP BY start_station_id"
 
@@ -61,6 +62,24 @@ def test_plain_csv_files_can_be_transformed_and_watched(run, tmp_path):
     assert run("watch", inbox, tmp_path / "warehouse") == [(2,)]
 
 
+def test_a_loaded_warehouse_can_be_registered_compacted_and_tidied(spark, run, tmp_path):
+    star, warehouse = tmp_path / "star", tmp_path / "warehouse"
+    spark.sql("CREATE DATABASE dashboards")
+    for ride_id in "ab":
+        (tmp_path / f"{ride_id}.csv").write_text(csv_text(record(ride_id)))
+        run("transform", tmp_path / f"{ride_id}.csv", star)
+        run("load", star, warehouse, "--database", "dashboards")
+    assert rows_of(spark.table("dashboards.trips_fact").select("trip_id")) == [("a",), ("b",)]
+
+    assert run("compact", warehouse) == [("trips_fact", "2024-01")]
+    listed = [run("unused", warehouse, "--kept-versions", kept) for kept in (1, 2)]
+    assert [sum("/trips_fact/" in folder for (folder,) in folders) for folders in listed] == [2, 0]
+
+
+def test_there_is_a_create_statement_for_each_table(run):
+    assert {statement.split()[2] for (statement,) in run("ddl")} == {table.name for table in STAR_TABLES}
+
+
 def test_a_failed_load_exits_with_status_one(spark, tmp_path):
     assert cli.main(["load", str(tmp_path / "no such star"), str(tmp_path / "warehouse")]) == 1
 

@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.plans import AS_IF_HUGE
 from tests.support.rows import at
 from tripmart.operators.asof import join_as_of
 from tripmart.operators.joins import BROADCAST_BYTES_SETTING, SLICE, SLICE_ROWS_SETTING, Lookup, split_hot_keys
@@ -92,11 +94,14 @@ def test_percentiles_are_exact_over_a_wide_range_of_values(spark):
     assert_same_rows(exact_percentiles(rows, ["size"], "value", {f"p{p}": p for p in percents}), expected)
 
 
+CENTRES = [(40.7, -74.0), (0.0, 0.0), (-16.5, 180.0), (89.99, 0.0)]
+
+
 @pytest.mark.parametrize(
-    "centre, sites_per_cube",
-    [((40.7, -74.0), 20), ((40.7, -74.0), 400), ((0.0, 0.0), 400), ((-16.5, 180.0), 400), ((89.99, 0.0), 400)],
+    "centre, sites_per_cube, changed", [*product(CENTRES, [400, 20], [{}]), (CENTRES[0], 100, AS_IF_HUGE)]
 )
-def test_nearest_site_against_all_distances(spark, centre, sites_per_cube):
+def test_nearest_site_against_all_distances(spark, settings, centre, sites_per_cube, changed):
+    settings(changed)
     rng = random.Random(4)
 
     def scattered(spread):
