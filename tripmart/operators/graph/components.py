@@ -14,24 +14,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import Lookup, skew_safe_join
-from tripmart.storage.scratch import checkpoint, stage
+from tripmart.operators.joins import Lookup, skew_safe_join, slice_rows
+from tripmart.shipping import ship_package
+from tripmart.storage.scratch import checkpoint, stage, stage_measuring
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the least node that any chain of undirected edges reaches.
 
     A leaf, with one parent and no child, simply ends up where its parent does. Each step therefore sets the
-    leaves aside and goes on with ever fewer links, and they are hung back on in reverse order.
+    leaves aside and goes on with ever fewer links, and they are hung back on in reverse order. Once the links
+    that remain are counted to be no more than one task's slice, that task finishes them.
     """
     links = edges.where("source != target").selectExpr("greatest(source, target) node", "least(source, target) parent")
-    links = stage(_contract_batches(links), "links")
+    links, count = _contract(links)
     set_aside = []
-    while not (inner := Lookup(_inner_nodes(links))).is_empty:
+    while count > slice_rows(links) and not (inner := Lookup(_inner_nodes(links))).is_empty:
         set_aside.append(inner.not_matching(links, ["node"]))
         moved = checkpoint(_large_star(checkpoint(inner.matching(links, ["node"]))))
-        # A checkpoint would keep the planner's size estimate, which each self-join squares until planning stalls.
-        links = stage(_contract_batches(_small_star(moved)), "links")
+        links, count = _contract(_small_star(moved))
+    if 1 < count <= slice_rows(links):
+        links, _ = _contract(links.coalesce(1))
     for leaves in reversed(set_aside):
         links = stage(links.union(_move_up(leaves, links)), "links")
     return nodes.join(links, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
@@ -65,25 +68,43 @@ def _small_star(links: DataFrame) -> DataFrame:
     return beside.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
-    """Turn the links within each Arrow batch into stars: a map-side combine that saves whole steps."""
+def _contract(links: DataFrame) -> tuple[DataFrame, int]:
+    """Turn each task's links into stars, a slice of them at a time: a map-side combine that saves whole steps.
 
-    def least_reachable(pairs: np.ndarray, size: int) -> np.ndarray:
-        root = np.arange(size)
-        while (pairs[0] != pairs[1]).any():
-            # Hang the greater root of each pair under the lesser, then flatten the chains that this makes.
-            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            pairs = root[pairs]
-        return root
+    Returns the stored links and their number. A checkpoint would keep the planner's size estimate, which each
+    self-join squares until planning stalls, so they are written as a table.
+    """
+    most = slice_rows(links)
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches])
+        ids, ranks = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+        root = least_reachable(ranks.reshape(2, -1), len(ids))
+        is_child = root != np.arange(len(ids))
+        return pa.record_batch([pa.array(side[is_child], ends.type) for side in (ids, ids[root])], batches[0].schema)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
-            ends = pa.concat_arrays(batch.columns)
-            ids, ranks = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
-            root = least_reachable(ranks.reshape(2, -1), len(ids))
-            is_child = root != np.arange(len(ids))
-            yield pa.record_batch([pa.array(side[is_child], ends.type) for side in (ids, ids[root])], batch.schema)
-
-    return links.mapInArrow(contract, links.schema)
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= most:
+                yield stars(waiting)
+                waiting = []
+        if waiting:
+            yield stars(waiting)
+
+    ship_package(links.sparkSession)
+    stored, measured = stage_measuring(links.mapInArrow(contract, links.schema), "links", links=F.count("*"))
+    return stored, measured["links"]
+
+
+def least_reachable(pairs: np.ndarray, size: int) -> np.ndarray:
+    """For each of the numbers below ``size``, the least one that the edges in the two rows of ``pairs`` reach."""
+    root = np.arange(size)
+    while (pairs[0] != pairs[1]).any():
+        # Hang the greater root of each pair under the lesser, then flatten the chains that this makes.
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        pairs = root[pairs]
+    return root

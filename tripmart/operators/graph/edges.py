@@ -24,8 +24,7 @@ class Graph:
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each edge with the state of its source ``node``, addressed to its target as ``node``."""
-        # Nodes are far fewer than edges, so hashing them spares every step a sort of the edges.
-        senders = state.withColumnRenamed("node", "source").hint("shuffle_hash")
+        senders = state.withColumnRenamed("node", "source")
         if self._hubs is None:
             messages = self.edges.join(senders, "source")
         else:

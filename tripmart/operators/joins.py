@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tripmart.storage.scratch import checkpoint_measuring
 
@@ -15,9 +15,9 @@ BROADCAST_BYTES_SETTING = "spark.tripmart.broadcastBytes"
 SLICE_ROWS_SETTING = "spark.tripmart.sliceRows"
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 32 * 2**20, SLICE_ROWS_SETTING: 250_000}
 
-# The hot keys are broadcast, so their number is bounded. A key beyond the most frequent 100,000 holds
-# under a 100,000th of the rows, and is joined unsplit like any other.
-_MOST_SPLIT_KEYS = 100_000
+# A slice holds at least this share of all rows. Fewer than 100,000 keys can then need several, so the list of
+# them can always be broadcast.
+_LEAST_SLICE_SHARE = 1e-5
 
 SLICE = "_slice"
 
@@ -33,13 +33,9 @@ def slice_rows(rows: DataFrame) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that have more rows than one task should take, and the slices each needs."""
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / slice_rows(rows)).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(_MOST_SPLIT_KEYS)
-    )
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    slice_size = F.greatest(F.lit(slice_rows(rows)), counts.select(F.sum("count")).scalar() * _LEAST_SLICE_SHARE)
+    return counts.select("_key", F.ceil(F.col("count") / slice_size).alias("_slices")).where("_slices > 1")
 
 
 def split_hot_keys(
@@ -57,7 +53,8 @@ def split_hot_keys(
         return marked.select(*side.columns, slice_number.alias(SLICE))
 
     # The partition's number spreads exact copies. Unlike a random draw, it is the same in a repeated task.
-    dealt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_slices"))
+    plain = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    dealt = F.zeroifnull(F.pmod(F.xxhash64(*plain, F.spark_partition_id()), "_slices"))
     every = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1)))
     return sliced(rows, dealt), sliced(partners, every)
 
@@ -118,11 +115,13 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row takes: a word per column and one more, plus its texts."""
+    """About how much memory a row takes: a word per column and one more, plus its texts and lists of numbers."""
     size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for column in table.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
             size += F.zeroifnull(F.octet_length(column.name))
+        elif isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, NumericType):
+            size += 8 * F.zeroifnull(F.array_size(column.name) + 2)
         elif not isinstance(column.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {column.name}")
     return size

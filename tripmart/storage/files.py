@@ -26,6 +26,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -53,11 +57,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._new_path(self._path, f".{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._new_path(self._path, name)

@@ -7,7 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,6 +49,11 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return _through_parquet(rows, new_folder(rows.sparkSession, purpose))
 
 
+def stage_measuring(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage rows and take named aggregates of them in the same pass."""
+    return _measuring(rows, measures, lambda observed: stage(observed, purpose))
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`stage`, for consumers that finish within the block. The copy is removed afterwards."""
@@ -65,6 +70,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint rows and take named aggregates of them in the same pass."""
+    return _measuring(rows, measures, checkpoint)
+
+
+def _measuring(rows: DataFrame, measures: dict, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict]:
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    stored = store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
