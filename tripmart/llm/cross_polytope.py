@@ -14,7 +14,8 @@ import numpy as np
 from tripmart.llm.words import scramble
 
 _ROUNDS = 3
-_LEAST_WIDTH = 16
+# Shorter vectors are padded: in fewer dimensions the rounds are too coarse to pass for a random rotation.
+_LEAST_WIDTH = 64
 _RUNNERS_UP = 2
 _TRIAL_PAIRS = 2000
 _WIDEST_TRIAL = 4096
