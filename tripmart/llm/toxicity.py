@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from tripmart.llm.batches import column_function
 from tripmart.llm.corpus import labelled_sample
 from tripmart.llm.learning import Adam, sigmoid
 from tripmart.llm.lexicon import Matcher, fold
+from tripmart.llm.shingles import SUMMARY, TOKEN_BYTES, summarise
+from tripmart.operators.dedup import least_row
 from tripmart.storage.scratch import stage
 
 # Common English insults, from which a lexicon starts before it has seen a label.
@@ -83,14 +85,18 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``start`` from the texts that ``labels`` (``doc_id``, ``label``) marks as toxic with 1.
 
-    At most ``max_examples`` whole texts are used. Spark finds the ``max_terms`` words and stems most typical of the
-    toxic ones and counts their matches; a regression on those counts then gives weight to the terms that explain
-    the labels, rather than to those that merely come along. Without any usable label the result is ``start``.
+    At most ``max_examples`` whole texts are used, and copies count once. Spark finds the ``max_terms`` words and
+    stems most typical of the toxic ones and counts their matches; a regression on those counts then gives weight
+    to the terms that explain the labels, rather than to those that merely come along. Without any usable label the
+    result is ``start``.
     """
     spark = docs.sparkSession
     examples, _ = labelled_sample(docs, labels, max_examples)
     folded = column_function(spark, lambda texts: pa.array(fold(texts.to_pylist()), pa.string()), "string")
-    examples = stage(examples.withColumn("text", folded("text")), "folded")
+    # Near copies mostly share their first minwise tokens. Counting each, all words of one text would look toxic.
+    summary = column_function(spark, partial(summarise, words_per_shingle=3), SUMMARY)("text")
+    examples = examples.withColumns({"text": folded("text"), "family": summary["signature"].substr(1, 2 * TOKEN_BYTES)})
+    examples = stage(least_row(examples, ["family", "label"]).drop("family"), "folded")
 
     terms = dict.fromkeys(_typical_terms(examples, max_terms), 0.0) | dict(start.weights)
     candidates = spark.sparkContext.broadcast(Lexicon(terms, start.exceptions))
