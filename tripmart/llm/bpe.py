@@ -44,6 +44,8 @@ class BytePairCodec:
         shared = spark.sparkContext.broadcast(Vocabulary(ranks, pattern))
         self._encode = column_function(spark, lambda texts: shared.value.encode(texts), "array<int>")
         self._decode = column_function(spark, lambda ids: shared.value.decode(ids), "binary")
+        both = "struct<ids: array<int>, decoded: binary>"
+        self._round_trip = column_function(spark, lambda texts: shared.value.round_trip(texts), both)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text. A null text has none."""
@@ -53,16 +55,21 @@ class BytePairCodec:
         """The bytes that token ids stand for; none for a null list. An id outside the vocabulary fails the job."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, for verifying a corpus with one worker per task."""
+        return self._round_trip(text)
+
 
 class _Memo(dict):
-    """The results of a function, which are all forgotten when there are too many."""
+    """The results of a function. When full it forgets the later half, since common keys tend to come first."""
 
     def __init__(self, function: Callable, is_worth_keeping: Callable[[Hashable], bool] = bool):
         self._function, self._is_worth_keeping = function, is_worth_keeping
 
     def __missing__(self, key: Hashable):
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 2):
+                self.popitem()
         value = self._function(key)
         if self._is_worth_keeping(key):
             self[key] = value
@@ -91,6 +98,10 @@ class Vocabulary:
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")
         spellings, shorter, compatible = self._spellings, self._shorter, self._compatible

@@ -33,12 +33,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the number of its ids and digests of both results."""
     codec = recipe.byte_pair_codec(spark, tokenizer_dir)
-    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.array_size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("coded.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -56,7 +56,8 @@ def document_secrets(spark: SparkSession, data_dir: str, reviewed: DataFrame | N
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return scan_secrets(docs, model).select(
         "doc_id",
@@ -95,10 +96,11 @@ def stored_token_ids(
 ) -> DataFrame:
     """Write the corpus as range-coded ids, read it back, and give each document's place, length and checksum."""
     output = output or new_folder(spark, "tokens")
-    # This tokenizer drops white space, and so encodes a text as it does each of its words.
+    # This tokenizer drops white space and parts letters from punctuation, so it can be applied word by word.
     tokenizer = recipe.tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), output, tokenizer, end_id=1, by_word=True)
-    return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
