@@ -44,8 +44,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tu
     counts once however often either table repeats it. Null labels and labels that contradict each other are ignored.
     """
     label = F.col("label").cast("int")
-    agreed = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("most"))
-    chosen = agreed.where("label = most").orderBy(F.xxhash64("doc_id")).limit(max_examples).drop("most")
+    given = labels.where(label.isin(0, 1)).groupBy("doc_id")
+    agreed = given.agg(F.min(label).alias("label"), F.max(label).alias("most")).where("label = most").drop("most")
+    chosen = agreed.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     stored, measured = stage_measuring(examples, "examples", examples=F.count("*"))

@@ -91,7 +91,8 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
 def _merged_spans(windows: DataFrame) -> DataFrame:
     """For each document, the ``starts`` and ``ends`` of the separate runs of lines that its windows cover."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    continues, is_continued = F.lag("end").over(in_order) >= F.col("start"), F.lead("start").over(in_order) <= F.col("end")
+    continues = F.lag("end").over(in_order) >= F.col("start")
+    is_continued = F.lead("start").over(in_order) <= F.col("end")
     edges = windows.select(*_DOCUMENT, "start", "end").distinct().select(
         *_DOCUMENT,
         F.when(continues, None).otherwise(F.col("start")).alias("start"),

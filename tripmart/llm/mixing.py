@@ -132,7 +132,8 @@ def _divide_among_siblings(nodes: DataFrame) -> DataFrame:
     """
     siblings = "PARTITION BY parent"
     in_order = f"{siblings} ORDER BY capacity / weight, node ROWS BETWEEN"
-    so_far, from_here = f"{in_order} UNBOUNDED PRECEDING AND CURRENT ROW", f"{in_order} CURRENT ROW AND UNBOUNDED FOLLOWING"
+    so_far = f"{in_order} UNBOUNDED PRECEDING AND CURRENT ROW"
+    from_here = f"{in_order} CURRENT ROW AND UNBOUNDED FOLLOWING"
     marked = nodes.selectExpr(
         "*",
         f"""CAST(capacity AS DECIMAL(19)) * sum(weight) OVER ({from_here})

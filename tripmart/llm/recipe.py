@@ -29,7 +29,8 @@ MAX_EPOCHS = 2
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of the ``labels`` table as ``label``, without the held-out documents."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
 def mixture(docs: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ def deal_into_tiles(members: DataFrame, keys: Sequence[str], slice_weight: int)
         F.ceil((weight - F.col("active_weight")) / slice_weight).alias("passive"),
     )
     sized = Lookup(heavy).join_to(members, keys).fillna({"active": 1, "passive": 0}).where("active > 0")
-    sliced = sized.withColumn(
-        "slice", F.expr("if(is_active OR passive = 0, pmod(xxhash64(id), active), active + pmod(xxhash64(id), passive))")
-    )
+    own_slice = "if(is_active OR passive = 0, pmod(xxhash64(id), active), active + pmod(xxhash64(id), passive))"
+    sliced = sized.withColumn("slice", F.expr(own_slice))
     paired = sliced.withColumn("other", F.expr("explode(sequence(0, active + if(slice < active, passive, 0) - 1))"))
     tiled = paired.withColumn("tile", F.expr("greatest(slice, other) * active + least(slice, other)"))
 

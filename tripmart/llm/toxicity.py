@@ -39,7 +39,7 @@ _FLOOR = 0.001
 _STEEPNESS = 3.0
 
 _STEM_LENGTHS = range(3, 9)
-_LEAST_LIFT = 2
+_LEAST_ODDS_RATIO = 2
 _PENALTY = 0.5
 
 
@@ -126,8 +126,9 @@ def _typical_terms(examples: DataFrame, max_terms: int) -> list[str]:
     usual_share = words.select(F.try_divide(F.sum("toxic"), F.sum("uses"))).scalar()
     lift = F.try_divide(F.col("toxic") / (F.col("uses") + 1), usual_share)
     odds_ratio = F.try_divide(F.col("toxic") / (F.col("uses") - F.col("toxic") + 1) * (1 - usual_share), usual_share)
-    typical = terms.where((F.col("toxic") > 1) & (odds_ratio >= _LEAST_LIFT))
-    return [row.term for row in typical.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(max_terms).collect()]
+    typical = terms.where((F.col("toxic") > 1) & (odds_ratio >= _LEAST_ODDS_RATIO))
+    best = typical.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(max_terms)
+    return [row.term for row in best.collect()]
 
 
 def _fit_weights(counts: pa.Table, prior: np.ndarray) -> np.ndarray:
