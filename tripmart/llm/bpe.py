@@ -26,7 +26,7 @@ from tripmart.llm.corpus import read_small_file
 # The usual way to cut a text into the pieces that a byte-level vocabulary encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 2**20
+_MEMO_ENTRIES = 2**19
 _LONGEST_REMEMBERED_PIECE = 32
 
 
