@@ -187,3 +187,24 @@ def test_faults_that_break_no_fixed_rule_score_highest_and_name_their_cause(spar
     ]
     highest = anomalies.score_rides(frame(spark, usual + faults)).orderBy(F.desc("anomaly_score")).take(len(faults))
     assert {row.trip_id: row.main_cause for row in highest} == {row["ride_id"]: row["ride_id"] for row in faults}
+
+
+def test_the_only_ride_from_a_station_is_not_typical_of_it(spark):
+    stray = record("stray", start_station_id="??", end_station_id="!!", started_at="2024-01-08 03:00")
+    rides = [*(record(f"usual{n}") for n in range(1000)), stray | {"ended_at": at("2024-01-08 03:10")}]
+    highest = anomalies.score_rides(frame(spark, rides)).orderBy(F.desc("anomaly_score")).first()
+    assert highest.trip_id == "stray"
+    assert min(highest.origin_surprise, highest.route_surprise, highest.hour_surprise) > 2
+
+
+def test_rides_of_months_ago_still_shape_the_forecast(spark, warehouse):
+    first_day = at("2024-03-25")
+    recent = [record(f"r{age}", started_at=first_day - timedelta(age)) for age in range(1, 100)]
+    older = [record(f"o{n}", started_at=first_day - timedelta(80)) for n in range(3)]
+    no_weather = usable_observations(frame(spark, [], "weather_responses"))
+
+    def predicted(rides):
+        forecast = demand.forecast_week(frame(spark, rides), no_weather, first_day.date(), warehouse)
+        return sum(row.predicted_trips for row in forecast.collect())
+
+    assert predicted(recent) == pytest.approx(7) and predicted(recent + older) > 7.001

@@ -2,7 +2,8 @@
 
 A ride's probability is taken as a product of a few conditional ones. Each gives a *surprise*: the nats by
 which the ride is less likely than a typical one in the same circumstances. Their sum is the score, and
-the largest says where to look.
+the largest says where to look. Circumstances with few rides say little, so there the frequencies among all
+rides take over: a ride does not become typical by being the only one from its station.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from tripmart.functions.missing import or_unknown
 from tripmart.functions.rules import first_that_holds
 from tripmart.functions.trips import duration_seconds, measured_distance_km
 from tripmart.operators.joins import Lookup, skew_safe_join
-from tripmart.storage.scratch import stage
+from tripmart.storage.scratch import checkpoint, stage
 from tripmart.storage.writing import side_by_side
 
 # For each cause, the circumstances and then the trait whose frequency within them is learned.
 _FREQUENCIES = {
+    "origin": ("bike_type", "origin"),
     "route": ("origin", "destination"),
     "hour": ("origin", "hour"),
     "date": ("bike_type", "month"),
@@ -31,6 +33,9 @@ _DURATION_PEERS = ("bike_type", "distance_band")
 # A floor for the spread of log durations, so that a group of near-identical rides is not hair-triggered.
 _LEAST_SPREAD = 0.1
 
+# Every group is mixed with this many rides' worth of the distribution over all rides.
+_PRIOR_RIDES = 20
+
 
 def _traits(rides: DataFrame) -> DataFrame:
     # Bands grow by a quarter each; -1 stands for an unknown distance or hour.
@@ -51,20 +56,36 @@ def _traits(rides: DataFrame) -> DataFrame:
 
 def _learn_frequency(traits: DataFrame, cause: str) -> DataFrame:
     circumstance, trait = _FREQUENCIES[cause]
-    counts = traits.groupBy(circumstance, trait).count()
-    typical = counts.groupBy(circumstance).agg(F.expr("sum(count * ln(count)) / sum(count) AS typical"))
-    surprise = F.expr(f"greatest(typical - ln(count), 0) AS {cause}_surprise")
-    return skew_safe_join(counts, typical, [circumstance]).select(circumstance, trait, surprise)
+    counts = checkpoint(traits.groupBy(circumstance, trait).count())
+    overall = Lookup(
+        counts.groupBy(trait).agg(F.sum("count").alias("overall")),
+        rides=F.sum("overall"),
+        typical=F.expr("sum(overall * ln(overall)) / sum(overall) - ln(sum(overall))"),
+    )
+    prior_share = F.col("overall") / (overall.measured["rides"] or 1)
+    mixed = overall.join_to(counts, [trait]).withColumn("log_count", F.ln(F.col("count") + _PRIOR_RIDES * prior_share))
+    size = F.sum("count") + _PRIOR_RIDES
+    of_the_prior = _PRIOR_RIDES * ((overall.measured["typical"] or 0.0) + F.ln(size))
+    mean_log_count = (F.expr("sum(count * log_count)") + of_the_prior) / size
+    typical = mixed.groupBy(circumstance).agg(mean_log_count.alias("typical"))
+    surprise = F.expr(f"greatest(typical - log_count, 0) AS {cause}_surprise")
+    return skew_safe_join(mixed, typical, [circumstance]).select(circumstance, trait, surprise)
 
 
 def _learn_durations(traits: DataFrame) -> DataFrame:
     """The median and spread of log durations among peers, from quartiles, which the faults cannot distort."""
     lower, median, upper = (F.percentile_approx("log_duration", [0.25, 0.5, 0.75])[index] for index in range(3))
-    return traits.groupBy(*_DURATION_PEERS).agg(
-        median.alias("median"),
-        F.greatest(upper - lower, F.lit(_LEAST_SPREAD)).alias("spread"),
-        F.expr("ln(count(*) / greatest(count(*) - count(log_duration), 1)) AS surprise_if_missing"),
+    measures = {
+        "median": median,
+        "spread": F.greatest(upper - lower, F.lit(_LEAST_SPREAD)),
+        "missing_share": F.avg(F.isnull("log_duration").cast("double")),
+    }
+    overall, own_share = traits.select(*measures.values()).first(), F.count("*") / (F.count("*") + _PRIOR_RIDES)
+    mixed = (
+        (own_share * measure + (1 - own_share) * F.lit(of_all)).alias(name)
+        for (name, measure), of_all in zip(measures.items(), overall, strict=True)
     )
+    return traits.groupBy(*_DURATION_PEERS).agg(*mixed)
 
 
 def score_rides(rides: DataFrame) -> DataFrame:
@@ -83,7 +104,7 @@ def score_rides(rides: DataFrame) -> DataFrame:
     in_the_tail = F.expr("2.5D * ln(1 + pow((log_duration - median) / spread, 2) / 4)")
     surprises = {cause: F.col(f"{cause}_surprise") for cause in keys}
     largest = F.greatest(*surprises.values())
-    return scored.withColumn("duration_surprise", F.coalesce(in_the_tail, "surprise_if_missing")).select(
+    return scored.withColumn("duration_surprise", F.coalesce(in_the_tail, -F.ln("missing_share"))).select(
         "trip_id",
         sum(surprises.values()).alias("anomaly_score"),
         first_that_holds({cause: surprise == largest for cause, surprise in surprises.items()}).alias("main_cause"),

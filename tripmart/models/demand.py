@@ -18,84 +18,104 @@ from tripmart.reports.stations import daily_departures
 from tripmart.storage.scratch import checkpoint, checkpoint_measuring
 from tripmart.storage.warehouse import Warehouse
 
-_HISTORY_DAYS = 56
 _ACTIVE_DAYS = 28
-_HALF_LIFE_DAYS = 14
+# All history counts, the older the less. A station's level changes quickly, and the effect of the weather slowly.
+_LEVEL_HALF_LIFE_DAYS = 14
+_FACTOR_HALF_LIFE_DAYS = 365
 # A station's own weekday or weekend level is mixed with this many days' worth of its overall level.
 _PRIOR_DAYS = 2
 
 WEATHER_TERMS = ("temperature_c", "precipitation_mm", "is_weekend")
 
 
-def _station_days(rides: DataFrame, first_day: date) -> DataFrame:
-    """Every day of the history and the coming week for each active station, with its ``trips``.
+def _decay(first_day: date, half_life_days: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(first_day), "trip_date") / half_life_days)
 
-    ``usual_trips`` is null in the coming week, and is the only count that the forecast may use. It holds
-    back one-off peaks, which would otherwise lift a station's level for weeks.
-    """
-    since, until = first_day - timedelta(_HISTORY_DAYS), first_day + timedelta(6)
-    day = F.col("trip_date")
-    daily = checkpoint(daily_departures(rides).where(day.between(since, until)))
-    active = daily.where(day.between(first_day - timedelta(_ACTIVE_DAYS), first_day - timedelta(1)))
-    every_day = F.explode(F.sequence(F.lit(since), F.lit(until))).alias("trip_date")
-    days = active.select("station_id").distinct().select("station_id", every_day)
-
-    station = Window.partitionBy("station_id")
-    known = F.when(day < first_day, F.col("trips"))
-    ceiling = 4 * F.percentile(F.nullif(known, F.lit(0)), 0.75).over(station)
-    return (
-        days.join(daily, ["station_id", "trip_date"], "left")
-        .fillna({"trips": 0})
-        .withColumn("usual_trips", F.when(day < first_day, F.least(known, ceiling)))
-    )
+
+def _usual_departures(daily: DataFrame, first_day: date) -> DataFrame:
+    """Each station's days with rides before ``first_day``, with one-off peaks held back lest they lift its level."""
+    ceiling = 4 * F.percentile("trips", 0.75).over(Window.partitionBy("station_id"))
+    return daily.where(F.col("trip_date") < first_day).withColumn("trips", F.least("trips", ceiling))
 
 
-def _day_factors(station_days: DataFrame, observations: DataFrame) -> DataFrame:
-    """How busy each day should be, from a regression of the network's totals on calendar and weather."""
+def _day_factors(history: DataFrame, week: DataFrame, observations: DataFrame, first_day: date) -> DataFrame:
+    """How busy each day should be, from a regression of the network's totals on calendar and weather.
+
+    The days are those of the coming ``week`` and those with any ride. On a day without one, the feed was down.
+    """
     weather = observations.groupBy(F.to_date("observed_at").alias("trip_date")).agg(
         F.avg("temperature_c").alias("warmth"), F.expr("avg(double(precipitation_mm > 0)) AS wet_share")
     )
-    totals = station_days.groupBy("trip_date").agg(F.ln(F.nullifzero(F.sum("usual_trips"))).alias("label"))
-    means = {name: F.avg(name) for name in ("label", "warmth", "wet_share")}
-    calendar, typical = checkpoint_measuring(totals.join(weather, "trip_date", "left"), **means)
+    totals = history.groupBy("trip_date").agg(F.ln(F.sum("trips")).alias("label"))
+    totals = totals.withColumn("weight", _decay(first_day, _FACTOR_HALF_LIFE_DAYS))
+    calendar, typical = checkpoint_measuring(
+        totals.unionByName(week, allowMissingColumns=True).join(weather, "trip_date", "left"),
+        label=F.expr("try_divide(sum(weight * label), sum(weight))"),
+        warmth=F.avg("warmth"),
+        wet_share=F.avg("wet_share"),
+    )
     if typical["label"] is None:
         return calendar.select("trip_date", F.lit(1.0).alias("factor"))
 
     terms = ["is_weekend", "warmth", "wet_share"]
     calendar = calendar.fillna({name: typical[name] or 0.0 for name in ("warmth", "wet_share")})
     calendar = calendar.withColumn("is_weekend", is_weekend("trip_date"))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(examples(calendar.dropna(), terms, "label"))
+    learner = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    model = learner.fit(examples(calendar.dropna(), terms, "label", "weight"))
     # A short history can give wild slopes; no day is taken to be over e times as busy or quiet as usual.
     deviation = F.least(F.greatest(linear_score(model, terms) - typical["label"], F.lit(-1.0)), F.lit(1.0))
     return calendar.select("trip_date", F.exp(deviation).alias("factor"))
 
 
+def _station_levels(history: DataFrame, factors: DataFrame, first_day: date) -> DataFrame:
+    """Each active station's departures per unit of day factor, ``on_weekdays`` and ``on_weekends``.
+
+    Days without rides add nothing to a station's weighted sum, so no calendar is spelt out for it.
+    """
+    weight, weekend = _decay(first_day, _LEVEL_HALF_LIFE_DAYS), is_weekend("trip_date")
+    kinds = {"on_weekdays": ~weekend, "on_weekends": weekend}
+
+    def sums(value: str) -> list[Column]:
+        return [F.zeroifnull(F.sum(F.when(kind, weight * F.col(value)))).alias(name) for name, kind in kinds.items()]
+
+    expected = factors.where(F.col("trip_date") < first_day).select(sums("factor")).first()
+    seen = history.groupBy("station_id").agg(F.max("trip_date").alias("last_used"), *sums("trips"))
+    overall = F.try_divide(F.col("on_weekdays") + F.col("on_weekends"), F.lit(sum(expected)))
+    levels = (((F.col(name) + _PRIOR_DAYS * overall) / (expected[name] + _PRIOR_DAYS)).alias(name) for name in kinds)
+    return seen.where(F.col("last_used") >= first_day - timedelta(_ACTIVE_DAYS)).select("station_id", *levels)
+
+
 def forecast_week(rides: DataFrame, observations: DataFrame, first_day: date, warehouse: Warehouse) -> DataFrame:
     """Predicted departures for the week from ``first_day``, at each station used in the four weeks before.
 
-    A prediction is the day's factor times the station's recent level on that kind of day. The actual count
-    and the naive forecast, the count a week earlier, are returned beside it, and both errors are recorded.
+    A prediction is the day's factor times the station's level on that kind of day, both learned from all earlier
+    rides. The actual count and the naive forecast, the count a week earlier, are returned beside it, and both
+    errors are recorded.
     """
-    days = checkpoint(_station_days(rides, first_day))
-    age = F.datediff(F.lit(first_day), "trip_date")
-    weighted = Lookup(_day_factors(days, observations)).join_to(days, ["trip_date"])
-    weighted = weighted.withColumn("weight", F.when(age > 0, F.pow(0.5, age / _HALF_LIFE_DAYS)))
-
-    def level(window: Window, prior_days: float = 0, prior: Column | float = 0) -> Column:
-        seen, expected = (F.expr(f"sum(weight * {name})").over(window) for name in ("usual_trips", "factor"))
-        return (seen + prior_days * prior) / (expected + prior_days)
-
-    station = Window.partitionBy("station_id")
-    kind_of_day = Window.partitionBy("station_id", is_weekend("trip_date"))
-    forecast = weighted.select(
-        "station_id",
-        F.col("trip_date").alias("forecast_date"),
-        F.col("trips").alias("actual_trips"),
-        F.lag("trips", 7).over(station.orderBy("trip_date")).alias("naive_trips"),
-        (F.col("factor") * level(kind_of_day, _PRIOR_DAYS, level(station))).alias("predicted_trips"),
+    days = [first_day + timedelta(ahead) for ahead in range(7)]
+    daily = checkpoint(daily_departures(rides))
+    history = checkpoint(_usual_departures(daily, first_day))
+    week = small_table(rides.sparkSession, zip(days), "trip_date date")
+    factors = _day_factors(history, week, observations, first_day)
+
+    week_later = daily.selectExpr("station_id", "date_add(trip_date, 7) AS trip_date", "trips AS naive")
+    level = F.when(is_weekend("trip_date"), F.col("on_weekends")).otherwise(F.col("on_weekdays"))
+    forecast = (
+        _station_levels(history, factors, first_day)
+        .withColumn("trip_date", F.explode(F.lit(days)))
+        .join(F.broadcast(factors.where(F.col("trip_date") >= first_day)), "trip_date")
+        .join(daily, ["station_id", "trip_date"], "left")
+        .join(week_later, ["station_id", "trip_date"], "left")
+        .select(
+            "station_id",
+            F.col("trip_date").alias("forecast_date"),
+            F.zeroifnull("trips").alias("actual_trips"),
+            F.zeroifnull("naive").alias("naive_trips"),
+            (F.col("factor") * level).alias("predicted_trips"),
+        )
     )
     forecast, errors = checkpoint_measuring(
-        forecast.where(F.col("forecast_date") >= first_day),
+        forecast,
         root_mean_squared_error=F.expr("sqrt(avg(pow(predicted_trips - actual_trips, 2)))"),
         naive_root_mean_squared_error=F.expr("sqrt(avg(pow(naive_trips - actual_trips, 2)))"),
     )

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def examples(rows: DataFrame, terms: Sequence[str], label: str) -> DataFrame:
-    """The ``features`` and ``label`` columns that Spark ML's learners expect."""
+def examples(rows: DataFrame, terms: Sequence[str], label: str, *keep: str) -> DataFrame:
+    """The ``features`` and ``label`` columns that Spark ML's learners expect, and the columns to ``keep``."""
     values = F.array(*(F.expr(f"double({term})") for term in terms))
-    return rows.select(array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label"))
+    return rows.select(array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label"), *keep)
 
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel, terms: Sequence[str]) -> Column:

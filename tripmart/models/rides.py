@@ -84,7 +84,8 @@ def predict_durations(rides: DataFrame, cutoff: str, warehouse: Warehouse) -> Da
     which is what keeps the absolute error low. The baseline always answers the training median.
     """
     is_training = F.col("started_at") < instant(cutoff)
-    training_median = F.percentile_approx(F.when(is_training, F.col("seconds")), 0.5)
+    # Spark keeps a count per distinct value, and the plausible whole seconds are few.
+    training_median = F.median(F.when(is_training, F.col("seconds")))
     described, measured = checkpoint_measuring(describe_rides(rides), median=training_median)
 
     if measured["median"] is None:
