@@ -7,8 +7,7 @@ from tests.support.rows import csv_line, frame, landed_lines, record
 from tripmart.quality.deliveries import reconcile_files
 from tripmart.quality.drift import drift_by_file
 from tripmart.quality.records import flag_implausible, lookalike_pairs, repeated_rides
-from tripmart.quality.repairs import bind_by_header, repair_points
-from tripmart.reports.places import station_positions
+from tripmart.quality.repairs import bind_by_header, repair_points, usual_positions
 from tripmart.schema import TRIP_FIELDS
 from tripmart.sources.csv_files import HEADER
 
@@ -36,7 +35,7 @@ def test_a_missing_point_is_taken_from_its_station_where_that_is_known(spark):
         record("dockless", end_station_id=None, end_lat=math.nan),
     ]
     rides = frame(spark, records)
-    assert rows_of(repair_points(rides, station_positions(rides))) == [
+    assert rows_of(repair_points(rides, usual_positions(rides))) == [
         ("dockless", 40.71, -74.01, None, None, "reported", "missing", None),
         ("no fix", 40.71, -74.01, 40.72, -74.02, "station", "reported", pytest.approx(1.395, abs=0.001)),
     ]
@@ -80,3 +79,9 @@ def test_lookalikes_are_not_extended_through_a_third_ride(spark):
     starts = {"a": "09:59:57", "b": "10:00:02", "c": "10:00:02.000001"}
     rides = frame(spark, [record(ride_id, started_at=f"2024-01-08 {time}") for ride_id, time in starts.items()])
     assert rows_of(lookalike_pairs(rides)) == [("a", "b", 5_000_000, 0), ("b", "c", 1, 0)]
+
+
+def test_a_station_at_which_rides_only_end_still_has_a_position(spark):
+    rides = frame(spark, [record("placed"), record("unplaced", end_lat=None)])
+    (repaired,) = repair_points(rides, usual_positions(rides)).collect()
+    assert (repaired.end_source, repaired.end_lat, repaired.end_lng) == ("station", 40.72, -74.02)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.plans import executed_plan
 from tripmart.functions.clock import in_months
+from tripmart.operators.joins import BROADCAST_BYTES_SETTING
 from tripmart.quality import queries as quality
 from tripmart.reports import queries as reports
 from tripmart.sources.tables import read_table
@@ -58,6 +59,13 @@ def test_the_top_stations_need_no_full_sort(spark, odd_dir):
     assert "TakeOrderedAndProject(limit=10" in executed_plan(reports.top_start_stations(spark, odd_dir))
 
 
+def test_the_wide_table_shuffles_the_fact_its_users_and_its_bikes_once_each(spark, sample_dir, settings):
+    # The limit is far below the size of the time dimension.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "200000"})
+    plan = executed_plan(star.trips_star_wide(spark, sample_dir))
+    assert re.findall(r"Exchange.* hashpartitioning\((\w+)", plan) == ["trip_id"] * 3
+
+
 def test_a_choice_of_months_reaches_the_scan(spark, odd_dir):
     chosen = read_table(spark, odd_dir, "trip_records").where(in_months("started_at", ["2024-01", "Unknown"]))
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)]", executed_plan(chosen))

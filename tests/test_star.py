@@ -112,3 +112,12 @@ def test_the_conformed_star_keeps_every_declared_type_and_key(spark, odd_dir):
         check_layout(table, rows)
         assert rows.select(*table.key).dropna().distinct().count() == rows.count()
     assert [(row.checked_rows > 0, row.orphan_rows) for row in count_orphans(star).collect()] == [(True, 0)] * 7
+
+
+def test_repeated_keys_are_fine_but_nothing_may_follow_the_payload(spark):
+    whole = '{"main":{"temp":280},"id":1,"id":2}'
+    # The tails are deliberately corrupted for the test.
+    payloads = [whole + tail for tail in ("", ',"end of the stored payload"', ',"0"]', "]", " x")]
+    responses = [response(number, payload=payload) for number, payload in enumerate(payloads)]
+    parsed = parse_responses(frame(spark.newSession(), responses, "weather_responses")).orderBy("response_id")
+    assert [row.outcome for row in parsed.collect()] == ["ok", *["malformed"] * 4]

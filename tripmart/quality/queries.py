@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.trips import POINTS, ROUTE, TIMES
 from tripmart.quality import csv_lines, deliveries, drift, keys, records, repairs
-from tripmart.reports.places import station_positions
 from tripmart.schema import TIME_DIM, WEATHER_DIM, Table
 from tripmart.sources.tables import read_table
-from tripmart.star.assemble import build_star
+from tripmart.star.assemble import Star, build_star
 from tripmart.star.clean import read_rides, read_trips
 from tripmart.star.dimensions import build_stations, station_columns
-from tripmart.star.weather import read_slot_weather
-from tripmart.storage.scratch import stage
+from tripmart.storage.scratch import checkpoint, stage, staged
 from tripmart.storage.warehouse import Warehouse
 
 STAGE_METRICS = Table("stage_metrics", key=("stage",))
@@ -75,8 +75,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the rows that a load has to reject or merge, and that a plain bulk copy would let in.
     """
-    trips = stage(read_trips(spark, data_dir), "trips")
-    return keys.count_key_violations(build_star(trips, read_slot_weather(spark, data_dir)))
+    return _check_star(read_trips(spark, data_dir), keys.count_key_violations)
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +83,15 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Those dimensions describe trip starts only, so end stations and end times are where orphans turn up.
     """
-    star = build_star(stage(read_trips(spark, data_dir), "trips"), weather=None)
-    # The weather dimension has a row for every known start time, whatever the service answered.
-    return keys.count_orphans({**star, WEATHER_DIM: star[TIME_DIM].select("time_id")})
+    return _check_star(read_trips(spark, data_dir), keys.count_orphans)
+
+
+def _check_star(trips: DataFrame, check: Callable[[Star], DataFrame]) -> DataFrame:
+    """The few rows that a check of the star's keys gives, stored so that the copy of the trips can go."""
+    with staged(trips, "trips") as stored:
+        star = build_star(stored, weather=None)
+        # The weather dimension has a row for every known start time, whatever the service answered.
+        return checkpoint(check({**star, WEATHER_DIM: star[TIME_DIM].select("time_id").dropna()}))
 
 
 def station_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def repaired_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     The fact measures such a ride from (0, 0). The distance given here is the one to use in its place.
     """
     rides = stage(read_rides(spark, data_dir, *ROUTE, *POINTS), "rides")
-    return repairs.repair_points(rides, station_positions(rides))
+    return repairs.repair_points(rides, repairs.usual_positions(rides))
 
 
 def lookalike_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_fields import header_names, is_blank, split_fields, typed_trip_columns
+from tripmart.functions.geo import is_valid_point
 from tripmart.functions.trips import POINTS, distance_km, has_valid_point
+from tripmart.operators.dedup import least_row
 from tripmart.operators.joins import Lookup
 from tripmart.schema import SIDES, TRIP_FIELDS
+from tripmart.star.dimensions import station_sightings
 
 
 def bind_by_header(lines: DataFrame) -> DataFrame:
@@ -40,6 +43,13 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     )
 
 
+def usual_positions(rides: DataFrame) -> DataFrame:
+    """Each station's commonest exact point among the starts and ends there, ties to the least."""
+    placed = station_sightings(rides).where(F.isnotnull("station_id") & is_valid_point("latitude", "longitude"))
+    counts = placed.groupBy("station_id", "latitude", "longitude").count()
+    return least_row(counts, ["station_id"], prefer=[F.desc("count")]).drop("count")
+
+
 def repair_points(rides: DataFrame, positions: DataFrame) -> DataFrame:
     """The rides that lack a real position at either end, with that of the end's station in its place.
 

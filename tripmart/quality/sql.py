@@ -1,6 +1,5 @@
 """What the quality checks return, stated in DuckDB SQL over the input tables. Tests compare the two."""
 
-from tripmart.reports.sql import POSITIONS
 from tripmart.schema import TRIP_FIELDS
 from tripmart.sources.sql import IS_DATA_LINE, SPLIT_LINES, TYPED_COLUMNS, fields_of, typed_field
 from tripmart.star.sql import DURATION, MEASURED_KM, RIDES, START_STATIONS, TRIPS, VALID_END, VALID_START, kilometres
@@ -148,7 +147,14 @@ WHERE flag IS NOT NULL
 """
 
 REPAIRED_POINTS = f"""
-WITH {RIDES}, {POSITIONS}
+WITH {RIDES}, positions AS (
+    SELECT station_id, latitude, longitude
+    FROM (SELECT start_station_id AS station_id, start_lat AS latitude, start_lng AS longitude
+          FROM rides WHERE {VALID_START}
+          UNION ALL SELECT end_station_id, end_lat, end_lng FROM rides WHERE {VALID_END})
+    GROUP BY station_id, latitude, longitude
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, latitude, longitude) = 1
+)
 SELECT *, if(start_lat + end_lat IS NULL, NULL, {kilometres('start_lat', 'start_lng', 'end_lat', 'end_lng')})
           AS trip_distance_km
 FROM (SELECT ride_id AS trip_id,

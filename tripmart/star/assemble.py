@@ -6,11 +6,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from tripmart.functions.clock import hour_start
 from tripmart.operators.joins import Lookup
 from tripmart.schema import BIKES_DIM, SIDES, STATIONS_DIM, TIME_DIM, TRIPS_FACT, USERS_DIM, WEATHER_DIM, Table
 from tripmart.star import dimensions
 from tripmart.star.fact import build_fact
 from tripmart.star.weather import build_weather
+from tripmart.storage.writing import side_by_side
 
 Star = dict[Table, DataFrame]
 
@@ -43,21 +45,21 @@ def build_conformed_star(rides: DataFrame, weather: Lookup | None, sides: Collec
 def flatten(star: Star) -> DataFrame:
     """One row per fact row of a conformed star, with the attributes that dashboards filter by.
 
-    Users and bikes are as many as rides and pair with them one to one, so they are joined by a plain
-    shuffle while the rows are still narrow. Stations and times have hot keys and go through lookups.
+    A ride's id is also the key of its user and its bike, so one shuffle of the narrow fact serves both joins. The
+    time dimension outgrows the fact, but the attributes wanted hold for a whole clock hour, and reduced to those it
+    is small. Hours and stations have hot keys and go through lookups.
     """
-    fact = star[TRIPS_FACT]
+    fact = star[TRIPS_FACT].withColumns({f"{side}_time_id": hour_start(f"{side}_time_id") for side in SIDES})
     wide = (
-        fact.drop("trip_duration_seconds", "trip_distance_km")
-        .join(star[USERS_DIM], "user_id", "left")
-        .join(star[BIKES_DIM].select("bike_id", "bike_type"), "bike_id", "left")
-        .drop("user_id", "bike_id")
+        fact.drop("user_id", "bike_id", "trip_duration_seconds", "trip_distance_km")
+        .join(star[USERS_DIM].withColumnRenamed("user_id", "trip_id"), "trip_id", "left")
+        .join(star[BIKES_DIM].selectExpr("bike_id AS trip_id", "bike_type"), "trip_id", "left")
     )
-    roles = (
-        (Lookup(star[TIME_DIM].select("time_id", "hour", "day_of_week")), "time_id"),
-        (Lookup(star[STATIONS_DIM].select("station_id", "station_name")), "station_id"),
-    )
-    for dimension, key in roles:
+    reduced = {
+        "time_id": star[TIME_DIM].select(hour_start("time_id").alias("time_id"), "hour", "day_of_week").distinct(),
+        "station_id": star[STATIONS_DIM].select("station_id", "station_name"),
+    }
+    for key, dimension in side_by_side(fact.sparkSession, lambda key: Lookup(reduced[key]), reduced).items():
         for side in SIDES:
             role = dimension.renamed(*(f"{side}_{name}" for name in dimension.table.columns))
             wide = role.join_to(wide, [f"{side}_{key}"], counted=fact)

@@ -30,7 +30,7 @@ SLOT = ("hour_start", *CELL)
 START = ("started_at", "start_lat", "start_lng")
 ASKED = ("observed_at", "latitude", "longitude")
 
-_END_MARK = "end of the stored payload"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def slot_of(time: str, lat: str, lng: str) -> dict[str, Column]:
@@ -47,12 +47,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response's time, place, ``outcome`` and weather, with defaults unless the outcome is ``ok``.
 
     The outcome is ``failed`` without status 200, and ``malformed`` if the payload is not one complete
-    JSON value with a numeric temperature.
+    JSON value with a numeric temperature. Of keys that an object repeats, the last counts; Spark's parser allows
+    that only by a setting, which this turns on in the session.
     """
+    responses.sparkSession.conf.set(_REPEATED_KEYS_SETTING, True)
     answered = F.equal_null("http_status", F.lit(200))
-    # The parser ignores what follows the first value. A mark behind the payload shows that nothing does.
-    marked = F.when(answered, F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    is_complete = F.try_variant_get("parsed", "$[1]", "string") == _END_MARK
+    # The parser ignores what follows the first value. A mark behind the payload shows that nothing does, and a
+    # payload cannot imitate the mark, which is its own hash.
+    mark = F.xxhash64("payload").cast("string")
+    marked = F.when(answered, F.concat(F.lit("["), "payload", F.lit(',"'), mark, F.lit('"]')))
+    is_complete = F.try_variant_get("parsed", "$[1]", "string") == mark
     reported = {
         "temperature_c": F.when(is_complete, _number("$[0].main.temp") - ZERO_CELSIUS_IN_KELVIN),
         "precipitation_mm": _number("$[0].rain.1h"),
