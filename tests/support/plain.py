@@ -60,3 +60,8 @@ def archive_records(data_dir):
         for name, downloads in intact_downloads(data_dir).items()
         for fields in member_fields(downloads[max(downloads)])
     ]
+
+
+def nulls_first(row):
+    """A sort key that compares a row's values from left to right."""
+    return [(value is not None, value) for value in row]

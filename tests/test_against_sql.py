@@ -48,6 +48,7 @@ EXPECTED = {
     plans.upsert_trip_corrections: plans_sql.CORRECTED_FACT,
     plans.backfill_fact_month: plans_sql.BACKFILLED_FACT,
     plans.fact_time_layout: plans_sql.STORED_MONTHS,
+    plans.maintain_one_warehouse: plans_sql.FACT_HEALTH_PER_STEP,
     quality.csv_row_quarantine: quality_sql.REFUSED_LINES,
     quality.csv_header_check: quality_sql.HEADER_STATUS,
     quality.read_trip_csv_by_header: quality_sql.LINES_BOUND_BY_HEADER,

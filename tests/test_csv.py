@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_rows import damaged_lines
-from tests.support.rows import csv_line, csv_text, frame, landed_lines, record
+from tests.support.rows import csv_line, csv_text, download, frame, landed_lines, record, write_tables, zipped
 from tripmart.functions.csv_fields import split_fields
+from tripmart.plans.queries import ingest_one_month
 from tripmart.quality.csv_lines import ACCEPTED_LINES, check_headers, quarantine_lines
-from tripmart.sources.csv_files import HEADER, export_trip_files, exported_file_name, read_trip_files
+from tripmart.sources.csv_files import HEADER, export_trip_files, read_exported_files, read_trip_files
+from tripmart.sources.queries import read_trip_csv, scan_trip_archives
 from tripmart.sources.tables import read_table
 
 
@@ -49,10 +51,31 @@ def test_a_long_file_is_exported_in_pieces_without_losing_a_line(spark, tmp_path
     export_trip_files(lines.repartition(3), str(tmp_path), lines_per_piece=10)
 
     assert len(list(tmp_path.glob("*/part-*"))) == 3
-    read = read_trip_files(spark, str(tmp_path), file_name=exported_file_name())
+    read = read_exported_files(lines, str(tmp_path))
     assert_same_rows(read.select("file_name", "ride_id"), [("long.csv", ride_id) for ride_id in ids])
 
 
+def test_every_reader_gives_the_same_rows_for_awkward_files(spark, tmp_path):
+    # These files are deliberately damaged for the test.
+    lines = {
+        "return.csv": [HEADER, csv_line(record("a", start_station_name="Ash\rSt"), csv.QUOTE_ALL)],
+        "mark.csv": ["\ufeff", csv_line(record("b"))],
+        "wide.csv": [HEADER, csv_line(record("c")) + ",x" * 21_000],
+        "駅" * 200 + ".csv": [" ", csv_line(record("d"))],
+    }
+    members = {name: "".join(f"{line}\r\n" for line in texts).encode() for name, texts in lines.items()}
+    folder = write_tables(
+        tmp_path,
+        trip_csv_lines=[line for name, texts in lines.items() for line in landed_lines(name, texts)],
+        trip_archives=[download(1, "202401.zip", zipped(*members.items()))],
+    )
+    expected = [(name, *plain.typed(next(csv.reader(texts[1:])))) for name, texts in lines.items()]
+    assert_same_rows(read_trip_csv(spark, folder), expected)
+    for from_archives in (scan_trip_archives(spark, folder), ingest_one_month(spark, folder, str(tmp_path / "raw"))):
+        assert_same_rows(from_archives.drop("archive_name"), [row[1:] for row in expected])
+    assert sorted(path.read_bytes() for path in (tmp_path / "raw").rglob("*.csv")) == sorted(members.values())
+
+
 def test_a_second_export_adds_only_the_new_files(spark, tmp_path):
     def export(*names):
         lines = [line for name in names for line in landed_lines(name, [HEADER, csv_line(record("a"))])]

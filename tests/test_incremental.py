@@ -4,8 +4,10 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.rows import at, frame, record, response
 from tripmart.functions.clock import in_month
 from tripmart.plans import incremental, maintenance, queries, sql
+from tripmart.plans.load import load_star
+from tripmart.plans.transform import transform
 from tripmart.quality.keys import count_orphans
-from tripmart.schema import STAR_TABLES, STATIONS_DIM, TRIPS_FACT, WEATHER_DIM
+from tripmart.schema import FOREIGN_KEYS, STAR_TABLES, STATIONS_DIM, TRIPS_FACT, WEATHER_DIM
 from tripmart.sources.tables import read_table
 
 FEBRUARY_RUN, MARCH_RUN = at("2024-02-01 12:00"), at("2024-03-01 12:00")
@@ -27,7 +29,7 @@ def test_monthly_runs_survive_a_stop_and_add_each_key_once(run_schedule, warehou
     assert run_schedule(FIRST_FILE + SECOND_FILE) == [MARCH_RUN]
 
     stored = warehouse.snapshot()
-    assert rows_of(stored.read(TRIPS_FACT)["trip_id", "end_station_id", "loaded_at"]) == [
+    assert rows_of(stored.read(TRIPS_FACT, lineage=["loaded_at"])["trip_id", "end_station_id", "loaded_at"]) == [
         ("a", "B", FEBRUARY_RUN),
         ("b", "B", FEBRUARY_RUN),
         ("c", "C", MARCH_RUN),
@@ -65,31 +67,73 @@ def test_bookmarks_move_only_with_their_rides(spark, odd_dir, warehouse, stop_be
     assert queries.resume_from_bookmarks(spark, odd_dir, warehouse.root).count() == 0
     assert incremental.pending_deliveries(warehouse.snapshot(), records).count() == 0
     assert {row.run_id for row in warehouse.read(incremental.BOOKMARKS).collect()} == {7, 8, 9, 10}
-    assert_matches_sql(warehouse.read(TRIPS_FACT), sql.RIDES_STILL_TO_LOAD, odd_dir)
+    assert_matches_sql(warehouse.read(TRIPS_FACT, lineage=["source_file"]), sql.RIDES_STILL_TO_LOAD, odd_dir)
 
 
 def test_merging_stations_again_changes_nothing(spark, odd_dir, warehouse):
     first = queries.upsert_stations_dim(spark, odd_dir, warehouse.root)
-    stored = warehouse.read(STATIONS_DIM)
+    stored = warehouse.read(STATIONS_DIM, lineage=["loaded_at"])
     assert_same_rows(stored.drop("loaded_at"), first.drop("action"))
 
     again = queries.upsert_stations_dim(spark, odd_dir, warehouse.root)
     assert {row.action for row in again.collect()} == {"kept", "unchanged"}
-    assert_same_rows(warehouse.read(STATIONS_DIM), stored)
+    assert_same_rows(warehouse.read(STATIONS_DIM, lineage=["loaded_at"]), stored)
 
 
 def test_deliveries_may_be_merged_in_any_order_and_replayed(spark, odd_dir, warehouse):
     records = read_table(spark, odd_dir, "trip_records")
     for month in ("2024-04", "2024-02", "2024-03", "2024-02"):
         maintenance.merge_corrections(warehouse, records.where(in_month("landed_at", month)))
-    assert_matches_sql(warehouse.read(TRIPS_FACT), sql.CORRECTED_FACT, odd_dir)
+    corrected = warehouse.read(TRIPS_FACT, lineage=["first_landed_at", "last_landed_at"])
+    assert_matches_sql(corrected, sql.CORRECTED_FACT, odd_dir)
+
+
+def test_a_correction_rewrites_only_its_own_day(spark, warehouse):
+    maintenance.merge_corrections(warehouse, frame(spark, [record(d, started_at=f"2024-01-1{d}") for d in "123"]))
+    before = warehouse.snapshot()
+    late = {"started_at": "2024-01-12", "landed_at": "2024-03-01"}
+    maintenance.merge_corrections(warehouse, frame(spark, [record("1", **late), record("4", **late)]))
+
+    rewritten = set(before.read(TRIPS_FACT).inputFiles()) - set(warehouse.read(TRIPS_FACT).inputFiles())
+    assert rewritten == set(before.read(TRIPS_FACT, ["2024-01-11"]).inputFiles())
+    assert rows_of(warehouse.read(TRIPS_FACT, ["2024-01-12"]).select("trip_id")) == [("1",), ("2",), ("4",)]
+
+
+def test_every_job_works_on_the_warehouse_that_a_load_built(spark, warehouse, tmp_path):
+    responses, delivered = frame(spark, [response(1)], "weather_responses"), []
+
+    def deliver(ride_id):
+        day, station = len(delivered) + 10, f"S{len(delivered)}"
+        times = {"started_at": f"2024-01-{day}", "ended_at": f"2024-02-{day}", "landed_at": f"2024-03-{day}"}
+        delivered.append(record(ride_id, start_station_id=station, source_file=station, **times))
+        return frame(spark, delivered)
+
+    transform(deliver("loaded"), responses, str(tmp_path / "star"), conformed=True)
+    steps = [
+        lambda: load_star(warehouse, str(tmp_path / "star")),
+        lambda: incremental.run_monthly_schedule(warehouse, deliver("monthly"), responses),
+        lambda: incremental.resume(warehouse, deliver("resumed")),
+        lambda: maintenance.merge_corrections(warehouse, deliver("loaded")),
+        lambda: maintenance.rebuild_fact(warehouse, deliver("backfilled"), "2024-01"),
+        lambda: maintenance.merge_stations(warehouse, frame(spark, delivered)),
+        lambda: load_star(warehouse, str(tmp_path / "star")),
+    ]
+    for step in steps:
+        step()
+        star = {table: warehouse.read(table) for table in STAR_TABLES}
+        assert all(rows.dtypes == list(table.spark_types.items()) for table, rows in star.items())
+        stored = {table: rows.collect() for table, rows in star.items()}
+        keys = {table: {row[0] for row in rows} for table, rows in stored.items()}
+        assert all(len(keys[table]) == len(rows) for table, rows in stored.items())
+        assert all(row[key.column] in keys[key.target] for key in FOREIGN_KEYS for row in stored[key.table])
+        assert keys[TRIPS_FACT] == {row["ride_id"] for row in delivered}
 
 
 def test_a_backfill_rewrites_only_its_month_and_can_be_repeated(spark, odd_dir, warehouse):
     for _ in range(2):
         assert_matches_sql(queries.backfill_fact_month(spark, odd_dir, warehouse.root), sql.BACKFILLED_FACT, odd_dir)
     built, backfilled = (set(warehouse.snapshot(version).read(TRIPS_FACT).inputFiles()) for version in (1, 3))
-    assert built & backfilled and all("=2024-01/" in path for path in built ^ backfilled)
+    assert built & backfilled and all("=2024-01-" in path for path in built ^ backfilled)
 
 
 def test_backfilling_the_unknown_month_and_a_month_that_has_emptied(spark, warehouse):

@@ -1,3 +1,5 @@
+import re
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +10,10 @@ from tests.support.plans import executed_plan
 from tests.support.rows import frame, record
 from tripmart.plans import end_to_end, layout, queries
 from tripmart.plans.load import LoadFailed, conform_trips, load_star, publish_star, quarantine_of, visible_rows
+from tripmart.plans.monitoring import StageFailed, read_history
 from tripmart.plans.transform import read_output, transform
 from tripmart.quality.constraints import check_layout, conform
+from tripmart.quality.records import rows_per_stage
 from tripmart.schema import (
     BIKES_DIM,
     STAR_TABLES,
@@ -20,10 +24,11 @@ from tripmart.schema import (
     WEATHER_DIM,
     create_statement,
 )
+from tripmart.sources.queries import scan_trip_archives
 from tripmart.sources.tables import read_table
 from tripmart.star import sql
 from tripmart.star.assemble import build_conformed_star
-from tripmart.star.clean import read_rides, read_trips
+from tripmart.star.clean import read_trips
 from tripmart.star.fact import build_fact
 from tripmart.star.weather import slot_weather
 from tripmart.storage.warehouse import Warehouse
@@ -82,7 +87,8 @@ def test_a_conformed_transform_satisfies_an_engine_that_enforces_the_keys(spark,
     engine = duckdb.connect()
     for table in STAR_TABLES:
         engine.execute(create_statement(table))
-        copied = engine.execute(f"INSERT INTO {table.name} FROM '{tmp_path / table.name}/*.parquet'")
+        files = f"read_parquet('{tmp_path / table.name}/**/*.parquet', hive_partitioning = false)"
+        copied = engine.execute(f"INSERT INTO {table.name} FROM {files}")
         assert copied.fetchone() == (written[table.name],)
     with pytest.raises(duckdb.ConstraintException):
         engine.execute("INSERT INTO trips_fact (trip_id, end_station_id) VALUES ('new', 'no such station')")
@@ -152,7 +158,7 @@ def test_the_whole_job_stops_at_a_failing_stage_and_a_restart_completes_it(spark
         transform(*arguments)
         raise OSError("lost the connection")
 
-    with monkeypatch.context() as patch, pytest.raises(end_to_end.StageFailed) as failure:
+    with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure:
         patch.setattr(end_to_end, "transform", transform_then_fail)
         run("stopped")
     assert failure.value.stage == "transform"
@@ -162,12 +168,33 @@ def test_the_whole_job_stops_at_a_failing_stage_and_a_restart_completes_it(spark
     for table in STAR_TABLES:
         assert rows_of(undisturbed.read(table)) == rows_of(restarted.read(table)) == rows_of(repeated.read(table))
 
+    history = read_history(end_to_end.history_of(spark, str(tmp_path / "stopped")))
+    stages = {(row.run_no, row.stage): row for row in history.collect()}
+    assert [stages[1, name].status for name in ("ingest", "transform", "load")] == ["succeeded", "failed", "skipped"]
+    assert stages[1, "transform"].error == "OSError: lost the connection" and stages[1, "transform"].seconds > 0
+    assert {(row.run_no, row.alarm) for row in stages.values()} == {(1, True), (2, False), (3, False)}
+    records = scan_trip_archives(spark, odd_dir).drop("archive_name")
+    assert stages[2, "transform"].counts == dict(rows_per_stage(records).collect())
+    assert stages[2, "ingest"].counts["damaged_downloads"] == 4
+    assert [stages[run, "load"].rows_out for run in (2, 3)] == [restarted.read(TRIPS_FACT).count(), 0]
+
+
+def test_a_month_of_the_transformed_fact_opens_only_its_folder(spark, responses, tmp_path):
+    transform(frame(spark, [record("january"), record("february", started_at="2024-02-01")]), responses, str(tmp_path))
+    february = read_output(spark, str(tmp_path), TRIPS_FACT, "2024-02")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024-02", executed_plan(february))
+    assert rows_of(february.select("trip_id")) == [("february",)]
 
-def test_stored_files_are_sorted_and_cover_separate_time_ranges(spark, sample_dir, warehouse, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    layout.store_by_start_time(warehouse, build_fact(read_rides(spark, sample_dir)))
 
-    january = warehouse.read(TRIPS_FACT, ["2024-01"]).inputFiles()
+@pytest.mark.parametrize(
+    "job, folder",
+    [(queries.fact_time_layout, ""), (queries.backfill_fact_month, ""), (queries.load_star_to_warehouse, "warehouse")],
+)
+def test_stored_files_are_sorted_and_cover_separate_time_ranges(spark, sample_dir, tmp_path, settings, job, folder):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    job(spark, sample_dir, str(tmp_path))
+
+    january = Warehouse(spark, str(tmp_path / folder)).read(TRIPS_FACT, ["2024-01"]).inputFiles()
     files = sorted(pq.read_table(path, columns=["start_time_id"])[0].to_pylist() for path in january)
     times = [time for file in files for time in file]
     assert len(files) > 1 and times == sorted(times)

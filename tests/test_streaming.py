@@ -150,6 +150,25 @@ def test_a_late_departure_unites_two_runs_across_the_end_of_a_month(spark, input
     assert deliver(5) == [("A", at("2024-01-31 23:45"), at("2024-02-01 00:15"), 4)]
 
 
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (queries.stream_departure_bursts, stations.DEPARTURE_RUNS),
+        (queries.stream_weather_enrichment, rides.RIDE_WEATHER),
+    ],
+)
+def test_rows_that_touch_nothing_stored_rewrite_nothing(spark, inputs, warehouse, query, table):
+    def deliver(records, responses):
+        query(spark, write_tables(inputs, trip_records=records, weather_responses=responses), warehouse.root)
+        return set(warehouse.read(table).inputFiles())
+
+    stored = deliver([record("a"), record("b", started_at="2024-01-20")], [])
+    unrelated = [record("old", started_at="1970-01-01"), record("elsewhere", start_station_id="Z")]
+    assert stored < deliver(unrelated, [response(1, latitude=10.0)])
+    (rewritten,) = stored - deliver([record("c", started_at="2024-01-08 10:05")], [response(2)])
+    assert "=2024-01-08/" in rewritten
+
+
 def test_the_state_store_drops_exact_copies_across_restarts(spark, inputs, tmp_path):
     def deliver(*records):
         folder = write_tables(inputs, trip_records=records)

@@ -8,10 +8,11 @@ from tests.support.plans import executed_plan
 from tests.support.rows import at
 from tripmart.functions.clock import in_months
 from tripmart.operators.dedup import least_row
+from tripmart.operators.joins import Lookup
 from tripmart.operators.literals import small_table
 from tripmart.plans.layout import compact
 from tripmart.schema import Table
-from tripmart.storage.merge import append_new, merge, one_row_per_new_key
+from tripmart.storage.merge import append_new, merge, replace_keys, stored_keys, without_keys
 from tripmart.storage.scratch import shared_folder
 
 NUMBERS = Table("numbers", key=("id",))
@@ -52,7 +53,7 @@ def test_a_stored_key_is_not_appended_again_under_another_month(spark, warehouse
     warehouse.publish({DATED: dated(spark, (1, 0, "2024-01-05"), (2, 0, None))})
     with warehouse.transaction() as draft:
         written = append_new(draft, DATED, dated(spark, *((key, 1, "2024-02-05") for key in (1, 2, 3))))
-    assert (written.row_count, written.months) == (1, {"2024-02"})
+    assert (written.row_count, written.periods) == (1, {"2024-02"})
     assert rows_of(warehouse.read(DATED)["id", "rank"]) == [(1, 0), (2, 0), (3, 1)]
 
 
@@ -63,23 +64,32 @@ def test_a_merge_moves_keys_between_months_and_leaves_other_files_alone(spark, w
         moved = dated(spark, (1, 0, "2024-02-06"), (3, 0, "2024-03-06"))
         written = merge(draft, DATED, moved, lambda rows: least_row(rows, ["id"]))
 
-    assert written.months == {"2024-01", "2024-02", "2024-03", "Unknown"}
-    assert warehouse.snapshot().months(DATED) == {"2024-02", "2024-03"}
+    assert written.periods == {"2024-01", "2024-02", "2024-03", "Unknown"}
+    assert warehouse.snapshot().periods(DATED) == {"2024-02", "2024-03"}
     assert february < set(warehouse.read(DATED).inputFiles())
     assert rows_of(warehouse.read(DATED)["id", "rank"]) == [(1, 0), (2, 9), (3, 0)]
 
 
-def test_offered_rows_are_shuffled_only_if_a_new_key_repeats(spark, warehouse):
-    warehouse.publish({DATED: dated(spark, (1, 0, "2024-01-05"))})
+def test_stored_keys_are_not_shuffled_even_if_nothing_can_be_broadcast(spark, warehouse, as_if_huge):
+    def offer(*keys):
+        with warehouse.transaction() as draft:
+            written = append_new(draft, DATED, dated(spark, *((key, 0, "2024-01-05") for key in keys)))
+        return sorted(row.id for row in written.read().collect())
 
-    def new_rows(*offers):
-        return one_row_per_new_key(warehouse.snapshot(), DATED, dated(spark, *((*offer, None) for offer in offers)))
+    def copied_keys():
+        return spark.read.parquet(f"{warehouse.root}/_keys/{DATED.name}/*").count()
 
-    assert new_rows() is None and new_rows((1, 5), (1, 6)) is None
-    assert rows_of(new_rows((1, 5), (2, 6), (2, 5))) == [(2, 5, None)]
-    distinct = new_rows((1, 5), (1, 6), (2, 5), (3, 5))
-    assert rows_of(distinct) == [(2, 5, None), (3, 5, None)]
-    assert "hashpartitioning" not in executed_plan(distinct)
+    assert [offer(1, 2), offer(2, 3), offer(1, 3, 4)] == [[1, 2], [3], [4]]
+    offered = Lookup(dated(spark, (4, 0, None), (5, 0, None)).select("id"))
+    with warehouse.transaction() as draft, stored_keys(draft, DATED, offered) as stored:
+        new = without_keys(offered.table, stored)
+        assert executed_plan(new).count("Exchange") == 1 and "Bucketed: true" in executed_plan(new)
+        assert rows_of(new) == [(5,)]
+    assert copied_keys() == 4
+
+    with warehouse.transaction() as draft:
+        replace_keys(draft, DATED, offered.table, dated(spark))
+    assert offer(3, 4) == [4]
 
 
 @pytest.mark.parametrize("further_years", [0, 100])

@@ -15,8 +15,8 @@ from tripmart import commands
 from tripmart.models import queries as models
 from tripmart.network import queries as network
 from tripmart.plans import queries as plans
-from tripmart.plans.end_to_end import StageFailed
 from tripmart.plans.load import LoadFailed
+from tripmart.plans.monitoring import StageFailed
 from tripmart.quality import queries as quality
 from tripmart.reports import queries as reports
 from tripmart.session import build_session, local_session

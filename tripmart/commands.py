@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.literals import small_table
 from tripmart.plans import layout
-from tripmart.plans.end_to_end import run_all_stages
+from tripmart.plans.end_to_end import history_of, run_all_stages
 from tripmart.plans.ingest import RawZone, of_month
 from tripmart.plans.load import load_star, visible_rows
+from tripmart.plans.monitoring import read_history
 from tripmart.plans.transform import transform as write_star
 from tripmart.quality.keys import count_key_violations, count_orphans
-from tripmart.schema import STAR_TABLES, create_statement
+from tripmart.schema import STAR_TABLES, TIME_DIM, TRIPS_FACT, create_statement
 from tripmart.sources.archives import read_downloads
 from tripmart.sources.csv_files import read_trip_files, stream_trip_files
 from tripmart.sources.tables import INPUT_SCHEMAS
@@ -59,7 +60,7 @@ def transform(
     else:
         records = read_trip_files(spark, source)
     written = write_star(records, _responses(spark, weather), star, conformed)
-    return small_table(spark, written.items(), "table_name string, rows_written bigint")
+    return small_table(spark, written.items(), "stage string, row_count bigint")
 
 
 def load(spark: SparkSession, star: str, warehouse: str, database: str | None = None) -> DataFrame:
@@ -90,9 +91,17 @@ def run_all(
     return visible_rows(run_all_stages(downloads, _responses(spark, weather), output, month, conformed).snapshot())
 
 
-def watch(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
-    """Add the rides of the CSV files that have appeared in a folder since the last call to a fact table."""
-    records = stream_trip_files(spark, folder, landed_at=F.col("_metadata.file_modification_time"))
+def history(spark: SparkSession, output: str) -> DataFrame:
+    """List how each stage of every run into an output ended, with its counts, its duration and any alarm."""
+    return read_history(history_of(spark, output)).orderBy(F.desc("run_no"), F.asc_nulls_last("started_at"))
+
+
+def watch(spark: SparkSession, folder: str, warehouse: str, batch_bytes: int = 2**40) -> DataFrame:
+    """Add the rides of the CSV files that have appeared in a folder since the last call to a fact table.
+
+    A backlog is worked off oldest file first, in batches of the given size, so a stop costs only one of them.
+    """
+    records = stream_trip_files(spark, folder, batch_bytes, landed_at=F.col("_metadata.file_modification_time"))
     return append_to_fact(records, Warehouse(spark, warehouse)).agg(F.count("*").alias("stored_rides"))
 
 
@@ -113,11 +122,19 @@ def audit(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rewrite in time order the months that several loads have added to, and list them."""
+    """Rewrite in time order the days and months that several loads have added to, and list them."""
     target = Warehouse(spark, warehouse)
     divided = (table for table in STAR_TABLES if table.month_of)
-    rewritten = [(table.name, month) for table in divided for month in layout.compact(target, table)]
-    return small_table(spark, rewritten, "table_name string, month string")
+    rewritten = [(table.name, period) for table in divided for period in layout.compact(target, table)]
+    return small_table(spark, rewritten, "table_name string, period string")
+
+
+def bucket(
+    spark: SparkSession, warehouse: str, folder: str, buckets: int = 256, prefix: str = "bucketed_"
+) -> DataFrame:
+    """Copy the fact and time dimension to a folder as catalog tables that join on start time without a shuffle."""
+    layout.save_bucketed_by_time(Warehouse(spark, warehouse).snapshot(), folder, buckets, prefix)
+    return small_table(spark, [(prefix + table.name,) for table in (TRIPS_FACT, TIME_DIM)], "table_name string")
 
 
 def unused(spark: SparkSession, warehouse: str, kept_versions: int = 3) -> DataFrame:

@@ -74,6 +74,11 @@ def month_label(time: ColumnOrName) -> Column:
     return F.coalesce(F.date_format(F.to_date(time), "yyyy-MM"), F.lit(UNKNOWN))
 
 
+def day_label(time: ColumnOrName) -> Column:
+    """The day as ``yyyy-MM-dd``, or ``Unknown`` for a missing time."""
+    return F.coalesce(F.to_date(time).cast("string"), F.lit(UNKNOWN))
+
+
 def month_set(time: ColumnOrName) -> Column:
     """An aggregate: the labels of the months that occur. The calendar bounds their number."""
     return F.collect_set(month_label(time))

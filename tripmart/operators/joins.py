@@ -90,9 +90,16 @@ class Lookup:
 
     def renamed(self, *names: str) -> Lookup:
         """The same stored table under other column names, for a dimension that plays several roles."""
-        role = copy.copy(self)
-        role.table = self.table.toDF(*names)
-        return role
+        return self._reading(self.table.toDF(*names))
+
+    def narrowed(self, condition: Column, columns: Sequence[str]) -> Lookup:
+        """Some rows and columns of the stored table. They are broadcast if the whole would be."""
+        return self._reading(self.table.where(condition).select(*columns))
+
+    def _reading(self, table: DataFrame) -> Lookup:
+        view = copy.copy(self)
+        view.table = table
+        return view
 
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "left", counted: DataFrame | None = None

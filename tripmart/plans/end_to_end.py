@@ -2,36 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans.ingest import RawZone
 from tripmart.plans.load import load_star
+from tripmart.plans.monitoring import StageCounts, run_monitored
 from tripmart.plans.transform import transform
+from tripmart.schema import TRIPS_FACT
 from tripmart.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-class StageFailed(RuntimeError):
-    """The named stage failed and the later ones did not run."""
-
-    def __init__(self, stage: str):
-        super().__init__(f"the {stage} stage failed")
-        self.stage = stage
 
-
-@contextmanager
-def _stage(name: str) -> Iterator[None]:
-    log.info("%s started", name)
-    try:
-        yield
-    except Exception as error:
-        log.error("%s failed: %s", name, error)
-        raise StageFailed(name) from error
+def history_of(spark: SparkSession, output: str) -> Warehouse:
+    """Where the runs into ``output`` are recorded."""
+    return Warehouse(spark, f"{output}/history")
 
 
 def run_all_stages(
@@ -41,18 +24,27 @@ def run_all_stages(
 
     With ``month`` as ``yyyyMM``, only that month's archives are processed; ``conformed`` is passed to the
     transform. Every stage can be repeated without effect, so after a stop the same call finishes the work.
+    Each run, failed or not, adds its stages' counts and durations to :func:`history_of` the output.
     """
     spark = downloads.sparkSession
     raw_zone = RawZone(spark, f"{output}/raw")
     star_folder = f"{output}/star"
     warehouse = Warehouse(spark, f"{output}/warehouse")
 
-    with _stage("ingest"):
+    def ingest_archives() -> StageCounts:
         raw_zone.ingest(downloads, month)
-    with _stage("transform"):
-        records = raw_zone.read_records(month).drop("archive_name")
-        log.info("rows written: %s", transform(records, responses, star_folder, conformed))
-    with _stage("load"):
-        for table, counts in load_star(warehouse, star_folder).items():
-            log.info("%s: %s", table.name, counts)
+        counts = raw_zone.counts(month)
+        return StageCounts(counts["downloads"], counts["files"], counts)
+
+    def transform_records() -> StageCounts:
+        counts = transform(raw_zone.read_records(month).drop("archive_name"), responses, star_folder, conformed)
+        return StageCounts(counts["raw"], counts[TRIPS_FACT.name], counts)
+
+    def load_tables() -> StageCounts:
+        loads = load_star(warehouse, star_folder)
+        counts = {f"{table.name}_{name}": rows for table in loads for name, rows in loads[table]._asdict().items()}
+        return StageCounts(loads[TRIPS_FACT].offered, loads[TRIPS_FACT].loaded, counts)
+
+    stages = {"ingest": ingest_archives, "transform": transform_records, "load": load_tables}
+    run_monitored(history_of(spark, output), stages)
     return warehouse

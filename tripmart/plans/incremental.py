@@ -7,8 +7,8 @@ as the rides they cover, so a stop at any point loses and doubles nothing.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import HOUR, instant, month_set, month_start, seconds
 from tripmart.functions.trips import TIMES
 from tripmart.operators.joins import Lookup
-from tripmart.schema import DIMENSIONS, STATIONS_DIM, TIME_DIM, TRIP_FIELDS, TRIPS_FACT, WEATHER_DIM, Table
-from tripmart.star.assemble import build_conformed_star
+from tripmart.plans.dimension_keys import write_with_dimensions
+from tripmart.schema import STAR_TABLES, TRIP_FIELDS, TRIPS_FACT, Table
 from tripmart.star.clean import unique_rides
 from tripmart.star.fact import build_fact
 from tripmart.star.weather import slot_weather
-from tripmart.storage.merge import unstored
+from tripmart.storage.merge import stored_keys, without_keys
 from tripmart.storage.scratch import staged
-from tripmart.storage.warehouse import Draft, Snapshot, Warehouse
+from tripmart.storage.warehouse import Draft, Snapshot, Warehouse, Written
 
 BOOKMARKS = Table("job_bookmarks", key=("run_id", "source_file"))
-STAMPED_FACT = replace(TRIPS_FACT, columns={**TRIPS_FACT.columns, "loaded_at": "timestamp_ntz"})
 
 _DELIVERY = ["source_file", "landed_at"]
 
@@ -74,19 +73,52 @@ def adopt_bookmarks(warehouse: Warehouse, bookmarks: DataFrame) -> None:
         draft.notes["run_id"] = stored.agg(F.zeroifnull(F.max("run_id"))).first()[0]
 
 
-def resume(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def _append_rides(
+    draft: Draft,
+    records: DataFrame,
+    deliveries: DataFrame,
+    weather: Lookup | None,
+    run_at: datetime | None = None,
+    months: list[str] | None = None,
+    loaded_elsewhere: DataFrame | None = None,
+) -> Written:
+    """Append the rides that the fact lacks, the dimension keys they bring, and the bookmarks of their deliveries."""
+    draft.create(*STAR_TABLES)
+    rides = unique_rides(records, *TRIP_FIELDS, "source_file")
+    if loaded_elsewhere is not None:
+        rides = without_keys(rides, loaded_elsewhere)
+    ids = Lookup(unique_rides(records, "ride_id").toDF("trip_id"))
+    with (
+        stored_keys(draft, TRIPS_FACT, ids) as stored,
+        staged(without_keys(rides, stored.toDF("ride_id")), "rides") as new,
+    ):
+        fact = build_fact(new, "source_file").withColumns({"loaded_at": instant(run_at)} if run_at else {})
+        writes = {
+            TRIPS_FACT: partial(draft.append, TRIPS_FACT, fact),
+            BOOKMARKS: partial(draft.append, BOOKMARKS, _next_bookmarks(draft, deliveries)),
+        }
+        return write_with_dimensions(draft, new, weather, writes, ids, months)[TRIPS_FACT]
+
+
+def resume(warehouse: Warehouse, records: DataFrame, weather: Lookup | None = None) -> DataFrame:
     """Append the rides that only pending deliveries hold, and return them with their ``source_file``.
 
     A ride that a finished delivery also holds counts as loaded by the run that finished it.
     """
     with warehouse.transaction() as draft:
         pending = Lookup(pending_deliveries(draft, records))
-        rides = unique_rides(pending.matching(records, _DELIVERY), *TRIP_FIELDS, "source_file")
         loaded = pending.not_matching(records.select("ride_id", *_DELIVERY), _DELIVERY).select("ride_id").distinct()
-        fact = build_fact(rides.join(loaded, "ride_id", "left_anti"), "source_file")
-        appended = draft.append(TRIPS_FACT, unstored(draft, TRIPS_FACT, fact))
-        draft.append(BOOKMARKS, _next_bookmarks(draft, pending.table))
-        return appended.read()
+        due = pending.matching(records, _DELIVERY)
+        return _append_rides(draft, due, pending.table, weather, loaded_elsewhere=loaded).read()
+
+
+def run_once(warehouse: Warehouse, records: DataFrame, weather: Lookup | None, run_at: datetime) -> None:
+    """Carry out one run over all deliveries that had landed by ``run_at`` and are still pending."""
+    landed = records.where(F.col("landed_at") <= instant(run_at))
+    with warehouse.transaction() as draft:
+        pending = Lookup(pending_deliveries(draft, landed), since=F.min("landed_at").cast("string"))
+        recent = landed.where(F.col("landed_at") >= instant(pending.measured["since"] or run_at))
+        _append_rides(draft, pending.matching(recent, _DELIVERY), pending.table, weather, run_at)
 
 
 def _due_runs(pending_records: DataFrame) -> list[_Run]:
@@ -101,23 +133,6 @@ def _due_runs(pending_records: DataFrame) -> list[_Run]:
     return sorted(_Run(*row) for row in runs.collect())
 
 
-def _load_run(draft: Draft, run: _Run, records: DataFrame, pending: Lookup, weather: Lookup) -> None:
-    """Append one run's new rides, the dimension keys they bring, and its bookmarks."""
-    # The range reaches the scan, which then skips the data of all other runs.
-    is_due = F.col("landed_at").between(instant(run.first_arrival), instant(run.run_at))
-    rides = unique_rides(pending.matching(records.where(is_due), _DELIVERY))
-    if draft.has_rows(TRIPS_FACT):
-        rides = rides.join(draft.read(TRIPS_FACT).selectExpr("trip_id AS ride_id"), "ride_id", "left_anti")
-
-    with staged(rides, "rides") as new_rides:
-        star = build_conformed_star(new_rides, weather)
-        star[TRIPS_FACT] = star[TRIPS_FACT].withColumn("loaded_at", instant(run.run_at))
-        # Users and bikes are keyed by ride, so they are as new as the rides and need no second look.
-        for table in (STATIONS_DIM, TIME_DIM, WEATHER_DIM):
-            star[table] = unstored(draft, table, star[table], run.months)
-        draft.append_together({**star, BOOKMARKS: _next_bookmarks(draft, pending.table.where(is_due))})
-
-
 def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, responses: DataFrame) -> list[datetime]:
     """Carry out, in order, each monthly run that has pending deliveries, and return those runs' times.
 
@@ -127,7 +142,7 @@ def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, responses: Da
     """
     if TRIPS_FACT not in warehouse.snapshot():
         with warehouse.transaction() as draft:
-            draft.create(*DIMENSIONS, STAMPED_FACT)
+            draft.create(*STAR_TABLES)
 
     pending = Lookup(pending_deliveries(warehouse.snapshot(), records), since=F.min("landed_at").cast("string"))
     if pending.is_empty:
@@ -137,6 +152,9 @@ def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, responses: Da
     runs = _due_runs(pending.matching(recent, _DELIVERY))
     weather = slot_weather(responses, {month for run in runs for month in run.months})
     for run in runs:
+        # The range reaches the scan, which then skips the data of all other runs.
+        is_due = F.col("landed_at").between(instant(run.first_arrival), instant(run.run_at))
+        due = pending.matching(records.where(is_due), _DELIVERY)
         with warehouse.transaction() as draft:
-            _load_run(draft, run, records, pending, weather)
+            _append_rides(draft, due, pending.table.where(is_due), weather, run.run_at, run.months)
     return [run.run_at for run in runs]

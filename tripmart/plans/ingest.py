@@ -11,8 +11,9 @@ from tripmart.operators.joins import Lookup
 from tripmart.schema import TRIP_FIELDS, Table
 from tripmart.sources.archives import DOWNLOAD, check_downloads, land_members, newest_intact
 from tripmart.sources.csv_files import read_trip_files
+from tripmart.sources.unzip import BLANK_TOP_PREFIX
 from tripmart.storage.files import Folder
-from tripmart.storage.warehouse import Warehouse
+from tripmart.storage.warehouse import Draft, Warehouse
 
 CHECKED_DOWNLOADS = Table("checked_downloads", key=DOWNLOAD)
 QUARANTINED_DOWNLOADS = Table("quarantined_downloads", key=DOWNLOAD)
@@ -28,6 +29,15 @@ def of_month(rows: DataFrame, month: str | None) -> DataFrame:
     return rows.where(F.col("archive_name").startswith(month))
 
 
+def check_new_downloads(draft: Draft, downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check the downloads that no earlier run has and quarantine the damaged. Returns them, and their ``damage``."""
+    if draft.has_rows(CHECKED_DOWNLOADS):
+        downloads = Lookup(draft.read(CHECKED_DOWNLOADS)).not_matching(downloads, DOWNLOAD)
+    checked = draft.append(CHECKED_DOWNLOADS, check_downloads(downloads)).read()
+    draft.append(QUARANTINED_DOWNLOADS, checked.where("damage IS NOT NULL"))
+    return downloads, checked
+
+
 class RawZone:
     """Landed CSV files under ``files``, and under ``ledger`` the tables that account for them.
 
@@ -51,21 +61,26 @@ class RawZone:
         """
         downloads = of_month(downloads, month)
         with self.ledger.transaction() as draft:
-            if draft.has_rows(CHECKED_DOWNLOADS):
-                downloads = Lookup(draft.read(CHECKED_DOWNLOADS)).not_matching(downloads, DOWNLOAD)
-            checked = draft.append(CHECKED_DOWNLOADS, check_downloads(downloads)).read()
-            draft.append(QUARANTINED_DOWNLOADS, checked.where("damage IS NOT NULL"))
-
+            downloads, _ = check_new_downloads(draft, downloads)
             current = Lookup(newest_intact(draft.read(CHECKED_DOWNLOADS)))
             members = land_members(current.matching(downloads, DOWNLOAD), self.files)
             if draft.has_rows(LANDED_MEMBERS):
                 members = members.unionByName(current.matching(draft.read(LANDED_MEMBERS), DOWNLOAD))
             return draft.replace(LANDED_MEMBERS, members).read()
 
+    def counts(self, month: str | None = None) -> dict[str, int]:
+        """The ``downloads`` checked so far, the ``damaged_downloads`` among them, and the current ``files``."""
+        ledger = self.ledger.snapshot()
+        entries = ledger.read(CHECKED_DOWNLOADS).unionByName(ledger.read(LANDED_MEMBERS), allowMissingColumns=True)
+        counted = of_month(entries, month).selectExpr(
+            "count_if(raw_file IS NULL) AS downloads", "count(damage) AS damaged_downloads", "count(raw_file) AS files"
+        )
+        return counted.first().asDict()
+
     def read_records(self, month: str | None = None) -> DataFrame:
         """The typed rows of the current members, with their ``archive_name``. A month opens only its folder."""
         members = of_month(self.ledger.read(LANDED_MEMBERS), month).select("raw_file", "archive_name")
         folder = f"{self.files}/{month or ''}"
         Folder(self.spark, folder).create()
-        records = read_trip_files(self.spark, folder, raw_file=F.col("_metadata.file_name"))
+        records = read_trip_files(self.spark, folder, BLANK_TOP_PREFIX, raw_file=F.col("_metadata.file_name"))
         return Lookup(members).join_to(records, ["raw_file"], "inner").select("archive_name", *TRIP_FIELDS)

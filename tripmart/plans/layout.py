@@ -8,32 +8,32 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import month_label, month_start
 from tripmart.schema import TIME_DIM, TRIPS_FACT, Table
 from tripmart.star.dimensions import build_conformed_times
+from tripmart.storage.bucketed_keys import keeping_every_key
 from tripmart.storage.warehouse import Snapshot, Warehouse
 
 
 def store_by_start_time(warehouse: Warehouse, fact: DataFrame) -> None:
     """Store the fact in sorted files that each cover their own range of start times, with its time dimension.
 
-    A month is a folder, and narrower filters skip files by their statistics. The ride's id extends the
-    range key, so a missing or very common start time is spread over many files like any other.
+    A day is a folder, and narrower filters skip files by their statistics.
     """
     with warehouse.transaction() as draft:
-        stored = draft.replace(TRIPS_FACT, fact.repartitionByRange("start_time_id", "trip_id")).read()
+        stored = draft.replace(TRIPS_FACT, fact).read()
         draft.replace(TIME_DIM, build_conformed_times(stored.selectExpr("start_time_id AS started_at"), ["start"]))
 
 
 def compact(warehouse: Warehouse, table: Table) -> list[str]:
-    """Rewrite the months of a divided table that several loads added to, and return them.
+    """Rewrite the periods of a divided table that several loads added to, and return them.
 
-    Each load's files are sorted, but they overlap in time, and late rides come in small ones. Afterwards
-    those months are laid out as by :func:`store_by_start_time`. No row changes.
+    The files of one load cover separate times, but those of different loads overlap, and late rides come in
+    small ones. No row changes.
     """
     stored = warehouse.snapshot()
-    months = sorted(month for month in stored.months(table) if len(stored.folders(table, [month])) > 1)
-    if months:
-        with warehouse.transaction() as draft:
-            draft.replace(table, draft.read(table, months).repartitionByRange(table.month_of, *table.key), months)
-    return months
+    periods = sorted(period for period in stored.periods(table) if len(stored.folders(table, [period])) > 1)
+    if periods:
+        with warehouse.transaction() as draft, keeping_every_key(draft, table):
+            draft.replace(table, draft.read(table, periods, table.lineage), periods)
+    return periods
 
 
 def save_bucketed_by_time(snapshot: Snapshot, folder: str, buckets: int, prefix: str = "bucketed_") -> None:

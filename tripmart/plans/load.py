@@ -6,16 +6,18 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_set
+from tripmart.operators.dedup import least_row
+from tripmart.operators.joins import Lookup
 from tripmart.plans.transform import read_output
 from tripmart.quality.constraints import broken_rules, check_layout, conform, rejection_reason
 from tripmart.schema import DIMENSIONS, STAR_TABLES, TRIPS_FACT, Table
 from tripmart.star.assemble import Star
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import one_row_per_new_key
+from tripmart.storage.merge import stored_keys, without_keys
 from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Snapshot, Warehouse
 from tripmart.storage.writing import side_by_side
@@ -49,7 +51,7 @@ class _Screened(NamedTuple):
 
 def quarantine_of(table: Table) -> Table:
     """Where the rows that loads have rejected for ``table`` are kept, each with a ``reason``."""
-    return Table(f"{table.name}_rejected")
+    return Table(f"{table.name}_rejected", columns={**table.spark_types, "reason": "string"})
 
 
 def _for_each(spark: SparkSession, step: Callable[[Table], Result], tables: Iterable[Table]) -> dict[Table, Result]:
@@ -78,18 +80,35 @@ def _set_aside(draft: Draft, table: Table, unfit: DataFrame) -> None:
 
 
 def _screen(draft: Draft, table: Table, offered: DataFrame) -> _Screened:
-    """Check an output's layout, quarantine its unfit rows, and work out which of the others are new."""
-    check_layout(table, offered)
-    judged = offered.withColumn("reason", rejection_reason(table))
-    measures = [F.count("*").alias("offered"), F.count("reason").alias("rejected")]
-    if table.key_decides_month and draft.has_rows(table):
-        measures.append(month_set(table.month_of).alias("months"))
-    observation = Observation()
-    _set_aside(draft, table, judged.observe(observation, *measures).where("reason IS NOT NULL"))
+    """Check an output's layout, quarantine its unfit rows, and work out which of the others are new.
 
-    seen = observation.get
-    new_rows = one_row_per_new_key(draft, table, judged.where("reason IS NULL").drop("reason"), seen.get("months"))
-    return _Screened(new_rows, seen["offered"], seen["rejected"])
+    One pass over the ids and names counts rows, rejections and repeated keys. Whole rows are then grouped only
+    if a key repeats, in which case its least row wins, and are not read at all if no key is new.
+    """
+    check_layout(table, offered)
+    key, judged = list(table.key), offered.withColumn("reason", rejection_reason(table))
+    measures = {
+        "offered": F.expr("zeroifnull(sum(offers))"),
+        "rejected": F.expr("zeroifnull(sum(rejected))"),
+        "fit_keys": F.expr("count_if(offers > rejected)"),
+        **({"months": month_set(table.month_of)} if table.key_decides_month else {}),
+    }
+    counted = judged.groupBy(key).agg(F.count("*").alias("offers"), F.count("reason").alias("rejected"))
+    keys = Lookup(counted, **measures)
+    seen = keys.measured
+    if seen["rejected"]:
+        _set_aside(draft, table, judged.where("reason IS NOT NULL"))
+
+    fit, new_keys = judged.where("reason IS NULL").drop("reason"), seen["fit_keys"]
+    if seen["offered"] - seen["rejected"] > seen["fit_keys"]:
+        fit = least_row(fit, key)
+    if draft.has_rows(table):
+        fit_keys = keys.narrowed(F.expr("offers > rejected"), key)
+        with stored_keys(draft, table, fit_keys, seen.get("months")) as stored:
+            shared = stored if fit_keys.is_small else fit_keys.table.join(stored, key, "left_semi")
+            taken = Lookup(shared.distinct(), keys=F.count("*"))
+        fit, new_keys = without_keys(fit, taken.hinted), new_keys - taken.measured["keys"]
+    return _Screened(fit if new_keys else None, seen["offered"], seen["rejected"])
 
 
 def load_star(warehouse: Warehouse, folder: str) -> dict[Table, LoadCounts]:
@@ -108,7 +127,7 @@ def load_star(warehouse: Warehouse, folder: str) -> dict[Table, LoadCounts]:
         return LoadCounts(offered, rejected, 0 if new_rows is None else draft.append(table, new_rows).row_count)
 
     with warehouse.transaction() as draft:
-        draft.create(*STAR_TABLES)
+        draft.create(*STAR_TABLES, *map(quarantine_of, STAR_TABLES))
         screened = _for_each(spark, screen, STAR_TABLES)
         return _dimensions_then_fact(spark, load)
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import in_month, latest_first, month_start
 from tripmart.functions.geo import is_valid_point
 from tripmart.operators.dedup import least_row
+from tripmart.operators.joins import Lookup
+from tripmart.plans.dimension_keys import write_with_dimensions
 from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT
 from tripmart.star.dimensions import station_sightings
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import merge, months_of
-from tripmart.storage.scratch import checkpoint
+from tripmart.storage.merge import merge, months_of, without_keys
+from tripmart.storage.scratch import checkpoint, staged
 from tripmart.storage.warehouse import Warehouse
 
 _DESCRIPTION = ["station_name", "latitude", "longitude"]
@@ -24,7 +28,7 @@ def _newest_description(stations: DataFrame, time: str, name: str) -> DataFrame:
 
 
 def merge_stations(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Bring the stored station table, whose rows carry a ``loaded_at``, to one current row per id.
+    """Bring the stored station table to one current row per id.
 
     A station takes the name and point of the latest trip that starts there and states both; otherwise it
     keeps its most recently loaded row. Returns the merged rows with the ``action`` taken for each.
@@ -43,8 +47,9 @@ def merge_stations(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     with warehouse.transaction() as draft:
+        draft.create(STATIONS_DIM)
         merged = checkpoint(
-            _newest_description(draft.read(STATIONS_DIM), "loaded_at", "stored")
+            _newest_description(draft.read(STATIONS_DIM, lineage=["loaded_at"]), "loaded_at", "stored")
             .join(_newest_description(reported, "started_at", "incoming"), "station_id", "full")
             .withColumn("action", action)
             .withColumn("current", F.when(F.col("action").isin("inserted", "updated"), incoming).otherwise(stored))
@@ -55,16 +60,19 @@ def merge_stations(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def _latest_version(rows: DataFrame, key: str) -> DataFrame:
-    """Per key the row with the greatest ``last_landed_at``, ties to the least, and the earliest arrival of any."""
+    """Per key the row with the greatest ``last_landed_at``, ties to the least, and the earliest arrival of any.
+
+    A row that another job stored has no arrival, and gives way to every row that has one.
+    """
     values = [name for name in rows.columns if name not in (key, "first_landed_at")]
     latest = rows.groupBy(key).agg(
-        F.min(F.struct(latest_first("last_landed_at"), *values)).alias("latest"),
+        F.min(F.struct(F.isnull("last_landed_at"), latest_first("last_landed_at"), *values)).alias("latest"),
         F.min("first_landed_at").alias("first_landed_at"),
     )
     return latest.select(key, "first_landed_at", "latest.*").select(rows.columns)
 
 
-def merge_corrections(warehouse: Warehouse, delivery: DataFrame) -> None:
+def merge_corrections(warehouse: Warehouse, delivery: DataFrame, weather: Lookup | None = None) -> None:
     """Merge raw records into the fact: new rides are added, and a later arrival replaces an earlier one.
 
     The fact remembers each ride's first and last arrival. Deliveries may therefore be merged in any
@@ -74,9 +82,10 @@ def merge_corrections(warehouse: Warehouse, delivery: DataFrame) -> None:
     versions = delivery.where("ride_id IS NOT NULL").select(
         *TRIP_FIELDS, arrival.alias("first_landed_at"), arrival.alias("last_landed_at")
     )
-    incoming = build_fact(_latest_version(versions, "ride_id"), "first_landed_at", "last_landed_at")
-    with warehouse.transaction() as draft:
-        merge(draft, TRIPS_FACT, incoming, lambda rows: _latest_version(rows, "trip_id"))
+    with warehouse.transaction() as draft, staged(_latest_version(versions, "ride_id"), "rides") as rides:
+        incoming = build_fact(rides, "first_landed_at", "last_landed_at")
+        fold_in = partial(merge, draft, TRIPS_FACT, incoming, partial(_latest_version, key="trip_id"))
+        write_with_dimensions(draft, rides, weather, {TRIPS_FACT: fold_in})
 
 
 def merge_monthly_deliveries(warehouse: Warehouse, records: DataFrame) -> None:
@@ -86,13 +95,28 @@ def merge_monthly_deliveries(warehouse: Warehouse, records: DataFrame) -> None:
         merge_corrections(warehouse, delivery)
 
 
-def rebuild_fact(warehouse: Warehouse, records: DataFrame, month: str | None = None) -> None:
+def rebuild_fact(
+    warehouse: Warehouse,
+    records: DataFrame,
+    month: str | None = None,
+    weather: Lookup | None = None,
+    skip_stored_elsewhere: bool = False,
+) -> None:
     """Replace one start month of the fact, as ``yyyy-MM`` or ``Unknown``, or without one all of it.
 
-    Rides are deduplicated within their start month, so a month can be built without reading the others.
+    Rides are deduplicated within their start month, so a month can be built without reading the others, and
+    a ride whose start was corrected may be in two. With ``skip_stored_elsewhere``, the other months' ids are
+    read, and a ride that one of them holds is left out.
     """
-    if month is not None:
+    months = [month] if month else None
+    if month:
         records = records.where(in_month("started_at", month))
     keyed = records.where("ride_id IS NOT NULL").select(month_start("started_at").alias("month"), *TRIP_FIELDS)
+    rebuilt, ids = least_row(keyed, ["ride_id", "month"]), Lookup(keyed.select("ride_id").distinct())
     with warehouse.transaction() as draft:
-        draft.replace(TRIPS_FACT, build_fact(least_row(keyed, ["ride_id", "month"])), [month] if month else None)
+        if skip_stored_elsewhere and draft.has_rows(TRIPS_FACT):
+            others = draft.read(TRIPS_FACT, draft.periods(TRIPS_FACT) - draft.periods(TRIPS_FACT, months))
+            rebuilt = without_keys(rebuilt, others.selectExpr("trip_id AS ride_id").join(ids.hinted, "ride_id"))
+        with staged(rebuilt, "rides") as versions:
+            swap = partial(draft.replace, TRIPS_FACT, build_fact(versions), months)
+            write_with_dimensions(draft, versions, weather, {TRIPS_FACT: swap}, ids, ids_repeat=not month)

@@ -5,16 +5,19 @@ Each writes under ``output``, by default a new folder in the shared scratch spac
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import instant, month_label
 from tripmart.operators.literals import small_table
-from tripmart.plans import incremental, layout, maintenance
+from tripmart.plans import incremental, layout, maintenance, republished
 from tripmart.plans.end_to_end import run_all_stages
 from tripmart.plans.ingest import RawZone
 from tripmart.plans.load import conform_trips, load_star
 from tripmart.plans.transform import read_output, transform
+from tripmart.plans.upkeep import run_upkeep
 from tripmart.reports.durations import mean_minutes
 from tripmart.schema import STATIONS_DIM, TIME_DIM, TRIP_FIELDS, TRIPS_FACT
 from tripmart.sources.csv_files import export_to_scratch, read_trip_files
@@ -105,7 +108,7 @@ def incremental_monthly_load(spark: SparkSession, data_dir: str, output: str | N
     warehouse = Warehouse.at(spark, output)
     records, responses = (read_table(spark, data_dir, name) for name in ("trip_records", "weather_responses"))
     incremental.run_monthly_schedule(warehouse, records, responses)
-    return warehouse.read(TRIPS_FACT)
+    return warehouse.read(TRIPS_FACT, lineage=["loaded_at"])
 
 
 def resume_from_bookmarks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,7 +142,7 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str, output: str | No
     """
     warehouse = Warehouse.at(spark, output)
     maintenance.merge_monthly_deliveries(warehouse, read_table(spark, data_dir, "trip_records"))
-    return warehouse.read(TRIPS_FACT)
+    return warehouse.read(TRIPS_FACT, lineage=["first_landed_at", "last_landed_at"])
 
 
 def backfill_fact_month(
@@ -158,6 +161,34 @@ def backfill_fact_month(
     return warehouse.read(TRIPS_FACT).withColumn("start_month", month_label("start_time_id"))
 
 
+def maintain_one_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_days: str = "2024-02-01,2024-03-01,2024-04-01",
+    backfill_month: str = "2024-01",
+) -> DataFrame:
+    """Take one warehouse through loads, a backfill, corrections and the station merge, measuring it after each.
+
+    A load at noon on each of ``run_days`` adds the rides of the files that are new by then. The result has the
+    rides, their seconds and the rides with a missing dimension row, per step and start month.
+    """
+    records, responses = (read_table(spark, data_dir, name) for name in ("trip_records", "weather_responses"))
+    runs = [datetime.fromisoformat(f"{day} 12:00") for day in run_days.split(",")]
+    return run_upkeep(Warehouse.at(spark, output), records, responses, runs, backfill_month)
+
+
+def sync_republished_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Follow the archives' revisions, deletions included, and say of every ride ever published whether it remains.
+
+    Loads only add rides and corrections only change them. This also removes those that the publisher withdrew.
+    """
+    warehouse = Warehouse.at(spark, output)
+    republished.sync_month_by_month(warehouse, read_table(spark, data_dir, "trip_archives"))
+    rides = republished.rides_ever_published(warehouse.snapshot())
+    return rides.select("trip_id", "withdrawn", "download_id", "start_time_id", "end_time_id", "user_type")
+
+
 def fact_time_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fact in start-time order and summarise the stored months.
 

@@ -91,3 +91,25 @@ SELECT {month_of('started_at')} AS start_month, count(*) AS trips, count(DISTINC
        count(*) FILTER (isodow(started_at) >= 6) AS weekend_trips
 FROM rides GROUP BY 1
 """
+
+_IN_JANUARY = f"{month_of('started_at')} = '2024-01'"
+
+FACT_HEALTH_PER_STEP = f"""
+WITH fit AS (
+    SELECT *, 1 + (landed_at > '2024-02-01 12:00')::INTEGER + (landed_at > '2024-03-01 12:00')::INTEGER
+                + (landed_at > '2024-04-01 12:00')::INTEGER AS run
+    FROM trip_records
+    WHERE ride_id IS NOT NULL AND greatest(length(ride_id), length(start_station_id), length(end_station_id),
+                                           length(start_station_name), length(end_station_name)) <= 255),
+loaded AS ({least_rows('fit', 'run <= 3', prefer='run')}),
+others AS (SELECT * FROM loaded WHERE NOT {_IN_JANUARY}),
+rebuilt AS ({least_rows('fit', f'{_IN_JANUARY} AND ride_id NOT IN (SELECT ride_id FROM others)')}),
+steps AS (
+    SELECT unnest(range(run, 4)) AS step, * FROM loaded
+    UNION ALL SELECT 4, * FROM others
+    UNION ALL SELECT 4, * FROM rebuilt
+    UNION ALL SELECT unnest([5, 6]), * FROM ({least_rows('fit', prefer='landed_at DESC')}))
+SELECT step::INTEGER AS step, {month_of('started_at')} AS start_month, count(*) AS trips,
+       coalesce(sum(try_cast({DURATION} AS INTEGER)), 0)::BIGINT AS total_seconds, 0::BIGINT AS orphan_trips
+FROM steps GROUP BY ALL
+"""

@@ -2,41 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_set
-from tripmart.schema import STAR_TABLES, WEATHER_DIM, Table
+from tripmart.schema import STAR_TABLES, TRIPS_FACT, WEATHER_DIM, Table
 from tripmart.star.assemble import build_conformed_star, build_star
-from tripmart.star.clean import unique_rides, unique_trips
+from tripmart.star.clean import needs_filling, unique_trips
 from tripmart.star.weather import build_weather, slot_weather
 from tripmart.storage.scratch import staged
-from tripmart.storage.writing import side_by_side, write_parquet
+from tripmart.storage.writing import PERIOD, side_by_side, write_parquet
+
+_MONTHLY_FACT = replace(TRIPS_FACT, daily=False)
 
 
 def transform(records: DataFrame, responses: DataFrame, folder: str, conformed: bool = False) -> dict[str, int]:
-    """Write the five dimensions and the fact to ``folder/<table>``, replacing an earlier run's.
+    """Write the five dimensions and the fact, by start month, to ``folder/<table>``, replacing an earlier run's.
 
     Trips are deduplicated once and staged, so all outputs stem from the same surviving rows and the raw
     input is read a single time. Of the weather ``responses``, only the months in which trips start are
-    parsed, while the other five tables are being written. Returns the rows written per table.
+    parsed, while the other five tables are being written.
 
-    With ``conformed``, the dimensions have one row per key and cover the ends of rides as well.
+    Returns what was counted on the way: the ``raw`` rows, the ``deduplicated`` trips, those that had a value
+    ``filled``, and the rows of each table. With ``conformed``, the dimensions have one row per key and cover
+    the ends of rides as well.
     """
 
     def write(table: Table) -> int:
         if table == WEATHER_DIM:
-            rows = build_weather(trips, slot_weather(responses, seen.get["months"]))
+            rows = build_weather(trips, slot_weather(responses, seen["months"]))
         else:
             rows = star[table]
-        return write_parquet(rows, f"{folder}/{table.name}", mode="overwrite")
+        # A divided folder without rows would hold no file, and so no schema.
+        layout = _MONTHLY_FACT if table == TRIPS_FACT and seen["rides"] else None
+        return write_parquet(rows, f"{folder}/{table.name}", layout, mode="overwrite")
 
-    deduplicate, build = (unique_rides, build_conformed_star) if conformed else (unique_trips, build_star)
-    seen = Observation()
-    with staged(deduplicate(records).observe(seen, month_set("started_at").alias("months")), "trips") as trips:
-        star = build(trips, weather=None)
-        return {table.name: rows for table, rows in side_by_side(records.sparkSession, write, STAR_TABLES).items()}
+    read, kept = Observation(), Observation()
+    unique = unique_trips(records.observe(read, F.count("*").alias("raw"))).observe(
+        kept,
+        F.count("*").alias("deduplicated"),
+        F.count_if(needs_filling()).alias("filled"),
+        F.count("ride_id").alias("rides"),
+        month_set("started_at").alias("months"),
+    )
+    with staged(unique, "trips") as trips:
+        seen = kept.get
+        trips = trips.where("ride_id IS NOT NULL") if conformed else trips
+        star = (build_conformed_star if conformed else build_star)(trips, weather=None)
+        written = side_by_side(records.sparkSession, write, STAR_TABLES)
+    # Spark drops a stage that turns out empty from its plan, and what was observed in it too.
+    counts = {"raw": read.get["raw"] if seen["deduplicated"] else 0}
+    counts |= {name: seen[name] for name in ("deduplicated", "filled")}
+    return counts | {table.name: rows for table, rows in written.items()}
 
 
-def read_output(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """One output of :func:`transform`, with the schema found in its files."""
-    return spark.read.parquet(f"{folder}/{table.name}")
+def read_output(spark: SparkSession, folder: str, table: Table, month: str | None = None) -> DataFrame:
+    """One output of :func:`transform`, with the schema found in its files.
+
+    With ``month`` as ``yyyy-MM`` or ``Unknown``, only that start month of the fact is opened.
+    """
+    rows = spark.read.parquet(f"{folder}/{table.name}")
+    if month and PERIOD in rows.columns:
+        rows = rows.where(F.col(PERIOD) == month)
+    return rows.drop(PERIOD)

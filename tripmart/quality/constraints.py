@@ -32,19 +32,21 @@ def rejection_reason(table: Table) -> Column:
     return first_that_holds({"null_key": any_of(map(F.isnull, table.key)), **too_long})
 
 
-def broken_rules() -> Column:
-    """The names of all warehouse constraints that a raw trip breaks."""
+def unfit_for_keys() -> dict[str, Column]:
+    """By name, the conditions under which a raw trip's id is missing or one of its ids or names is too long."""
 
     def too_long(station_column: str) -> Column:
         limit = STATIONS_DIM.max_lengths[station_column]
         return any_of(F.length(f"{side}_{station_column}") > limit for side in SIDES)
 
-    return all_that_hold(
-        {
-            "null_key": F.isnull("ride_id"),
-            "long_ride_id": F.length("ride_id") > TRIPS_FACT.max_lengths["trip_id"],
-            "long_station_id": too_long("station_id"),
-            "long_station_name": too_long("station_name"),
-            "duration_overflow": ~duration_seconds().between(-(2**31), 2**31 - 1),
-        }
-    )
+    return {
+        "null_key": F.isnull("ride_id"),
+        "long_ride_id": F.length("ride_id") > TRIPS_FACT.max_lengths["trip_id"],
+        "long_station_id": too_long("station_id"),
+        "long_station_name": too_long("station_name"),
+    }
+
+
+def broken_rules() -> Column:
+    """The names of all warehouse constraints that a raw trip breaks."""
+    return all_that_hold({**unfit_for_keys(), "duration_overflow": ~duration_seconds().between(-(2**31), 2**31 - 1)})

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import DAY, HOUR, MINUTE, epoch_seconds, gap_micros, seconds
-from tripmart.functions.rules import all_that_hold, any_of
+from tripmart.functions.rules import all_that_hold
 from tripmart.functions.trips import ROUTE, TIMES, duration_seconds, has_valid_point, measured_distance_km
 from tripmart.operators.joins import Lookup, skew_safe_join
 from tripmart.schema import SIDES, TRIP_FIELDS
-from tripmart.star.clean import FILL_VALUES, fill_missing, unique_trips
+from tripmart.star.clean import FILL_VALUES, fill_missing, needs_filling, unique_trips
 from tripmart.star.dimensions import station_columns
 
 MAX_SPEED_KMH = 50
@@ -65,7 +65,7 @@ def missing_values(records: DataFrame) -> DataFrame:
 def rows_per_stage(records: DataFrame) -> DataFrame:
     """The rows that the transform reads, keeps, repairs and writes, counted without building its outputs."""
     trips = unique_trips(records, "started_at", *FILL_VALUES)
-    marked = trips.withColumn("is_repaired", any_of(F.isnull(name) | _is_nan(name) for name in FILL_VALUES))
+    marked = trips.withColumn("is_repaired", needs_filling())
     every, start_times = F.count("*"), F.count_distinct("started_at")
     counts = {
         "deduplicated": every,

@@ -44,14 +44,19 @@ class Table:
         name: Its name in a warehouse.
         key: The columns that identify a row.
         month_of: A date or time column. If set, the table is divided by that column's month and
-            each file is sorted by it.
+            each file holds its own sorted range of it.
         columns: Declared names and SQL types, in order, for tables whose layout is fixed.
+        daily: Whether months are divided further into days, so that a changed row costs only its day.
+        lineage: Further columns in which jobs note where a row came from. A job fills those that it knows,
+            and readers see them only if they ask.
     """
 
     name: str
     key: tuple[str, ...] = ()
     month_of: str | None = None
     columns: dict[str, str] = field(default_factory=dict, hash=False)
+    daily: bool = False
+    lineage: dict[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def key_decides_month(self) -> bool:
@@ -79,6 +84,7 @@ STATIONS_DIM = Table(
         "latitude": "double",
         "longitude": "double",
     },
+    lineage={"loaded_at": "timestamp_ntz"},
 )
 USERS_DIM = Table(
     "users_dim",
@@ -136,6 +142,14 @@ TRIPS_FACT = Table(
         "trip_distance_km": "double",
         "user_type": "varchar(50)",
     },
+    daily=True,
+    lineage={
+        "loaded_at": "timestamp_ntz",
+        "source_file": "string",
+        "download_id": "bigint",
+        "first_landed_at": "timestamp_ntz",
+        "last_landed_at": "timestamp_ntz",
+    },
 )
 
 DIMENSIONS = (STATIONS_DIM, USERS_DIM, TIME_DIM, BIKES_DIM, WEATHER_DIM)

@@ -42,5 +42,7 @@ def local_session(cores: int | None = None, memory: str = "8g", settings: dict[s
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # A local disk lists a few years of daily folders sooner than a job to list them can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})

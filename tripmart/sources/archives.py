@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.csv_fields import is_blank, split_fields, trip_field_texts, typed_trip_columns
 from tripmart.sources import unzip
-from tripmart.sources.csv_files import HEADER
 from tripmart.storage.files import Folder
 
 # The helpers travel with the tasks, so executors need no installed copy of this package.
@@ -98,9 +97,9 @@ def archive_fields(downloads: DataFrame) -> DataFrame:
     return lines.where(~is_blank("line")).select(*DOWNLOAD, split_fields("line").alias("fields"))
 
 
-def archive_trips(downloads: DataFrame) -> DataFrame:
-    """Typed trip rows straight from intact downloads, without landing any file."""
-    return archive_fields(downloads).select("archive_name", *typed_trip_columns(trip_field_texts("fields")))
+def archive_trips(downloads: DataFrame, *keep: str) -> DataFrame:
+    """Typed trip rows straight from intact downloads, without landing any file, after the columns to ``keep``."""
+    return archive_fields(downloads).select("archive_name", *keep, *typed_trip_columns(trip_field_texts("fields")))
 
 
 def land_members(downloads: DataFrame, folder: str) -> DataFrame:
@@ -112,7 +111,7 @@ def land_members(downloads: DataFrame, folder: str) -> DataFrame:
 
     def land(name: str, number: int, archive: unzip.Archive) -> Iterable[tuple]:
         month = name[:6] if name[:6].isdecimal() else "undated"
-        return unzip.land_members(archive, f"{number}\0{name}", f"{uri}/{month}", HEADER.encode())
+        return unzip.land_members(archive, f"{number}\0{name}", f"{uri}/{month}")
 
     described = "member_name string, size_bytes bigint, line_count bigint, sha256 string, raw_file string"
     return _unpack(downloads, land, described)

@@ -5,56 +5,79 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv_fields import is_blank, typed_trip_columns
+from tripmart.functions.csv_fields import split_fields, trip_field_texts, typed_trip_columns
 from tripmart.operators.joins import Lookup
-from tripmart.schema import TRIP_FIELDS, ddl
+from tripmart.schema import TRIP_FIELDS
 from tripmart.storage.files import Folder
 from tripmart.storage.scratch import new_folder
 
 HEADER = ",".join(TRIP_FIELDS)
 
-# Fields are read as text and typed afterwards, since the reader's own conversions accept other layouts.
-_TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_FIELDS, "string"))
-_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
+# Spark's CSV reader only cuts a file into lines here, and skips its header and blank lines. The separator cannot
+# occur within a line, so each comes whole and is split by the same rules as the lines of tables and archives.
+_OPTIONS = {"header": "true", "lineSep": "\n", "sep": "\x01\n", "quote": "", "recursiveFileLookup": "true"}
 
+# What that reader takes for a blank line, after the byte order mark that it drops from a file's start.
+_BLANK_TO_THE_READER = r"\A\x{FEFF}?[\x00-\x20]*+\z"
 
-def _typed(text_rows: DataFrame, origin: dict[str, Column]) -> DataFrame:
+
+def _typed(lines: DataFrame, origin: dict[str, Column]) -> DataFrame:
     described = [column.alias(name) for name, column in origin.items()]
-    return text_rows.select(*described, *typed_trip_columns([text_rows[name] for name in TRIP_FIELDS]))
+    line = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
+    # Filters cannot move below a generator, so they do not each repeat the splitting.
+    split = lines.select(*described, line.alias("line")).withColumn("fields", F.explode(F.array(split_fields("line"))))
+    return split.select(*origin, *typed_trip_columns(trip_field_texts("fields")))
 
 
-def read_trip_files(spark: SparkSession, path: str, /, **origin: Column) -> DataFrame:
-    """Typed trip rows from a folder, file or glob of CSV files.
+def read_trip_files(spark: SparkSession, path: str, blank_top: str = "", /, **origin: Column) -> DataFrame:
+    """Typed trip rows from a folder, file or glob of CSV files, whose lines end in LF or CRLF.
 
     Each file's header and blank lines are skipped. A field that is missing, empty or unparsable becomes
     null, and no line fails the read. ``origin`` adds leading columns computed from the reader's
     ``_metadata``, such as ``file_name=F.col("_metadata.file_name")``.
+
+    The header is the first line that is not blank. Files whose names start with the letter ``blank_top`` are
+    known to have a blank line in its place, and lose no other.
     """
-    return _typed(spark.read.schema(_TEXT_SCHEMA).options(**_OPTIONS).csv(path), origin)
 
+    def read(**options: str) -> DataFrame:
+        return _typed(spark.read.schema("line string").options(**_OPTIONS | options).csv(path), origin)
+
+    if not blank_top:
+        return read()
+    return read(pathGlobFilter=f"[!{blank_top}]*").union(read(pathGlobFilter=f"{blank_top}*", header="false"))
 
-def stream_trip_files(spark: SparkSession, path: str, /, **origin: Column) -> DataFrame:
-    """Like :func:`read_trip_files`, as a stream that takes each file once."""
-    return _typed(spark.readStream.schema(_TEXT_SCHEMA).options(**_OPTIONS).csv(path), origin)
+
+def stream_trip_files(spark: SparkSession, path: str, batch_bytes: int | None = None, /, **origin: Column) -> DataFrame:
+    """Like :func:`read_trip_files`, as a stream that takes each file once, oldest first.
+
+    A batch takes files of about ``batch_bytes`` together, or without that all that have arrived.
+    """
+    options = _OPTIONS | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+    return _typed(spark.readStream.schema("line string").options(**options).csv(path), origin)
 
 
 def export_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) -> None:
     """Write a table of landed lines out as CSV files, leaving out those that the folder already holds.
 
     A long file is written in pieces by several tasks. Each piece opens with a header line, so that a
-    reader skips exactly line 1 of the original. The path of a piece carries its file's name and arrival;
-    see :func:`exported_file_name` and :func:`exported_landed_at`.
+    reader skips exactly line 1 of the original. The path of a piece carries a hash of its file's name, which
+    may be of any length, and its arrival; see :func:`read_exported_files` and :func:`exported_landed_at`.
     """
     spark = lines.sparkSession
-    piece = (F.col("file_name"), F.col("landed_at"), F.floor(F.col("line_no") / lines_per_piece))
-    lines = lines.select(F.concat_ws("~", *map(_for_path, piece)).alias("origin"), "line_no", "line_text")
+    arrival = F.translate(F.col("landed_at").cast("string"), " :", "T_")
+    piece = (_file_key(), arrival, F.floor(F.col("line_no") / lines_per_piece))
+    lines = lines.select(F.concat_ws("~", *piece).alias("origin"), "line_no", "line_text")
     if Folder(spark, folder).exists():
         present = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         lines = Lookup(present.select(_origin("path").alias("origin"))).not_matching(lines, ["origin"])
 
     opens_piece = F.row_number().over(Window.partitionBy("origin").orderBy("line_no")) == 1
-    lacks_header = (F.col("line_no") > 1) | is_blank("line_text")
-    text = F.concat(F.when(opens_piece & lacks_header, HEADER + "\n").otherwise(""), "line_text")
+    text = (
+        F.when(opens_piece & (F.col("line_no") > 1), F.concat(F.lit(HEADER + "\n"), "line_text"))
+        .when(opens_piece & F.col("line_text").rlike(_BLANK_TO_THE_READER), HEADER)
+        .otherwise(F.col("line_text"))
+    )
     (
         lines.select("origin", "line_no", text.alias("text"))
         .sortWithinPartitions("origin", "line_no")
@@ -72,26 +95,25 @@ def export_to_scratch(lines: DataFrame) -> str:
     return folder
 
 
-def _for_path(value: Column) -> Column:
-    """The value URL-encoded with "!" for "%", so that neither the writer nor the reader escapes it again."""
-    encoded = F.replace(F.url_encode(value.cast("string")), F.lit("*"), F.lit("%2A"))
-    return F.replace(encoded, F.lit("%"), F.lit("!"))
+def read_exported_files(lines: DataFrame, folder: str) -> DataFrame:
+    """The typed rows of an export of ``lines``, after the ``file_name`` that each was landed in."""
+    names = Lookup(lines.select("file_name").distinct().withColumn("file_key", _file_key()))
+    rows = read_trip_files(lines.sparkSession, folder, file_key=_exported_part(1))
+    return names.join_to(rows, ["file_key"]).select("file_name", *TRIP_FIELDS)
 
 
-def _origin(path: str) -> Column:
-    return F.substring_index(F.substring_index(path, "/origin=", -1), "/", 1)
+def exported_landed_at() -> Column:
+    """For rows read from an export: when they were landed."""
+    return F.translate(_exported_part(2), "_", ":").cast("timestamp_ntz")
 
 
-def _exported_part(position: int) -> Column:
-    part = F.substring_index(F.substring_index(_origin("_metadata.file_path"), "~", position), "~", -1)
-    return F.url_decode(F.replace(part, F.lit("!"), F.lit("%")))
+def _file_key() -> Column:
+    return F.sha2("file_name", 224)
 
 
-def exported_file_name() -> Column:
-    """For rows read from an export: the name of the file that they were landed in."""
-    return _exported_part(1)
+def _origin(path: str) -> Column:
+    return F.substring_index(F.substring_index(path, "/origin=", -1), "/", 1)
 
 
-def exported_landed_at() -> Column:
-    """For rows read from an export: when they were landed."""
-    return _exported_part(2).cast("timestamp_ntz")
+def _exported_part(position: int) -> Column:
+    return F.substring_index(F.substring_index(_origin("_metadata.file_path"), "~", position), "~", -1)

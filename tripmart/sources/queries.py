@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.joins import Lookup
 from tripmart.sources.archives import DOWNLOAD, archive_trips, check_downloads, newest_intact
-from tripmart.sources.csv_files import export_to_scratch, exported_file_name, read_trip_files
+from tripmart.sources.csv_files import export_to_scratch, read_exported_files
 from tripmart.sources.tables import read_table
 
 
@@ -16,8 +16,8 @@ def read_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are restored to a folder of CSV files and read as the transform reads them: fields bind by
     position, and one that is missing or unparsable becomes null, so a bad line never stops a run.
     """
-    folder = export_to_scratch(read_table(spark, data_dir, "trip_csv_lines"))
-    return read_trip_files(spark, folder, file_name=exported_file_name())
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    return read_exported_files(lines, export_to_scratch(lines))
 
 
 def scan_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:

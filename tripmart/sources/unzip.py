@@ -18,6 +18,10 @@ from pyarrow import fs
 
 _CHUNK_BYTES = 2**20
 
+# A landed file's name starts with this letter, which no other name does, if its first line is blank.
+BLANK_TOP_PREFIX = "n"
+_BLANK_TOP = re.compile(rb"(\xef\xbb\xbf)?[\x00-\x20]*?(\n|\Z)")
+
 # What the standard library raises for an archive that is cut off, garbled, encrypted or oddly compressed.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -109,11 +113,11 @@ def data_blocks(archive: Archive) -> Iterator[str]:
     for _, content in archive.trip_members():
         content.readline()
         while block := content.read(_CHUNK_BYTES) + content.readline():
-            yield block.replace(b"\r\n", b"\n").decode(errors="replace")
+            yield block.replace(b"\r\n", b"\n").removesuffix(b"\r").decode(errors="replace")
 
 
-def land_members(archive: Archive, identity: str, uri: str, header: bytes) -> Iterator[tuple[str, int, int, str, str]]:
-    """Write each trip member to the folder at ``uri``; yield its path, bytes, lines, SHA-256 and file name.
+def land_members(archive: Archive, identity: str, uri: str) -> Iterator[tuple[str, int, int, str, str]]:
+    """Write each trip member unchanged to the folder at ``uri``; yield its path, bytes, lines, SHA-256 and file name.
 
     The file name follows from ``identity`` and the member's path alone, and a file appears only when it
     is complete. So a repeated task lands nothing twice, and no member path can lead out of the folder.
@@ -126,9 +130,8 @@ def land_members(archive: Archive, identity: str, uri: str, header: bytes) -> It
         digest, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
         with system.open_output_stream(unfinished) as target:
             while chunk := content.read(_CHUNK_BYTES):
-                # Spark skips the first line that is not blank. Fill a blank one, or a ride would be lost.
-                if size == 0 and not chunk.partition(b"\n")[0].removeprefix(b"\xef\xbb\xbf").strip():
-                    target.write(header)
+                if size == 0 and _BLANK_TOP.match(chunk):
+                    file_name = BLANK_TOP_PREFIX + file_name
                 target.write(chunk)
                 digest.update(chunk)
                 size += len(chunk)

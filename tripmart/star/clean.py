@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.functions.clock import calendar_parts
+from tripmart.functions.rules import any_of
 from tripmart.functions.trips import distance_km, duration_seconds, measured_distance_km, user_type
 from tripmart.operators.dedup import least_row
 from tripmart.schema import SIDES, TRIP_FIELDS, UNKNOWN
@@ -47,6 +49,12 @@ def read_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return unique_rides(read_table(spark, data_dir, "trip_records"), *columns)
 
 
+def needs_filling() -> Column:
+    """Whether :func:`fill_missing` changes a trip."""
+    not_numbers = (F.isnan(name) for name, value in FILL_VALUES.items() if isinstance(value, float))
+    return any_of([*map(F.isnull, FILL_VALUES), *not_numbers])
+
+
 def fill_missing(trips: DataFrame) -> DataFrame:
     """Fill the station and coordinate columns that are present.
 

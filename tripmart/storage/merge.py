@@ -1,18 +1,20 @@
-"""Keyed changes to warehouse tables: insert what is new, or fold new rows into stored ones."""
+"""Keyed changes to warehouse tables: insert what is new, replace rows, or fold new rows into stored ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_label, month_set, month_start
-from tripmart.operators.dedup import least_row
+from tripmart.functions.clock import month_label, month_start
 from tripmart.operators.joins import Lookup
 from tripmart.schema import Table
+from tripmart.storage.bucketed_keys import bucketed_keys, keeping_every_key
 from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Snapshot, Written
+from tripmart.storage.writing import period_of
 
 
 def months_of(rows: DataFrame, time: str) -> set[str]:
@@ -21,81 +23,73 @@ def months_of(rows: DataFrame, time: str) -> set[str]:
     return {label for (label,) in months.select(month_label("month")).collect()}
 
 
-def _stored_keys(snapshot: Snapshot, table: Table, months: Collection[str] | None) -> DataFrame:
-    return snapshot.read(table, months if table.key_decides_month else None).select(*table.key)
+@contextmanager
+def stored_keys(
+    draft: Draft, table: Table, offered: Lookup, months: Collection[str] | None = None
+) -> Iterator[DataFrame]:
+    """Keys that the table has, among them all that are ``offered``, for joins that finish within the block.
 
-
-def unstored(snapshot: Snapshot, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
-    """The rows of a bulk load whose key the table lacks. ``rows`` must hold each key once.
-
-    Only the stored key columns are read. If the key decides the month, they are read only from ``months``,
-    which must then cover all rows.
+    No join with them shuffles the table's history. A few offered keys are broadcast to its scan, and many meet a
+    bucketed copy of its keys. If the key decides the month, only ``months`` are read, which must cover the offer.
     """
-    if not snapshot.has_rows(table):
-        return rows
-    return rows.join(_stored_keys(snapshot, table, months), list(table.key), "left_anti").select(rows.columns)
-
+    stored = draft.read(table, months if table.key_decides_month else None).select(*table.key)
+    if offered.is_small:
+        yield F.broadcast(offered.matching(stored, table.key))
+    elif table.key_decides_month or not draft.has_rows(table):
+        yield stored
+    else:
+        with bucketed_keys(draft, table) as keys:
+            yield keys
 
-def one_row_per_new_key(
-    snapshot: Snapshot, table: Table, rows: DataFrame, months: Collection[str] | None = None
-) -> DataFrame | None:
-    """Like :func:`unstored`, for rows in files that may repeat a key: its least row wins. None if no key is new.
 
-    The keys alone are counted first. Whole rows are then shuffled only if that count shows a need: a load
-    of distinct keys that meets few or no stored ones is copied straight through.
-    """
-    key = list(table.key)
-    keys = rows.select(*key, F.lit(False).alias("is_stored"))
-    if snapshot.has_rows(table):
-        keys = keys.union(_stored_keys(snapshot, table, months).withColumn("is_stored", F.lit(True)))
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, which hold each key once, that have none of ``keys``."""
+    return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
 
-    is_stored, offers = F.col("is_stored"), F.col("offers")
-    found = Observation()
-    counted = (
-        keys.groupBy(key)
-        .agg(F.count_if(~is_stored).alias("offers"), F.bool_or(is_stored).alias("is_stored"))
-        .observe(found, F.max(F.when(~is_stored, offers)).alias("most_offers"))
-    )
-    taken = Lookup(counted.where(is_stored & (offers > 0)).select(key))
 
-    if found.get["most_offers"] is None:
-        return None
-    unique = least_row(rows, key) if found.get["most_offers"] > 1 else rows
-    return unique if taken.is_empty else unique.join(taken.hinted, key, "left_anti").select(rows.columns)
+def append_new(draft: Draft, table: Table, rows: DataFrame) -> Written:
+    """Append the rows of a batch, small or large, whose key the table lacks. ``rows`` must hold each key once."""
+    if not draft.has_rows(table):
+        return draft.append(table, rows)
+    with staged(rows, "incoming") as incoming:
+        measures = {"periods": F.collect_set(period_of(table))} if table.key_decides_month else {}
+        offered = Lookup(incoming.select(*table.key), **measures)
+        with stored_keys(draft, table, offered, offered.measured.get("periods")) as stored:
+            return draft.append(table, without_keys(incoming, stored))
 
 
-def _collisions(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFrame:
-    """The stored rows that share a key with staged ones.
+def _shared_keys(snapshot: Snapshot, table: Table, incoming: DataFrame) -> Lookup:
+    """The keys that a table shares with staged rows. For a divided one, the ``periods`` that hold them are measured.
 
     Spark knows the size of staged rows. It broadcasts a small batch's keys, so the table is not shuffled.
     """
     months = months_of(incoming, table.month_of) if table.key_decides_month else None
-    return snapshot.read(table, months).join(incoming, list(table.key), "left_semi")
-
-
-def _shared_keys(snapshot: Snapshot, table: Table, incoming: DataFrame) -> Lookup:
-    """The keys that a divided table shares with staged rows, with the ``months`` that hold them measured."""
-    located = _collisions(snapshot, table, incoming).select(*dict.fromkeys([*table.key, table.month_of]))
-    return Lookup(located, months=month_set(table.month_of))
+    shared = snapshot.read(table, months).join(incoming, list(table.key), "left_semi")
+    if not table.month_of:
+        return Lookup(shared.select(*table.key))
+    return Lookup(shared.select(*dict.fromkeys([*table.key, table.month_of])), periods=F.collect_set(period_of(table)))
 
 
 def stored_counterparts(snapshot: Snapshot, table: Table, incoming: DataFrame) -> DataFrame:
-    """The rows of a divided table that share a key with staged ones. Other months give up only their keys."""
+    """The rows of a divided table that share a key with staged ones. Other periods give up only their keys."""
     shared = _shared_keys(snapshot, table, incoming)
-    return shared.matching(snapshot.read(table, shared.measured["months"]), table.key)
+    return shared.matching(snapshot.read(table, shared.measured["periods"]), table.key)
 
 
-def append_new(draft: Draft, table: Table, rows: DataFrame) -> Written:
-    """Append the rows of a batch, small or large, whose key the table lacks. ``rows`` must hold each key once."""
-    if not draft.has_rows(table):
+def replace_keys(draft: Draft, table: Table, keys: DataFrame, rows: DataFrame) -> Written:
+    """Remove the stored rows that have one of the staged ``keys`` and add ``rows``.
+
+    Only the periods that lose a row are rewritten. Rows for any other period are appended to it.
+    """
+    if not draft.has_rows(table) or (shared := _shared_keys(draft, table, keys)).is_empty:
         return draft.append(table, rows)
-    with staged(rows, "incoming") as incoming:
-        unseen = incoming.join(_collisions(draft, table, incoming), list(table.key), "left_anti")
-        return draft.append(table, unseen.select(rows.columns))
+    periods = shared.measured.get("periods")
+    others = shared.not_matching(draft.read(table, periods, table.lineage), table.key)
+    return draft.replace(table, others.unionByName(rows, allowMissingColumns=True), periods)
 
 
 def merge(draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
-    """Fold rows into a table, rewriting only the months that hold one of their keys.
+    """Fold rows into a table, rewriting only the periods that hold one of their keys.
 
     ``rows`` must hold each key once. ``combine`` gets them together with stored rows, and reduces those to
     one per key with the same columns.
@@ -105,13 +99,15 @@ def merge(draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFr
     if not table.month_of:
         return draft.replace(table, combine(draft.read(table).unionByName(rows)))
 
-    with staged(rows, "incoming") as incoming:
+    with staged(rows, "incoming") as incoming, keeping_every_key(draft, table):
         shared = _shared_keys(draft, table, incoming)
-        months = shared.measured["months"]
-        both = draft.read(table, months).unionByName(incoming)
+        if shared.is_empty:
+            return draft.append(table, incoming)
+        periods = shared.measured["periods"]
+        both = draft.read(table, periods, table.lineage).unionByName(incoming, allowMissingColumns=True)
         if shared.is_small:
-            # Few keys collide, so all other rows are copied without a shuffle.
+            # Few keys collide, so all other rows pass by the grouping.
             merged = shared.not_matching(both, table.key).unionByName(combine(shared.matching(both, table.key)))
         else:
             merged = combine(both)
-        return draft.replace(table, merged, months)
+        return draft.replace(table, merged, periods)

@@ -4,6 +4,9 @@ Spark has no transaction over several tables. So every write goes to a new folde
 one small JSON file that lists the folders of each table. Readers open the newest such file: they see
 all of a load or none of it, and a failed load leaves nothing that needs cleaning up before a retry.
 Nothing is ever changed in place or deleted. One writer at a time is expected.
+
+A divided table has a folder per write and *period*: a month as ``yyyy-MM``, a day as ``yyyy-MM-dd``, or
+``Unknown``. Wherever periods are chosen, a month also stands for all of its days.
 """
 
 from __future__ import annotations
@@ -22,16 +25,16 @@ from pyspark.sql.types import StructType
 from tripmart.schema import Table, ddl
 from tripmart.storage.files import Folder
 from tripmart.storage.scratch import new_folder
-from tripmart.storage.writing import MONTH_PARTITION, side_by_side, write_parquet
+from tripmart.storage.writing import PERIOD, side_by_side, write_parquet
 
 _UNDIVIDED = "all"
 
 
 class Written(NamedTuple):
-    """The outcome of one write: the number of rows, the months it changed, and a way to read just those rows."""
+    """The outcome of one write: the number of rows, the periods it changed, and a way to read just those rows."""
 
     row_count: int
-    months: frozenset[str]
+    periods: frozenset[str]
     read: Callable[[], DataFrame]
 
 
@@ -42,29 +45,30 @@ class Snapshot:
         self.spark = spark
         self.version: int = manifest["version"]
         self.notes: dict = manifest["notes"]
-        self._root = root
+        self.root = root
         self._tables: dict[str, dict] = manifest["tables"]
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def months(self, table: Table) -> set[str]:
-        """The months in which a divided table has rows."""
-        return set(self._tables[table.name]["folders"]) if table in self else set()
+    def periods(self, table: Table, chosen: Collection[str] | None = None) -> set[str]:
+        """The periods in which a divided table has rows, or only those among ``chosen``."""
+        stored = self._tables[table.name]["folders"] if table in self else ()
+        return {name for name in stored if chosen is None or name in chosen or name.rpartition("-")[0] in chosen}
 
-    def folders(self, table: Table, months: Collection[str] | None = None) -> list[str]:
-        """The folders below the warehouse that hold the table, or some months of it: one per write and month."""
-        stored = self._tables[table.name]["folders"] if table in self else {}
-        return [folder for month in stored if months is None or month in months for folder in stored[month]]
+    def folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        """The folders below the warehouse that hold the table, or some periods of it."""
+        chosen = sorted(self.periods(table, periods))
+        return [folder for period in chosen for folder in self._tables[table.name]["folders"][period]]
 
     def has_rows(self, table: Table) -> bool:
-        return bool(self.months(table))
+        return bool(self.periods(table))
 
-    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given ``yyyy-MM`` months of it; other months' files stay unopened."""
+    def read(self, table: Table, periods: Collection[str] | None = None, lineage: Collection[str] = ()) -> DataFrame:
+        """The table, or only some periods of it, followed by the named ``lineage`` columns."""
         if table not in self:
-            raise LookupError(f"version {self.version} of {self._root} has no table {table.name}")
-        return self._scan(table, self.folders(table, months))
+            raise LookupError(f"version {self.version} of {self.root} has no table {table.name}")
+        return self.read_folders(table, self.folders(table, periods), lineage)
 
     def create_views(self) -> None:
         """Name every table as a temporary view, for reports written in SQL."""
@@ -76,7 +80,7 @@ class Snapshot:
 
         The views move one after another. A reader that needs several tables to agree takes a snapshot.
         """
-        root = Folder(self.spark, self._root).uri
+        root = Folder(self.spark, self.root).uri
         for table in map(Table, self._tables):
             schema, folders = self._schema(table), self.folders(table)
             if folders:
@@ -90,11 +94,15 @@ class Snapshot:
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._tables[table.name]["schema"])
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Collection[str], lineage: Collection[str] = ()) -> DataFrame:
+        """The rows in some of the table's :meth:`folders`. A lineage column is null where it was not written."""
         schema = self._schema(table)
+        if lineage:
+            notes = StructType.fromDDL(ddl({name: table.lineage[name] for name in lineage}))
+            schema = StructType([*schema, *notes])
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
 
 class Draft(Snapshot):
@@ -109,44 +117,43 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating the table with their columns if it is new."""
-        return self.replace(table, rows, months=())
-
-    def append_together(self, tables: Mapping[Table, DataFrame]) -> dict[Table, Written]:
-        """Append to several tables at the same time."""
-        return side_by_side(self.spark, lambda table: self.append(table, tables[table]), tables)
+        return self.replace(table, rows, periods=())
 
-    def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> Written:
-        """Withdraw the whole table, or only the given months of it, and add ``rows``."""
-        if months is not None and table in self:
-            offered, expected = rows.schema.simpleString(), self._schema(table).simpleString()
+    def replace(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> Written:
+        """Withdraw the whole table, or only some periods of it, and add ``rows`` with any of its lineage columns."""
+        schema = StructType([column for column in rows.schema if column.name not in table.lineage])
+        if periods is not None and table in self:
+            offered, expected = schema.simpleString(), self._schema(table).simpleString()
             if offered != expected:
                 raise ValueError(f"{table.name} holds {expected}, not {offered}")
 
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        row_count = write_parquet(rows, f"{self._root}/{folder}", table.month_of)
-        added = self._folders_by_month(table, folder) if row_count else {}
+        row_count = write_parquet(rows, f"{self.root}/{folder}", table)
+        added = self._folders_by_period(table, folder) if row_count else {}
 
-        withdrawn = self.months(table) if months is None else self.months(table) & set(months)
+        withdrawn = self.periods(table, periods)
         self.withdraw(table, withdrawn)
         entry = self._tables.setdefault(table.name, {"folders": {}})
-        entry["schema"] = rows.schema.jsonValue()
-        for month, month_folder in added.items():
-            entry["folders"].setdefault(month, []).append(month_folder)
-        return Written(row_count, frozenset(withdrawn | set(added)), partial(self._scan, table, added.values()))
-
-    def withdraw(self, table: Table, months: Collection[str]) -> None:
-        """Leave months that the table has out of this version."""
-        for month in months:
-            del self._tables[table.name]["folders"][month]
+        entry["schema"] = schema.jsonValue()
+        for period, period_folder in added.items():
+            entry["folders"].setdefault(period, []).append(period_folder)
+        lineage = [name for name in rows.columns if name in table.lineage]
+        read = partial(self.read_folders, table, added.values(), lineage)
+        return Written(row_count, frozenset(withdrawn | set(added)), read)
+
+    def withdraw(self, table: Table, periods: Collection[str]) -> None:
+        """Leave periods that the table has out of this version."""
+        for period in periods:
+            del self._tables[table.name]["folders"][period]
 
     def next_manifest(self) -> dict:
         return {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
 
-    def _folders_by_month(self, table: Table, folder: str) -> dict[str, str]:
+    def _folders_by_period(self, table: Table, folder: str) -> dict[str, str]:
         if not table.month_of:
             return {_UNDIVIDED: folder}
-        prefix = f"{MONTH_PARTITION}="
-        names = Folder(self.spark, f"{self._root}/{folder}").names()
+        prefix = f"{PERIOD}="
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
 
@@ -167,9 +174,9 @@ class Warehouse:
         """The newest version, or an earlier one. Later loads do not change what it reads."""
         return Snapshot(self.spark, self.root, self._manifest(version))
 
-    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Collection[str] | None = None, lineage: Collection[str] = ()) -> DataFrame:
         """One table of the newest version. Take a :meth:`snapshot` to read several that must agree."""
-        return self.snapshot().read(table, months)
+        return self.snapshot().read(table, periods, lineage)
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:

@@ -10,26 +10,35 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_label
+from tripmart.functions.clock import day_label, month_label
+from tripmart.schema import Table
 
-MONTH_PARTITION = "partition_month"
+PERIOD = "period"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def write_parquet(rows: DataFrame, folder: str, month_of: str | None = None, mode: str = "errorifexists") -> int:
+def period_of(table: Table) -> Column:
+    """The month, or for a daily table the day, under which a divided table keeps a row."""
+    return (day_label if table.daily else month_label)(table.month_of)
+
+
+def write_parquet(rows: DataFrame, folder: str, layout: Table | None = None, mode: str = "errorifexists") -> int:
     """Write rows and return their number, counted while writing.
 
-    With ``month_of``, each month of that column gets a subfolder and each file is sorted by the column.
+    With the ``layout`` of a divided table, each period gets a subfolder, and each file its own sorted range of
+    times, which narrower filters skip by its statistics. The key extends the range, so that a missing or very
+    common time is spread over many files like any other.
     """
     written = Observation()
-    rows = rows.observe(written, F.count("*").alias("rows"))
-    if month_of:
-        rows = rows.withColumn(MONTH_PARTITION, month_label(month_of))
-        writer = rows.sortWithinPartitions(MONTH_PARTITION, month_of).write.partitionBy(MONTH_PARTITION)
+    counted = F.count("*").alias("rows")
+    if layout and layout.month_of:
+        ranged = rows.repartitionByRange(*dict.fromkeys([layout.month_of, *layout.key])).observe(written, counted)
+        ordered = ranged.withColumn(PERIOD, period_of(layout)).sortWithinPartitions(PERIOD, layout.month_of)
+        writer = ordered.write.partitionBy(PERIOD)
     else:
-        writer = rows.write
+        writer = rows.observe(written, counted).write
     writer.mode(mode).parquet(folder)
     return written.get["rows"]
 

@@ -33,12 +33,16 @@ def stream_csv_to_fact(spark: SparkSession, data_dir: str, output: str | None =
     return rides.append_to_fact(stream_trip_files(spark, inbox, landed_at=exported_landed_at()), warehouse)
 
 
-def stream_dedup_rides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedup_rides(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """The trip records without resent ones, remembering sixty days.
 
-    Records that lack an id or start time, or come too late to be checked, are set aside with a reason.
+    Records that lack an id or start time, or come too late to be checked, are set aside with a reason. If the
+    table's files were written in order of arrival, ``batch_bytes`` works a backlog off in batches of that size.
     """
-    passed = rides.pass_first_arrivals(stream_table(spark, data_dir, "trip_records"), Warehouse.at(spark, output))
+    records = stream_table(spark, data_dir, "trip_records", batch_bytes)
+    passed = rides.pass_first_arrivals(records, Warehouse.at(spark, output))
     return passed.select("ride_id", *TIMES, *ROUTE, "member_casual", "landed_at")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import DAY, MINUTE, epoch_seconds, month_label, seconds
+from tripmart.functions.clock import DAY, MINUTE, day_label, epoch_seconds, month_label, seconds
 from tripmart.functions.rules import first_that_holds
 from tripmart.functions.trips import stored_duration_seconds, user_type
 from tripmart.operators.dedup import least_row
@@ -13,8 +13,8 @@ from tripmart.operators.joins import Lookup
 from tripmart.schema import TRIP_FIELDS, TRIPS_FACT, UNKNOWN, Table
 from tripmart.star import weather
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import append_new, merge, stored_counterparts
-from tripmart.storage.scratch import checkpoint
+from tripmart.storage.merge import append_new, merge, months_of, replace_keys, stored_counterparts
+from tripmart.storage.scratch import checkpoint, staged
 from tripmart.storage.warehouse import Draft, Warehouse
 from tripmart.streaming.runner import catch_up
 
@@ -26,9 +26,9 @@ RECENT_KEYS = Table("recent_keys", key=PASSED_RECORDS.key, month_of="started_at"
 RIDE_VERSIONS = Table("ride_versions", key=("ride_id",), month_of="started_at")
 DAILY_TOTALS = Table("daily_totals", key=("trip_date", "user_type"))
 
-RIDE_STARTS = Table("ride_starts", key=("ride_id",), month_of="started_at")
-SLOT_WEATHER = Table("slot_weather", key=weather.SLOT, month_of="hour_start")
-RIDE_WEATHER = Table("ride_weather", key=("trip_id",), month_of="started_at")
+RIDE_STARTS = Table("ride_starts", key=("ride_id",), month_of="started_at", daily=True)
+SLOT_WEATHER = Table("slot_weather", key=weather.SLOT, month_of="hour_start", daily=True)
+RIDE_WEATHER = Table("ride_weather", key=("trip_id",), month_of="started_at", daily=True)
 
 
 def _first_landed(records: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def pass_first_arrivals(records: DataFrame, warehouse: Warehouse, horizon_days:
 
         if clock.get["month"] != UNKNOWN:
             remembered_from = draft.notes["remembered_from"] = max(remembered_from, clock.get["month"])
-            draft.withdraw(RECENT_KEYS, [month for month in draft.months(RECENT_KEYS) if month < remembered_from])
+            draft.withdraw(RECENT_KEYS, [month for month in draft.periods(RECENT_KEYS) if month < remembered_from])
 
     return catch_up(records, warehouse, apply).read(PASSED_RECORDS)
 
@@ -138,19 +138,30 @@ def report_user_types(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 def enrich_with_weather(records: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each ride's weather current, whichever of the two streams delivers first.
 
-    A stream-to-stream join could not revise a row once it is out. Here both sides are stored, and the
-    months that either side changed are joined again.
+    A stream-to-stream join could not revise a row once it is out. Here both sides are stored, and only
+    the batch's rides and the stored rides in its slots are joined again. Days without such a ride stay as they are.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         rides = _first_landed(batch.where("ride_id IS NOT NULL").select(starts.columns))
-        slots = weather.weather_by_slot(weather.usable_observations(batch.where("response_id IS NOT NULL")))
-        changed = merge(draft, RIDE_STARTS, rides, _first_landed).months
-        changed |= merge(draft, SLOT_WEATHER, slots, weather.weather_by_slot).months
+        answered = weather.weather_by_slot(weather.usable_observations(batch.where("response_id IS NOT NULL")))
+        slots = Lookup(answered, days=F.collect_set(day_label("hour_start")))
+        merge(draft, SLOT_WEATHER, slots.table, weather.weather_by_slot)
 
-        joined = weather.with_start_weather(draft.read(RIDE_STARTS, changed), Lookup(draft.read(SLOT_WEATHER, changed)))
-        enriched = joined.selectExpr("ride_id AS trip_id", "started_at", "response_id", *weather.WEATHER_DEFAULTS)
-        draft.replace(RIDE_WEATHER, enriched.fillna(weather.WEATHER_DEFAULTS), changed)
+        if not draft.has_rows(RIDE_STARTS):
+            affected = draft.append(RIDE_STARTS, rides).read()
+        else:
+            ids = Lookup(batch.select("ride_id").dropna().distinct())
+            arrived = ids.matching(merge(draft, RIDE_STARTS, rides, _first_landed).read(), ["ride_id"])
+            others = ids.not_matching(draft.read(RIDE_STARTS, slots.measured["days"]), ["ride_id"])
+            in_slots = slots.matching(others.withColumns(weather.slot_of(*weather.START)), weather.SLOT)
+            affected = arrived.unionByName(in_slots.drop(*weather.SLOT))
+
+        with staged(affected.selectExpr("ride_id AS trip_id", *weather.START), "starts") as changed:
+            known = Lookup(draft.read(SLOT_WEATHER, months_of(changed, "started_at")))
+            joined = weather.with_start_weather(changed, known).fillna(weather.WEATHER_DEFAULTS)
+            enriched = joined.select("trip_id", "started_at", "response_id", *weather.WEATHER_DEFAULTS)
+            replace_keys(draft, RIDE_WEATHER, changed, enriched)
 
     # Columns to the right of the start point cannot change which start a ride gets.
     starts = records.drop("end_lat", "end_lng", "member_casual", "source_file")

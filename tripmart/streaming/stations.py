@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import MINUTE, hour_start, latest_first, month_label, seconds
+from tripmart.functions.clock import MINUTE, day_label, hour_start, latest_first, seconds
 from tripmart.functions.missing import or_unknown
+from tripmart.operators.joins import Lookup
 from tripmart.operators.runs import join_runs
 from tripmart.schema import Table
 from tripmart.star.events import departures, dock_events
-from tripmart.storage.merge import append_new, merge
+from tripmart.storage.merge import append_new, merge, replace_keys
+from tripmart.storage.scratch import staged
 from tripmart.storage.warehouse import Draft, Warehouse
 from tripmart.streaming.runner import catch_up
 
@@ -21,7 +23,7 @@ SEEN_EVENTS = Table("seen_events", key=("station_id", "event_at", "is_arrival",
 STATION_STATUS = Table("station_status", key=("station_id",))
 
 SEEN_DEPARTURES = Table("seen_departures", key=("station_id", "started_at", "ride_id"), month_of="started_at")
-DEPARTURE_RUNS = Table("departure_runs", key=("station_id", "first_at"), month_of="last_at")
+DEPARTURE_RUNS = Table("departure_runs", key=("station_id", "first_at"), month_of="last_at", daily=True)
 
 
 def count_hourly_departures(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -68,23 +70,38 @@ def track_station_status(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     return catch_up(events.where("event_at <= landed_at").drop("landed_at"), warehouse, apply).read(STATION_STATUS)
 
 
+def _runs_within_reach(draft: Draft, unseen: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The stored runs that come within the gap of the span of a station's new departures on one day."""
+    gap = seconds(max_gap_seconds)
+    spans = unseen.groupBy("station_id", F.to_date("started_at").alias("day")).agg(
+        (F.min("started_at") - gap).alias("since"), (F.max("started_at") + gap).alias("until")
+    )
+    spans = Lookup(spans, first_day=day_label(F.min("since")))
+    days = [day for day in draft.periods(DEPARTURE_RUNS) if day >= spans.measured["first_day"]]
+    stored = draft.read(DEPARTURE_RUNS, days)
+    reach = F.sequence(F.to_date(F.col("first_at") - gap), F.to_date(F.col("last_at") + gap))
+    beside = spans.join_to(stored.withColumn("day", F.explode(reach)), ["station_id", "day"], "inner")
+    return beside.where("first_at <= until AND last_at >= since").select(stored.columns).distinct()
+
+
 def track_bursts(
     records: DataFrame, warehouse: Warehouse, max_gap_seconds: int = 10 * MINUTE, min_departures: int = 3
 ) -> DataFrame:
     """Keep each station's runs of closely spaced departures, and return those long enough to be bursts.
 
-    Short runs are stored too, since a late departure may extend one or unite two.
+    Short runs are stored too, since a late departure may extend one or unite two. A batch joins only the stored
+    runs that lie within reach of its departures, and rewrites only the days on which those end.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        unseen = append_new(draft, SEEN_DEPARTURES, batch.distinct())
-        runs = unseen.read().selectExpr("station_id", "started_at AS first_at", "started_at AS last_at", "1L AS events")
-        within_reach = []
-        if unseen.row_count and draft.has_rows(DEPARTURE_RUNS):
-            earliest = runs.agg(month_label(F.min("first_at") - seconds(max_gap_seconds))).first()[0]
-            within_reach = [month for month in draft.months(DEPARTURE_RUNS) if month >= earliest]
-            runs = runs.unionByName(draft.read(DEPARTURE_RUNS, within_reach))
-        draft.replace(DEPARTURE_RUNS, join_runs(runs, ["station_id"], max_gap_seconds), within_reach)
+        unseen = append_new(draft, SEEN_DEPARTURES, batch.distinct()).read()
+        runs = unseen.selectExpr("station_id", "started_at AS first_at", "started_at AS last_at", "1L AS events")
+        if not draft.has_rows(DEPARTURE_RUNS):
+            draft.append(DEPARTURE_RUNS, join_runs(runs, ["station_id"], max_gap_seconds))
+            return
+        with staged(_runs_within_reach(draft, unseen, max_gap_seconds), "runs") as touched:
+            joined = join_runs(runs.unionByName(touched), ["station_id"], max_gap_seconds)
+            replace_keys(draft, DEPARTURE_RUNS, touched, joined)
 
     stored = catch_up(departures(records.where("ride_id IS NOT NULL"), "ride_id"), warehouse, apply)
     return (
