@@ -42,7 +42,7 @@ def test_each_leaf_reads_its_seeded_epochs_until_its_budget_is_reached(spark, se
     settings(session)
     rng = random.Random(seed)
     leaves = [("web", "en", "hot")] * 40 + [("web", "en", None), ("web", None, "null"), (None, "de", "b")]
-    rows = [(doc_id, *rng.choice(leaves), rng.choice([None, " ", "a\tb\n" * rng.randrange(40)])) for doc_id in range(900)]
+    rows = [(n, *rng.choice(leaves), rng.choice([None, " ", "a\tb\n" * rng.randrange(40)])) for n in range(900)]
     docs = table(spark, rows, COLUMNS)
     mixed = mix_sources(docs, LEVELS, budget_share=0.3, max_epochs=3, seed=seed)
     assert not re.search("Python|Arrow|Pandas", executed_plan(mixed))

@@ -55,7 +55,7 @@ def test_query_equals_its_sql(spark, sample_dir, query):
 def test_held_out_labels_are_predicted_but_never_used(spark, sample_dir, tmp_path, query):
     labels, docs = (plain.table_rows(sample_dir, name) for name in ("labels", "documents"))
     scored = {row.doc_id: row for row in query(spark, sample_dir).collect()}
-    assert {doc_id: row.held_out for doc_id, row in scored.items()} == {d["doc_id"]: is_held_out(d["doc_id"]) for d in docs}
+    assert len(scored) == len(docs) and all(row.held_out == is_held_out(row.doc_id) for row in scored.values())
     held_out = [row for row in labels if is_held_out(row["doc_id"])]
     for truth in (0, 1):
         right = [scored[row["doc_id"]].predicted == truth for row in held_out if row[CLASSIFIERS[query]] == truth]
@@ -63,7 +63,8 @@ def test_held_out_labels_are_predicted_but_never_used(spark, sample_dir, tmp_pat
 
     blind = [(row["doc_id"], row["text"], None, None, None) for row in docs]
     training = [tuple(row.values()) for row in labels if row not in held_out]
-    assert rows_of(query(spark, write_corpus(spark, tmp_path, documents=blind, labels=training))) == rows_of(scored.values())
+    folder = write_corpus(spark, tmp_path, documents=blind, labels=training)
+    assert rows_of(query(spark, folder)) == rows_of(scored.values())
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_kept(spark, tm
 
     assert {row.doc_id for row in good} == set(texts)
     expected = {doc_id: text for doc_id, text in texts.items() if doc_id != 100} | {1: texts[1].removesuffix(footer)}
-    assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {n: (text, len(text)) for n, text in expected.items()}
+    assert {row.doc_id: row.text for row in cut} == expected and all(row.n_chars == len(row.text) for row in cut)
     assert sorted(row.doc_id for row in distinct) == sorted(clean)
     assert set(mixed) < set(distinct) and len(mixed) == pytest.approx(recipe.BUDGET_SHARE * len(clean), abs=3)
     decoded = docs.select("doc_id", recipe.byte_pair_codec(spark).decode("token_ids").cast("string"))

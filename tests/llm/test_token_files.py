@@ -63,7 +63,7 @@ def test_damage_anywhere_in_a_block_is_noticed():
 def test_files_hold_every_document_in_order(spark, tmp_path, settings, name, by_word):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
-    noise = ["".join(rng.choices("aJΣ's7 .,!=<|>\ť̸ ", k=60)) for _ in range(100)]
+    noise = ["".join(rng.choices("aJΣ's7 .,!=<|>\t\u030c\u0338\u00a0", k=60)) for _ in range(100)]
     texts = [*ODD_TEXTS, *noise, *(prose(rng, rng.choice([1, 40, 900])) for _ in range(60))]
     docs = [*zip(rng.sample(range(10**12), len(texts)), texts), (-5, "twice"), (-5, "twice"), (None, "no id")]
     clashing = table(spark, docs).withColumns({column: F.lit(0) for column in ("part", "version", "ids")})

@@ -14,7 +14,9 @@ def scores_of(spark, lexicon, texts):
     return [row.toxicity for row in score_toxicity(docs, lexicon).orderBy("doc_id").collect()]
 
 
-@pytest.mark.parametrize("word", ["STUPID", "5tup1d", "$tup!d", "ѕtuрid", "ｓｔｕｐｉｄ", "stu​pid", "@stupid!!!", "𝐬tupid$$"])
+@pytest.mark.parametrize(
+    "word", ["STUPID", "5tup1d", "$tup!d", "ѕtuрid", "ｓｔｕｐｉｄ", "stu\u200bpid", "@stupid!!!", "𝐬tupid$$"]
+)
 def test_disguises_fold_to_the_plain_word(word):
     assert fold([f"So, {word}.\n\nYes"]) == [" so stupid yes "]
 

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "ONE",
-    "It's  42°C in Zürich;\r\n\r\n  they'll   melt!!! ",
-    "日本語のテキスト 🚲🚲 é İ ß ΟΔΟΣ \x00 \x1c \x85   <|endoftext|>",
+    "It's  42°C\u00a0in Zürich;\r\n\r\n  they'll   melt!!! ",
+    "日本語のテキスト 🚲🚲 e\u0301 İ ß ΟΔΟΣ \x00 \x1c \x85 \u2028 <|endoftext|>",
     "x" * 30_000,
 ]
 
