@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import hour_start, is_weekend
 from tripmart.models.linear import examples, linear_score
 from tripmart.models.results import record_run
-from tripmart.operators.joins import Lookup
 from tripmart.operators.literals import small_table
 from tripmart.reports.stations import daily_departures
 from tripmart.storage.scratch import checkpoint, checkpoint_measuring

@@ -105,8 +105,7 @@ def _screen(draft: Draft, table: Table, offered: DataFrame) -> _Screened:
     if draft.has_rows(table):
         fit_keys = keys.narrowed(F.expr("offers > rejected"), key)
         with stored_keys(draft, table, fit_keys, seen.get("months")) as stored:
-            shared = stored if fit_keys.is_small else fit_keys.table.join(stored, key, "left_semi")
-            taken = Lookup(shared.distinct(), keys=F.count("*"))
+            taken = Lookup(fit_keys.table.join(stored, key, "left_semi"), keys=F.count("*"))
         fit, new_keys = without_keys(fit, taken.hinted), new_keys - taken.measured["keys"]
     return _Screened(fit if new_keys else None, seen["offered"], seen["rejected"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -12,18 +13,23 @@ from tripmart.storage.files import Folder
 from tripmart.storage.scratch import new_folder
 
 _ARCHIVE = "tripmart-sources.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python tasks. Only an application's first call does any work."""
-    package = Path(__file__).parent
-    # A package that is no folder came in an archive through --py-files, and the executors have that already.
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        # A package that is no folder came in an archive through --py-files, and the executors have that already.
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, new_folder(spark, "sources"))
+            folder.publish_bytes(_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, new_folder(spark, "sources"))
-    folder.publish_bytes(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    return content.getvalue()
