@@ -1,13 +1,14 @@
 """Candidates for a set similarity join, from chosen-path trees.
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). Every node of a tree chooses
-its own minwise tokens, and its sets go to the children that their values of those tokens name. A node has just
-enough branches that a pair at the threshold expects to stay together in one of them, however deep the tree gets,
-while less similar pairs are parted at a geometric rate. All trees grow together, one Spark step per branching.
+its own minwise tokens, and its sets go to the children that their values of those tokens name. A node has enough
+branches that a pair at the threshold most likely stays together in one of them, however deep the tree gets, while
+dissimilar pairs are parted at a geometric rate. All trees grow together, one Spark step per branching.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,6 +24,13 @@ from tripmart.operators.graph.components import least_reachable
 from tripmart.operators.joins import Lookup
 from tripmart.storage.scratch import stage
 
+# In how many of a node's branches a pair at the threshold is expected to stay together, at least. Near 1, its chance
+# of reaching a leaf would fade with depth, and a larger corpus would need ever more trees.
+_SHARED_BRANCHES = 2
+
+# A node is branched only if it has at most half of its parent's sets, so this allows for billions of leaves.
+_GREATEST_DEPTH = 32
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -38,7 +46,7 @@ class Forest:
 
 
 def plan_forest(sets: int, threshold: float, recall: float, leaf_size: int) -> Forest:
-    """The fewest trees in which a pair right at ``threshold`` becomes a candidate with the chance ``recall``.
+    """Enough trees and branches that a pair right at ``threshold`` becomes a candidate with the chance ``recall``.
 
     That holds at the greatest depth that a tree can reach. Most pairs meet in a leaf near the root, and are
     missed far less often.
@@ -46,7 +54,6 @@ def plan_forest(sets: int, threshold: float, recall: float, leaf_size: int) -> F
     if not (0.2 <= threshold <= 1 and 0 < recall < 1 and leaf_size >= 2):
         raise ValueError("need 0.2 <= threshold <= 1, 0 < recall < 1 and leaf_size >= 2")
     tokens = max((count for count in range(1, 9) if threshold**count >= 0.5), default=1)
-    branches = math.ceil(threshold**-tokens)
 
     agreeing = np.arange(TOKENS + 1)
     ways = np.array([float(math.comb(TOKENS, count)) for count in agreeing])
@@ -54,13 +61,14 @@ def plan_forest(sets: int, threshold: float, recall: float, leaf_size: int) -> F
     # The comparison of sketches may use up a thousandth of the allowed misses.
     least_agreement = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 1000))
 
-    together = (agreeing >= least_agreement).astype(float)
-    for _ in range(max(sets // leaf_size, 1).bit_length()):
-        together = 1 - (1 - (agreeing / TOKENS) ** tokens * together) ** branches
-    trees = 1
-    while chance @ (1 - together) ** trees > 1 - recall:
-        trees += 1
-    return Forest(sets, threshold, leaf_size, trees, branches, tokens, least_agreement)
+    for branches in itertools.count(math.ceil(_SHARED_BRANCHES / threshold**tokens)):
+        together = (agreeing >= least_agreement).astype(float)
+        for _ in range(_GREATEST_DEPTH):
+            together = 1 - (1 - (agreeing / TOKENS) ** tokens * together) ** branches
+        # Beyond this many trees, another branch gains more for less.
+        for trees in range(1, 2 * branches + 1):
+            if chance @ (1 - together) ** trees <= 1 - recall:
+                return Forest(sets, threshold, leaf_size, trees, branches, tokens, least_agreement)
 
 
 def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:

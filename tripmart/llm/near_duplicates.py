@@ -31,7 +31,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     words_per_shingle: int = 5,
     threshold: float = 0.8,
-    recall: float = 0.99,
+    recall: float = 0.9999,
     leaf_size: int = 256,
     slice_size: int = 384,
 ) -> DataFrame:
