@@ -63,7 +63,9 @@ def near_duplicate_groups(
     links = _confirmed_links(members.drop("version"), _first_version(wanted).drop("version"), confirm, slice_size)
     copies = classes.selectExpr("id AS source", "representative AS target")
     components = connected_components(summaries.selectExpr("id AS node", "n_shingles"), links.union(copies))
-    return components.selectExpr("node AS doc_id", "n_shingles", "component AS component_id", "node = component AS kept")
+    return components.selectExpr(
+        "node AS doc_id", "n_shingles", "component AS component_id", "node = component AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -76,7 +78,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     kept = Lookup(groups.where("NOT kept").select(_id())).not_matching(packed, ["id"])
     repeated = Lookup(packed.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id"))
     if not repeated.is_empty:
-        kept = repeated.not_matching(kept, ["id"]).union(_first_version(repeated.matching(kept, ["id"]), F.to_json("row")))
+        once = _first_version(repeated.matching(kept, ["id"]), F.to_json("row"))
+        kept = repeated.not_matching(kept, ["id"]).union(once)
     return kept.select("row.*")
 
 
