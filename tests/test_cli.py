@@ -71,7 +71,7 @@ def test_a_loaded_warehouse_can_be_registered_compacted_and_tidied(spark, run, t
         run("load", star, warehouse, "--database", "dashboards")
     assert rows_of(spark.table("dashboards.trips_fact").select("trip_id")) == [("a",), ("b",)]
 
-    assert run("compact", warehouse) == [("trips_fact", "2024-01")]
+    assert run("compact", warehouse) == [("trips_fact", "2024-01-08")]
     listed = [run("unused", warehouse, "--kept-versions", kept) for kept in (1, 2)]
     assert [sum("/trips_fact/" in folder for (folder,) in folders) for folders in listed] == [2, 0]
 

@@ -14,6 +14,7 @@ from tripmart.network import queries, sites
 from tripmart.operators.graph.components import connected_components
 from tripmart.operators.graph.pagerank import pagerank
 from tripmart.operators.graph.paths import shortest_paths
+from tripmart.operators.joins import SLICE_ROWS_SETTING
 from tripmart.operators.literals import small_table
 from tripmart.star.sql import DURATION, RIDES
 
@@ -86,7 +87,7 @@ def test_a_long_cheap_chain_wins_and_ties_take_fewer_hops(spark):
 
 @pytest.mark.parametrize("rows_per_batch", ["7", "10000"])
 def test_components_of_a_long_chain_and_a_hub(spark, settings, rows_per_batch):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch, SLICE_ROWS_SETTING: rows_per_batch})
     chain = random.Random(6).sample(range(300), 300)
     edges = [(a, b, 1) for a, b in zip(chain, chain[1:])] + [(399, spoke, 1) for spoke in range(300, 400)] * 2
     found = connected_components(spark.range(402).toDF("node"), small_table(spark, edges, EDGES).repartition(4))

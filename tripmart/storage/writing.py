@@ -36,7 +36,7 @@ def write_parquet(rows: DataFrame, folder: str, layout: Table | None = None, mod
     if layout and layout.month_of:
         ranged = rows.repartitionByRange(*dict.fromkeys([layout.month_of, *layout.key])).observe(written, counted)
         ordered = ranged.withColumn(PERIOD, period_of(layout)).sortWithinPartitions(PERIOD, layout.month_of)
-        writer = ordered.write.partitionBy(PERIOD)
+        writer = ordered.write.partitionBy(PERIOD).option("partitionOverwriteMode", "static")
     else:
         writer = rows.observe(written, counted).write
     writer.mode(mode).parquet(folder)
