@@ -32,11 +32,11 @@ WITH counts AS (
     FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term FROM documents) GROUP BY ALL),
 postings AS (
     SELECT *, (SELECT count(*) FROM documents) AS docs, count(*) OVER (PARTITION BY term) AS df,
-           sum(tf) OVER (PARTITION BY doc_id) / sum(tf) OVER () * docs AS relative_length
+           sum(tf) OVER (PARTITION BY doc_id) / sum(tf) OVER () AS share_of_terms
     FROM counts),
 impacts AS (
     SELECT doc_id, term, ceil(1e6 * ln(1 + (docs - df + 0.5) / (df + 0.5))
-                              * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * relative_length))) AS points
+                              * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * share_of_terms * docs))) AS points
     FROM postings),
 scores AS (
     SELECT asked.doc_id AS query_id, impacts.doc_id, sum(points) / 1e6 AS score
