@@ -60,6 +60,7 @@ def test_plain_csv_files_can_be_transformed_and_watched(run, tmp_path):
     (inbox / "two.csv").write_text(csv_text(record("a"), record("b")))
     assert dict(run("transform", inbox / "o*.csv", tmp_path / "star"))["trips_fact"] == 1
     assert run("watch", inbox, tmp_path / "warehouse") == [(2,)]
+    assert run("relay", inbox, tmp_path / "relayed") == [(2,)]
 
 
 def test_a_loaded_warehouse_can_be_registered_compacted_and_tidied(spark, run, tmp_path):
@@ -72,6 +73,8 @@ def test_a_loaded_warehouse_can_be_registered_compacted_and_tidied(spark, run, t
     assert rows_of(spark.table("dashboards.trips_fact").select("trip_id")) == [("a",), ("b",)]
 
     assert run("compact", warehouse) == [("trips_fact", "2024-01-08")]
+    copies = run("bucket", warehouse, tmp_path / "copies", "--buckets", 2, "--prefix", "copy_")
+    assert [spark.table(name).count() for (name,) in copies] == [1, 2]
     listed = [run("unused", warehouse, "--kept-versions", kept) for kept in (1, 2)]
     assert [sum("/trips_fact/" in folder for (folder,) in folders) for folders in listed] == [2, 0]
 

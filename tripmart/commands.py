@@ -21,7 +21,7 @@ from tripmart.sources.archives import read_downloads
 from tripmart.sources.csv_files import read_trip_files, stream_trip_files
 from tripmart.sources.tables import INPUT_SCHEMAS
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.rides import append_to_fact
+from tripmart.streaming.rides import append_to_fact, drop_exact_copies
 
 
 def _responses(spark: SparkSession, path: str | None) -> DataFrame:
@@ -105,6 +105,18 @@ def watch(spark: SparkSession, folder: str, warehouse: str, batch_bytes: int = 2
     return append_to_fact(records, Warehouse(spark, warehouse)).agg(F.count("*").alias("stored_rides"))
 
 
+def relay(spark: SparkSession, folder: str, target: str, horizon_days: int = 60) -> DataFrame:
+    """Pass the records of a folder's new CSV files on to a Parquet folder, without exact copies of recent ones.
+
+    This feeds consumers that read plain Parquet rather than a warehouse.
+    """
+    records = stream_trip_files(spark, folder, landed_at=F.col("_metadata.file_modification_time"))
+    unique = drop_exact_copies(records, horizon_days)
+    writer = unique.writeStream.option("checkpointLocation", f"{target}/_stream").trigger(availableNow=True)
+    writer.start(target, "parquet").awaitTermination()
+    return spark.read.schema(unique.schema).parquet(target).agg(F.count("*").alias("relayed_records"))
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str, version: int | None = None) -> DataFrame:
     """Run Spark SQL on a warehouse's tables, as they are now or were in an earlier version."""
     Warehouse(spark, warehouse).snapshot(version).create_views()
