@@ -116,7 +116,7 @@ def repaired_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fact measures such a ride from (0, 0). The distance given here is the one to use in its place.
     """
-    rides = stage(read_rides(spark, data_dir, *ROUTE, *POINTS), "rides")
+    rides = stage(read_rides(spark, data_dir, *station_columns("start"), *station_columns("end")), "rides")
     return repairs.repair_points(rides, repairs.usual_positions(rides))
 
 
