@@ -88,7 +88,8 @@ def test_a_threshold_falls_until_the_recall_is_met():
 
 def test_rules_find_exactly_their_matches_whatever_the_network_says(spark, model):
     rng = random.Random(3)
-    parts = ["Token", "API_KEY", "paſſword", "to\u212aen", "=", ": ", '"', " ", "🚲", "AKIA", "ABCDEF", "0a1b2c3d" * 2, "x"]
+    parts = ["Token", "API_KEY", "paſſword", "to\u212aen", "=", ": ", '"', " ", "🚲"]
+    parts += ["AKIA", "ABCDEF", "0a1b2c3d" * 2, "x"]
     texts = [*ODD_TEXTS, "f" * 100_000, *(draw(rng, parts, 40) for _ in range(300))]
     found = [[span for span in spans if span[0] != "network"] for spans in spans_of(spark, model, texts)]
     assert found == [by_rule(text) for text in texts]
