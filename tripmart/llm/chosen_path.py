@@ -85,8 +85,8 @@ def candidate_groups(summaries: DataFrame, forest: Forest) -> DataFrame:
     leaves, crowds = [], []
     while True:
         large = Lookup(_large_nodes(placed, forest), growing=F.count_if(~F.col("is_crowd")))
-        marked = large.join_to(placed, ["node"])
-        leaves.append(marked.where("is_crowd IS NULL").select("node", "id"))
+        leaves.append(large.not_matching(placed, ["node"]).select("node", "id"))
+        marked = large.join_to(placed, ["node"], "inner")
         crowds.append(marked.where("is_crowd").select("anchor", "id"))
         if not large.measured["growing"]:
             break
