@@ -14,25 +14,21 @@ system and a reader can pick blocks by their ids:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tripmart.llm.batches import Batches, map_batches, offsets_of, piece_bounds
 from tripmart.llm.corpus import read_small_file
 from tripmart.llm.range_coder import ID, CorruptBlockError, decode_block, encode_block
+from tripmart.llm.tokenizing import TextEncoder, ids_as_bytes
 from tripmart.operators.joins import Lookup
 
 _BLOCKS = "part int, start_in_part bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 _PIECE_BYTES = 2**22
-_REMEMBERED_WORDS = 2**20
-_LONGEST_REMEMBERED_WORD = 32
 
 
 def write_token_files(
@@ -41,14 +37,15 @@ def write_token_files(
     """Encode each whole ``text``, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library, which adds no special tokens. Set ``by_word`` if
-    that tokenizer drops white space and never looks across it: words are then encoded once and remembered, which
-    gives the same ids several times faster. A block ends with the document that brings it to ``block_ids``.
+    that tokenizer drops white space, and starts afresh there and at punctuation after a letter: each word is then
+    encoded once and remembered, which gives the same ids several times faster. A block ends with the document that
+    brings it to ``block_ids``.
 
     A null or empty text is just the end id. Every row is written: null ids first, and rows that repeat an id in the
     order of a hash of their text. Other columns are ignored, and an empty table gives a folder without blocks.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_Encoder(read_small_file(spark, tokenizer_file), end_id, by_word))
+    shared = spark.sparkContext.broadcast(TextEncoder(read_small_file(spark, tokenizer_file), end_id, by_word))
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     ordered = rows.repartitionByRange("doc_id", "version").sortWithinPartitions("doc_id", "version")
     numbered = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text")
@@ -72,53 +69,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(placed, _from_blocks, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
 
 
-class _Encoder:
-    """Texts to the bytes of their ids. A worker keeps one, and the words that it has met, for a whole job."""
-
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        self._definition, self._end, self._by_word = definition, np.array([end_id], ID).tobytes(), by_word
-        self._remembered: dict[str, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            distinct = words.flatten().dictionary_encode()
-            of_words = self._encode_words(distinct.dictionary).take(distinct.indices)
-            encoded = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words), b"")
-        else:
-            encoded = pa.concat_arrays([self._tokenize(texts[start:end].to_pylist()) for start, end in piece_bounds(texts)])
-        return pc.binary_join_element_wise(encoded, self._end, b"")
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, words)), pa.binary())
-        new = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-        encoded = self._tokenize(new)
-        pairs = zip(new, encoded.to_numpy(zero_copy_only=False), strict=True)
-        self._remembered.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        return pc.replace_with_mask(known, known.is_null(), encoded)
-
-    def _tokenize(self, texts: list[str]) -> pa.Array:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return _as_bytes(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids))))
-
-
-def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets * ID.itemsize), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
-
-
-def _to_blocks(batches: Batches, encoder: _Encoder, block_ids: int) -> Batches:
+def _to_blocks(batches: Batches, encoder: TextEncoder, block_ids: int) -> Batches:
     pieces = (batch[start:end] for batch in batches for start, end in piece_bounds(batch["text"], _PIECE_BYTES))
     encoded = (piece.drop_columns("text").append_column("ids", encoder.encode(piece["text"])) for piece in pieces)
     start = 0
@@ -157,5 +108,5 @@ def _from_blocks(batches: Batches) -> Batches:
             ids, offsets = decode_block(block.as_py()), offsets_of(lengths.values.to_numpy())
             if offsets[-1] != len(ids):
                 raise CorruptBlockError("the lengths of a block's documents do not add up to its ids")
-            columns = [doc_ids.values, start.as_py() + offsets[:-1], lengths.values, _as_bytes(ids, offsets)]
+            columns = [doc_ids.values, start.as_py() + offsets[:-1], lengths.values, ids_as_bytes(ids, offsets)]
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "token_ids"])
