@@ -30,6 +30,8 @@ _LARGEST_ID = 2**20 - 1
 _LEAST_LANE_IDS, _MOST_LANES = 256, 4096
 _WORD_BITS, _RANGE_BITS, _WEIGHT_BITS = 32, 62, 8
 _KEPT_BITS = _RANGE_BITS - _WORD_BITS
+# Pairs of ids are hashed to a table that fits a processor's cache.
+_PAIR_BITS = 17
 _CONFIDENCE_BITS = 2
 _SURE = 2**_CONFIDENCE_BITS - 1
 _SITUATIONS = 2 * 4**_CONFIDENCE_BITS
@@ -65,7 +67,7 @@ class _Mixture:
     def __init__(self, symbols: int, lanes: int, steps: int):
         self._frequency_bits = max(symbols.bit_length() + 1, 16)
         self.bits = self._frequency_bits + _WEIGHT_BITS
-        self._pair_mask = 2 ** min((lanes * steps).bit_length(), 20) - 1
+        self._pair_mask = 2 ** min((lanes * steps).bit_length(), _PAIR_BITS) - 1
         self._order_1, self._order_2 = _Successors(symbols), _Successors(self._pair_mask + 1)
         self._last = self._pair = np.zeros(lanes, np.int32)
         self._counts, self._outcomes = np.ones(symbols, np.int64), np.zeros((_SITUATIONS, 4), np.int64)

@@ -43,6 +43,11 @@ class TextEncoder:
         kinds |= dict.fromkeys(string.whitespace, 3) | dict.fromkeys(string.ascii_letters, 0)
         return bytes(kinds.get(chr(byte), 1) for byte in range(256))
 
+    @cached_property
+    def _ignores_case(self) -> bool:
+        normalizer = self._tokenizer.normalizer
+        return normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+
     @cached_property
     def _ends_word(self) -> np.ndarray:
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
@@ -78,9 +83,12 @@ class TextEncoder:
         # Common words are met first, so those met last are forgotten first.
         while len(self._remembered) > _REMEMBERED_WORDS:
             self._remembered.popitem()
+        distinct = pc.ascii_ltrim_whitespace(distinct)
+        if self._ignores_case:
+            distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
         words = distinct.to_numpy(zero_copy_only=False)
         encoded = pa.array(list(map(self._remembered.get, words.tolist())), pa.binary())
-        is_new, is_plain = encoded.is_null(), pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(distinct))
+        is_new, is_plain = encoded.is_null(), pc.utf8_is_alpha(distinct)
         for chosen, tokenize in ((is_plain, self._tokenize_together), (pc.invert(is_plain), self._tokenize)):
             chosen = pc.and_(is_new, chosen)
             encoded = pc.replace_with_mask(encoded, chosen, tokenize(words[np.asarray(chosen)].tolist()))
@@ -94,8 +102,7 @@ class TextEncoder:
     def _tokenize_together(self, words: list[str]) -> pa.Array:
         """Like ``_tokenize``, but saving its cost per text where the tokens themselves show where each word ends."""
         if self._ends_word.any():
-            bare = list(map(str.lstrip, words))
-            ids, _ = self._ids_of([" ".join(bare[start : start + 64]) for start in range(0, len(bare), 64)])
+            ids, _ = self._ids_of([" ".join(words[start : start + 64]) for start in range(0, len(words), 64)])
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):
                 return ids_as_bytes(ids, np.append(0, ends))
