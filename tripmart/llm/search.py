@@ -20,13 +20,15 @@ from tripmart.llm.wand import SCORE_UNIT, Searcher, Shard, count_terms
 from tripmart.operators.joins import Lookup
 from tripmart.storage.scratch import stage, stage_measuring
 
-_SHARDS = "n_docs bigint, n_terms bigint, first_id bigint, terms array<bigint>, list_sizes array<bigint>, postings binary"
+_SHARDS = (
+    "n_docs bigint, n_terms bigint, first_id bigint, terms array<bigint>, list_sizes array<bigint>, postings binary"
+)
 _HITS = "query_id bigint, doc_id bigint, points bigint"
 _LOTS = 2**30
 _WAVE_GROWTH = 8
 
 
-def build_index(docs: DataFrame, folder: str, shard_postings: int = 1_500_000) -> DataFrame:
+def build_index(docs: DataFrame, folder: str, shard_postings: int = 3_000_000) -> DataFrame:
     """Index the whole ``text`` of every row in a new Parquet folder, and return that table. Nothing is shuffled.
 
     Each row of the table is a shard of about ``shard_postings`` postings. Terms are the lower-cased runs of letters
@@ -53,7 +55,7 @@ def search(
 
     A query is the set of all terms in its ``text``. Each adds ``idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b *
     length / mean length))``, rounded up to a millionth, where ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``. Ties
-    go to the lesser id. Queries are sent to the shards in blocks of about ``block_terms`` terms, however many there are.
+    go to the lesser id. Any number of queries is sent to the shards in blocks of about ``block_terms`` terms.
 
     Only documents that share a term are returned, so a query may have fewer than ``k`` rows, and one with a null or
     empty text has none. Rows with the same ``query_id`` are one query, and those without are left out.
@@ -61,7 +63,8 @@ def search(
     if k < 1 or not 0 <= k1 <= 10 or not 0 <= b <= 1:
         raise ValueError("need k >= 1, 0 <= k1 <= 10 and 0 <= b <= 1")
     terms_of = column_function(index.sparkSession, _distinct_terms, "array<bigint>")
-    asked = queries.where("query_id IS NOT NULL").select(F.col("query_id").cast("bigint"), terms_of("text").alias("terms"))
+    named = queries.where("query_id IS NOT NULL")
+    asked = named.select(F.col("query_id").cast("bigint"), terms_of("text").alias("terms"))
     asked, measured = stage_measuring(asked, "queries", terms=F.sum(F.array_size("terms")))
     shards, docs, terms = index.select(F.count("*"), F.sum("n_docs"), F.sum("n_terms")).first()
     scoring = _Scoring(docs or 0, terms / docs if terms else 1.0, k, k1, b)
@@ -74,8 +77,8 @@ def search(
     blocks = max(math.ceil((measured["terms"] or 0) / block_terms), 1)
     found = []
     for number in range(blocks):
-        block = _collect_block(asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number), frequencies, scoring)
-        found.append(_search_in_waves(index, shards, block, scoring))
+        in_block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number)
+        found.append(_search_in_waves(index, shards, _collect_block(in_block, frequencies, scoring), scoring))
     return reduce(DataFrame.union, found).select(
         "query_id", "rank", "doc_id", (F.col("points") / round(1 / SCORE_UNIT)).alias("score")
     )

@@ -26,7 +26,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _BLOCK_DOCS = 32
 # Lists are passed over only up to this share of the threshold. Closer to it, too many documents pass the bound.
-_SKIPPED_SHARE = 0.5
+_SKIPPED_SHARE = 0.8
 
 
 class TermCounts(NamedTuple):
@@ -47,7 +47,8 @@ def count_terms(texts: pa.Array) -> TermCounts:
     is_edge = np.zeros(len(terms) + 1, bool)
     is_edge[run_offsets(terms)] = is_edge[words.offsets] = True
     runs = np.flatnonzero(is_edge)
-    return TermCounts(terms[runs[:-1]], _narrow(np.diff(runs)), np.searchsorted(runs, words.offsets), np.diff(words.offsets))
+    offsets = np.searchsorted(runs, words.offsets)
+    return TermCounts(terms[runs[:-1]], _narrow(np.diff(runs)), offsets, np.diff(words.offsets))
 
 
 class Shard(NamedTuple):
@@ -109,7 +110,7 @@ class Searcher:
         damping = k1 * (1 - b + b * shard.lengths / mean_length)
         impacts = np.repeat(idf * ((k1 + 1) / SCORE_UNIT), shard.list_sizes)
         impacts *= shard.counts / (shard.counts + damping[shard.docs])
-        self._impacts = np.ceil(impacts, out=impacts)
+        impacts = self._impacts = np.ceil(impacts, out=impacts).astype(np.int64)
 
         long = np.flatnonzero((shard.list_sizes >= max(self._blocks, 2)) & (idf > 0))
         maxima = np.maximum.reduceat(impacts, self._offsets[:-1])[long]
@@ -120,8 +121,9 @@ class Searcher:
         postings = ranges(self._offsets[long], sizes)
         self._by_doc = np.zeros((len(long), self._blocks * _BLOCK_DOCS), np.int32)
         self._by_doc[owners_of(offsets_of(sizes)), shard.docs[postings]] = impacts[postings]
-        self._by_block = self._by_doc.reshape(len(long), self._blocks, _BLOCK_DOCS)
-        self._block_maxima = self._by_block.max(axis=2).astype(np.int64)
+        self._by_block = self._by_doc.reshape(-1, _BLOCK_DOCS)
+        self._block_starts = np.arange(self._blocks) * _BLOCK_DOCS
+        self._block_maxima = self._by_block.max(axis=1).astype(np.int64).reshape(len(long), self._blocks)
 
     def best(self, lists: np.ndarray, k: int, threshold: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents for the terms with these lists; ties go to the lesser id.
@@ -131,20 +133,23 @@ class Searcher:
         rows = self._row_of[lists]
         short, rows = lists[rows < 0], np.sort(rows[rows >= 0])[:, None]
         postings = ranges(self._offsets[short], self._shard.list_sizes[short])
-        known = np.bincount(self._shard.docs[postings], self._impacts[postings], self._by_doc.shape[1]).astype(np.int64)
+        known = np.zeros(self._by_doc.shape[1], np.int64)
+        np.add.at(known, self._shard.docs.take(postings), self._impacts.take(postings))
         if not threshold and k < len(known):
             promising = np.argpartition(known, -k)[-k:]
             threshold = (known[promising] + self._by_doc[rows, promising].sum(axis=0)).min()
         threshold = max(threshold, 1)
 
-        # Skip each block in which not even the maxima of all lists reach the threshold.
-        known_by_block = known.reshape(-1, _BLOCK_DOCS)
-        maxima = self._block_maxima[rows[:, 0]]
-        live = np.flatnonzero(known_by_block.max(axis=1) + maxima.sum(axis=0) >= threshold)
         # The lists before the pivot cannot lift a document to the threshold alone. Only their block maxima are read.
         pivot = np.searchsorted(np.cumsum(self._list_maxima[rows]), threshold * _SKIPPED_SHARE)
-        partial = known_by_block[live] + self._by_block[rows[pivot:], live].sum(axis=0)
-        bounds = (partial + maxima[:pivot].sum(axis=0)[live, None]).ravel()
+        maxima = self._block_maxima.take(rows[:, 0], axis=0)
+        skipped, leading = maxima[:pivot].sum(axis=0), maxima[pivot:].sum(axis=0)
+        # The others are read in just the blocks in which the maxima of all lists reach the threshold.
+        live = np.flatnonzero(np.maximum.reduceat(known, self._block_starts) + skipped + leading >= threshold)
+        cells = self._by_block.take(rows[pivot:] * self._blocks + live, axis=0)
+        narrowest = np.int32 if leading.max() < 2**31 else np.int64
+        partial = known.reshape(-1, _BLOCK_DOCS).take(live, axis=0) + cells.sum(axis=0, dtype=narrowest)
+        bounds = (partial + skipped[live, None]).ravel()
 
         passing = np.flatnonzero(bounds >= threshold)
         passing = passing[np.argsort(-bounds[passing])]
