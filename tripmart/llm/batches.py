@@ -19,7 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 _PIECE_SIZE = 2**18
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -59,11 +59,21 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def column_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+def _release_memory() -> None:
+    """Workers outlive their tasks, so what Arrow and NumPy have freed but kept would burden later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def column_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str, piece_size: int = _PIECE_SIZE
+) -> Callable[..., Column]:
     """A Spark function of one column of texts or lists, which ``function`` gets in pieces and maps to type ``kind``."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[start:end]) for start, end in piece_bounds(values)])
+        result = pa.concat_arrays([function(values[start:end]) for start, end in piece_bounds(values, piece_size)])
+        _release_memory()
+        return result
 
     _prepare(spark)
     # The result is repeatable. The mark only keeps the optimizer from computing it again for each use.
@@ -72,8 +82,13 @@ def column_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
+    return rows.mapInArrow(apply, columns)
 
 
 def map_groups(

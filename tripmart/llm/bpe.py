@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Callable, Hashable
 from functools import cached_property
 from itertools import pairwise
 
@@ -20,14 +19,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from tripmart.llm.batches import column_function, offsets_of
+from tripmart.llm.batches import column_function, offsets_of, piece_bounds
 from tripmart.llm.corpus import read_small_file
+from tripmart.llm.word_memory import WordMemory
 
 # The usual way to cut a text into the pieces that a byte-level vocabulary encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 2**19
-_LONGEST_REMEMBERED_PIECE = 32
+# A prime, so that both tokens of a pair decide its place.
+_REMEMBERED_PAIRS = 1_000_003
+_TEXT_BYTES_PER_CALL = 2**21
 
 
 class BytePairCodec:
@@ -42,10 +43,10 @@ class BytePairCodec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         # A worker keeps a broadcast between tasks, and with it the automaton and all that it has remembered.
         shared = spark.sparkContext.broadcast(Vocabulary(ranks, pattern))
-        self._encode = column_function(spark, lambda texts: shared.value.encode(texts), "array<int>")
+        self._encode = column_function(spark, lambda texts: shared.value.encode(texts), "array<int>", _TEXT_BYTES_PER_CALL)
         self._decode = column_function(spark, lambda ids: shared.value.decode(ids), "binary")
         both = "struct<ids: array<int>, decoded: binary>"
-        self._round_trip = column_function(spark, lambda texts: shared.value.round_trip(texts), both)
+        self._round_trip = column_function(spark, lambda texts: shared.value.round_trip(texts), both, _TEXT_BYTES_PER_CALL)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text. A null text has none."""
@@ -60,22 +61,6 @@ class BytePairCodec:
         return self._round_trip(text)
 
 
-class _Memo(dict):
-    """The results of a function. When full it forgets the later half, since common keys tend to come first."""
-
-    def __init__(self, function: Callable, is_worth_keeping: Callable[[Hashable], bool] = bool):
-        self._function, self._is_worth_keeping = function, is_worth_keeping
-
-    def __missing__(self, key: Hashable):
-        if len(self) >= _MEMO_ENTRIES:
-            for _ in range(_MEMO_ENTRIES // 2):
-                self.popitem()
-        value = self._function(key)
-        if self._is_worth_keeping(key):
-            self[key] = value
-        return value
-
-
 class Vocabulary:
     """Tokens by rank. Their bytes are held as Latin-1 text, since the automaton matches characters."""
 
@@ -86,10 +71,10 @@ class Vocabulary:
         self._pattern = regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids_of, pieces_of = self._encoded_pieces.__getitem__, self._pattern.findall
-        encoded = [b"".join(map(ids_of, pieces_of(text or ""))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(text) // ids.itemsize for text in encoded]), ids)
+        pieces = pa.concat_arrays([self._split(texts[start:end]) for start, end in piece_bounds(texts)])
+        encoded = self._encoded_pieces.encode(pieces)
+        ids = np.frombuffer(b"".join(encoded.to_pylist()), np.int32)
+        return pa.ListArray.from_arrays(offsets_of(pc.binary_length(encoded).to_numpy() // ids.itemsize), ids)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         tokens = self._token_bytes.take(ids.flatten())
@@ -102,6 +87,9 @@ class Vocabulary:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self._pattern.findall(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")
         spellings, shorter, compatible = self._spellings, self._shorter, self._compatible
@@ -112,7 +100,7 @@ class Vocabulary:
         tokens, position = [], 0
         while position < len(letters):
             token = longest[position]
-            while tokens and not compatible[tokens[-1], token]:
+            while tokens and not compatible(tokens[-1], token):
                 while (token := shorter[token]) is None:
                     token = tokens.pop()
                     position -= len(spellings[token])
@@ -120,7 +108,15 @@ class Vocabulary:
             position += len(spellings[token])
         return array("i", tokens).tobytes()
 
-    def _stay_apart(self, tokens: tuple[int, int]) -> bool:
+    def _compatible(self, left: int, right: int) -> int:
+        """``_stay_apart``, memoised in a table of fixed size. An entry is the pair, then a bit for the answer."""
+        pair = left << 31 | right
+        entry = self._answers[pair % _REMEMBERED_PAIRS]
+        if entry >> 1 != pair:
+            entry = self._answers[pair % _REMEMBERED_PAIRS] = pair << 1 | self._stay_apart(left, right)
+        return entry & 1
+
+    def _stay_apart(self, *tokens: int) -> bool:
         """Whether merging the bytes of two tokens by rank gives just those two."""
         pair = [self._spellings[token] for token in tokens]
         parts, never = list("".join(pair)), len(self._spellings)
@@ -133,12 +129,12 @@ class Vocabulary:
         return parts == pair
 
     @cached_property
-    def _encoded_pieces(self) -> _Memo:
-        return _Memo(self._encode_piece, lambda piece: len(piece) <= _LONGEST_REMEMBERED_PIECE)
+    def _encoded_pieces(self) -> WordMemory:
+        return WordMemory(lambda pieces: pa.array(list(map(self._encode_piece, pieces.to_pylist())), pa.binary()))
 
     @cached_property
-    def _compatible(self) -> _Memo:
-        return _Memo(self._stay_apart)
+    def _answers(self) -> array:
+        return array("q", [-1]) * _REMEMBERED_PAIRS
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
