@@ -41,6 +41,16 @@ class CorruptBlockError(ValueError):
     """A block is not what was written."""
 
 
+def _where_negative(values: np.ndarray) -> np.ndarray:
+    """A mask of all bits or none for 32-bit values. Unlike booleans, it needs no conversion to select numbers."""
+    return values >> 31
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` by NumPy's quickest way, for places that are known to be within the table."""
+    return table.take(places, mode="wrap")
+
+
 class _Successors:
     """For each context, the id that is expected to follow, with a confidence that hits raise and misses lower."""
 
@@ -49,13 +59,14 @@ class _Successors:
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts.astype(np.intp)
-        self._entries = self._table[self._contexts]
-        self.expected, self.confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _SURE
+        entries = _look_up(self._table, self._contexts)
+        self.expected, self.confidence = entries >> _CONFIDENCE_BITS, entries & _SURE
 
     def learn(self, symbols: np.ndarray, hit: np.ndarray) -> None:
-        entries = self._entries + (hit & (self.confidence < _SURE)) - ~hit
-        gives_way = ~hit & (self.confidence == 0)
-        self._table[self._contexts] = entries + gives_way * ((symbols << _CONFIDENCE_BITS) - entries)
+        moved = self.confidence + hit + hit - 1
+        # Below 0 the expected id gives way to the one that came; the shift then brings either overshoot back.
+        expected = self.expected + (symbols - self.expected & _where_negative(moved))
+        self._table[self._contexts] = (expected << _CONFIDENCE_BITS) + moved - (moved >> _CONFIDENCE_BITS)
 
 
 class _Mixture:
@@ -81,7 +92,7 @@ class _Mixture:
         self._situation = (first.confidence << _CONFIDENCE_BITS | second.confidence) << 1 | (
             first.expected == second.expected
         )
-        weights = self._weights.take(self._situation)
+        weights = _look_up(self._weights, self._situation)
         weight_1, weight_2 = weights >> _WEIGHT_BITS, weights & 2**_WEIGHT_BITS - 1
         self._weight_0 = 2**_WEIGHT_BITS - weight_1 - weight_2
         self._mass_1, self._mass_2 = weight_1 << self._frequency_bits, weight_2 << self._frequency_bits
@@ -89,20 +100,21 @@ class _Mixture:
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols in whose intervals the points lie: with the higher orders' masses cut out, order 0 tells."""
         first, second = self._order_1.expected, self._order_2.expected
-        is_first_lower = first <= second
-        start_1 = self._weight_0 * self._starts.take(first) + self._mass_2 * ~is_first_lower
-        start_2 = self._weight_0 * self._starts.take(second) + self._mass_1 * is_first_lower
+        second_is_lower = _where_negative(second - first)
+        start_1 = self._weight_0 * _look_up(self._starts, first) + (self._mass_2 & second_is_lower)
+        start_2 = self._weight_0 * _look_up(self._starts, second) + (self._mass_1 & ~second_is_lower)
         passed_1 = np.minimum(np.maximum(points, start_1) - start_1, self._mass_1)
         passed_2 = np.minimum(np.maximum(points, start_2) - start_2, self._mass_2)
-        return self._symbol_of.take((points - passed_1 - passed_2) // self._weight_0)
+        # For 32-bit numbers, truncating the double quotient is exact, and much quicker than dividing integers.
+        return _look_up(self._symbol_of, ((points - passed_1 - passed_2) / self._weight_0).astype(np.intp))
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each symbol's interval. The models then learn from the symbols."""
         first, second, places = self._order_1.expected, self._order_2.expected, symbols.astype(np.intp)
-        hit_1, hit_2 = first == symbols, second == symbols
-        start = self._weight_0 * self._starts[places] + self._mass_1 * (first < symbols)
-        start += self._mass_2 * (second < symbols)
-        width = self._weight_0 * self._frequencies[places] + self._mass_1 * hit_1 + self._mass_2 * hit_2
+        hit_1, hit_2 = (first == symbols).astype(np.int32), (second == symbols).astype(np.int32)
+        start = self._weight_0 * _look_up(self._starts, places) + (self._mass_1 & _where_negative(first - symbols))
+        start += self._mass_2 & _where_negative(second - symbols)
+        width = self._weight_0 * _look_up(self._frequencies, places) + self._mass_1 * hit_1 + self._mass_2 * hit_2
 
         self._order_1.learn(symbols, hit_1)
         self._order_2.learn(symbols, hit_2)
@@ -179,10 +191,10 @@ def _encode_lanes(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray,
         low += unit * start
         span = unit * width
         narrow = np.flatnonzero(span < 2**_KEPT_BITS)
-        settled, places = low[narrow], cursor[narrow]
+        settled, places = _look_up(low, narrow), _look_up(cursor, narrow)
         words.ravel()[places], cursor[narrow] = settled >> _KEPT_BITS, places + lanes
         low[narrow] = (settled & 2**_KEPT_BITS - 1) << _WORD_BITS
-        span[narrow] <<= _WORD_BITS
+        span[narrow] = _look_up(span, narrow) << _WORD_BITS
     words.ravel()[cursor] = low >> _KEPT_BITS
     words.ravel()[cursor + lanes] = (low & 2**_KEPT_BITS - 1) << _WORD_BITS - _KEPT_BITS
 
@@ -210,7 +222,7 @@ def _decode_lanes(words: np.ndarray, lengths: np.ndarray, steps: int, alphabet_s
         code -= unit * start
         span = unit * width
         narrow = np.flatnonzero(span < 2**_KEPT_BITS)
-        places = cursor[narrow]
-        code[narrow], cursor[narrow] = code[narrow] << _WORD_BITS | refills[places], places + 1
-        span[narrow] <<= _WORD_BITS
+        places = _look_up(cursor, narrow)
+        code[narrow], cursor[narrow] = _look_up(code, narrow) << _WORD_BITS | _look_up(refills, places), places + 1
+        span[narrow] = _look_up(span, narrow) << _WORD_BITS
     return symbols

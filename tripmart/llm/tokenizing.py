@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tripmart.llm.batches import offsets_of, piece_bounds
 from tripmart.llm.range_coder import ID
+from tripmart.llm.word_memory import WordMemory
 
-_REMEMBERED_WORDS = 2**20
-_LONGEST_REMEMBERED_WORD = 32
+_WORDS_PER_TEXT = 64
 
 
 class TextEncoder:
@@ -24,7 +25,10 @@ class TextEncoder:
 
     def __init__(self, definition: str, end_id: int, by_word: bool):
         self._definition, self._end, self._by_word = definition, np.array([end_id], ID).tobytes(), by_word
-        self._remembered: dict[str, bytes] = {}
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory(self._encode_words, self._usual_spelling)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -35,6 +39,19 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        """For words of a to z: the model alone if the steps before it, which cost most, leave such words alone."""
+        full, sample = self._tokenizer, string.ascii_lowercase
+        normalized = full.normalizer.normalize_str(sample) if full.normalizer else sample
+        pieces = full.pre_tokenizer.pre_tokenize_str(normalized) if full.pre_tokenizer else []
+        has_added_word = any(token.content.isalpha() for token in full.get_added_tokens_decoder().values())
+        if has_added_word or [piece for piece, _ in pieces] != [sample]:
+            return full
+        bare = Tokenizer(full.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        return bare
+
     @cached_property
     def _byte_kinds(self) -> bytes:
         """For each byte: 3 for white space, 2 for punctuation that no special token has, 0 for a letter, else 1."""
@@ -58,13 +75,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         if self._by_word:
-            words = self._split(texts)
-            distinct = words.values.dictionary_encode()
-            of_words = self._encode_words(distinct.dictionary).take(distinct.indices)
-            encoded = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words), b"")
+            encoded = self._memory.encode(self._split(texts))
         else:
             pieces = (texts[start:end].to_pylist() for start, end in piece_bounds(texts))
-            encoded = pa.concat_arrays(list(map(self._tokenize, pieces)))
+            encoded = pa.concat_arrays([ids_as_bytes(*_ids_of(self._tokenizer, piece)) for piece in pieces])
         return pc.binary_join_element_wise(encoded, self._end, b"")
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
@@ -79,38 +93,33 @@ class TextEncoder:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content))
         return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        # Common words are met first, so those met last are forgotten first.
-        while len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.popitem()
-        distinct = pc.ascii_ltrim_whitespace(distinct)
-        if self._ignores_case:
-            distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._remembered.get, words.tolist())), pa.binary())
-        is_new, is_plain = encoded.is_null(), pc.utf8_is_alpha(distinct)
-        for chosen, tokenize in ((is_plain, self._tokenize_together), (pc.invert(is_plain), self._tokenize)):
-            chosen = pc.and_(is_new, chosen)
-            encoded = pc.replace_with_mask(encoded, chosen, tokenize(words[np.asarray(chosen)].tolist()))
-        is_kept = pc.and_(is_new, pc.less_equal(pc.binary_length(distinct), _LONGEST_REMEMBERED_WORD))
-        self._remembered.update(zip(words[np.asarray(is_kept)], np.asarray(encoded.filter(is_kept)), strict=True))
+    def _usual_spelling(self, words: pa.Array) -> pa.Array:
+        words = pc.ascii_ltrim_whitespace(words)
+        return pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words) if self._ignores_case else words
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_letters, is_plain = pc.utf8_is_alpha(words), pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        is_mixed = pc.invert(is_letters)
+        mixed = ids_as_bytes(*_ids_of(self._tokenizer, words.filter(is_mixed).to_pylist()))
+        encoded = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_mixed, mixed)
+        for chosen, tokenizer in ((is_plain, self._plain_tokenizer), (pc.xor(is_letters, is_plain), self._tokenizer)):
+            encoded = pc.replace_with_mask(encoded, chosen, self._tokenize_together(tokenizer, words.filter(chosen)))
         return encoded
 
-    def _tokenize(self, texts: list[str]) -> pa.Array:
-        return ids_as_bytes(*self._ids_of(texts))
-
-    def _tokenize_together(self, words: list[str]) -> pa.Array:
-        """Like ``_tokenize``, but saving its cost per text where the tokens themselves show where each word ends."""
+    def _tokenize_together(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """Saves the library's cost per text where the tokens themselves show where each word ends."""
         if self._ends_word.any():
-            ids, _ = self._ids_of([" ".join(words[start : start + 64]) for start in range(0, len(words), 64)])
+            runs = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
+            ids, _ = _ids_of(tokenizer, pc.binary_join(runs, " ").to_pylist())
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):
                 return ids_as_bytes(ids, np.append(0, ends))
-        return self._tokenize(words)
+        return ids_as_bytes(*_ids_of(tokenizer, words.to_pylist()))
+
 
-    def _ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids)))
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids)))
 
 
 def ids_as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
