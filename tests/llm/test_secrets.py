@@ -3,12 +3,13 @@
 import random
 import re
 import string
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, prose, table
-from tripmart.llm import secret_network
+from tripmart.llm import queries, secret_network
 from tripmart.llm.secret_network import Candidate
 from tripmart.llm.secret_scan import findings_by_rule, fit_secret_model, scan_secrets
 
@@ -103,6 +104,24 @@ def test_the_network_adds_secrets_by_form_and_context(spark, model):
     assert spans == [("network", text.rindex(value), text.rindex(value) + len(value)) for value in (digest, key)]
 
 
+def test_verdicts_stay_when_findings_by_rule_far_outnumber_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(queries, "fit_secret_model", partial(fit_secret_model, max_examples=1000))
+    reviewed, unseen = table(spark, findings(1, 800), FINDINGS), findings(5, 200)
+    probes = table(spark, enumerate("".join(row[:3]) for row in unseen))
+    expected = [f"network:{len(row[0])}:{len(row[0] + row[1])}" if row[3] else "" for row in unseen]
+    for count in (10, 300_000):
+        leaks = spark.range(count).selectExpr("-1 - id", "'password=' || left(base64(unhex(md5(string(id)))), 16)")
+        monkeypatch.setattr(queries, "read_documents", lambda *_, docs=probes.union(leaks): docs)
+        scanned = queries.document_secrets(spark, "", reviewed).where("doc_id >= 0").orderBy("doc_id")
+        assert [row.spans for row in scanned.collect()] == expected
+
+
+def test_a_scarce_class_is_not_crowded_out_of_the_sample(spark):
+    numbers = spark.range(300_000).selectExpr("' '", "string(abs(xxhash64(id)))", "' '", "false")
+    model = fit_secret_model(table(spark, findings(1, 800), FINDINGS).union(numbers), max_examples=500)
+    assert spans_of(spark, model, ["use key_Zq8LmN3vB7xT1cR5wY9kH2aF4 here"]) == [[("network", 4, 33)]]
+
+
 def test_without_examples_of_both_kinds_only_the_rules_remain(spark):
     texts = ["secret = abcdefgh1 and key_Zq8LmN3vB7xT1cR5wY9kH2"]
     labelled = findings_by_rule(table(spark, enumerate(texts)))

@@ -50,7 +50,7 @@ def document_secrets(spark: SparkSession, data_dir: str, reviewed: DataFrame | N
     """
     docs = read_documents(spark, data_dir)
     findings = findings_by_rule(docs)
-    model = fit_secret_model(findings if reviewed is None else findings.where("is_secret").unionByName(reviewed))
+    model = fit_secret_model(findings) if reviewed is None else fit_secret_model(reviewed, unreviewed=findings)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -59,9 +59,17 @@ class SecretModel:
         return probability >= self.thresholds[candidate.alphabet]
 
 
-def train(candidates: Sequence[Candidate], is_secret: np.ndarray, recall: float, seed: int = 0) -> SecretModel:
+def train(
+    candidates: Sequence[Candidate],
+    is_secret: np.ndarray,
+    is_reviewed: np.ndarray,
+    needs_network: np.ndarray,
+    recall: float,
+    seed: int = 0,
+) -> SecretModel:
     """Fit the network on three quarters of the values, and its calibration and thresholds on the others.
 
+    Reviewed values alone calibrate it, if they have both classes, and only secrets that need it set the thresholds.
     Unless both parts hold secrets and harmless strings, the model knows nothing and accepts no candidate.
     """
     random = np.random.default_rng(seed)
@@ -78,11 +86,14 @@ def train(candidates: Sequence[Candidate], is_secret: np.ndarray, recall: float,
         chosen = random.integers(offsets[chosen], offsets[chosen + 1])
         optimizer.step(gradients(weights, windows[chosen], targets[chosen]), rate)
 
+    if len(set(is_secret[is_spare & is_reviewed])) == 2:
+        is_spare &= is_reviewed
     spare, labels = [candidate for candidate, spare in zip(candidates, is_spare) if spare], is_secret[is_spare]
     logits = _logits(weights, spare)
     slope, intercept = platt_scaling(logits, labels)
-    of_secrets = sigmoid(slope * logits + intercept)[labels]
-    alphabets = np.array([candidate.alphabet for candidate in spare])[labels]
+    is_sought = labels & needs_network[is_spare]
+    of_secrets = sigmoid(slope * logits + intercept)[is_sought]
+    alphabets = np.array([candidate.alphabet for candidate in spare])[is_sought]
     thresholds = tuple(recall_threshold(of_secrets[alphabets == number], recall) for number in range(len(_ALPHABETS)))
     return SecretModel(weights, slope, intercept, thresholds)
 

@@ -79,15 +79,40 @@ def findings_by_rule(docs: DataFrame) -> DataFrame:
     return found.select(F.inline("findings"))
 
 
-def fit_secret_model(findings: DataFrame, recall: float = 0.99, max_examples: int = 20_000) -> SecretModel:
+def fit_secret_model(
+    findings: DataFrame, recall: float = 0.99, max_examples: int = 20_000, unreviewed: DataFrame | None = None
+) -> SecretModel:
     """Train on at most ``max_examples`` distinct labelled findings, with the columns of :func:`findings_by_rule`.
 
-    The thresholds are set to accept the share ``recall`` of secrets like those given. Findings without a value or
-    label are ignored. With too few of either class, the model adds nothing to the rules.
+    The rules' findings among ``unreviewed`` grow with a corpus, so they get a fifth of the places and never more.
+    Each class of ``findings`` is sure of half the rest, and may fill what the other leaves. The thresholds are set
+    to accept the share ``recall`` of the secrets that no rule finds. Findings without a value or label are ignored.
+    With too few of either class, the model adds nothing to the rules.
     """
-    usable = findings.select(*Candidate._fields, "is_secret").dropna(subset=["value", "is_secret"]).fillna("")
-    sample = usable.distinct().orderBy(F.xxhash64(*usable.columns)).limit(max_examples).collect()
-    return train([Candidate(*row[:-1]) for row in sample], np.array([row.is_secret for row in sample], bool), recall)
+    quota = 0 if unreviewed is None else max_examples // 5
+    room = max_examples - quota
+    secrets, harmless = _sample(findings, True, room), _sample(findings, False, room)
+    secrets = secrets[: max(room // 2, room - len(harmless))]
+    reviewed = secrets + harmless[: room - len(secrets)]
+    candidates = reviewed + (_sample(unreviewed, True, quota) if quota else [])
+    places = np.arange(len(candidates))
+    is_reviewed = places < len(reviewed)
+    is_secret = (places < len(secrets)) | ~is_reviewed
+    needs_network = is_reviewed & ~np.array(list(map(_is_found_by_rule, candidates)), bool)
+    return train(candidates, is_secret, is_reviewed, needs_network, recall)
+
+
+def _sample(findings: DataFrame, is_secret: bool, most: int) -> list[Candidate]:
+    """Up to ``most`` distinct findings of one class, in an order that is random but always the same."""
+    usable = findings.where(F.col("is_secret") == is_secret).select(*Candidate._fields).dropna(subset="value")
+    ordered = usable.fillna("").distinct().orderBy(F.xxhash64(*Candidate._fields))
+    return [Candidate(*row) for row in ordered.limit(most).collect()]
+
+
+def _is_found_by_rule(candidate: Candidate) -> bool:
+    text, start = "".join(candidate), len(candidate.before)
+    spans = (span for kind in RULES for span in _rule_spans(text, kind))
+    return any(span.start <= start and start + len(candidate.value) <= span.end for span in spans)
 
 
 def _scan(texts: pa.Array, model: SecretModel) -> pa.Array:
