@@ -104,6 +104,38 @@ def test_the_network_adds_secrets_by_form_and_context(spark, model):
     assert spans == [("network", text.rindex(value), text.rindex(value) + len(value)) for value in (digest, key)]
 
 
+def test_any_value_after_a_cue_is_a_candidate(spark):
+    expected = {
+        "pwd=Xk9mQ2vL7a.": ["Xk9mQ2vL7a"],
+        "db://user:Xk9m@Q2vL@host": ["Xk9m@Q2vL"],
+        "note: password: Xk9#mQ2$vL7!pR4w": ["password", "Xk9#mQ2$vL7!pR4w"],
+        "BEARER qzkxwvjhtrpl": ["qzkxwvjhtrpl"],
+        '{"user":"bob","pwd":"Xk9#mQ2v)"}': ["Xk9#mQ2v)"],
+        "?pwd=Xk9&m=Q2vL&name=somebody": ["Xk9&m=Q2vL", "somebody"],
+        "url=db://u:Xk9mQ2vL@host": ["db://u:Xk9mQ2vL@host", "Xk9mQ2vL"],
+        "pwd=Xk9mQ2v at https://host.example": [],
+        "a=" * 50_000: ["a=" * 49_999],
+    }
+    found = findings_by_rule(table(spark, enumerate(expected))).collect()
+    assert sorted(row.value for row in found) == sorted(value for values in expected.values() for value in values)
+
+
+def test_short_symbolic_and_one_case_credentials_are_recalled_in_whole_texts(spark):
+    rng, mixed = random.Random(6), string.ascii_letters + string.digits
+    forms = [(mixed, 8), (mixed + "#$!%", 16), (string.ascii_lowercase, 20), (string.ascii_uppercase, 10)]
+    cues = [(" pwd=", " "), (" db://user:", "@host "), (" Bearer ", " "), (" auth: '", "' ")]
+    rows = []
+    for _ in range(2000):
+        (lead, tail), value = rng.choice(cues), draw(rng, *rng.choice(forms))
+        rows.append((prose(rng, 8) + lead, value, tail + prose(rng, 3), True))
+        plain = draw(rng, ["north", "side", "lake", "town"], 3)
+        rows.append((prose(rng, 8) + rng.choice([" name=", ": "]), plain, f" {prose(rng, 3)}", False))
+    model, unseen = fit_secret_model(table(spark, rows[:3000], FINDINGS)), rows[3000:]
+    found = spans_of(spark, model, ["".join(row[:3]) for row in unseen])
+    is_found = np.array([("network", len(row[0]), len(row[0] + row[1])) in spans for row, spans in zip(unseen, found)])
+    assert is_found[::2].mean() >= 0.99 and is_found[1::2].mean() <= 0.01
+
+
 def test_verdicts_stay_when_findings_by_rule_far_outnumber_the_sample(spark, monkeypatch):
     monkeypatch.setattr(queries, "fit_secret_model", partial(fit_secret_model, max_examples=1000))
     reviewed, unseen = table(spark, findings(1, 800), FINDINGS), findings(5, 200)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,14 @@ NETWORK_KIND = "network"
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_-]={0,2}")
 _UNLIKE_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
 
+# And it looks at any non-blank value after a cue: the user in a URL, an assignment's sign, or "Bearer".
+_LEAST_VALUE = 8
+_ANY_CUE = re.compile("(?i)[:=]|bearer")
+_CUE = re.compile(r"://[^\s/:@]*:|:(?!//)=?[ \t]*|=(?:> )?[ \t]*|B(?i:earer)[ \t]+|bearer[ \t]+")
+_NEXT_FIELD = r"""[&;,]["']?[\w.-]+["']?[:=]"""
+_VALUE = re.compile(rf"""(?:"([^\s"]*)|'([^\s']*)|(\S{{{_LEAST_VALUE}}}(?:(?!{_NEXT_FIELD})\S)*))""")
+_CLOSING_MARKS = ".,;:\"')]}"
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
 _FINDING = pa.struct({"before": pa.string(), "value": pa.string(), "after": pa.string(), "is_secret": pa.bool_()})
 
@@ -128,12 +137,13 @@ def _scan(texts: pa.Array, model: SecretModel) -> pa.Array:
 def _candidates(texts: pa.Array) -> Iterator[tuple[str, list[_Span]]]:
     """Each text with its findings by rule and its other candidates, in order."""
     # Arrow's automaton tells quickly which patterns occur in a text at all, but not where.
-    patterns = [*(rule.pattern for rule in RULES.values()), _UNLIKE_A_WORD]
+    patterns = [*(rule.pattern for rule in RULES.values()), _UNLIKE_A_WORD, _ANY_CUE]
     occurs = [pc.match_substring_regex(texts, pattern.pattern).to_pylist() for pattern in patterns]
-    for text, *rules_occur, has_odd_word in zip(texts.to_pylist(), *occurs, strict=True):
+    for text, *rules_occur, has_odd_word, has_cue in zip(texts.to_pylist(), *occurs, strict=True):
         spans = [span for kind, found in zip(RULES, rules_occur) if found for span in _rule_spans(text, kind)]
-        if has_odd_word:
-            spans += _other_spans(text, spans)
+        others = {*(_long_runs(text) if has_odd_word else ()), *(_cued_values(text) if has_cue else ())}
+        if others:
+            spans += _other_spans(text, others, spans)
         yield text, sorted(spans, key=lambda span: span.start)
 
 
@@ -142,9 +152,30 @@ def _rule_spans(text: str, kind: str) -> list[_Span]:
     return [_Span(kind, *match.span(group)) for match in pattern.finditer(text) if len(match[group]) >= least_length]
 
 
-def _other_spans(text: str, by_rule: list[_Span]) -> list[_Span]:
+def _long_runs(text: str) -> Iterator[tuple[int, int]]:
+    return (match.span() for match in _LONG_RUN.finditer(text) if _UNLIKE_A_WORD.search(match[0]))
+
+
+def _cued_values(text: str) -> Iterator[tuple[int, int]]:
+    """The value after each cue, up to a blank, its closing quote, the next field of a list, or a URL's host."""
+    cues, reach = list(_CUE.finditer(text)), 0
+    for cue, following in zip_longest(cues, cues[1:]):
+        limit = len(text)
+        if cue.end() < reach:
+            # A value within another ends at the next cue, so a chain of signs costs only twice its length.
+            limit = min(reach, following.start()) if following else reach
+        if not (match := _VALUE.match(text, cue.end(), limit)):
+            continue
+        start, value, reach = match.start(match.lastindex), match[match.lastindex], max(reach, match.end())
+        if cue[0].startswith("://"):
+            value = value.rsplit("@", 1)[0]
+        if len(value) >= _LEAST_VALUE:
+            is_bare = (start, start + len(value)) == match.span()
+            yield start, start + max(len(value.rstrip(_CLOSING_MARKS) if is_bare else value), _LEAST_VALUE)
+
+
+def _other_spans(text: str, others: set[tuple[int, int]], by_rule: list[_Span]) -> list[_Span]:
     is_covered = np.zeros(len(text), bool)
     for span in by_rule:
         is_covered[span.start : span.end] = True
-    runs = (match.span() for match in _LONG_RUN.finditer(text) if _UNLIKE_A_WORD.search(match[0]))
-    return [_Span(NETWORK_KIND, start, end) for start, end in runs if not is_covered[start:end].all()]
+    return [_Span(NETWORK_KIND, start, end) for start, end in sorted(others) if not is_covered[start:end].all()]
