@@ -45,9 +45,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` with its ``token_ids`` and their number, ``n_tokens``. A null text has none."""
-    encoded = docs.withColumn("token_ids", recipe.byte_pair_codec(spark).encode("text")).drop("text")
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
+    """Replace ``text`` with its ``token_ids``, their number ``n_tokens``, and a digest of what they decode to.
+
+    ``decoded_sha256`` equals the text's own digest if nothing was lost. A null text counts as an empty one.
+    """
+    coded = docs.withColumn("text", recipe.byte_pair_codec(spark).round_trip("text"))
+    ids, decoded = F.col("text.ids"), F.col("text.decoded")
+    results = {"token_ids": ids, "n_tokens": F.array_size(ids).cast("bigint"), "decoded_sha256": F.sha2(decoded, 256)}
+    return coded.withColumns(results).drop("text")
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """The named jobs and the pipeline, on the sample corpus, on odd rows and on empty tables."""
 
+import hashlib
 import math
 import random
 import zlib
@@ -85,6 +86,13 @@ def test_odd_rows_each_get_a_result(spark, tmp_path, texts):
     assert {name: counts[name] for name in per_row} == dict.fromkeys(per_row, len(texts))
 
 
+def test_the_last_stage_decodes_every_text_from_its_ids(spark):
+    coded = corpus_pipeline.encode_documents(spark, table(spark, enumerate(ODD_TEXTS)), "")
+    assert coded.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    expected = [hashlib.sha256((text or "").encode()).hexdigest() for text in ODD_TEXTS]
+    assert [row.decoded_sha256 for row in sorted(coded.collect())] == expected
+
+
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_kept(spark, tmp_path):
     rng = random.Random(5)
     texts = dict(enumerate("\n".join(prose(rng, 60) for _ in range(4)) for _ in range(100)))
