@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests, most of them at random."""
 
+import hashlib
 import random
 import re
 import string
@@ -38,7 +39,7 @@ def by_rule(text):
     assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assigned, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -97,6 +98,16 @@ def test_rules_find_exactly_their_matches_whatever_the_network_says(spark, model
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, model, monkeypatch):
+    docs = table(spark, [(1, f'🚲 Token = "{"0a" * 16}" AKIA{"B" * 12} secret=short')])
+    assert [span.value_start for span in scan_secrets(docs, model).first().secrets] == [11, 11, 45]
+
+    monkeypatch.setattr(queries, "read_documents", lambda *_: docs)
+    spans = "assign:2:43,hex:11:43,access:45:61"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert queries.document_secrets(spark, "").collect() == [(1, 1, 1, 1, digest, spans)]
+
+
 def test_the_network_adds_secrets_by_form_and_context(spark, model):
     digest, key = "9f3c07d1e5a2b8460c7e1fd3", "key_Zq8LmN3vB7xT1cR5wY9kH2"
     text = f"{prose(random.Random(4), 20_000)} é commit {digest} or auth: {digest} and {key}. 4111111111111111"
@@ -158,4 +169,4 @@ def test_without_examples_of_both_kinds_only_the_rules_remain(spark):
     texts = ["secret = abcdefgh1 and key_Zq8LmN3vB7xT1cR5wY9kH2"]
     labelled = findings_by_rule(table(spark, enumerate(texts)))
     assert [(row.value[:4], row.is_secret) for row in labelled.collect()] == [("abcd", True), ("key_", False)]
-    assert spans_of(spark, fit_secret_model(labelled), texts) == [[("assign", 9, 18)]]
+    assert spans_of(spark, fit_secret_model(labelled), texts) == [[("assign", 0, 18)]]
