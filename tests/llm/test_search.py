@@ -62,3 +62,20 @@ def test_pruning_scores_only_a_few_documents_in_full(query_words):
     ids, _ = searcher.best(np.flatnonzero(np.isin(shard.terms, count_terms(pa.array([query])).terms)), 10)
     assert ids.tolist() == [doc_id for _, _, doc_id, _ in brute_force(list(enumerate(texts)), [(0, query)], 10)]
     assert searcher.evaluated < len(texts) / 5
+
+
+def test_whole_texts_as_queries_read_few_exact_scores():
+    rng = random.Random(0)
+    texts = [prose(rng, rng.randrange(200, 400)) for _ in range(1500)]
+    texts[::3] = [text.replace(" ", "x ") for text in texts[::3]]
+    counted = count_terms(pa.array(texts))
+    shard = Shard.build(np.arange(len(texts)), [counted])
+    idf = np.log1p((len(texts) - shard.list_sizes + 0.5) / (shard.list_sizes + 0.5))
+    searcher = Searcher(shard, idf, counted.lengths.mean(), 1.2, 0.75)
+
+    expected = brute_force(list(enumerate(texts)), list(enumerate(texts[:3])), 10)
+    for number, text in enumerate(texts[:3]):
+        best = [(doc_id, round(score * 1e6)) for query_id, _, doc_id, score in expected if query_id == number]
+        lists = np.flatnonzero(np.isin(shard.terms, count_terms(pa.array([text])).terms))
+        assert list(zip(*searcher.best(lists, 10, threshold=best[-1][1]))) == best
+    assert searcher.evaluated < 3 * 80

@@ -7,15 +7,17 @@ the whole corpus, so the best of the shards' results are exactly the best of all
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Batches, column_function, map_batches, piece_bounds, run_offsets
+from tripmart.llm.batches import Batches, column_function, map_batches, owners_of, piece_bounds, run_offsets
 from tripmart.llm.wand import SCORE_UNIT, Searcher, Shard, count_terms
 from tripmart.operators.joins import Lookup
 from tripmart.storage.scratch import stage, stage_measuring
@@ -26,6 +28,9 @@ _SHARDS = (
 _HITS = "query_id bigint, doc_id bigint, points bigint"
 _LOTS = 2**30
 _WAVE_GROWTH = 8
+# At most this many queries, with at most about this many terms, go through a shard together.
+_BATCH_QUERIES = 2**12
+_BATCH_TERMS = 2**20
 
 
 def build_index(docs: DataFrame, folder: str, shard_postings: int = 3_000_000) -> DataFrame:
@@ -189,7 +194,15 @@ def _search_shards(batches: Batches, block: _QueryBlock, scoring: _Scoring) -> B
             idf = np.zeros(len(shard.terms))
             idf[list_of[list_of >= 0]] = block.idf[list_of >= 0]
             searcher = Searcher(shard, idf, scoring.mean_length, scoring.k1, scoring.b)
-            asked = zip(np.split(list_of[block.terms], block.offsets[1:-1]), block.thresholds.tolist(), strict=True)
-            ids, points = zip(*(searcher.best(lists[lists >= 0], scoring.k, threshold) for lists, threshold in asked))
-            columns = [np.repeat(block.ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(points)]
-            yield pa.record_batch(columns, names=["query_id", "doc_id", "points"])
+            for first, end in _batch_bounds(block.offsets):
+                lists = list_of.take(block.terms[block.offsets[first] : block.offsets[end]])
+                queries = owners_of(block.offsets[first : end + 1])[lists >= 0]
+                hits = searcher.best_of_each(lists[lists >= 0], queries, scoring.k, block.thresholds[first:end])
+                columns = [block.ids[first + hits.queries], hits.doc_ids, hits.scores]
+                yield pa.record_batch(columns, names=["query_id", "doc_id", "points"])
+
+
+def _batch_bounds(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut queries with these offsets of terms into runs that a searcher can take at once."""
+    starts = offsets[:-1] + np.arange(len(offsets) - 1) * (_BATCH_TERMS // _BATCH_QUERIES)
+    return pairwise(run_offsets(starts // _BATCH_TERMS).tolist())

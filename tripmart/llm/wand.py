@@ -3,12 +3,16 @@
 See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). A document is scored in full only
 if the upper bounds of its terms, taken over its own block of documents, add up to the current threshold. The paper
 finds those documents by moving one cursor at a time; here the same tests are applied to arrays of blocks and documents.
+
+A whole text as the query has so many terms that many blocks pass. Within those, each posting therefore has a bound of
+its own, rounded up to a few bits, and these are added up as bytes before any exact score is read. Many queries visit a
+block together, while it is in the processor's cache.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,9 +28,14 @@ SCORE_UNIT = 1e-6
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
-_BLOCK_DOCS = 32
+_BLOCK_DOCS = 256
+_COMMON_TERMS = 32
 # Lists are passed over only up to this share of the threshold. Closer to it, too many documents pass the bound.
-_SKIPPED_SHARE = 0.8
+_SKIPPED_SHARE = 0.1
+# A posting's bound is at most so many steps that those of this many lists add up within a byte.
+_LISTS_PER_SUM = 8
+_STEPS = 255 // _LISTS_PER_SUM
+_LISTS_PER_READ = 8192
 
 
 class TermCounts(NamedTuple):
@@ -54,7 +63,8 @@ def count_terms(texts: pa.Array) -> TermCounts:
 class Shard(NamedTuple):
     """The posting lists of sorted ``terms``: ``docs`` and ``counts``, list after list, ``list_sizes`` long.
 
-    Documents are numbered by ascending length, which gives those in a block similar scores and so tight bounds.
+    Documents are numbered by the common term that marks them most, which tends to part languages, and then by length.
+    That gives those in a block similar terms and scores, and so tight bounds.
     """
 
     doc_ids: np.ndarray
@@ -68,14 +78,13 @@ class Shard(NamedTuple):
     def build(cls, doc_ids: np.ndarray, pieces: Sequence[TermCounts]) -> Shard:
         lengths = np.concatenate([piece.lengths for piece in pieces])
         sizes = np.concatenate([np.diff(piece.offsets) for piece in pieces])
-        by_length = np.argsort(lengths, kind="stable")
-        postings = ranges(offsets_of(sizes)[by_length], sizes[by_length])
-        terms = np.concatenate([piece.terms for piece in pieces])[postings]
-        counts = np.concatenate([piece.counts for piece in pieces])[postings]
-        by_term = np.argsort(terms, kind="stable")
-        terms, docs = terms[by_term], np.repeat(_narrow(np.arange(len(sizes))), sizes[by_length])[by_term]
-        lists = run_offsets(terms)
-        return cls(doc_ids[by_length], lengths[by_length], terms[lists[:-1]], np.diff(lists), docs, counts[by_term])
+        terms = np.concatenate([piece.terms for piece in pieces])
+        by_term = np.argsort(terms)
+        terms, counts = terms[by_term], np.concatenate([piece.counts for piece in pieces])[by_term]
+        docs, lists = np.repeat(_narrow(np.arange(len(sizes))), sizes)[by_term], run_offsets(terms)
+        order = np.lexsort((lengths, _marking_terms(lists, docs, counts, len(sizes))))
+        docs = _narrow(np.argsort(order))[docs]
+        return cls(doc_ids[order], lengths[order], terms[lists[:-1]], np.diff(lists), docs, counts)
 
     def postings_as_bytes(self) -> bytes:
         """All but the terms and the sizes of their lists, which Spark needs to see."""
@@ -95,75 +104,221 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
+def _marking_terms(lists: np.ndarray, docs: np.ndarray, counts: np.ndarray, n_docs: int) -> np.ndarray:
+    """For each document, the rank of the common term whose count in it, times its count in the shard, is greatest."""
+    totals = np.add.reduceat(counts, lists[:-1], dtype=np.int64)
+    marks, strongest = np.zeros(n_docs, np.int64), np.zeros(n_docs, np.int64)
+    for rank, term in enumerate(np.argsort(-totals)[:_COMMON_TERMS], start=1):
+        holders, strength = docs[lists[term] : lists[term + 1]], counts[lists[term] : lists[term + 1]] * totals[term]
+        stronger = strength > strongest[holders]
+        marks[holders[stronger]], strongest[holders[stronger]] = rank, strength[stronger]
+    return marks
+
+
+class Hits(NamedTuple):
+    """Scored documents, each for the query of some number."""
+
+    queries: np.ndarray
+    doc_ids: np.ndarray
+    scores: np.ndarray
+
+
+class _Runs(NamedTuple):
+    """Consecutive runs of values."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, owners: np.ndarray, count: int) -> _Runs:
+        """``count`` runs of values that are already in the order of their owners."""
+        sizes = np.bincount(owners, minlength=count)
+        return cls(values, offsets_of(sizes), sizes)
+
+    def chosen(self, runs: np.ndarray) -> _Runs:
+        sizes = self.sizes.take(runs)
+        return _Runs(self.values.take(ranges(self.offsets.take(runs), sizes)), offsets_of(sizes), sizes)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Each run's sum of some weights, of which there is one per value."""
+        sums, filled = np.zeros(len(self.sizes), np.int64), np.flatnonzero(self.sizes)
+        sums[filled] = np.add.reduceat(weights, self.offsets[filled], dtype=np.int64)
+        return sums
+
+
+class _Block(NamedTuple):
+    """The postings of neighbouring documents.
+
+    Those of long lists are ``cells`` of a table with a row per list and a column per document. Each has its exact
+    ``impacts``, and a bound in ``steps`` of its document's ``step``. Those of short lists are kept singly.
+    """
+
+    doc_ids: np.ndarray
+    maxima: np.ndarray
+    cells: np.ndarray
+    impacts: np.ndarray
+    steps: np.ndarray
+    step: np.ndarray
+    short_lists: np.ndarray
+    short_docs: np.ndarray
+    short_impacts: np.ndarray
+
+    def short_scores(self, askers: _Runs, n_queries: int) -> np.ndarray:
+        """What the short lists add for each query and document, given the queries that ask for each list."""
+        asked = np.flatnonzero(askers.sizes.take(self.short_lists))
+        queries = askers.chosen(self.short_lists.take(asked))
+        postings = np.repeat(asked, queries.sizes)
+        scores = np.zeros(n_queries * _BLOCK_DOCS, np.int64)
+        cells = queries.values * _BLOCK_DOCS + self.short_docs.take(postings)
+        np.add.at(scores, cells, self.short_impacts.take(postings))
+        return scores.reshape(-1, _BLOCK_DOCS)
+
+
 class Searcher:
     """A shard's postings scored by BM25 under the statistics of the whole corpus, with their upper bounds.
 
-    A *long* list has a posting per block on average. It is laid out by document, so that any block can be jumped
-    to, with a maximum for each block and one for the list. In a short list each posting is its own bound.
-    ``evaluated`` counts the documents that were scored in full.
+    A *long* list has a posting per block on average, and has a maximum for each block and one for the list. In a
+    short list each posting is its own bound. ``evaluated`` counts the documents that were scored in full.
     """
 
     def __init__(self, shard: Shard, idf: np.ndarray, mean_length: float, k1: float, b: float):
-        self._shard, self._offsets = shard, offsets_of(shard.list_sizes)
-        self._blocks = -(-len(shard.doc_ids) // _BLOCK_DOCS)
         self.evaluated = 0
         damping = k1 * (1 - b + b * shard.lengths / mean_length)
         impacts = np.repeat(idf * ((k1 + 1) / SCORE_UNIT), shard.list_sizes)
         impacts *= shard.counts / (shard.counts + damping[shard.docs])
-        impacts = self._impacts = np.ceil(impacts, out=impacts).astype(np.int64)
+        impacts = np.ceil(impacts, out=impacts).astype(np.int64)
 
-        long = np.flatnonzero((shard.list_sizes >= max(self._blocks, 2)) & (idf > 0))
-        maxima = np.maximum.reduceat(impacts, self._offsets[:-1])[long]
+        firsts = np.arange(0, len(shard.doc_ids), _BLOCK_DOCS)
+        long = np.flatnonzero((shard.list_sizes >= max(len(firsts), 2)) & (idf > 0))
+        maxima = np.maximum.reduceat(impacts, offsets_of(shard.list_sizes)[:-1])[long]
         long, self._list_maxima = long[np.argsort(maxima)], np.sort(maxima)
         self._row_of = np.full(len(shard.terms), -1, np.int32)
         self._row_of[long] = np.arange(len(long))
-        sizes = shard.list_sizes[long]
-        postings = ranges(self._offsets[long], sizes)
-        self._by_doc = np.zeros((len(long), self._blocks * _BLOCK_DOCS), np.int32)
-        self._by_doc[owners_of(offsets_of(sizes)), shard.docs[postings]] = impacts[postings]
-        self._by_block = self._by_doc.reshape(-1, _BLOCK_DOCS)
-        self._block_starts = np.arange(self._blocks) * _BLOCK_DOCS
-        self._block_maxima = self._by_block.max(axis=1).astype(np.int64).reshape(len(long), self._blocks)
+
+        lists = np.repeat(_narrow(np.arange(len(shard.terms))), shard.list_sizes)
+        numbers = _narrow(np.arange(len(shard.doc_ids)) // _BLOCK_DOCS)[shard.docs]
+        by_block = _Runs.of(np.argsort(numbers, kind="stable"), numbers, len(firsts))
+        blocks = [
+            self._block(shard.doc_ids[first : first + _BLOCK_DOCS], lists[own], shard.docs[own] - first, impacts[own])
+            for first, own in zip(firsts, np.split(by_block.values, by_block.offsets[1:-1]), strict=True)
+        ]
+        # Long documents tend to score highest, so thresholds rise early if they come first.
+        self._blocks = [blocks[number] for number in np.argsort(-shard.lengths[firsts])]
+
+    def _block(self, doc_ids: np.ndarray, lists: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> _Block:
+        rows = self._row_of.take(lists).astype(np.int64)
+        long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        single = lists[short], _narrow(docs[short]), impacts[short]
+        rows, docs, impacts = rows[long], docs[long], impacts[long]
+        maxima, step = np.zeros(len(self._list_maxima), np.int64), np.ones(_BLOCK_DOCS, np.int64)
+        np.maximum.at(maxima, rows, impacts)
+        np.maximum.at(step, docs, -(-impacts // _STEPS))
+        steps = np.ceil(impacts / step[docs]).astype(np.uint8)
+        return _Block(doc_ids, maxima, rows * _BLOCK_DOCS + docs, impacts.astype(np.int32), steps, step, *single)
 
     def best(self, lists: np.ndarray, k: int, threshold: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best documents for the terms with these lists; ties go to the lesser id.
+        """The ids and scores that :meth:`best_of_each` finds for a single query."""
+        return self.best_of_each(lists, np.zeros(len(lists), np.int64), k, np.array([threshold]))[1:]
+
+    def best_of_each(self, lists: np.ndarray, queries: np.ndarray, k: int, thresholds: np.ndarray) -> Hits:
+        """Each query's ``k`` best documents in order; ties go to the lesser id.
+
+        Each of ``lists`` is asked for by the query with the number beside it in ``queries``. A query's threshold is
+        a score that ``k`` documents elsewhere are known to reach, or 0.
+        """
+        thresholds = np.maximum(thresholds, 1)
+        rows = self._row_of.take(lists)
+        long, short = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        askers = _Runs.of(queries[short][np.argsort(lists[short])], lists[short], len(self._row_of))
+        asked, skipped, leading = self._parted_at_pivot(rows[long], queries[long], thresholds)
+        # The last row stays empty, to fill up the groups.
+        steps = np.zeros((len(self._list_maxima) + 1, _BLOCK_DOCS), np.uint8)
+        impacts, groups = np.zeros(steps.size, np.int32), list(_groups(leading, filling=len(steps) - 1))
+
+        hits = Hits(*np.empty((3, 0), np.int64))
+        for block in self._blocks:
+            known = block.short_scores(askers, len(thresholds))
+            unread, most = (runs.sums(block.maxima.take(runs.values)) for runs in (skipped, leading))
+            # A query reads the block only if the maxima of all its lists reach its threshold.
+            is_live = known.max(axis=1) + unread + most >= thresholds
+            if not len(live := np.flatnonzero(is_live)):
+                continue
+            steps.ravel()[block.cells], impacts[block.cells] = block.steps, block.impacts
+            bounds = _summed_steps(steps, groups, is_live) * block.step
+            bounds += known.take(live, axis=0)
+            hopeful = np.flatnonzero(bounds.max(axis=1) >= (thresholds - unread)[live])
+            bounds, live = bounds.take(hopeful, axis=0), live[hopeful]
+            for limit in (k, _BLOCK_DOCS):
+                places, docs = _take_passing(bounds, (thresholds - unread)[live], limit)
+                places, docs = places[docs < len(block.doc_ids)], docs[docs < len(block.doc_ids)]
+                owners, own = live[places], asked.chosen(live[places])
+                cells = own.values * _BLOCK_DOCS + np.repeat(docs, own.sizes)
+                scored = Hits(owners, block.doc_ids[docs], known[owners, docs] + own.sums(impacts.take(cells)))
+                hits = _keep_best(hits, scored, k, thresholds)
+                self.evaluated += len(docs)
+            steps.ravel()[block.cells] = impacts[block.cells] = 0
+        return hits
 
-        ``threshold`` is a score that ``k`` documents elsewhere are known to reach.
+    def _parted_at_pivot(self, rows: np.ndarray, queries: np.ndarray, thresholds: np.ndarray) -> list[_Runs]:
+        """Each query's long lists by ascending maximum: all of them, those before its pivot, and the others.
+
+        The lists before the pivot cannot lift a document to the threshold alone. Only their block maxima are read.
         """
-        rows = self._row_of[lists]
-        short, rows = lists[rows < 0], np.sort(rows[rows >= 0])[:, None]
-        postings = ranges(self._offsets[short], self._shard.list_sizes[short])
-        known = np.zeros(self._by_doc.shape[1], np.int64)
-        np.add.at(known, self._shard.docs.take(postings), self._impacts.take(postings))
-        if not threshold and k < len(known):
-            promising = np.argpartition(known, -k)[-k:]
-            threshold = (known[promising] + self._by_doc[rows, promising].sum(axis=0)).min()
-        threshold = max(threshold, 1)
-
-        # The lists before the pivot cannot lift a document to the threshold alone. Only their block maxima are read.
-        pivot = np.searchsorted(np.cumsum(self._list_maxima[rows]), threshold * _SKIPPED_SHARE)
-        maxima = self._block_maxima.take(rows[:, 0], axis=0)
-        skipped, leading = maxima[:pivot].sum(axis=0), maxima[pivot:].sum(axis=0)
-        # The others are read in just the blocks in which the maxima of all lists reach the threshold.
-        live = np.flatnonzero(np.maximum.reduceat(known, self._block_starts) + skipped + leading >= threshold)
-        cells = self._by_block.take(rows[pivot:] * self._blocks + live, axis=0)
-        narrowest = np.int32 if leading.max() < 2**31 else np.int64
-        partial = known.reshape(-1, _BLOCK_DOCS).take(live, axis=0) + cells.sum(axis=0, dtype=narrowest)
-        bounds = (partial + skipped[live, None]).ravel()
-
-        passing = np.flatnonzero(bounds >= threshold)
-        passing = passing[np.argsort(-bounds[passing])]
-        ids, scores, stride = np.empty(0, np.int64), np.empty(0, np.int64), 4 * k
-        while len(passing):
-            chosen, passing, stride = passing[:stride], passing[stride:], 4 * stride
-            docs = live[chosen // _BLOCK_DOCS] * _BLOCK_DOCS + chosen % _BLOCK_DOCS
-            full = partial.ravel()[chosen] + self._by_doc[rows[:pivot], docs].sum(axis=0)
-            self.evaluated += len(docs)
-            ids = np.concatenate([ids, self._shard.doc_ids[docs[full >= threshold]]])
-            scores = np.concatenate([scores, full[full >= threshold]])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-            if len(top) == k:
-                threshold = scores[-1]
-                passing = passing[bounds[passing] >= threshold]
-        return ids, scores
+        pairs = np.sort(queries << 32 | rows)
+        queries, rows = pairs >> 32, pairs & (2**32 - 1)
+        asked, running = _Runs.of(rows, queries, len(thresholds)), offsets_of(self._list_maxima.take(rows))
+        limits = running[asked.offsets[:-1]] + (thresholds * _SKIPPED_SHARE).astype(np.int64)
+        is_skipped = running[1:] < np.repeat(limits, asked.sizes)
+        return [asked, *(_Runs.of(rows[part], queries[part], len(thresholds)) for part in (is_skipped, ~is_skipped))]
+
+
+def _groups(rows: _Runs, filling: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Queries with about equally many rows, and a table of those with a column each, filled up to whole sums."""
+    waiting = np.argsort(-rows.sizes)[: np.count_nonzero(rows.sizes)]
+    while len(waiting):
+        places = np.arange(-(-rows.sizes[waiting[0]] // _LISTS_PER_SUM) * _LISTS_PER_SUM)[:, None]
+        members, waiting = np.split(waiting, [max(_LISTS_PER_READ // len(places), 1)])
+        table = rows.values.take(rows.offsets[members] + places, mode="clip")
+        yield members, np.where(places < rows.sizes[members], table, filling)
+
+
+def _summed_steps(steps: np.ndarray, groups: list[tuple[np.ndarray, np.ndarray]], is_live: np.ndarray) -> np.ndarray:
+    """For each live query, the sum of its rows of ``steps``."""
+    places = np.cumsum(is_live) - 1
+    sums = np.zeros((places[-1] + 1, _BLOCK_DOCS), np.uint32)
+    buffer = np.empty((max((rows.size for _, rows in groups), default=0), _BLOCK_DOCS), np.uint8)
+    for members, rows in groups:
+        (live,) = is_live.take(members).nonzero()
+        if len(live):
+            wanted = rows.take(live, axis=1).ravel()
+            cells = steps.take(wanted, axis=0, out=buffer[: len(wanted)], mode="clip")
+            # No byte overflows, so eight documents can be added as one number.
+            partial = np.add.reduce(cells.view(np.uint64).reshape(_LISTS_PER_SUM, -1)).view(np.uint8)
+            narrowest = np.uint16 if len(rows) * _STEPS < 2**16 else np.uint32
+            sums[places[members[live]]] = np.add.reduce(partial.reshape(-1, len(live), _BLOCK_DOCS), dtype=narrowest)
+    return sums
+
+
+def _take_passing(bounds: np.ndarray, needed: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Zero the bounds that reach what their row needs, at most its ``limit`` highest, and say where they were."""
+    rows, columns = np.divmod(np.flatnonzero(bounds >= needed[:, None]), _BLOCK_DOCS)
+    is_crowded = np.bincount(rows, minlength=len(bounds)) > limit
+    if len(crowded := np.flatnonzero(is_crowded)):
+        highest, stays = np.argpartition(bounds[crowded], -limit)[:, -limit:], ~is_crowded[rows]
+        rows, columns = np.append(rows[stays], np.repeat(crowded, limit)), np.append(columns[stays], highest)
+    bounds[rows, columns] = 0
+    return rows, columns
+
+
+def _keep_best(hits: Hits, scored: Hits, k: int, thresholds: np.ndarray) -> Hits:
+    """Each query's ``k`` best of both, in order. Raises the thresholds of the queries that have that many."""
+    reaches = scored.scores >= thresholds[scored.queries]
+    if not reaches.any():
+        return hits
+    queries, doc_ids, scores = (np.append(old, new[reaches]) for old, new in zip(hits, scored, strict=True))
+    order = np.lexsort((doc_ids, -scores, queries))
+    ranks = np.arange(len(order)) - offsets_of(np.bincount(queries))[queries[order]]
+    last, kept = order[ranks == k - 1], order[ranks < k]
+    thresholds[queries[last]] = scores[last]
+    return Hits(queries[kept], doc_ids[kept], scores[kept])
