@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_label
-from tripmart.functions.rules import any_of, first_that_holds
+from tripmart.functions.rules import first_that_holds
+from tripmart.operators.absent import absent_keys, absent_times
 from tripmart.operators.joins import Lookup
 from tripmart.plans import incremental, maintenance
 from tripmart.quality.constraints import unfit_for_keys
 from tripmart.schema import BIKES_DIM, STATIONS_DIM, TIME_DIM, TRIPS_FACT, USERS_DIM, Table
 from tripmart.star.weather import slot_weather
 from tripmart.storage.warehouse import Snapshot, Warehouse
+from tripmart.storage.writing import side_by_side
 
 QUARANTINED_RECORDS = Table("quarantined_records")
 UPKEEP_REPORT = Table("upkeep_report", key=("step", "start_month"))
@@ -24,6 +26,8 @@ UPKEEP_REPORT = Table("upkeep_report", key=("step", "start_month"))
 # The note in which a version keeps the plan that is under way and how many of its steps are done.
 _PROGRESS = "upkeep"
 
+_REFERENCES = {"user_id": USERS_DIM, "bike_id": BIKES_DIM, "start_station_id": STATIONS_DIM, "start_time_id": TIME_DIM}
+
 
 def run_upkeep(
     warehouse: Warehouse, records: DataFrame, responses: DataFrame, runs: Sequence[datetime], backfill_month: str
@@ -57,19 +61,22 @@ def run_upkeep(
 
 
 def fact_health(snapshot: Snapshot) -> DataFrame:
-    """Per start month the rides, their seconds, and those that lack the row of their user, bike or start."""
+    """Per start month the rides, their seconds, and those that lack the row of their user, bike or start.
+
+    The keys that a dimension lacks are found first, column by column, and the rides are joined only to those.
+    """
 
-    def keys_of(table: Table, role: str) -> DataFrame:
-        return snapshot.read(table).select(F.col(*table.key).alias(role), F.lit(True).alias(f"found_{role}"))
+    def lacking(role: str) -> Lookup:
+        table = _REFERENCES[role]
+        absent = absent_times if table == TIME_DIM else absent_keys
+        keys = absent(fact.select(role), snapshot.read(table).select(*table.key))
+        return Lookup(keys.withColumn(f"lacks_{role}", F.lit(True)))
 
     rides = fact = snapshot.read(TRIPS_FACT)
-    for table, role in ((USERS_DIM, "user_id"), (BIKES_DIM, "bike_id")):
-        rides = rides.join(keys_of(table, role), role, "left")
-    for table, role in ((STATIONS_DIM, "start_station_id"), (TIME_DIM, "start_time_id")):
-        rides = Lookup(keys_of(table, role)).join_to(rides, [role], counted=fact)
-
-    roles = ("user_id", "bike_id", "start_station_id", "start_time_id")
-    is_orphan = any_of(F.isnotnull(role) & F.isnull(f"found_{role}") for role in roles)
+    is_orphan = F.lit(False)
+    for role, keys in side_by_side(snapshot.spark, lacking, _REFERENCES).items():
+        if not keys.is_empty:
+            rides, is_orphan = keys.join_to(rides, [role], counted=fact), is_orphan | F.isnotnull(f"lacks_{role}")
     return rides.groupBy(month_label("start_time_id").alias("start_month")).agg(
         F.count("*").alias("trips"),
         F.zeroifnull(F.sum("trip_duration_seconds")).alias("total_seconds"),
