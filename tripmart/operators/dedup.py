@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import ColumnOrName
+from tripmart.operators.joins import Lookup
+from tripmart.storage.scratch import staged
 
 
 def top_rows(
@@ -31,3 +35,33 @@ def least_row(rows: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrNam
     if not others:
         return rows.distinct()
     return top_rows(rows, keys, [*prefer, *others], 1, "_position").drop("_position")
+
+
+class Repeats:
+    """Rows whose distinct ``keys`` are counted first, so that only the rows of repeated keys are shuffled whole.
+
+    The rows are scanned once for each use, so they should come from Parquet or be as cheap to read.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        counted = Lookup(rows.groupBy(key).agg((F.count("*") > 1).alias("_repeats")))
+        self._rows, self._key, self._repeated = rows, key, counted.table.where("_repeats").select(key)
+        self.keys = counted.narrowed(F.lit(True), [key])
+
+    @contextmanager
+    def resolved(self, choose: Callable[[DataFrame], DataFrame], *unwanted: DataFrame) -> Iterator[DataFrame]:
+        """``choose(rows)`` without the keys in any of ``unwanted``, for consumers that finish within the block.
+
+        ``choose`` must treat each key by itself, and return a key's only row as it is, or some of its columns.
+        """
+        key, unwanted = self._key, [keys.toDF(self._key) for keys in unwanted]
+        contested, plain = self._rows, None
+        if not self.keys.is_small:
+            met = [Lookup(self.keys.table.join(keys, key, "left_semi")) for keys in unwanted]
+            doubtful = Lookup(reduce(DataFrame.union, (keys.table for keys in met), self._repeated))
+            contested, plain = doubtful.filter.split(self._rows, [key])
+            unwanted = [keys.hinted for keys in met]
+        chosen = choose(contested)
+        wanted = reduce(lambda rows, keys: rows.join(keys, key, "left_anti"), unwanted, chosen)
+        with staged(wanted.select(chosen.columns), "resolved") as resolved:
+            yield resolved if plain is None else plain.select(chosen.columns).union(resolved)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
+from tripmart.operators.key_filter import KeyFilter
 from tripmart.storage.scratch import checkpoint_measuring
 
 BROADCAST_BYTES_SETTING = "spark.tripmart.broadcastBytes"
@@ -74,12 +75,14 @@ class Lookup:
 
     It is broadcast only if its measured size is within ``spark.tripmart.broadcastBytes``. Otherwise
     each join shuffles, with hot keys split. Further ``measures`` are taken in the same pass, and their
-    values are kept in ``measured``.
+    values are kept in ``measured``. Where the table holds only keys, ``filter`` stands in for it in less space.
     """
 
     def __init__(self, table: DataFrame, **measures: Column):
         size = F.zeroifnull(F.sum(_row_bytes(table)))
-        self.table, self.measured = checkpoint_measuring(table, size=size, **measures)
+        self.table, self.measured = checkpoint_measuring(table, size=size, _rows=F.count("*"), **measures)
+        self._rows = self.measured.pop("_rows")
+        self.filter = self._filter_of(self.table)
         self.is_empty = self.measured["size"] == 0
         self.is_small = self.measured["size"] <= _setting(table, BROADCAST_BYTES_SETTING)
 
@@ -94,7 +97,12 @@ class Lookup:
 
     def narrowed(self, condition: Column, columns: Sequence[str]) -> Lookup:
         """Some rows and columns of the stored table. They are broadcast if the whole would be."""
-        return self._reading(self.table.where(condition).select(*columns))
+        view = self._reading(self.table.where(condition).select(*columns))
+        view.filter = self._filter_of(view.table)
+        return view
+
+    def _filter_of(self, keys: DataFrame) -> KeyFilter:
+        return KeyFilter(keys, self._rows, _setting(keys, BROADCAST_BYTES_SETTING))
 
     def _reading(self, table: DataFrame) -> Lookup:
         view = copy.copy(self)
@@ -120,6 +128,12 @@ class Lookup:
         """The rows whose keys the table lacks, with their columns unchanged."""
         return self.join_to(rows, keys, "left_anti").select(rows.columns)
 
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Without shuffling them, the rows that may have one of the table's keys, and those that surely do not."""
+        if self.is_small:
+            return self.matching(rows, keys), self.not_matching(rows, keys)
+        return self.filter.split(rows, keys)
+
 
 def _row_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes: a word per column and one more, plus its texts and lists of numbers."""

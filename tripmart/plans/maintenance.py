@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import in_month, latest_first, month_start
 from tripmart.functions.geo import is_valid_point
-from tripmart.operators.dedup import least_row
+from tripmart.operators.dedup import Repeats, least_row
 from tripmart.operators.joins import Lookup
 from tripmart.plans.dimension_keys import write_with_dimensions
 from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT
 from tripmart.star.dimensions import station_sightings
 from tripmart.star.fact import build_fact
-from tripmart.storage.merge import merge, months_of, without_keys
-from tripmart.storage.scratch import checkpoint, staged
+from tripmart.storage.merge import merge, months_of
+from tripmart.storage.scratch import checkpoint
 from tripmart.storage.warehouse import Warehouse
 
 _DESCRIPTION = ["station_name", "latitude", "longitude"]
@@ -82,10 +82,13 @@ def merge_corrections(warehouse: Warehouse, delivery: DataFrame, weather: Lookup
     versions = delivery.where("ride_id IS NOT NULL").select(
         *TRIP_FIELDS, arrival.alias("first_landed_at"), arrival.alias("last_landed_at")
     )
-    with warehouse.transaction() as draft, staged(_latest_version(versions, "ride_id"), "rides") as rides:
-        incoming = build_fact(rides, "first_landed_at", "last_landed_at")
-        fold_in = partial(merge, draft, TRIPS_FACT, incoming, partial(_latest_version, key="trip_id"))
-        write_with_dimensions(draft, rides, weather, {TRIPS_FACT: fold_in})
+    is_dated = versions.where("last_landed_at IS NULL").isEmpty()
+    gives_way = F.expr("first_landed_at IS NULL AND last_landed_at IS NULL") if is_dated else None
+    offered = Repeats(versions, "ride_id")
+    with warehouse.transaction() as draft, offered.resolved(partial(_latest_version, key="ride_id")) as rides:
+        incoming, ids = build_fact(rides, "first_landed_at", "last_landed_at"), offered.keys.renamed("trip_id")
+        fold_in = partial(merge, draft, TRIPS_FACT, incoming, partial(_latest_version, key="trip_id"), ids, gives_way)
+        write_with_dimensions(draft, rides, weather, {TRIPS_FACT: fold_in}, ids)
 
 
 def merge_monthly_deliveries(warehouse: Warehouse, records: DataFrame) -> None:
@@ -112,11 +115,13 @@ def rebuild_fact(
     if month:
         records = records.where(in_month("started_at", month))
     keyed = records.where("ride_id IS NOT NULL").select(month_start("started_at").alias("month"), *TRIP_FIELDS)
-    rebuilt, ids = least_row(keyed, ["ride_id", "month"]), Lookup(keyed.select("ride_id").distinct())
+    offered = Repeats(keyed, "ride_id")
+    ids, elsewhere = offered.keys, []
     with warehouse.transaction() as draft:
         if skip_stored_elsewhere and draft.has_rows(TRIPS_FACT):
             others = draft.read(TRIPS_FACT, draft.periods(TRIPS_FACT) - draft.periods(TRIPS_FACT, months))
-            rebuilt = without_keys(rebuilt, others.selectExpr("trip_id AS ride_id").join(ids.hinted, "ride_id"))
-        with staged(rebuilt, "rides") as versions:
+            likely, _ = ids.split(others.selectExpr("trip_id AS ride_id"), ["ride_id"])
+            elsewhere.append(Lookup(likely).hinted)
+        with offered.resolved(partial(least_row, keys=["ride_id", "month"]), *elsewhere) as versions:
             swap = partial(draft.replace, TRIPS_FACT, build_fact(versions), months)
             write_with_dimensions(draft, versions, weather, {TRIPS_FACT: swap}, ids, ids_repeat=not month)

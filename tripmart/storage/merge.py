@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_label, month_start
-from tripmart.operators.joins import Lookup
+from tripmart.operators.joins import Lookup, slice_rows
 from tripmart.schema import Table
 from tripmart.storage.bucketed_keys import bucketed_keys, keeping_every_key
 from tripmart.storage.scratch import staged
@@ -29,14 +29,18 @@ def stored_keys(
 ) -> Iterator[DataFrame]:
     """Keys that the table has, among them all that are ``offered``, for joins that finish within the block.
 
-    No join with them shuffles the table's history. A few offered keys are broadcast to its scan, and many meet a
-    bucketed copy of its keys. If the key decides the month, only ``months`` are read, which must cover the offer.
+    No join with them shuffles the table's history. A few offered keys are broadcast to its scan, many send their
+    filter instead, and still more meet a bucketed copy of its keys. If the key decides the month, only ``months`` are
+    read, which must cover the offer.
     """
     stored = draft.read(table, months if table.key_decides_month else None).select(*table.key)
     if offered.is_small:
         yield F.broadcast(offered.matching(stored, table.key))
     elif table.key_decides_month or not draft.has_rows(table):
         yield stored
+    elif offered.filter.is_sharp:
+        likely, _ = offered.split(stored, table.key)
+        yield Lookup(likely).hinted
     else:
         with bucketed_keys(draft, table) as keys:
             yield keys
@@ -58,13 +62,17 @@ def append_new(draft: Draft, table: Table, rows: DataFrame) -> Written:
             return draft.append(table, without_keys(incoming, stored))
 
 
-def _shared_keys(snapshot: Snapshot, table: Table, incoming: DataFrame) -> Lookup:
+def _shared_keys(snapshot: Snapshot, table: Table, incoming: DataFrame, keys: Lookup | None = None) -> Lookup:
     """The keys that a table shares with staged rows. For a divided one, the ``periods`` that hold them are measured.
 
-    Spark knows the size of staged rows. It broadcasts a small batch's keys, so the table is not shuffled.
+    Spark knows the size of staged rows. It broadcasts a small batch's keys, so the table is not shuffled. Given
+    the rows' ``keys``, a large batch shuffles only the stored keys that pass their filter.
     """
     months = months_of(incoming, table.month_of) if table.key_decides_month else None
-    shared = snapshot.read(table, months).join(incoming, list(table.key), "left_semi")
+    stored = snapshot.read(table, months)
+    if keys and not keys.is_small:
+        stored, _ = keys.split(stored, table.key)
+    shared = stored.join(keys.hinted if keys else incoming, list(table.key), "left_semi")
     if not table.month_of:
         return Lookup(shared.select(*table.key))
     return Lookup(shared.select(*dict.fromkeys([*table.key, table.month_of])), periods=F.collect_set(period_of(table)))
@@ -88,26 +96,52 @@ def replace_keys(draft: Draft, table: Table, keys: DataFrame, rows: DataFrame) -
     return draft.replace(table, others.unionByName(rows, allowMissingColumns=True), periods)
 
 
-def merge(draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
+def _outdated_periods(snapshot: Snapshot, table: Table, shared: Lookup, gives_way: Column) -> set[str]:
+    """The periods in which every row has a shared key and gives way."""
+    stored = snapshot.read(table, shared.measured["periods"], table.lineage).groupBy(period_of(table))
+    sizes = {period: rows for period, rows, weak in stored.agg(F.count("*"), F.every(gives_way)).collect() if weak}
+    if not sizes:
+        return set()
+    met = shared.table.groupBy(period_of(table)).count().collect()
+    return {period for period, rows in met if rows == sizes.get(period)}
+
+
+def merge(
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    keys: Lookup | None = None,
+    gives_way: Column | None = None,
+) -> Written:
     """Fold rows into a table, rewriting only the periods that hold one of their keys.
 
     ``rows`` must hold each key once. ``combine`` gets them together with stored rows, and reduces those to
-    one per key with the same columns.
+    one per key with the same columns. Rows that come with their ``keys`` must be cheap to read, and are not staged.
+    ``gives_way`` marks the stored rows of which ``combine`` keeps nothing; a period in which all rows do and are
+    offered anew is simply withdrawn.
     """
     if not draft.has_rows(table):
         return draft.append(table, rows)
     if not table.month_of:
         return draft.replace(table, combine(draft.read(table).unionByName(rows)))
 
-    with staged(rows, "incoming") as incoming, keeping_every_key(draft, table):
-        shared = _shared_keys(draft, table, incoming)
-        if shared.is_empty:
-            return draft.append(table, incoming)
-        periods = shared.measured["periods"]
-        both = draft.read(table, periods, table.lineage).unionByName(incoming, allowMissingColumns=True)
-        if shared.is_small:
-            # Few keys collide, so all other rows pass by the grouping.
-            merged = shared.not_matching(both, table.key).unionByName(combine(shared.matching(both, table.key)))
-        else:
-            merged = combine(both)
-        return draft.replace(table, merged, periods)
+    with nullcontext(rows) if keys else staged(rows, "incoming") as incoming, keeping_every_key(draft, table):
+        shared, outdated = _shared_keys(draft, table, incoming, keys), set()
+        if gives_way is not None and not shared.is_small:
+            outdated = _outdated_periods(draft, table, shared, gives_way)
+        touched = set(shared.measured["periods"])
+        if touched == outdated:
+            return draft.replace(table, incoming, touched)
+        if outdated:
+            shared = Lookup(shared.table.where(~period_of(table).isin(*outdated)))
+
+        shared = shared.narrowed(F.lit(True), table.key)
+        stored = draft.read(table, touched - outdated, table.lineage)
+        (old, kept), (newer, fresh) = shared.split(stored, table.key), shared.split(incoming, table.key)
+        changed = combine(old.unionByName(newer, allowMissingColumns=True)).unionByName(fresh, allowMissingColumns=True)
+        if stored.count() <= slice_rows(stored):
+            # So few rows are cheap to shuffle, and a single write leaves fewer files.
+            return draft.replace(table, kept.unionByName(changed), touched)
+        copied = draft.replace(table, kept, touched, is_ranged=True)
+        return copied.together_with(draft.append(table, changed.select(kept.columns)))

@@ -16,6 +16,9 @@ from tripmart.storage.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
+# Random ids fill most of these tables, and Spark's default codec hardly shrinks them.
+PARQUET_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -40,7 +43,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -37,6 +37,11 @@ class Written(NamedTuple):
     periods: frozenset[str]
     read: Callable[[], DataFrame]
 
+    def together_with(self, other: Written) -> Written:
+        """The outcome of two writes to one table."""
+        row_count, periods = self.row_count + other.row_count, self.periods | other.periods
+        return Written(row_count, periods, lambda: self.read().unionByName(other.read()))
+
 
 class Snapshot:
     """One version of all tables."""
@@ -119,8 +124,13 @@ class Draft(Snapshot):
         """Add rows, creating the table with their columns if it is new."""
         return self.replace(table, rows, periods=())
 
-    def replace(self, table: Table, rows: DataFrame, periods: Collection[str] | None = None) -> Written:
-        """Withdraw the whole table, or only some periods of it, and add ``rows`` with any of its lineage columns."""
+    def replace(
+        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None, is_ranged: bool = False
+    ) -> Written:
+        """Withdraw the whole table, or only some periods of it, and add ``rows`` with any of its lineage columns.
+
+        Pass ``is_ranged`` for rows that were read from the table and only filtered, which spares them a shuffle.
+        """
         schema = StructType([column for column in rows.schema if column.name not in table.lineage])
         if periods is not None and table in self:
             offered, expected = schema.simpleString(), self._schema(table).simpleString()
@@ -128,7 +138,7 @@ class Draft(Snapshot):
                 raise ValueError(f"{table.name} holds {expected}, not {offered}")
 
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        row_count = write_parquet(rows, f"{self.root}/{folder}", table)
+        row_count = write_parquet(rows, f"{self.root}/{folder}", table, is_ranged=is_ranged)
         added = self._folders_by_period(table, folder) if row_count else {}
 
         withdrawn = self.periods(table, periods)

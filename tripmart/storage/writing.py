@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_label, month_label
 from tripmart.schema import Table
+from tripmart.storage.scratch import PARQUET_CODEC
 
 PERIOD = "period"
 
@@ -24,22 +25,26 @@ def period_of(table: Table) -> Column:
     return (day_label if table.daily else month_label)(table.month_of)
 
 
-def write_parquet(rows: DataFrame, folder: str, layout: Table | None = None, mode: str = "errorifexists") -> int:
+def write_parquet(
+    rows: DataFrame, folder: str, layout: Table | None = None, mode: str = "errorifexists", is_ranged: bool = False
+) -> int:
     """Write rows and return their number, counted while writing.
 
     With the ``layout`` of a divided table, each period gets a subfolder, and each file its own sorted range of
     times, which narrower filters skip by its statistics. The key extends the range, so that a missing or very
-    common time is spread over many files like any other.
+    common time is spread over many files like any other. Rows that come straight from such files are in ranges
+    already; with ``is_ranged`` they are sorted but not shuffled.
     """
     written = Observation()
     counted = F.count("*").alias("rows")
     if layout and layout.month_of:
-        ranged = rows.repartitionByRange(*dict.fromkeys([layout.month_of, *layout.key])).observe(written, counted)
-        ordered = ranged.withColumn(PERIOD, period_of(layout)).sortWithinPartitions(PERIOD, layout.month_of)
+        ranged = rows if is_ranged else rows.repartitionByRange(*dict.fromkeys([layout.month_of, *layout.key]))
+        labelled = ranged.observe(written, counted).withColumn(PERIOD, period_of(layout))
+        ordered = labelled.sortWithinPartitions(PERIOD, layout.month_of)
         writer = ordered.write.partitionBy(PERIOD).option("partitionOverwriteMode", "static")
     else:
         writer = rows.observe(written, counted).write
-    writer.mode(mode).parquet(folder)
+    writer.mode(mode).parquet(folder, compression=PARQUET_CODEC)
     return written.get["rows"]
 
 
