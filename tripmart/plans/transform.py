@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_set
+from tripmart.operators.dedup import Repeats
 from tripmart.schema import STAR_TABLES, TRIPS_FACT, WEATHER_DIM, Table
 from tripmart.star.assemble import build_conformed_star, build_star
-from tripmart.star.clean import needs_filling, unique_trips
+from tripmart.star.clean import deciding_columns, needs_filling, unique_trips
 from tripmart.star.weather import build_weather, slot_weather
 from tripmart.storage.scratch import staged
 from tripmart.storage.writing import PERIOD, side_by_side, write_parquet
@@ -21,7 +22,7 @@ _MONTHLY_FACT = replace(TRIPS_FACT, daily=False)
 def transform(records: DataFrame, responses: DataFrame, folder: str, conformed: bool = False) -> dict[str, int]:
     """Write the five dimensions and the fact, by start month, to ``folder/<table>``, replacing an earlier run's.
 
-    Trips are deduplicated once and staged, so all outputs stem from the same surviving rows and the raw
+    The records are staged and deduplicated once, so all outputs stem from the same surviving rows and the raw
     input is read a single time. Of the weather ``responses``, only the months in which trips start are
     parsed, while the other five tables are being written.
 
@@ -39,22 +40,18 @@ def transform(records: DataFrame, responses: DataFrame, folder: str, conformed:
         layout = _MONTHLY_FACT if table == TRIPS_FACT and seen["rides"] else None
         return write_parquet(rows, f"{folder}/{table.name}", layout, mode="overwrite")
 
-    read, kept = Observation(), Observation()
-    unique = unique_trips(records.observe(read, F.count("*").alias("raw"))).observe(
-        kept,
+    measures = (
         F.count("*").alias("deduplicated"),
         F.count_if(needs_filling()).alias("filled"),
         F.count("ride_id").alias("rides"),
         month_set("started_at").alias("months"),
     )
-    with staged(unique, "trips") as trips:
-        seen = kept.get
+    with staged(deciding_columns(records), "records") as raw, Repeats(raw, "ride_id").resolved(unique_trips) as trips:
+        seen = {"raw": raw.count(), **trips.agg(*measures).first().asDict()}
         trips = trips.where("ride_id IS NOT NULL") if conformed else trips
         star = (build_conformed_star if conformed else build_star)(trips, weather=None)
         written = side_by_side(records.sparkSession, write, STAR_TABLES)
-    # Spark drops a stage that turns out empty from its plan, and what was observed in it too.
-    counts = {"raw": read.get["raw"] if seen["deduplicated"] else 0}
-    counts |= {name: seen[name] for name in ("deduplicated", "filled")}
+    counts = {name: seen[name] for name in ("raw", "deduplicated", "filled")}
     return counts | {table.name: rows for table, rows in written.items()}
 
 

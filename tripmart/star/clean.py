@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,11 @@ FILL_VALUES = {
 }
 
 
+def deciding_columns(records: DataFrame, wanted: Iterable[str] = TRIP_FIELDS) -> DataFrame:
+    """The records without the columns to the right of the last one wanted."""
+    return records.select(records.columns[: max(map(records.columns.index, wanted)) + 1])
+
+
 def unique_trips(records: DataFrame, *columns: str) -> DataFrame:
     """One row per ``ride_id``: its least record, comparing columns from left to right.
 
@@ -30,8 +36,7 @@ def unique_trips(records: DataFrame, *columns: str) -> DataFrame:
     shuffled.
     """
     wanted = list(dict.fromkeys(["ride_id", *(columns or TRIP_FIELDS)]))
-    deciding = records.columns[: max(map(records.columns.index, wanted)) + 1]
-    return least_row(records.select(deciding), ["ride_id"]).select(wanted)
+    return least_row(deciding_columns(records, wanted), ["ride_id"]).select(wanted)
 
 
 def unique_rides(records: DataFrame, *columns: str) -> DataFrame:
