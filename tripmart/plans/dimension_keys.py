@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_set
 from tripmart.functions.trips import TIMES
+from tripmart.operators.absent import differing_buckets
 from tripmart.operators.joins import Lookup
-from tripmart.schema import BIKES_DIM, STAR_TABLES, TRIPS_FACT, USERS_DIM, Table
+from tripmart.schema import BIKES_DIM, STAR_TABLES, TIME_DIM, TRIPS_FACT, USERS_DIM, WEATHER_DIM, Table
 from tripmart.star.assemble import build_conformed_star
+from tripmart.star.dimensions import build_bikes, build_conformed_times
+from tripmart.star.weather import build_weather
 from tripmart.storage.merge import stored_keys, without_keys
 from tripmart.storage.warehouse import Draft, Written
 from tripmart.storage.writing import side_by_side
@@ -23,6 +26,12 @@ def _months(rides: DataFrame) -> list[str]:
     return rides.select(F.array_union(*map(month_set, TIMES))).first()[0]
 
 
+def _users_match_bikes(draft: Draft) -> bool:
+    """Whether both tables hold the same ids, and so lack the same ones."""
+    users, bikes = (draft.read(table).select(*table.key) for table in (USERS_DIM, BIKES_DIM))
+    return draft.has_rows(USERS_DIM) and not differing_buckets(users, bikes)
+
+
 def write_with_dimensions(
     draft: Draft,
     rides: DataFrame,
@@ -51,9 +60,17 @@ def write_with_dimensions(
             with stored_keys(draft, table, ids.renamed(*table.key)) as stored:
                 return draft.append(table, without_keys(rows, stored))
         stored = draft.read(table, months if table.key_decides_month else None).select(*table.key)
+        if table == TIME_DIM:
+            return draft.append(table, build_conformed_times(rides, known=stored))
+        if table == WEATHER_DIM:
+            return draft.append(table, build_weather(rides, weather, known=stored))
         return draft.append(table, without_keys(rows, stored))
 
     star = build_conformed_star(rides, weather)
     steps = {table: partial(add_keys, table, rows) for table, rows in star.items() if table != TRIPS_FACT}
     steps.update(writes)
-    return side_by_side(draft.spark, lambda table: steps[table](), steps)
+    if ids.is_small or USERS_DIM in writes or BIKES_DIM in writes or not _users_match_bikes(draft):
+        return side_by_side(draft.spark, lambda table: steps[table](), steps)
+    written = side_by_side(draft.spark, lambda table: steps[table](), (table for table in steps if table != BIKES_DIM))
+    new_ids = written[USERS_DIM].read().selectExpr("user_id AS ride_id")
+    return written | {BIKES_DIM: draft.append(BIKES_DIM, build_bikes(new_ids))}

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOUR, instant, month_set, month_start, seconds
 from tripmart.functions.trips import TIMES
+from tripmart.operators.dedup import Repeats
 from tripmart.operators.joins import Lookup
 from tripmart.plans.dimension_keys import write_with_dimensions
 from tripmart.schema import STAR_TABLES, TRIP_FIELDS, TRIPS_FACT, Table
 from tripmart.star.clean import unique_rides
 from tripmart.star.fact import build_fact
 from tripmart.star.weather import slot_weather
-from tripmart.storage.merge import stored_keys, without_keys
-from tripmart.storage.scratch import staged
+from tripmart.storage.merge import stored_keys
 from tripmart.storage.warehouse import Draft, Snapshot, Warehouse, Written
 
 BOOKMARKS = Table("job_bookmarks", key=("run_id", "source_file"))
@@ -84,13 +84,11 @@ def _append_rides(
 ) -> Written:
     """Append the rides that the fact lacks, the dimension keys they bring, and the bookmarks of their deliveries."""
     draft.create(*STAR_TABLES)
-    rides = unique_rides(records, *TRIP_FIELDS, "source_file")
-    if loaded_elsewhere is not None:
-        rides = without_keys(rides, loaded_elsewhere)
-    ids = Lookup(unique_rides(records, "ride_id").toDF("trip_id"))
+    rides = Repeats(records.where("ride_id IS NOT NULL"), "ride_id")
+    ids, elsewhere = rides.keys.renamed("trip_id"), [] if loaded_elsewhere is None else [loaded_elsewhere]
     with (
         stored_keys(draft, TRIPS_FACT, ids) as stored,
-        staged(without_keys(rides, stored.toDF("ride_id")), "rides") as new,
+        rides.resolved(lambda rows: unique_rides(rows, *TRIP_FIELDS, "source_file"), stored, *elsewhere) as new,
     ):
         fact = build_fact(new, "source_file").withColumns({"loaded_at": instant(run_at)} if run_at else {})
         writes = {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import calendar_parts, day_of_week, is_weekend
 from tripmart.functions.geo import is_valid_point
 from tripmart.functions.missing import or_unknown
+from tripmart.operators.absent import absent_times
 from tripmart.schema import SIDES, STATIONS_DIM, UNKNOWN
 from tripmart.star.clean import fill_missing
 
@@ -66,17 +67,18 @@ def build_conformed_stations(rides: DataFrame, sides: Iterable[str] = SIDES) ->
 
 def _describe_times(times: DataFrame) -> DataFrame:
     weekly = {"day_of_week": day_of_week("time_id"), "is_weekend": is_weekend("time_id")}
-    return times.toDF("time_id").distinct().withColumns({**calendar_parts("time_id"), **weekly})
+    return times.toDF("time_id").withColumns({**calendar_parts("time_id"), **weekly})
 
 
 def build_times(trips: DataFrame) -> DataFrame:
     """One row per distinct start time, a missing one included, with its calendar parts."""
-    return _describe_times(trips.select("started_at"))
+    return _describe_times(trips.select("started_at").distinct())
 
 
-def build_conformed_times(rides: DataFrame, sides: Iterable[str] = SIDES) -> DataFrame:
-    """One row per time at which a ride starts or ends."""
-    return _describe_times(rides.select(F.explode(F.array(*(SIDES[side] for side in sides)))).dropna())
+def build_conformed_times(rides: DataFrame, sides: Iterable[str] = SIDES, known: DataFrame | None = None) -> DataFrame:
+    """One row per time at which a ride starts or ends, except the ``known`` ones."""
+    times = rides.select(F.explode(F.array(*(SIDES[side] for side in sides))))
+    return _describe_times(times.dropna().distinct() if known is None else absent_times(times, known))
 
 
 def _one_per_trip(trips: DataFrame, key: str, attributes: dict) -> DataFrame:

@@ -115,9 +115,14 @@ def timed_starts(trips: DataFrame) -> DataFrame:
     return fill_missing(trips.select(*START).where("started_at IS NOT NULL"))
 
 
-def build_weather(trips: DataFrame, weather: Lookup) -> DataFrame:
-    """The weather dimension. Its key is the time alone, so trips that start together use their least point."""
+def build_weather(trips: DataFrame, weather: Lookup, known: DataFrame | None = None) -> DataFrame:
+    """The weather dimension, except the ``known`` times.
+
+    Its key is the time alone, so trips that start together use their least point.
+    """
     places = least_row(timed_starts(trips), ["started_at"])
+    if known is not None:
+        places = places.join(known.toDF("started_at"), "started_at", "left_anti")
     described = with_start_weather(places, weather).withColumnRenamed("started_at", "time_id")
     return described.select(*WEATHER_DIM.columns).fillna(WEATHER_DEFAULTS)
 
