@@ -1,4 +1,6 @@
-"""Measuring what jobs shuffle, on made-up rides whose ids are too many to broadcast."""
+"""Measuring what jobs read and shuffle, on made-up rides whose ids are too many to broadcast."""
+
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -37,3 +39,19 @@ def shuffled_bytes(spark, job):
 
     before, result = so_far(), job()
     return result, so_far() - before
+
+
+def rows_read(spark, job):
+    """Run a job, and return its result and the rows that its scans read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {number for started in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(started).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    attempts = (store.lastStageAttempt(number) for number in stages if tracker.getStageInfo(number))
+    return result, sum(attempt.inputRecords() for attempt in attempts)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOUR, instant, month_set, month_start, seconds
+from tripmart.functions.source_files import file_set, in_files
 from tripmart.functions.trips import TIMES
 from tripmart.operators.dedup import Repeats
 from tripmart.operators.joins import Lookup
@@ -110,12 +111,22 @@ def resume(warehouse: Warehouse, records: DataFrame, weather: Lookup | None = No
         return _append_rides(draft, due, pending.table, weather, loaded_elsewhere=loaded).read()
 
 
-def run_once(warehouse: Warehouse, records: DataFrame, weather: Lookup | None, run_at: datetime) -> None:
-    """Carry out one run over all deliveries that had landed by ``run_at`` and are still pending."""
-    landed = records.where(F.col("landed_at") <= instant(run_at))
+def run_once(
+    warehouse: Warehouse,
+    records: DataFrame,
+    weather: Lookup | None,
+    run_at: datetime,
+    deliveries: DataFrame | None = None,
+) -> None:
+    """Carry out one run over all deliveries that had landed by ``run_at`` and are still pending.
+
+    Runs in a row can share the staged ``deliveries`` that were pending before the first, and so list the records once.
+    """
+    landed = (records if deliveries is None else deliveries).where(F.col("landed_at") <= instant(run_at))
     with warehouse.transaction() as draft:
         pending = Lookup(pending_deliveries(draft, landed), since=F.min("landed_at").cast("string"))
-        recent = landed.where(F.col("landed_at") >= instant(pending.measured["since"] or run_at))
+        is_due = F.col("landed_at").between(instant(pending.measured["since"] or run_at), instant(run_at))
+        recent = records.where(in_files(pending.table.agg(file_set()).first()[0]) & is_due)
         _append_rides(draft, pending.matching(recent, _DELIVERY), pending.table, weather, run_at)
 
 

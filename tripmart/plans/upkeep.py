@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_label
+from tripmart.functions.clock import month_label, month_start
 from tripmart.functions.rules import first_that_holds
 from tripmart.operators.absent import absent_keys, absent_times
 from tripmart.operators.joins import Lookup
@@ -17,6 +17,7 @@ from tripmart.plans import incremental, maintenance
 from tripmart.quality.constraints import unfit_for_keys
 from tripmart.schema import BIKES_DIM, STATIONS_DIM, TIME_DIM, TRIPS_FACT, USERS_DIM, Table
 from tripmart.star.weather import slot_weather
+from tripmart.storage.scratch import checkpoint
 from tripmart.storage.warehouse import Snapshot, Warehouse
 from tripmart.storage.writing import side_by_side
 
@@ -26,7 +27,7 @@ UPKEEP_REPORT = Table("upkeep_report", key=("step", "start_month"))
 # The note in which a version keeps the plan that is under way and how many of its steps are done.
 _PROGRESS = "upkeep"
 
-_REFERENCES = {"user_id": USERS_DIM, "bike_id": BIKES_DIM, "start_station_id": STATIONS_DIM, "start_time_id": TIME_DIM}
+_PER_RIDE_REFERENCES = {"user_id": USERS_DIM, "bike_id": BIKES_DIM}
 
 
 def run_upkeep(
@@ -37,10 +38,18 @@ def run_upkeep(
     Records that no table could key are quarantined first. Returns :func:`fact_health` after each ``step``. Every step
     is published whole or not at all, and after a stop the same call goes on with the first one that is not reported.
     """
+
+    @cache
+    def deliveries() -> DataFrame:
+        return checkpoint(incremental.pending_deliveries(warehouse.snapshot(), fit))
+
+    def load(run_at: datetime) -> None:
+        incremental.run_once(warehouse, fit, weather, run_at, deliveries())
+
     judged = records.withColumn("reason", first_that_holds(unfit_for_keys()))
     fit, weather = judged.where("reason IS NULL").drop("reason"), slot_weather(responses)
     steps = [
-        *(partial(incremental.run_once, warehouse, fit, weather, run_at) for run_at in runs),
+        *(partial(load, run_at) for run_at in runs),
         partial(maintenance.rebuild_fact, warehouse, fit, backfill_month, weather, skip_stored_elsewhere=True),
         partial(maintenance.merge_corrections, warehouse, fit, weather),
         partial(maintenance.merge_stations, warehouse, fit),
@@ -60,25 +69,50 @@ def run_upkeep(
     return warehouse.read(UPKEEP_REPORT)
 
 
+def _lacking_ids(snapshot: Snapshot, fact: DataFrame) -> dict[str, Lookup]:
+    """By column of the fact, the user and bike ids that their dimension lacks. One scan of the fact serves both."""
+
+    def by_role(ids: DataFrame) -> DataFrame:
+        return ids.unpivot([], ids.columns, "role", "id").dropna().select(F.struct("role", "id").alias("key"))
+
+    stored = (by_role(snapshot.read(table).select(role)) for role, table in _PER_RIDE_REFERENCES.items())
+    absent = absent_keys(by_role(fact.select(*_PER_RIDE_REFERENCES)), reduce(DataFrame.union, stored))
+    lacking = Lookup(absent.select("key.*"))
+    return {role: lacking.narrowed(F.col("role") == role, ["id", "role"]) for role in _PER_RIDE_REFERENCES}
+
+
+def _lacking_times(snapshot: Snapshot, fact: DataFrame) -> dict[str, Lookup]:
+    """Like :func:`_lacking_ids`, for the start times."""
+    role = "start_time_id"
+    absent = absent_times(fact.select(role), snapshot.read(TIME_DIM).select("time_id"))
+    return {role: Lookup(absent.withColumn("role", F.lit(role)))}
+
+
 def fact_health(snapshot: Snapshot) -> DataFrame:
     """Per start month the rides, their seconds, and those that lack the row of their user, bike or start.
 
-    The keys that a dimension lacks are found first, column by column, and the rides are joined only to those.
+    The ids and times that a dimension lacks are found first, and the rides are joined only to those. Stations are
+    looked up after the rides have been counted, so they need no scan of their own and a busy one is no hot key.
     """
-
-    def lacking(role: str) -> Lookup:
-        table = _REFERENCES[role]
-        absent = absent_times if table == TIME_DIM else absent_keys
-        keys = absent(fact.select(role), snapshot.read(table).select(*table.key))
-        return Lookup(keys.withColumn(f"lacks_{role}", F.lit(True)))
-
     rides = fact = snapshot.read(TRIPS_FACT)
     is_orphan = F.lit(False)
-    for role, keys in side_by_side(snapshot.spark, lacking, _REFERENCES).items():
+    found = side_by_side(snapshot.spark, lambda find: find(snapshot, fact), [_lacking_ids, _lacking_times])
+    for role, keys in (found[_lacking_ids] | found[_lacking_times]).items():
         if not keys.is_empty:
-            rides, is_orphan = keys.join_to(rides, [role], counted=fact), is_orphan | F.isnotnull(f"lacks_{role}")
-    return rides.groupBy(month_label("start_time_id").alias("start_month")).agg(
+            rides = keys.renamed(role, f"lacks_{role}").join_to(rides, [role], counted=fact)
+            is_orphan |= F.isnotnull(f"lacks_{role}")
+    by_station = rides.groupBy(month_start("start_time_id").alias("month"), "start_station_id").agg(
         F.count("*").alias("trips"),
-        F.zeroifnull(F.sum("trip_duration_seconds")).alias("total_seconds"),
-        F.count_if(is_orphan).alias("orphan_trips"),
+        F.sum("trip_duration_seconds").alias("seconds"),
+        F.count_if(is_orphan).alias("orphans"),
+    )
+
+    station = F.col("start_station_id")
+    is_stored = snapshot.read(STATIONS_DIM).where(F.col("station_id") == station.outer()).exists()
+    orphans = F.when(station.isNull() | is_stored, F.col("orphans")).otherwise(F.col("trips"))
+    by_month = by_station.withColumn("orphans", orphans).groupBy(month_label("month").alias("start_month"))
+    return by_month.agg(
+        F.sum("trips").alias("trips"),
+        F.zeroifnull(F.sum("seconds")).alias("total_seconds"),
+        F.sum("orphans").alias("orphan_trips"),
     )
