@@ -55,3 +55,11 @@ def rows_read(spark, job):
     # Spark soon forgets the stages that it skipped.
     attempts = (store.lastStageAttempt(number) for number in stages if tracker.getStageInfo(number))
     return result, sum(attempt.inputRecords() for attempt in attempts)
+
+
+def stored_by_file(spark, folder, records, copies=1):
+    """Records, each so many times, as a Parquet table that keeps the rows of each source file apart."""
+    for name in {row["source_file"] for row in records}:
+        rows = frame(spark, [row for row in records if row["source_file"] == name])
+        rows.crossJoin(spark.range(copies)).drop("id").coalesce(1).write.parquet(str(folder), mode="append")
+    return spark.read.parquet(str(folder))

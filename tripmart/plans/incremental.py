@@ -33,11 +33,12 @@ _DELIVERY = ["source_file", "landed_at"]
 
 
 class _Run(NamedTuple):
-    """A monthly run that has work to do, and the months in which its records start or end."""
+    """A monthly run that has work to do, the months in which its records start or end, and their files."""
 
     run_at: datetime
     first_arrival: datetime
     months: list[str]
+    files: list[str] | None
 
 
 def next_monthly_run(time: str) -> Column:
@@ -58,6 +59,11 @@ def pending_deliveries(snapshot: Snapshot, records: DataFrame) -> DataFrame:
     return compared.where("loaded_until IS NULL OR loaded_until < landed_at").select(_DELIVERY)
 
 
+def _in_files_of(deliveries: Lookup) -> Column:
+    """A filter that all records of the deliveries pass, and by which a scan skips other files."""
+    return in_files(deliveries.table.agg(file_set()).first()[0])
+
+
 def _next_bookmarks(draft: Draft, deliveries: DataFrame) -> DataFrame:
     """The bookmarks of the run that the draft will publish, under the next run id."""
     run_id = draft.notes["run_id"] = draft.notes.get("run_id", 0) + 1
@@ -126,7 +132,7 @@ def run_once(
     with warehouse.transaction() as draft:
         pending = Lookup(pending_deliveries(draft, landed), since=F.min("landed_at").cast("string"))
         is_due = F.col("landed_at").between(instant(pending.measured["since"] or run_at), instant(run_at))
-        recent = records.where(in_files(pending.table.agg(file_set()).first()[0]) & is_due)
+        recent = records.where(_in_files_of(pending) & is_due)
         _append_rides(draft, pending.matching(recent, _DELIVERY), pending.table, weather, run_at)
 
 
@@ -134,10 +140,10 @@ def _due_runs(pending_records: DataFrame) -> list[_Run]:
     """The runs that the records fall to, in order: at most one for each calendar month."""
     month = F.explode(F.array(*map(month_start, TIMES))).alias("month")
     runs = (
-        pending_records.select("landed_at", month)
+        pending_records.select(*_DELIVERY, month)
         .distinct()
         .groupBy(next_monthly_run("landed_at"))
-        .agg(F.min("landed_at"), month_set("month"))
+        .agg(F.min("landed_at"), month_set("month"), file_set())
     )
     return sorted(_Run(*row) for row in runs.collect())
 
@@ -153,17 +159,20 @@ def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, responses: Da
         with warehouse.transaction() as draft:
             draft.create(*STAR_TABLES)
 
-    pending = Lookup(pending_deliveries(warehouse.snapshot(), records), since=F.min("landed_at").cast("string"))
+    snapshot = warehouse.snapshot()
+    pending = Lookup(pending_deliveries(snapshot, records), since=F.min("landed_at").cast("string"))
     if pending.is_empty:
         return []
 
     recent = records.where(F.col("landed_at") >= instant(pending.measured["since"]))
+    if snapshot.has_rows(BOOKMARKS):
+        recent = recent.where(_in_files_of(pending))
     runs = _due_runs(pending.matching(recent, _DELIVERY))
     weather = slot_weather(responses, {month for run in runs for month in run.months})
     for run in runs:
-        # The range reaches the scan, which then skips the data of all other runs.
         is_due = F.col("landed_at").between(instant(run.first_arrival), instant(run.run_at))
-        due = pending.matching(records.where(is_due), _DELIVERY)
+        # The names reach the scan, which then skips the data of all other runs.
+        due = pending.matching(records.where(in_files(run.files) & is_due), _DELIVERY)
         with warehouse.transaction() as draft:
             _append_rides(draft, due, pending.table.where(is_due), weather, run.run_at, run.months)
     return [run.run_at for run in runs]
