@@ -12,6 +12,8 @@ from tripmart.plans.incremental import run_once
 from tripmart.plans.maintenance import rebuild_fact
 from tripmart.plans.upkeep import fact_health
 from tripmart.schema import BIKES_DIM, STATIONS_DIM, TIME_DIM, TRIPS_FACT, USERS_DIM
+from tripmart.star.dimensions import build_users
+from tripmart.star.fact import build_fact
 
 
 def test_the_health_report_scans_the_fact_three_times_and_each_dimension_once(spark, warehouse):
@@ -47,6 +49,37 @@ def test_an_orphan_counts_once_and_a_null_or_repeated_key_makes_none(spark, ware
     assert rows_of(fact_health(warehouse.snapshot())) == expected
 
 
+def test_after_a_sound_version_only_rides_written_since_are_searched(spark, warehouse):
+    rebuild_fact(warehouse, many_records(spark))
+    # Made up for the test: a ride that comes twice and one without an id.
+    times = {"started_at": "2024-02-01 10:00", "ended_at": "2024-02-01 10:01"}
+    february = frame(spark, [record(ride_id, **times) for ride_id in ("new", "new", None)])
+    for is_rebuilt in (True, True, False):
+        sound = warehouse.snapshot()
+        if is_rebuilt:
+            rebuild_fact(warehouse, february, "2024-02")
+        health, read = rows_read(spark, lambda sound=sound: rows_of(fact_health(warehouse.snapshot(), sound)))
+        assert health == [("2024-01", RIDES, 600 * RIDES, 0), ("2024-02", 1, 60, 0)]
+        assert RIDES < read < 1.01 * RIDES
+
+
+def test_orphans_that_arise_after_a_sound_version_are_found(spark, warehouse):
+    rebuild_fact(warehouse, frame(spark, [record("old"), record("undated", started_at=None)]))
+    sound = warehouse.snapshot()
+    # Made up for the test: a stored ride again, one without user and bike, and one at a time that is not stored.
+    added = [record("old"), record("stranger"), record("old", started_at="2024-02-01", ended_at=None)]
+    with warehouse.transaction() as draft:
+        draft.append(TRIPS_FACT, build_fact(frame(spark, added)))
+    expected = [("2024-01", 3, 1800, 1), ("2024-02", 1, 0, 1), ("Unknown", 1, 0, 0)]
+    assert rows_of(fact_health(warehouse.snapshot(), sound)) == expected
+
+    warehouse.publish({BIKES_DIM: warehouse.read(BIKES_DIM).replace("undated", "stranger", "bike_id")})
+    with warehouse.transaction() as draft:
+        draft.append(USERS_DIM, build_users(frame(spark, [record("stranger")])))
+    expected = [("2024-01", 3, 1800, 0), ("2024-02", 1, 0, 1), ("Unknown", 1, 0, 1)]
+    assert rows_of(fact_health(warehouse.snapshot(), sound)) == expected
+
+
 def test_a_single_run_reads_finished_files_only_to_list_them(spark, warehouse, tmp_path):
     folder = str(tmp_path / "records")
     many_records(spark).write.parquet(folder)

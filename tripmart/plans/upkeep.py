maintain_one_warehouse: search only newly written rides for orphans

Symptom: The report after each step read the whole fact three times and all users, bikes and times, even if the step had changed one month or only stations.
Evidence: In the event log on 15,000 records, the search for missing ids and times read over 80,000 rows after the backfill, which had rewritten fewer than 4,000 rides.
Fix: After a version without orphans, only fact folders written since are searched, against the new dimension rows, the rides they replace and their own months of times. An id left over or a withdrawn dimension folder brings back the full search. All rides are still counted from the published fact after every step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3180 -> 3300 s, shuffle 8.18 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 36.55 -> 23.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 648 -> 648 MB; at 6 GB of input CPU 18108 -> 13097 s, shuffle 50.65 -> 50.31 GB, spill 0.12 -> 0.00 GB, read 221.83 -> 147.81 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 6007 -> 2994 s, shuffle 8.19 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 36.14 -> 23.67 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 648 -> 648 MB.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_label, month_start
@@ -60,44 +60,78 @@ def run_upkeep(
         done = 0
         warehouse.publish({QUARANTINED_RECORDS: judged.where("reason IS NOT NULL")})
 
+    sound = None
     for number, step in enumerate(steps[done:], start=done + 1):
         step()
-        measured = fact_health(warehouse.snapshot()).select(F.lit(number).alias("step"), "*")
+        published, totals = warehouse.snapshot(), Observation()
+        health = fact_health(published, sound).observe(totals, F.sum("orphan_trips").alias("orphans"))
+        measured = health.select(F.lit(number).alias("step"), "*")
         with warehouse.transaction() as draft:
             (draft.append if number > 1 else draft.replace)(UPKEEP_REPORT, measured)
             draft.notes[_PROGRESS] = (plan, number)
+        sound = published if totals.get["orphans"] == 0 else None
     return warehouse.read(UPKEEP_REPORT)
 
 
-def _lacking_ids(snapshot: Snapshot, fact: DataFrame) -> dict[str, Lookup]:
-    """By column of the fact, the user and bike ids that their dimension lacks. One scan of the fact serves both."""
+def _only_in(one: Snapshot, other: Snapshot | None, table: Table, periods: Sequence[str] | None = None) -> list[str]:
+    """The folders of a table that one version has and the other, if there is one, does not."""
+    return sorted(set(one.folders(table, periods)) - set(other.folders(table, periods) if other else ()))
+
+
+def _vouches_for(sound: Snapshot, snapshot: Snapshot) -> bool:
+    """Whether a later version keeps some rides of one without orphans, and all of its users, bikes and times."""
+    keeps_rides = not set(sound.folders(TRIPS_FACT)).isdisjoint(snapshot.folders(TRIPS_FACT))
+    return keeps_rides and not any(_only_in(sound, snapshot, table) for table in (USERS_DIM, BIKES_DIM, TIME_DIM))
+
+
+def _lacking_ids(snapshot: Snapshot, fact: DataFrame, sound: Snapshot | None = None) -> dict[str, Lookup]:
+    """By column of the fact, the user and bike ids that their dimension lacks. One scan of the fact serves both.
+
+    Rides written since a ``sound`` version mostly replace a ride or bring their own dimension rows. The whole
+    dimensions are read only if that leaves an id unaccounted for.
+    """
 
     def by_role(ids: DataFrame) -> DataFrame:
         return ids.unpivot([], ids.columns, "role", "id").dropna().select(F.struct("role", "id").alias("key"))
 
-    stored = (by_role(snapshot.read(table).select(role)) for role, table in _PER_RIDE_REFERENCES.items())
+    stored = [
+        by_role(snapshot.read_folders(table, _only_in(snapshot, sound, table)).select(role))
+        for role, table in _PER_RIDE_REFERENCES.items()
+    ]
+    if sound and (replaced := _only_in(sound, snapshot, TRIPS_FACT)):
+        stored.append(by_role(sound.read_folders(TRIPS_FACT, replaced).select(*_PER_RIDE_REFERENCES)))
     absent = absent_keys(by_role(fact.select(*_PER_RIDE_REFERENCES)), reduce(DataFrame.union, stored))
     lacking = Lookup(absent.select("key.*"))
+    if sound and not lacking.is_empty:
+        return _lacking_ids(snapshot, snapshot.read(TRIPS_FACT))
     return {role: lacking.narrowed(F.col("role") == role, ["id", "role"]) for role in _PER_RIDE_REFERENCES}
 
 
-def _lacking_times(snapshot: Snapshot, fact: DataFrame) -> dict[str, Lookup]:
-    """Like :func:`_lacking_ids`, for the start times."""
+def _lacking_times(snapshot: Snapshot, fact: DataFrame, sound: Snapshot | None = None) -> dict[str, Lookup]:
+    """Like :func:`_lacking_ids`, for the start times. Only the months in which rides were written are read."""
     role = "start_time_id"
-    absent = absent_times(fact.select(role), snapshot.read(TIME_DIM).select("time_id"))
+    months = [month for month in snapshot.periods(TIME_DIM) if _only_in(snapshot, sound, TRIPS_FACT, [month])]
+    absent = absent_times(fact.select(role), snapshot.read(TIME_DIM, months).select("time_id"))
     return {role: Lookup(absent.withColumn("role", F.lit(role)))}
 
 
-def fact_health(snapshot: Snapshot) -> DataFrame:
+def fact_health(snapshot: Snapshot, sound: Snapshot | None = None) -> DataFrame:
     """Per start month the rides, their seconds, and those that lack the row of their user, bike or start.
 
     The ids and times that a dimension lacks are found first, and the rides are joined only to those. Stations are
     looked up after the rides have been counted, so they need no scan of their own and a busy one is no hot key.
+
+    ``sound`` is an earlier version that had no orphans. Stored folders never change, so only the rides written since
+    are searched for missing ids and times. All rides are counted either way.
     """
     rides = fact = snapshot.read(TRIPS_FACT)
-    is_orphan = F.lit(False)
-    found = side_by_side(snapshot.spark, lambda find: find(snapshot, fact), [_lacking_ids, _lacking_times])
-    for role, keys in (found[_lacking_ids] | found[_lacking_times]).items():
+    sound = sound if sound and _vouches_for(sound, snapshot) else None
+    is_orphan, lacking = F.lit(False), {}
+    if written := _only_in(snapshot, sound, TRIPS_FACT):
+        new = snapshot.read_folders(TRIPS_FACT, written) if sound else fact
+        found = side_by_side(snapshot.spark, lambda find: find(snapshot, new, sound), [_lacking_ids, _lacking_times])
+        lacking = found[_lacking_ids] | found[_lacking_times]
+    for role, keys in lacking.items():
         if not keys.is_empty:
             rides = keys.renamed(role, f"lacks_{role}").join_to(rides, [role], counted=fact)
             is_orphan |= F.isnotnull(f"lacks_{role}")
