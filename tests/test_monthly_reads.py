@@ -1,8 +1,13 @@
+import pytest
+
 from tests.support.compare import rows_of
+from tests.support.plans import AS_IF_HUGE
 from tests.support.rows import frame, record, response
-from tests.support.traffic import rows_read, stored_by_file
+from tests.support.traffic import RIDES, many_records, rows_read, stored_by_file
+from tripmart.plans import incremental
 from tripmart.plans.incremental import run_monthly_schedule
-from tripmart.schema import TRIPS_FACT
+from tripmart.schema import BIKES_DIM, TRIPS_FACT, USERS_DIM
+from tripmart.star.dimensions import build_users
 
 COPIES = 5_000
 
@@ -36,3 +41,28 @@ def test_a_file_that_lands_twice_is_split_between_its_runs(spark, warehouse, tmp
     run_monthly_schedule(warehouse, records, frame(spark, [], "weather_responses"))
     fact = warehouse.read(TRIPS_FACT, lineage=["loaded_at"]).selectExpr("trip_id", "end_station_id", "month(loaded_at)")
     assert rows_of(fact) == [("blank name", "B", 3), ("first", "B", 2), ("second", "B", 3)]
+
+
+def test_a_later_run_does_not_reread_the_users_and_bikes_of_the_runs_before(spark, warehouse, monkeypatch):
+    append_rides, reads = incremental._append_rides, []
+
+    def measured(*arguments):
+        reads.append(rows_read(spark, lambda: append_rides(*arguments))[1])
+
+    monkeypatch.setattr(incremental, "_append_rides", measured)
+    late = record("late", started_at="2024-02-01", ended_at="2024-02-02", source_file="b.csv", landed_at="2024-03-01")
+    records = many_records(spark).union(frame(spark, [late]))
+    run_monthly_schedule(warehouse, records, frame(spark, [], "weather_responses"))
+    assert RIDES <= reads[1] < 1.1 * RIDES
+    assert [warehouse.read(table).count() for table in (TRIPS_FACT, USERS_DIM, BIKES_DIM)] == [RIDES + 1] * 3
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_runs_in_a_row_store_each_user_and_bike_once(spark, warehouse, settings, limits):
+    # Made up for the test: a user stored ahead of the ride, a ride that is sent again, and a record without an id.
+    warehouse.publish({USERS_DIM: build_users(frame(spark, [record("known")]))})
+    later = [record(ride_id, landed_at="2024-03-01") for ride_id in ("resent", "known", "new", "new", None)]
+    settings(limits)
+    run_monthly_schedule(warehouse, frame(spark, [record("resent"), *later]), frame(spark, [], "weather_responses"))
+    for table in (TRIPS_FACT, USERS_DIM, BIKES_DIM):
+        assert rows_of(warehouse.read(table).select(*table.key)) == [("known",), ("new",), ("resent",)]

incremental_monthly_load: stop rereading the users and bikes just added

Symptom: While catching up, each monthly run scanned the ids of all earlier runs three times: in the fact, in the users and in the bikes.
Evidence: In the event log on 15,000 records, the first four runs read 22,036 stored users and as many bikes, and broadcast their own ids for each of those scans. None could match, since stored rides are left out beforehand.
Fix: A run looks for existing users and bikes only among those stored before the schedule began. The rows that its earlier runs added stay in every published version, and the fact is still searched in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2074 -> 1736 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 7.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 648 -> 648 MB; at 6 GB of input CPU 8106 -> 6510 s, shuffle 21.62 -> 19.46 GB, spill 0.00 -> 0.00 GB, read 129.42 -> 44.49 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1985 -> 2136 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 7.32 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 648 -> 648 MB.

@@ -20,7 +20,7 @@ from tripmart.functions.trips import TIMES
 from tripmart.operators.dedup import Repeats
 from tripmart.operators.joins import Lookup
 from tripmart.plans.dimension_keys import write_with_dimensions
-from tripmart.schema import STAR_TABLES, TRIP_FIELDS, TRIPS_FACT, Table
+from tripmart.schema import BIKES_DIM, STAR_TABLES, TRIP_FIELDS, TRIPS_FACT, USERS_DIM, Table
 from tripmart.star.clean import unique_rides
 from tripmart.star.fact import build_fact
 from tripmart.star.weather import slot_weather
@@ -173,6 +173,11 @@ def run_monthly_schedule(warehouse: Warehouse, records: DataFrame, responses: Da
         is_due = F.col("landed_at").between(instant(run.first_arrival), instant(run.run_at))
         # The names reach the scan, which then skips the data of all other runs.
         due = pending.matching(records.where(in_files(run.files) & is_due), _DELIVERY)
-        with warehouse.transaction() as draft:
+        # The users and bikes of the runs before have the ids of stored rides, which this run leaves out anyway.
+        with (
+            warehouse.transaction() as draft,
+            draft.hiding_appended(USERS_DIM, since=snapshot),
+            draft.hiding_appended(BIKES_DIM, since=snapshot),
+        ):
             _append_rides(draft, due, pending.table.where(is_due), weather, run.run_at, run.months)
     return [run.run_at for run in runs]

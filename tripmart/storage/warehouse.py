@@ -156,6 +156,23 @@ class Draft(Snapshot):
         for period in periods:
             del self._tables[table.name]["folders"][period]
 
+    @contextmanager
+    def hiding_appended(self, table: Table, since: Snapshot) -> Iterator[None]:
+        """A block of appends that does not see the rows which an undivided table has gained ``since`` a version.
+
+        They stay part of this version. The caller must know that the block offers none of their keys.
+        """
+        earlier = since.folders(table)
+        seen = [folder for folder in self.folders(table) if folder in earlier]
+        hidden = [folder for folder in self.folders(table) if folder not in earlier]
+        if hidden:
+            self._tables[table.name]["folders"] = {_UNDIVIDED: seen} if seen else {}
+        try:
+            yield
+        finally:
+            if hidden:
+                self._tables[table.name]["folders"].setdefault(_UNDIVIDED, []).extend(hidden)
+
     def next_manifest(self) -> dict:
         return {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
 
