upsert_trip_corrections: list deliveries once and read only their files

Symptom: Every monthly merge scanned all records three times, so the rows read grew with months times records.
Evidence: The event log on 150,000 records in five deliveries shows 2,400,000 rows read from trip_records. A range of the zoneless landed_at skips nothing in Parquet, and each merge also scanned for missing arrivals and for its rides' months.
Fix: One pass lists each delivery's files and ride months. A merge names those files to the scan, so Parquet skips the other row groups, and takes the months and whether arrivals are missing from that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1659 -> 1616 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 24.04 -> 11.95 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 6928 -> 6169 s, shuffle 18.00 -> 18.01 GB, spill 0.00 -> 0.00 GB, read 161.18 -> 73.49 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1707 -> 1718 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 23.75 -> 11.81 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import in_month, latest_first, month_start
+from tripmart.functions.clock import in_month, latest_first, month_set, month_start
 from tripmart.functions.geo import is_valid_point
+from tripmart.functions.source_files import file_set, in_files
+from tripmart.functions.trips import TIMES
 from tripmart.operators.dedup import Repeats, least_row
 from tripmart.operators.joins import Lookup
 from tripmart.plans.dimension_keys import write_with_dimensions
-from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT
+from tripmart.schema import STATIONS_DIM, TRIP_FIELDS, TRIPS_FACT, UNKNOWN
 from tripmart.star.dimensions import station_sightings
 from tripmart.star.fact import build_fact
 from tripmart.storage.merge import merge, months_of
@@ -72,30 +75,54 @@ def _latest_version(rows: DataFrame, key: str) -> DataFrame:
     return latest.select(key, "first_landed_at", "latest.*").select(rows.columns)
 
 
-def merge_corrections(warehouse: Warehouse, delivery: DataFrame, weather: Lookup | None = None) -> None:
+def merge_corrections(
+    warehouse: Warehouse,
+    delivery: DataFrame,
+    weather: Lookup | None = None,
+    months: Collection[str] | None = None,
+    is_dated: bool = False,
+) -> None:
     """Merge raw records into the fact: new rides are added, and a later arrival replaces an earlier one.
 
     The fact remembers each ride's first and last arrival. Deliveries may therefore be merged in any
     order, and merging one again changes nothing. Records that landed together must come together.
+
+    Two hints each save a scan: the ``months`` in which the rides start or end, and ``is_dated`` if every record is
+    known to have its arrival.
     """
     arrival = F.col("landed_at")
     versions = delivery.where("ride_id IS NOT NULL").select(
         *TRIP_FIELDS, arrival.alias("first_landed_at"), arrival.alias("last_landed_at")
     )
-    is_dated = versions.where("last_landed_at IS NULL").isEmpty()
+    is_dated = is_dated or versions.where("last_landed_at IS NULL").isEmpty()
     gives_way = F.expr("first_landed_at IS NULL AND last_landed_at IS NULL") if is_dated else None
     offered = Repeats(versions, "ride_id")
     with warehouse.transaction() as draft, offered.resolved(partial(_latest_version, key="ride_id")) as rides:
         incoming, ids = build_fact(rides, "first_landed_at", "last_landed_at"), offered.keys.renamed("trip_id")
         fold_in = partial(merge, draft, TRIPS_FACT, incoming, partial(_latest_version, key="trip_id"), ids, gives_way)
-        write_with_dimensions(draft, rides, weather, {TRIPS_FACT: fold_in}, ids)
+        write_with_dimensions(draft, rides, weather, {TRIPS_FACT: fold_in}, ids, months)
+
+
+def _monthly_deliveries(records: DataFrame) -> DataFrame:
+    """Per month of ``arrival``, the ``files`` that landed and the ``months`` in which their rides start or end."""
+    arrival, month = month_start("landed_at").cast("timestamp_ntz"), F.explode(F.array(*map(month_start, TIMES)))
+    listed = records.select("source_file", arrival.alias("arrival"), month.alias("month")).distinct()
+    return listed.groupBy("arrival").agg(file_set().alias("files"), month_set("month").alias("months"))
 
 
 def merge_monthly_deliveries(warehouse: Warehouse, records: DataFrame) -> None:
-    """:func:`merge_corrections` for each calendar month of arrival in turn, each as its own version."""
-    deliveries = [records.where(in_month("landed_at", month)) for month in sorted(months_of(records, "landed_at"))]
-    for delivery in deliveries or [records]:
-        merge_corrections(warehouse, delivery)
+    """:func:`merge_corrections` for each calendar month of arrival in turn, each as its own version.
+
+    The records are listed once. Each merge then names its files to the scan, which skips the data of all others.
+    """
+    deliveries = checkpoint(_monthly_deliveries(records))
+    arrivals = sorted(months_of(deliveries, "arrival"))
+    if not arrivals:
+        merge_corrections(warehouse, records)
+    for arrival in arrivals:
+        listed = deliveries.where(in_month("arrival", arrival)).first()
+        delivery = records.where(in_files(listed.files) & in_month("landed_at", arrival))
+        merge_corrections(warehouse, delivery, months=listed.months, is_dated=arrival != UNKNOWN)
 
 
 def rebuild_fact(
